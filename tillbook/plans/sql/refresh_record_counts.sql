@@ -1,0 +1,15 @@
+-- The records in every output of a full refresh, empty outputs included.
+WITH outputs AS (
+    SELECT 1 AS stage_no, table_name AS output_name, record_count FROM {warehouse_control_totals}
+    UNION ALL SELECT 2, section, 1 FROM {executive_report}
+    UNION ALL SELECT 2, unnest(['yoy_revenue', 'product_ranking', 'category_performance', 'rfm_segments',
+                                'regional_performance', 'seasonality']), 0
+    UNION ALL SELECT 3, chart, 1 FROM {chart_datasets}
+    UNION ALL SELECT 3, unnest(['revenue_trend', 'top_categories', 'regional_distribution', 'rfm_segment_counts',
+                                'revenue_heatmap', 'top_products', 'day_of_week_sales', 'payment_mix']), 0
+    UNION ALL SELECT 4, export_name, record_count FROM {bi_export_bundle}
+)
+SELECT ['warehouse_load', 'executive_report', 'chart_datasets', 'bi_export_bundle'][stage_no] AS stage,
+       stage_no, output_name, sum(record_count)::BIGINT AS record_count
+FROM outputs
+GROUP BY stage_no, output_name
