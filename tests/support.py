@@ -1,11 +1,14 @@
 """Helpers shared by the tests."""
 
+import io
+import itertools
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook import schemas
+from tillbook import catalog, schemas
 from tillbook.operators.frames import small_frame
 
 # Under these settings even a few rows are shuffled and spread over many tasks, as large tables are.
@@ -107,18 +110,42 @@ def duck(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert (actual.schema.names, actual.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert actual.num_rows == wanted.num_rows
     order = [(field.name, "ascending") for field in actual.schema if field.type != pa.float64()]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
-    for field in actual.schema:
-        found, wanted = actual[field.name], expected[field.name]
-        if field.type == pa.float64():
-            assert found.to_pylist() == pytest.approx(wanted.to_pylist(), rel=1e-9, abs=1e-12), field.name
-        elif not found.equals(wanted):
-            found_row, wanted_row = next(
-                rows for rows in zip(actual.to_pylist(), expected.to_pylist()) if rows[0][field.name] != rows[1][field.name]
-            )
-            raise AssertionError(f"{field.name} differs: found {found_row}, expected {wanted_row}")
+    actual, wanted = actual.sort_by(order), wanted.sort_by(order)
+    for name, found, due in zip(actual.schema.names, actual.columns, wanted.columns):
+        if found.type == pa.float64():
+            assert found.to_pylist() == pytest.approx(due.to_pylist(), rel=1e-9, abs=1e-12), name
+        else:
+            assert found.to_pylist() == due.to_pylist(), name
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
+def expected(folder: str, statement_name: str) -> pa.Table:
+    return duck(folder, catalog.crosscheck_statements()[statement_name])
+
+
+class Stop(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_at(module, function: str, call: int = 1) -> Iterator[None]:
+    """Make the given call of a function fail before it has any effect."""
+    original, calls = getattr(module, function), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop(function)
+        return original(*args, **kwargs)
+
+    with mock.patch.object(module, function, failing):
+        yield

@@ -14,7 +14,7 @@ from tillbook.operators.frames import named
 
 def dedup_transactions(deliveries: DataFrame) -> DataFrame:
     """The first delivered row of every transaction, unchanged. All null ids count as one id."""
-    return first_per_key(deliveries, ["transaction_id"], ["ingest_seq"])
+    return first_per_key(deliveries, ["transaction_id"], "ingest_seq")
 
 
 def type_date(rows: DataFrame, column: str) -> DataFrame:
@@ -46,10 +46,11 @@ def add_calendar(sales: DataFrame, date: str = "transaction_date") -> DataFrame:
 
 def add_profit(sales: DataFrame) -> DataFrame:
     """Add `cost_total`, `profit` and `profit_margin` (percent of the net amount) from `cost_price`."""
+    # Single amounts are narrow enough for plain division to keep 16 places, at half the cost of `percent`.
     return (
         sales.withColumn("cost_total", money.cents("cost_price * quantity"))
         .withColumn("profit", money.cents("net_amount - cost_total"))
-        .withColumn("profit_margin", money.percent("profit", "net_amount"))
+        .withColumn("profit_margin", money.cents("try_divide(profit * 100, net_amount)"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.functions.money import cents
-from tillbook.operators.dedup import last_per_key
+from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named, union_all
 from tillbook.operators.joins import as_of_join
 from tillbook.operators.ordered import across_ranges, split_in_order
@@ -19,7 +19,7 @@ def profit_at_historic_cost(sales: DataFrame, price_book: DataFrame, keys_like:
     )
     costed = as_of_join(
         sales.select("ingest_seq", "transaction_id", "product_id", "transaction_date", "quantity", "net_amount", "profit"),
-        last_per_key(dated, ["product_id", "valid_from"], ["price_id"]),
+        first_per_key(dated, ["product_id", "valid_from"], "price_id desc"),
         on="product_id",
         at="transaction_date",
         valid_from="valid_from",
@@ -49,7 +49,7 @@ def customer_tier_history(customers: DataFrame, updates: DataFrame) -> DataFrame
     )
     events = union_all(
         [
-            last_per_key(messages, ["customer_id", "changed_at"], ["update_id"]),
+            first_per_key(messages, ["customer_id", "changed_at"], "update_id desc"),
             customers.selectExpr("customer_id", "false as is_deleted", "customer_segment"),
         ]
     ).selectExpr(

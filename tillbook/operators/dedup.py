@@ -4,31 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.frames import named
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's first row in the SQL `order`, such as 'changed_at desc'. All null keys count as one.
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """The row with the lowest `order` for each key; all null keys count as one.
+    Spark applies a filter on `row_number` before the shuffle too, so a task sends one row per key
+    however often the key repeats. Columns that nobody reads later are neither scanned nor shuffled.
 
-    `order` must not be null, and rows of a key that tie on it must be copies. `count_as` names an
-    extra column with the number of rows that the key had.
+    The key's hash leads the sort because Spark compares eight-byte prefixes first, and business ids
+    tend to share theirs.
     """
-    return _pick("min", rows, key, order, count_as)
-
-
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the highest `order` for each key, on the terms of `first_per_key`."""
-    return _pick("max", rows, key, order, None)
-
-
-def _pick(extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None) -> DataFrame:
-    """Pick by aggregation, so that a task sends one row per key however often the key repeats.
-
-    With one aggregate per column, the columns that nobody reads later are not scanned or shuffled.
-    """
-    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    picks = {column: f"{extreme}_by(`{column}`, {rank})" for column in rows.columns if column not in key}
-    counts = {count_as: "count(*)"} if count_as else {}
-    return rows.groupBy(*key).agg(*named(**picks, **counts)).selectExpr(*rows.columns, *counts)
+    columns = ", ".join(key)
+    copy_no = f"row_number() over (partition by xxhash64({columns}), {columns} order by {order}) as copy_no"
+    return rows.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no")

@@ -20,7 +20,8 @@ def merge_spans(
     before the shuffle. The window thus sees at most one row per slot, however busy the key is.
     """
     combined = named(**{start: f"min({start})", end: f"max({end})"}, **{name: f"sum({name})" for name in sums})
-    slot = f"timestampdiff(minute, timestamp_ntz '0001-01-01', {start}) div {gap_minutes:d}"
+    # Counted from the clock's fields, because `timestampdiff` would pass through the session time zone.
+    slot = f"floor((unix_date(date({start})) * 1440L + hour({start}) * 60 + minute({start})) / {gap_minutes:d})"
     slots = spans.groupBy(*key, *named(slot=slot)).agg(*combined)
     in_order = Window.partitionBy(*key).orderBy("slot")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.operators.dedup import last_per_key
+from tillbook.operators.dedup import first_per_key
 from tillbook.session import run_together
 from tillbook.sources.merge_table import MergeTable, with_action
 
@@ -33,7 +33,8 @@ class CustomerDimension:
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Merge a batch. A customer's latest update, then the highest id, replaces the whole row."""
-        deciding = last_per_key(updates.where("customer_id is not null"), ["customer_id"], ["changed_at", "update_id"])
+        addressed = updates.where("customer_id is not null")
+        deciding = first_per_key(addressed, ["customer_id"], "changed_at desc, update_id desc")
         nameless = updates.where("customer_id is null").distinct()
         run_together(
             updates.sparkSession,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions import dates, money
+from tillbook.model.enrich import dedup_transactions
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named, same_key, small_frame, union_all
 from tillbook.sources.merge_table import ACTION, MergeTable, with_action
@@ -43,7 +44,7 @@ def summary_table(spark: SparkSession, path: str) -> MergeTable:
 
 def merge_deliveries(sales: MergeTable, batch: str, deliveries: DataFrame) -> dict:
     """Merge one batch of delivered rows and return its receipt. Merging it again changes no row."""
-    return _merge_first_rows(sales, batch, first_per_key(deliveries, ["transaction_id"], ["ingest_seq"], "copies"))
+    return _merge_first_rows(sales, batch, dedup_transactions(deliveries), deliveries.count())
 
 
 def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
@@ -54,21 +55,23 @@ def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
     """
     quarter = "format_string('%04d-Q%d', year(received_at), quarter(received_at))"
     labelled = deliveries.withColumn("batch", F.expr(quarter))
-    contents = labelled.groupBy("batch").agg(F.expr("count(*) || '/' || bit_xor(xxhash64(ingest_seq))")).collect()
-    merged = {(receipt["batch"], receipt.get("contents")) for receipt in sales.receipts}
-    pending = dict(sorted(set(map(tuple, contents)) - merged))
+    quarters = labelled.groupBy("batch").agg(F.count("*"), F.bit_xor(F.xxhash64("ingest_seq"))).collect()
+    merged = {(load["batch"], load["received_rows"], load["checksum"]) for load in _loads(sales)}
+    pending = sorted(set(map(tuple, quarters)) - merged)
     if pending:
         # One pass deduplicates all quarters and files them apart, so that each merge reads only its own.
-        due = labelled.where(F.col("batch").isin(*pending))
-        first_rows = first_per_key(due, ["batch", "transaction_id"], ["ingest_seq"], "copies")
+        due = labelled.where(F.col("batch").isin([batch for batch, _, _ in pending]))
+        first_rows = first_per_key(due, ["batch", "transaction_id"], "ingest_seq")
         staged = write_table(first_rows, f"{scratch_folder(sales.spark, 'quarters')}/rows", partition_by=["batch"])
-        for batch, fingerprint in pending.items():
-            _merge_first_rows(sales, batch, staged.where(f"batch = '{batch}'"), contents=fingerprint)
+        for batch, received_rows, checksum in pending:
+            _merge_first_rows(sales, batch, staged.where(f"batch = '{batch}'"), received_rows, checksum)
     verify_totals(sales)
     return load_log(sales)
 
 
-def _merge_first_rows(sales: MergeTable, batch: str, first_rows: DataFrame, **notes: str) -> dict:
+def _merge_first_rows(
+    sales: MergeTable, batch: str, first_rows: DataFrame, received_rows: int, checksum: int | None = None
+) -> dict:
     """Merge a deduplicated batch. Its counts are taken from the rows as they are written."""
     dated = first_rows.withColumn("day", dates.strict_date("transaction_date"))
     changes = sales.plan_upsert(
@@ -82,7 +85,6 @@ def _merge_first_rows(sales: MergeTable, batch: str, first_rows: DataFrame, **no
     observed = changes.observe(
         observation,
         *named(
-            received_rows="coalesce(sum(copies), 0)",
             inserted_rows=f"count_if({ACTION} = 'insert')",
             replaced_rows=f"count_if({ACTION} = 'update')",
             revenue=f"coalesce(sum(if({written}, coalesce(total_amount, 0) - coalesce(old_total_amount, 0), 0)), 0)",
@@ -95,10 +97,11 @@ def _merge_first_rows(sales: MergeTable, batch: str, first_rows: DataFrame, **no
         counts, before = observation.get, _latest_totals(sales)
         revenue, amounts = counts.pop("revenue"), counts.pop("amounts")
         return {
-            **notes,
+            "checksum": checksum,
+            "received_rows": received_rows,
             **counts,
             "months": json.loads(counts["months"]),
-            "ignored_rows": counts["received_rows"] - counts["inserted_rows"] - counts["replaced_rows"],
+            "ignored_rows": received_rows - counts["inserted_rows"] - counts["replaced_rows"],
             "stored_rows": before["stored_rows"] + counts["inserted_rows"],
             "stored_amounts": before["stored_amounts"] + amounts,
             "stored_revenue": str(Decimal(before["stored_revenue"]) + revenue),

@@ -33,7 +33,9 @@ _IS_BLANK = "line_no != 1 and coalesce(record_text, '') = ''"
 def parse_records(records: DataFrame, feed: str) -> DataFrame:
     """The records with the feed's typed columns and `reason`: why a record is unfit, or null."""
     schema = FEEDS[feed]
-    split = records.withColumn("fields", csv_text.split_record("record_text"))
+    # Exploding a one-element array has each record split once. As a plain column, the split would be
+    # copied into every field's test when a filter on `reason` is pushed down.
+    split = records.withColumn("fields", F.explode(F.array(csv_text.split_record("record_text"))))
     texts = split.withColumns(
         {f"{name}_text": csv_text.unquote(f"get(fields, {place})") for place, name in enumerate(schema.names)}
     )
