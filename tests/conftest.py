@@ -6,6 +6,8 @@ from tests.support import AT_SCALE, write_inputs
 from tillbook.session import session_builder
 from tillbook.sources import scratch
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -19,7 +21,10 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.showConsoleProgress", "false")
         # Thousands of tiny queries end before the optimising compiler could pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"-XX:TieredStopAtLevel=1 {JVM_OPTIONS}")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

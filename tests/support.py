@@ -117,10 +117,9 @@ def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     order = [(field.name, "ascending") for field in actual.schema if field.type != pa.float64()]
     actual, wanted = actual.sort_by(order), wanted.sort_by(order)
     for name, found, due in zip(actual.schema.names, actual.columns, wanted.columns):
-        if found.type == pa.float64():
-            assert found.to_pylist() == pytest.approx(due.to_pylist(), rel=1e-9, abs=1e-12), name
-        else:
-            assert found.to_pylist() == due.to_pylist(), name
+        for place, (value, right) in enumerate(zip(found.to_pylist(), due.to_pylist())):
+            if value != (pytest.approx(right, rel=1e-9, abs=1e-12) if isinstance(right, float) else right):
+                pytest.fail(f"{name} in row {place} is {value!r:.200}, not {right!r:.200}")
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:

@@ -61,12 +61,13 @@ def test_frequent_products_are_found_in_a_catalogue_larger_than_the_sketch(clust
     product = "case when id % 3 = 0 then 0 when id % 3 = 1 then floor(sqrt(id % 20000)) else id end"
     rows = cluster.range(600_000, numPartitions=5).selectExpr(f"if(id % 1000 = 2, null, string({product})) as product_id")
     exact = Counter(rows.dropna().toArrow()["product_id"].to_pylist())
+    total = exact.total()
     found = {row.product_id: row for row in sketches.approx_frequent_products(rows, share, error).collect()}
-    assert found.keys() >= {product for product, count in exact.items() if count >= share * exact.total()}
+    assert found.keys() >= {product for product, count in exact.items() if count >= share * total}
     for product, row in found.items():
-        assert row.total_rows == exact.total()
-        assert exact[product] >= (share - error) * exact.total()
-        assert abs(row.approx_rows - exact[product]) <= error * exact.total()
+        assert row.total_rows == total
+        assert exact[product] >= (share - error) * total
+        assert abs(row.approx_rows - exact[product]) <= error * total
 
 
 def test_the_price_index_equals_a_dense_least_squares_fit(cluster, odd_folder):

@@ -11,18 +11,22 @@ from tillbook.sources.scratch import checkpointed
 
 METRICS = ("recency_days", "frequency", "monetary_value")
 
+# The search ends when no centre moves further than this many standard deviations.
+TOLERANCE = 0.02
+
 
 def customer_clusters(sales: DataFrame, clusters: int = 6, seed: int = 42) -> DataFrame:
     """Each buyer's recency, frequency and value, and a k-means `cluster` numbered from 0.
 
     The metrics are heavy-tailed and in different units, so distances are measured between their
-    standardised logarithms.
+    standardised logarithms. There are never more clusters than different customers.
     """
     customers = checkpointed(buyer_metrics(sales))
-    if customers.isEmpty():
-        return customers.withColumn("cluster", F.lit(0))
     logarithms = F.expr(f"array({', '.join(f'log1p(greatest({metric}, 0))' for metric in METRICS)})")
+    clusters = customers.select(logarithms).distinct().limit(clusters).count()
+    if clusters < 2:
+        return customers.withColumn("cluster", F.lit(0))
     located = customers.withColumn("logarithms", array_to_vector(logarithms))
     points = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features").fit(located).transform(located)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=TOLERANCE, predictionCol="cluster").fit(points)
     return model.transform(points).select(*customers.columns, "cluster")

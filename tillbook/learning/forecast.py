@@ -1,11 +1,12 @@
 """Daily revenue forecasts per region."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.learning.glm import fit_glm
+from tillbook.learning.glm import fit_amount
 from tillbook.operators.frames import named
 from tillbook.sources.scratch import checkpointed
 
@@ -15,57 +16,60 @@ HORIZON_END = date(2024, 12, 31)
 # A region's share of the chain is taken from this many days before the cutoff.
 SHARE_DAYS = 182
 
+# Older days say little about the coming ones, and a mistyped year would tilt the trend.
+HISTORY_DAYS = 5 * 365
+
 # With fewer trading days, trend and season cannot be told apart, and only weekdays are modelled.
 MIN_DAYS_FOR_SEASONS = 400
 
+WEEKDAY_FEATURES = [f"weekday(date) = {weekday}" for weekday in range(1, 7)]
+SEASON_FEATURES = ["days_ago", *(f"month(date) = {month}" for month in range(2, 13))]
+
 
 def revenue_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
     """Each region's forecast, baseline and actual revenue for every day after `cutoff` through `horizon_end`.
 
-    Trend, month and weekday are fitted as factors on the whole chain's daily revenue, which is far
-    less noisy than a region's, and each region gets its recent share of the result. The baseline to
-    beat is the region's daily mean over an equally long period before the cutoff. Sales after the
-    cutoff reach only `actual_revenue`.
+    Trend, month and weekday are fitted on the whole chain's daily revenue, which is far less noisy
+    than a region's, and each region gets its recent share of the result. The baseline to beat is the
+    region's daily mean over an equally long period before the cutoff. Sales after the cutoff reach
+    only `actual_revenue`.
     """
     horizon = (horizon_end - cutoff).days
     if horizon <= 0:
         raise ValueError("horizon_end must be after cutoff")
-    placed = sales.where(f"region is not null and transaction_date <= date '{horizon_end}'")
-    daily = checkpointed(placed.groupBy("region", *named(date="transaction_date")).agg(*named(takings="sum(total_amount)")))
-    history = daily.where(f"date <= date '{cutoff}'")
-
-    def takings_of_last(days: int) -> str:
-        return f"coalesce(sum(takings) filter (where date > date '{cutoff - timedelta(days=days)}'), 0)"
-
+    days_ago = F.datediff(F.lit(cutoff), "date")
+    daily = checkpointed(
+        sales.dropna(subset=["region", "transaction_date"])
+        .groupBy("region", *named(date="transaction_date"))
+        .agg(*named(takings="sum(total_amount)"))
+    )
+    history = daily.withColumn("days_ago", days_ago).where("days_ago >= 0")
     regions = history.groupBy("region").agg(
         *named(
-            baseline_revenue=f"double({takings_of_last(horizon)}) / {horizon}",
-            recent=f"greatest({takings_of_last(SHARE_DAYS)}, 0)",
+            baseline_revenue=f"double(coalesce(sum(takings) filter (where days_ago < {horizon}), 0)) / {horizon}",
+            recent=f"greatest(sum(takings) filter (where days_ago < {SHARE_DAYS}), 0)",
         )
     )
-    days_ahead = regions.selectExpr(
-        "region",
-        "baseline_revenue",
-        "coalesce(try_divide(double(recent), sum(recent) over ()), 0) as share",
-    ).selectExpr("*", f"explode(sequence(date '{cutoff}' + 1, date '{horizon_end}')) as date")
+    days_ahead = (
+        regions.withColumn("share", F.expr("coalesce(try_divide(double(recent), sum(recent) over ()), 0)"))
+        .withColumn("date", F.explode(F.sequence(F.date_add(F.lit(cutoff), 1), F.lit(horizon_end))))
+        .withColumn("days_ago", days_ago)
+    )
     return days_ahead.join(daily, ["region", "date"], "left").select(
         "region",
         "date",
         money.cents("coalesce(takings, 0)").alias("actual_revenue"),
         "baseline_revenue",
-        *named(forecast_revenue=f"share * {_chain_model(history, cutoff)}"),
+        (F.col("share") * _chain_revenue(history)).alias("forecast_revenue"),
     )
 
 
-def _chain_model(history: DataFrame, cutoff: date) -> str:
-    """The SQL for the chain's expected revenue on a `date`."""
-    chain = history.groupBy("date").agg(*named(takings="greatest(sum(takings), 0)"))
+def _chain_revenue(history: DataFrame) -> Column:
+    """The whole chain's expected revenue, given a `date` and its `days_ago`."""
+    days = history.where(F.col("days_ago") < HISTORY_DAYS).groupBy("date", "days_ago")
+    chain = days.agg(*named(takings=money.total_or_zero("takings")))
     trading_days = chain.count()
     if not trading_days:
-        return "0D"
-    features = [f"weekday(date) = {weekday}" for weekday in range(1, 7)]
-    if trading_days >= MIN_DAYS_FOR_SEASONS:
-        features += [f"month(date) = {month}" for month in range(2, 13)]
-        # Flat beyond five years back, so that a mistyped year has no leverage on the trend.
-        features.append(f"greatest(datediff(date, date '{cutoff}') / 365, -5)")
-    return fit_glm(chain, features, "takings", "poisson")
+        return F.lit(0.0)
+    features = WEEKDAY_FEATURES + (SEASON_FEATURES if trading_days >= MIN_DAYS_FOR_SEASONS else [])
+    return fit_amount(chain, features, "takings")

@@ -1,33 +1,47 @@
-"""Generalised linear models, fitted by MLlib and applied as plain SQL expressions."""
+"""Linear and logistic models, fitted by MLlib and applied as column expressions."""
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.frames import named
 
 # Keeps the fit finite when features are constant, collinear or separate the outcomes perfectly.
 RIDGE = 1e-3
 
 # The order in which tasks add up moves a coefficient's last bits. Dropping them makes scores repeatable.
-COEFFICIENT_PLACES = 6
+COEFFICIENT_DIGITS = 6
+
+
+def fit_amount(examples: DataFrame, features: Sequence[str], amount: str, weight: str = "1") -> Column:
+    """Fit an amount on the features by weighted least squares, and return the prediction, at least 0."""
+    return F.greatest(_fit(examples, features, amount, weight, "gaussian"), F.lit(0.0))
+
 
-_MAX_EXPONENT = 50
+def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
+    """Fit a true-or-false outcome on the features by logistic regression, and return its probability."""
+    return 1 / (1 + F.exp(-_fit(examples, features, outcome, "1", "binomial")))
 
 
-def fit_glm(examples: DataFrame, features: Sequence[str], label: str, family: Literal["binomial", "poisson"]) -> str:
-    """Fit `label` on `features`, all SQL expressions, and return the SQL for the predicted mean."""
-    names = [f"feature_{number}" for number in range(len(features))]
-    values = examples.selectExpr(
-        f"double({label}) as label", *(f"double({feature}) as {name}" for feature, name in zip(features, names))
-    )
-    training = VectorAssembler(inputCols=names, outputCol="features").transform(values).select("label", "features")
-    training.persist()
+def _fit(
+    examples: DataFrame, features: Sequence[str], label: str, weight: str, family: Literal["gaussian", "binomial"]
+) -> Column:
+    """The fitted linear predictor. Features, label and weight are SQL expressions that are never null."""
+    values = [f"double({feature})" for feature in features]
+    training = examples.select(
+        *named(
+            features=array_to_vector(F.expr(f"array({', '.join(values)})")),
+            label=f"double({label})",
+            weight=f"double({weight})",
+        )
+    ).persist()
     try:
-        model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(training)
+        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3).fit(training)
     finally:
         training.unpersist()
-    weights = zip([model.intercept, *model.coefficients], ["1", *features])
-    linear = " + ".join(f"{weight:.{COEFFICIENT_PLACES}f}D * double({feature})" for weight, feature in weights)
-    return f"1 / (1 + exp(-({linear})))" if family == "binomial" else f"exp(least({linear}, {_MAX_EXPONENT}))"
+    terms = zip([model.intercept, *model.coefficients], ["1", *values])
+    return F.expr(" + ".join(f"{coefficient:.{COEFFICIENT_DIGITS}g}D * {value}" for coefficient, value in terms))

@@ -5,11 +5,14 @@ cutoff, and then scores the snapshot at the cutoff. Sales after the cutoff reach
 with the actual outcome, which are there to judge the prediction.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.learning.glm import fit_glm
+from tillbook.functions import money
+from tillbook.learning.glm import fit_amount, fit_probability
 from tillbook.operators.frames import named
 from tillbook.sources.scratch import checkpointed
 
@@ -17,9 +20,9 @@ CUTOFF = date(2024, 6, 30)
 HORIZON_END = date(2024, 12, 31)
 
 # Added to a customer's age, so that one purchase yesterday does not read as one purchase a day.
-_SETTLING_DAYS = 30
+SETTLING_DAYS = 30
 
-FEATURES = (
+CHURN_FEATURES = (
     "log1p(days_silent)",
     "log1p(days_known)",
     "log1p(purchases)",
@@ -27,16 +30,22 @@ FEATURES = (
     "log1p(purchases_last_year)",
     "log1p(greatest(past_value, 0) / purchases)",
     # The purchases that the customer's own pace would have brought during the silence.
-    f"log1p(days_silent * purchases / (days_known - days_silent + {_SETTLING_DAYS}))",
-    f"days_silent / (days_known + {_SETTLING_DAYS})",
+    f"log1p(days_silent * purchases / (days_known - days_silent + {SETTLING_DAYS}))",
+    f"days_silent / (days_known + {SETTLING_DAYS})",
 )
 
+# Plain counts keep the prediction in proportion to a customer's activity, even for a house account.
+SPEND_FEATURES = ("purchases_last_quarter", "purchases_last_year", "purchases")
+
 
 def churn_prediction(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
-    """For each buyer up to `cutoff`, the probability of no sale through `horizon_end`, and the outcome."""
-    current, examples = _snapshots(sales, cutoff, horizon_end)
-    probability = "0.5D" if examples is None else fit_glm(examples, FEATURES, "churned", "binomial")
-    return current.selectExpr("customer_id", "churned", f"{probability} as churn_probability")
+    """For each buyer up to `cutoff`, the probability of no sale through `horizon_end`, and the outcome.
+
+    With too short a history to learn from, the odds are even.
+    """
+    current, examples = _current_and_examples(sales, cutoff, horizon_end)
+    probability = F.lit(0.5) if examples is None else fit_probability(examples, CHURN_FEATURES, "churned")
+    return current.select("customer_id", "churned", probability.alias("churn_probability"))
 
 
 def customer_value_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
@@ -44,16 +53,18 @@ def customer_value_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end
 
     With too short a history to learn from, everyone is expected to go on at their own pace.
     """
-    current, examples = _snapshots(sales, cutoff, horizon_end)
+    current, examples = _current_and_examples(sales, cutoff, horizon_end)
     if examples is None:
-        spend = f"double(greatest(past_value, 0)) * {(horizon_end - cutoff).days} / (days_known + {_SETTLING_DAYS})"
+        daily_spend = F.expr(f"double(greatest(past_value, 0)) / (days_known + {SETTLING_DAYS})")
+        spend = daily_spend * (horizon_end - cutoff).days
     else:
-        spend = fit_glm(examples, FEATURES, "greatest(actual_value, 0)", "poisson")
-    return current.selectExpr("customer_id", "past_value", "actual_value", f"{spend} as predicted_value")
+        # Spend varies more the more a customer buys; unweighted, the few largest would decide the fit.
+        spend = fit_amount(examples, SPEND_FEATURES, "actual_value", weight="1 / (1 + purchases_last_year)")
+    return current.select("customer_id", "past_value", "actual_value", spend.alias("predicted_value"))
 
 
-def _snapshots(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[DataFrame, DataFrame | None]:
-    """The customers at the cutoff and the examples to learn from, all from one pass over the sales.
+def _current_and_examples(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[DataFrame, DataFrame | None]:
+    """The customers at the cutoff, and the earlier snapshot to learn from, if there is one.
 
     The examples are taken whole years earlier, so that their outcome falls in the same season. If
     nobody had bought by then, they are taken just one horizon earlier.
@@ -61,31 +72,33 @@ def _snapshots(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[DataF
     horizon = horizon_end - cutoff
     if horizon.days <= 0:
         raise ValueError("horizon_end must be after cutoff")
-    same_season = cutoff - timedelta(days=365) * -(-horizon.days // 365)
-    days = [cutoff, same_season, cutoff - horizon]
-    dated = sales.where(f"customer_id is not null and transaction_date <= date '{horizon_end}'")
-    customers = dated.groupBy("customer_id").agg(
-        *named(snapshots=f"array({', '.join(_snapshot(day, day + horizon) for day in days)})")
+    same_season = cutoff - timedelta(days=365 * math.ceil(horizon.days / 365))
+    current, examples = _snapshots(sales, [cutoff, same_season], horizon)
+    if not examples.isEmpty():
+        return current, examples
+    (examples,) = _snapshots(sales, [cutoff - horizon], horizon)
+    return current, None if examples.isEmpty() else examples
+
+
+def _snapshots(sales: DataFrame, days: list[date], horizon: timedelta) -> list[DataFrame]:
+    """For each day, those who had bought by then, with their past and their outcome over the next `horizon`."""
+    seen = (
+        sales.where("customer_id is not null")
+        .withColumn("as_of", F.explode(F.lit(days)))
+        .withColumn("days_ago", F.datediff("as_of", "transaction_date"))
+        .where(F.col("days_ago") >= -horizon.days)
     )
-    stored = checkpointed(customers)
-    current, *earlier = (
-        stored.selectExpr("customer_id", f"snapshots[{number}] as it").select("customer_id", "it.*").where("purchases > 0")
-        for number in range(len(days))
+    customers = seen.groupBy("as_of", "customer_id").agg(
+        *named(
+            days_silent="min(days_ago) filter (where days_ago >= 0)",
+            days_known="max(days_ago)",
+            purchases="count_if(days_ago >= 0)",
+            purchases_last_quarter="count_if(days_ago between 0 and 90)",
+            purchases_last_year="count_if(days_ago between 0 and 364)",
+            past_value=money.total_or_zero("if(days_ago >= 0, total_amount, null)"),
+            actual_value=money.total_or_zero("if(days_ago < 0, total_amount, null)"),
+            churned="min(days_ago) >= 0",
+        )
     )
-    return current, next((examples for examples in earlier if not examples.isEmpty()), None)
-
-
-def _snapshot(day: date, outcome_end: date) -> str:
-    def between(after: date, through: date) -> str:
-        return f"filter (where transaction_date > date '{after}' and transaction_date <= date '{through}')"
-
-    past = f"filter (where transaction_date <= date '{day}')"
-    return f"""struct(
-        datediff(date '{day}', max(transaction_date) {past}) as days_silent,
-        datediff(date '{day}', min(transaction_date) {past}) as days_known,
-        count(*) {past} as purchases,
-        count(*) {between(day - timedelta(days=91), day)} as purchases_last_quarter,
-        count(*) {between(day - timedelta(days=365), day)} as purchases_last_year,
-        cast(coalesce(sum(total_amount) {past}, 0) as decimal(18,2)) as past_value,
-        count(*) {between(day, outcome_end)} = 0 as churned,
-        cast(coalesce(sum(total_amount) {between(day, outcome_end)}, 0) as decimal(18,2)) as actual_value)"""
+    stored = checkpointed(customers.where("purchases > 0"))
+    return [stored.where(F.col("as_of") == day) for day in days]

@@ -1,4 +1,4 @@
-"""Item-to-item product recommendations."""
+"""Product recommendations from association rules: "buyers of this also bought that"."""
 
 from datetime import date
 
@@ -10,71 +10,90 @@ from tillbook.operators.frames import named, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import across_ranges, split_in_order, with_position
 from tillbook.session import run_together
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.scratch import checkpointed, staged
 
+# Two products were bought together if a customer first bought them at most this many products apart.
+CONTEXT = 4
 
-def product_recommendations(
-    sales: DataFrame, products: DataFrame, cutoff: date = CUTOFF, n: int = 5, context: int = 4, neighbours: int = 10
-) -> DataFrame:
+# A rule must hold for this many customers, and for this percentage of its product's buyers.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE_PCT = 10
+
+
+def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date = CUTOFF, n: int = 5) -> DataFrame:
     """`n` products for every buyer up to `cutoff` that others have bought and they have not.
 
-    Each customer's products form a sequence in the order of first purchase. Two products are related
-    as often as they stand within `context` places of each other, as words are in a skip-gram model,
-    so the work is linear in the length of a history. A product votes for its nearest `neighbours`.
-    Votes decide, then overall popularity, and a customer gets fewer than `n` rows only if fewer
-    products are left for them.
+    Every product that a customer has votes for the products that its rules point to. Votes decide,
+    then overall popularity, and a customer gets fewer than `n` rows only if fewer products are left
+    for them.
     """
     history = _histories(sales, products, cutoff)
     buyers = history.groupBy("product_id").agg(*named(buyers="count(*)"))
-    (popular, _), related = run_together(
-        sales.sparkSession,
-        [
-            lambda: with_position(buyers, [F.desc("buyers"), "product_id"], "popularity"),
-            lambda: checkpointed(_related_products(history, buyers, context, neighbours)),
-        ],
-    )
-    votes = lookup(history, related, "product_id", row_id="customer_id", how="inner").selectExpr(
-        "customer_id", "inline(related)"
+    votes, best_sellers = run_together(
+        sales.sparkSession, [lambda: _votes(history, buyers), lambda: _best_sellers(history, buyers, n)]
     )
-    # A customer with k products has at least n that are new to them among the k + n most popular.
-    places = history.selectExpr("customer_id", f"explode(sequence(if(place = 1, 1, place + {n}), place + {n})) as popularity")
-    best_sellers = lookup(places, popular.drop("buyers"), "popularity", row_id="customer_id", how="inner")
     owned = history.selectExpr("customer_id", "product_id", "true as owned")
-
-    candidates = union_all([votes, best_sellers, owned]).groupBy("customer_id", "product_id").agg(
-        *named(votes="sum(vote)", popularity="min(popularity)", owned="count(owned) > 0")
+    candidates = (
+        union_all([votes, best_sellers, owned])
+        .groupBy("customer_id", "product_id")
+        .agg(*named(votes="sum(vote)", popularity="min(popularity)", owned="count(owned) > 0"))
+        .where("not owned")
     )
     best_first = Window.partitionBy("customer_id").orderBy(
         F.desc_nulls_last("votes"), F.asc_nulls_last("popularity"), "product_id"
     )
-    ranked = candidates.where("not owned").withColumn("rec_rank", F.row_number().over(best_first))
+    ranked = candidates.withColumn("rec_rank", F.row_number().over(best_first))
     return ranked.where(F.col("rec_rank") <= n).select("customer_id", "rec_rank", "product_id")
 
 
 def _histories(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's distinct listed products, with their `place` from 1 in the order of first purchase."""
-    purchases = sales.where(f"quantity > 0 and customer_id is not null and transaction_date <= date '{cutoff}'")
+    purchases = sales.where("quantity > 0 and customer_id is not null").where(F.col("transaction_date") <= cutoff)
     bought = checkpointed(purchases.groupBy("customer_id", "product_id").agg(*named(since="min(transaction_date)")))
     listed = lookup(bought, products.select("product_id"), "product_id", row_id="customer_id", how="inner")
     key, order = ["customer_id"], ["since", "product_id"]
     placed = across_ranges(split_in_order(listed, key + order), key, order, running={"place": "1"})
-    return checkpointed(placed.select("customer_id", "product_id", "place"))
+    return staged(placed.select("customer_id", "product_id", "place"))
+
+
+def _votes(history: DataFrame, buyers: DataFrame) -> DataFrame:
+    """For each product that a customer has and each of its rules, a `vote` for the other product.
+
+    A vote is the rule's confidence in millionths. As whole numbers, votes add up the same in any order.
+    """
+    rules = (
+        _bought_together(history)
+        .where(F.col("together") >= MIN_SUPPORT)
+        .join(buyers, "product_id")
+        .where(f"100 * together >= {MIN_CONFIDENCE_PCT} * buyers")
+        .selectExpr("product_id", "other", "together * 1000000 div buyers as vote")
+    )
+    applied = lookup(history, staged(rules), "product_id", row_id="customer_id", how="inner")
+    return applied.selectExpr("customer_id", "other as product_id", "vote")
 
 
-def _related_products(history: DataFrame, buyers: DataFrame, context: int, neighbours: int) -> DataFrame:
-    """Per product, its nearest neighbours with a `vote`: the millionths of its buyers who had them in context.
+def _bought_together(history: DataFrame) -> DataFrame:
+    """How many customers bought each product `together` with each `other`.
 
-    Votes are whole numbers, so their sums and the ranking do not depend on the order of addition.
+    Like words in a skip-gram model, a product meets only its context, so the work is linear in the
+    length of a history and an account that buys everything does not relate everything.
     """
-    ahead = history.selectExpr("customer_id", "product_id as other", f"explode(sequence(place + 1, place + {context})) as place")
-    together = (
+    ahead = history.selectExpr(
+        "customer_id", "product_id as other", f"explode(sequence(place + 1, place + {CONTEXT})) as place"
+    )
+    return (
         ahead.join(history, ["customer_id", "place"])
         .selectExpr("stack(2, product_id, other, other, product_id) as (product_id, other)")
         .groupBy("product_id", "other")
         .agg(*named(together="count(*)"))
     )
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("together"), "other")
-    nearest = together.withColumn("closeness", F.row_number().over(closest_first)).where(F.col("closeness") <= neighbours)
-    return nearest.join(buyers, "product_id").groupBy("product_id").agg(
-        *named(related="collect_list(struct(other as product_id, together * 1000000 div buyers as vote))")
+
+
+def _best_sellers(history: DataFrame, buyers: DataFrame, n: int) -> DataFrame:
+    """For a customer with k products the k + n most popular ones, of which at least `n` are new to them."""
+    popular, _ = with_position(buyers, [F.desc("buyers"), "product_id"], "popularity")
+    # The first row of a history asks for the top n + 1, and every further row for one more.
+    wanted = history.selectExpr(
+        "customer_id", f"explode(sequence(if(place = 1, 1, place + {n}), place + {n})) as popularity"
     )
+    return lookup(wanted, popular.drop("buyers"), "popularity", row_id="customer_id", how="inner")

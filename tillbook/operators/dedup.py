@@ -10,10 +10,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
     Spark applies a filter on `row_number` before the shuffle too, so a task sends one row per key
     however often the key repeats. Columns that nobody reads later are neither scanned nor shuffled.
-
-    The key's hash leads the sort because Spark compares eight-byte prefixes first, and business ids
-    tend to share theirs.
     """
-    columns = ", ".join(key)
-    copy_no = f"row_number() over (partition by xxhash64({columns}), {columns} order by {order}) as copy_no"
+    copy_no = f"row_number() over (partition by {', '.join(key)} order by {order}) as copy_no"
     return rows.selectExpr("*", copy_no).where("copy_no = 1").drop("copy_no")

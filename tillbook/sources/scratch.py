@@ -1,10 +1,12 @@
 """Intermediate results, kept on the cluster's shared storage so that they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import files
+from tillbook.sources.parquet import write_table
 
 SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +28,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.new_temporary_folder(spark, shared_folder(spark), f"tillbook-{purpose}")
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder for outputs that are needed only inside a `with` block."""
+    return files.temporary_folder(spark, shared_folder(spark), f"tillbook-{purpose}")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and continue from the stored copy."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but through a Parquet table, whose measured size lets later joins choose well."""
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'staged')}/rows")
