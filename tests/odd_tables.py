@@ -75,11 +75,13 @@ class _Maker:
 
     def customer(self, customer_id: str) -> dict:
         number = self.random.randrange(150)
+        emails = [f"u{number}@mail.test", f" U{number}@Mail.test", f"É{number % 9}", f"é{number % 9}", " "]
+        phones = [f"555-{number // 2}", f"(555) {number // 2}", "555-0000", "unknown", f"7{number}", "٣"]
         row = {
             "customer_id": customer_id,
             "customer_name": self.text("Ann", "Bo"),
-            "email": self.pick([f"u{number}@mail.test", f" U{number}@Mail.test", f"É{number % 9}", f"é{number % 9}", " "]),
-            "phone": self.pick([f"555-{number // 2}", f"(555) {number // 2}", "555-0000", "unknown", f"7{number}", "٣"]),
+            "email": self.pick(emails),
+            "phone": self.pick(phones),
             "address": self.text("1 High St"),
             "city": self.text("Ayr", "Ely"),
             "state": self.pick(["NA", "YL"]),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook import catalog, schemas
+from tillbook import crosscheck, schemas
 from tillbook.operators.frames import small_frame
 
 # Under these settings even a few rows are shuffled and spread over many tasks, as large tables are.
@@ -129,7 +129,7 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
 
 
 def expected(folder: str, statement_name: str) -> pa.Table:
-    return duck(folder, catalog.crosscheck_statements()[statement_name])
+    return duck(folder, crosscheck.statements()[statement_name])
 
 
 class Stop(Exception):

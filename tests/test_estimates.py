@@ -20,7 +20,8 @@ def test_unique_customers_are_within_five_percent(tables):
     customers = defaultdict(list)
     for sale in expected(tables[1], "fact_sales").to_pylist():
         month, region = sale["transaction_date"] and f"{sale['transaction_date']:%Y-%m}", sale["region"]
-        for group in [("month+region", month, region), ("month", month, None), ("region", None, region), ("all", None, None)]:
+        totals = [("month", month, None), ("region", None, region), ("all", None, None)]
+        for group in [("month+region", month, region), *totals]:
             customers[group].append(sale["customer_id"])
     found = tuples(queries.approx_unique_customers(*tables))
     assert len(found) == len(customers)
@@ -49,7 +50,8 @@ def test_approximate_scores_follow_the_share_of_worse_customers(tables):
     scores = queries.approx_rfm_scores(*tables).toPandas()
     buyers = expected(tables[1], "customer_lifetime_value").to_pandas().dropna(subset="last_purchase")
     assert sorted(scores.customer_id) == sorted(buyers.customer_id)
-    merits = {"r_score": -scores.recency_days, "f_score": scores.frequency, "m_score": scores.monetary_value.astype(float)}
+    spend = scores.monetary_value.astype(float)
+    merits = {"r_score": -scores.recency_days, "f_score": scores.frequency, "m_score": spend}
     for score, merit in merits.items():
         worse = (merit.rank(method="min") - 1) / len(scores)
         assert scores[score].between(1 + np.floor(5 * (worse - 0.01)), 1 + np.floor(5 * (worse + 0.01))).all()
@@ -59,7 +61,8 @@ def test_approximate_scores_follow_the_share_of_worse_customers(tables):
 @pytest.mark.parametrize(("share", "error"), [(0.0002, 0.00005), (0.004, 0.001)])
 def test_frequent_products_are_found_in_a_catalogue_larger_than_the_sketch(cluster, share, error):
     product = "case when id % 3 = 0 then 0 when id % 3 = 1 then floor(sqrt(id % 20000)) else id end"
-    rows = cluster.range(600_000, numPartitions=5).selectExpr(f"if(id % 1000 = 2, null, string({product})) as product_id")
+    numbers = cluster.range(600_000, numPartitions=5)
+    rows = numbers.selectExpr(f"if(id % 1000 = 2, null, string({product})) as product_id")
     exact = Counter(rows.dropna().toArrow()["product_id"].to_pylist())
     total = exact.total()
     found = {row.product_id: row for row in sketches.approx_frequent_products(rows, share, error).collect()}
@@ -83,7 +86,8 @@ def test_the_price_index_equals_a_dense_least_squares_fit(cluster, odd_folder):
 
 
 def test_the_price_index_follows_chains_and_leaves_unconnected_months_empty(spark, tmp_path):
-    prices = [(1, "a", "10"), (3, "a", "11"), (3, "b", "200"), (2, "b", "100"), (4, "c", "5"), (5, "c", "9"), (6, "a", "0")]
+    prices = [(1, "a", "10"), (3, "a", "11"), (3, "b", "200"), (2, "b", "100")]
+    prices += [(4, "c", "5"), (5, "c", "9"), (6, "a", "0")]
     sales = [
         delivery(n, transaction_date=f"2024-0{month}-01", product_id=product, unit_price=price)
         for n, (month, product, price) in enumerate(prices)
@@ -94,7 +98,13 @@ def test_the_price_index_follows_chains_and_leaves_unconnected_months_empty(spar
 
 @pytest.mark.parametrize(
     "name",
-    ["approx_unique_customers", "approx_value_quantiles", "approx_rfm_scores", "approx_frequent_products", "monthly_price_index"],
+    [
+        "approx_unique_customers",
+        "approx_value_quantiles",
+        "approx_rfm_scores",
+        "approx_frequent_products",
+        "monthly_price_index",
+    ],
 )
 def test_no_sales_give_no_rows(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).collect() == []

@@ -10,8 +10,9 @@ from tillbook.operators.frames import small_frame
 from tillbook.plans import incremental, queries
 from tillbook.plans.customer_updates import CustomerDimension
 from tillbook.plans.ingest import ingest_feed
+from tillbook.plans.summary import compare_summary, refresh_monthly_summary, summary_table
 from tillbook.quality import queries as quality
-from tillbook.quality.checks import MalformedDateError
+from tillbook.quality.dates import MalformedDateError
 from tillbook.sources import files
 from tillbook.sources.parquet import read_input
 
@@ -35,14 +36,15 @@ def test_a_stopped_load_resumes_and_a_grown_quarter_is_merged_again(spark, odd_f
 
 def test_the_summary_rewrites_changed_months_and_drops_emptied_ones(spark, tmp_path):
     sales = incremental.sales_table(spark, f"{tmp_path}/sales")
-    summary = incremental.summary_table(spark, f"{tmp_path}/summary")
+    summary = summary_table(spark, f"{tmp_path}/summary")
 
     def arrive(*rows: dict) -> set:
         incremental.merge_deliveries(sales, "batch", small_frame(spark, rows, schemas.DELIVERIES))
-        return set(incremental.refresh_monthly_summary(sales, summary))
+        return set(refresh_monthly_summary(sales, summary))
 
     days = ["2024-01-05", "2024-02-05", "2024-04-05", "n/a"]
-    assert arrive(*(delivery(10 + n, transaction_date=day) for n, day in enumerate(days))) == {"2024-01", "2024-02", "2024-04", None}
+    copies = [delivery(10 + n, transaction_date=day) for n, day in enumerate(days)]
+    assert arrive(*copies) == {"2024-01", "2024-02", "2024-04", None}
     originals = [
         delivery(1, transaction_id="t10", transaction_date="2024-03-05"),
         delivery(2, transaction_id="t12", transaction_date="2024-04-05"),
@@ -50,9 +52,10 @@ def test_the_summary_rewrites_changed_months_and_drops_emptied_ones(spark, tmp_p
     ]
     assert arrive(*originals) == {"2024-01", "2024-03", "2024-04"}
     assert arrive(*originals) == set()
-    assert {row.year_month for row in summary.changes(2, summary.version).collect()} == {"2024-01", "2024-03", "2024-04"}
+    rewritten = {row.year_month for row in summary.changes(2, summary.version).collect()}
+    assert rewritten == {"2024-01", "2024-03", "2024-04"}
     total = Decimal("10.80")
-    assert tuples(incremental.compare_summary(summary, sales_version=1).orderBy("year_month")) == [
+    assert tuples(compare_summary(summary, sales_version=1).orderBy("year_month")) == [
         (None, 1, 1, total, 1, total, False),
         ("2024-02", 1, 1, total, 1, total, False),
         ("2024-03", 1, 1, total, None, None, True),

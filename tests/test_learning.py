@@ -32,7 +32,8 @@ def with_another_future(sales, cutoff: date):
 def test_churn_ranks_well_is_calibrated_and_ignores_the_future(star):
     found = churn_prediction(star.sales).toPandas()
     churned, stayed = found.churned.sum(), (~found.churned).sum()
-    area_under_curve = (found.churn_probability.rank()[found.churned].sum() - churned * (churned + 1) / 2) / (churned * stayed)
+    rank_sum = found.churn_probability.rank()[found.churned].sum()
+    area_under_curve = (rank_sum - churned * (churned + 1) / 2) / (churned * stayed)
     assert area_under_curve >= 0.85
     assert abs(found.churn_probability.mean() - found.churned.mean()) <= 0.05
     again = churn_prediction(with_another_future(star.sales, CUTOFF)).drop("churned")
@@ -73,7 +74,8 @@ def purchases(folder: str) -> tuple[dict, dict]:
     """Each customer's listed products up to the cutoff, and after it."""
     listed = set(expected(folder, "product_abc_classes")["product_id"].to_pylist())
     history, later = defaultdict(set), defaultdict(set)
-    for sale in expected(folder, "fact_sales").select(["customer_id", "product_id", "transaction_date", "quantity"]).drop_null().to_pylist():
+    sales = expected(folder, "fact_sales").select(["customer_id", "product_id", "transaction_date", "quantity"])
+    for sale in sales.drop_null().to_pylist():
         if sale["quantity"] > 0 and sale["product_id"] in listed:
             (history if sale["transaction_date"] <= CUTOFF else later)[sale["customer_id"]].add(sale["product_id"])
     return history, later
@@ -122,7 +124,9 @@ SPARSE_HISTORIES = {
 @pytest.mark.parametrize("case", [*SPARSE_HISTORIES, "odd"])
 def test_predictions_are_usable_numbers_however_little_there_is_to_learn_from(spark, odd_folder, tmp_path, case):
     stores = [{"store_id": "s1", "region": "North"}]
-    folder = odd_folder if case == "odd" else write_inputs(tmp_path, raw_transactions=SPARSE_HISTORIES[case], raw_stores=stores)
+    folder = odd_folder
+    if case in SPARSE_HISTORIES:
+        folder = write_inputs(tmp_path, raw_transactions=SPARSE_HISTORIES[case], raw_stores=stores)
     for query, column, highest in [
         (queries.churn_prediction, "churn_probability", 1),
         (queries.customer_value_forecast, "predicted_value", 1e7),

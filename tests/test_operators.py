@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,14 +52,17 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(cluster, hot):
 
 def test_as_of_join_finds_the_entry_in_force(cluster):
     rows = skewed(cluster, 9000).selectExpr("id", "nullif(key, 7) as key", "nullif(id % 50, 13) as day")
-    entries = [(key, start, f"{key}@{start}" if start != 20 else None) for key in (0, 1, 2, None) for start in (5, 20, 40)]
+    starts = product((0, 1, 2, None), (5, 20, 40))
+    entries = [(key, start, f"{key}@{start}" if start != 20 else None) for key, start in starts]
     entries.append((1, None, "always"))
-    joined = as_of_join(rows, frame(cluster, "key long, since long, label string", entries), "key", "day", "since", "id")
+    history = frame(cluster, "key long, since long, label string", entries)
+    joined = as_of_join(rows, history, "key", "day", "since", "id")
 
     def in_force(key, day):
         if key is None or day is None:
             return None
-        return max(((start or -1, label) for k, start, label in entries if k == key and (start or -1) <= day), default=(0, None))[1]
+        begun = {start or -1: label for owner, start, label in entries if owner == key and (start or -1) <= day}
+        return begun[max(begun)] if begun else None
 
     assert sorted(tuples(joined)) == [(number, key, day, in_force(key, day)) for number, key, day in tuples(rows)]
 
@@ -122,11 +125,14 @@ def test_components_of_a_long_chain_a_hub_and_many_pairs(cluster):
 @pytest.mark.parametrize(("min_groups", "list_size"), [(3, 64), (3, 4), (1, 4), (2, 1)])
 def test_frequent_pairs_equal_counting_every_pair(cluster, min_groups, list_size):
     draw = random.Random(4)
-    groups = [draw.sample(range(40), size) for size in [40, 40, 25, 12, 12, 9] + [draw.randint(1, 5) for _ in range(90)]]
+    sizes = [40, 40, 25, 12, 12, 9] + [draw.randint(1, 5) for _ in range(90)]
+    groups = [draw.sample(range(40), size) for size in sizes]
     singles = Counter(item for group in groups for item in group)
     pairs = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     members = frame(cluster, "group int, item int", 2 * [(n, item) for n, group in enumerate(groups) for item in group])
-    expected = [(a, b, count, singles[a], singles[b], len(groups)) for (a, b), count in pairs.items() if count >= min_groups]
+    expected = [
+        (a, b, count, singles[a], singles[b], len(groups)) for (a, b), count in pairs.items() if count >= min_groups
+    ]
     assert sorted(tuples(frequent_pairs(members, min_groups, list_size))) == sorted(expected)
 
 
@@ -139,7 +145,8 @@ def test_giant_groups_count_without_being_paired_up(cluster):
 
 def draws(session, rows: int, weights: list, seed: int = 42, partitions: int = 3) -> dict:
     choices = frame(session, "choice int, weight long", list(enumerate(weights)))
-    return dict(tuples(weighted_assign(session.range(rows, numPartitions=partitions), "id", choices, "choice", "weight", seed)))
+    numbers = session.range(rows, numPartitions=partitions)
+    return dict(tuples(weighted_assign(numbers, "id", choices, "choice", "weight", seed)))
 
 
 @pytest.mark.parametrize("weights", [[1, 2, 0, None, -5], [10**12, 3 * 10**11, 1, 7 * 10**10], list(range(200))])

@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,9 +11,10 @@ import pytest
 from tests.support import Stop, assert_same_table, expected, physical_plan, stopping_at, tuples
 from tillbook import cli
 from tillbook.model.star import Star
-from tillbook.plans import exports, warehouse
+from tillbook.plans import exports, load
+from tillbook.plans.load import store_tables
 from tillbook.plans.refresh import StageFailedError, full_refresh
-from tillbook.plans.warehouse import IncompleteWarehouseError, open_warehouse, store_tables
+from tillbook.plans.warehouse import IncompleteWarehouseError, open_warehouse
 from tillbook.sources.csv import write_csv
 from tillbook.sources.extracts import EXTRACT_NAMES
 from tillbook.sources.parquet import read_input
@@ -49,7 +51,16 @@ def output(refreshed) -> Path:
 def test_a_restart_finishes_the_failed_stage_and_repeats_no_other(refreshed, output, odd_folder):
     assert refreshed["failure"].stage == "bi_export_bundle"
     assert listing(output / "warehouse") == refreshed["before_restart"]
-    assert_same_table(refreshed["summary"].toArrow(), expected(odd_folder, "refresh_record_counts"))
+    summary = refreshed["summary"].collect()
+    assert Counter((row.stage_no, row.stage) for row in summary) == {
+        (1, "warehouse_load"): 5,
+        (2, "executive_report"): 7,
+        (3, "chart_datasets"): 8,
+        (4, "bi_export_bundle"): 9,
+    }
+    records = {row["table_name"]: row["record_count"] for row in expected(odd_folder, "table_counts").to_pylist()}
+    records |= {row.output_name: expected(odd_folder, row.output_name).num_rows for row in summary if row.stage_no > 1}
+    assert {row.output_name: row.record_count for row in summary} == records
 
 
 def test_the_stored_tables_and_findings_are_right(spark, output, odd_folder):
@@ -59,9 +70,9 @@ def test_the_stored_tables_and_findings_are_right(spark, output, odd_folder):
         (stored.customers, "enrich_customers"),
         (stored.fact_sales, "fact_sales"),
         (stored.control_totals(), "warehouse_control_totals"),
-        (spark.read.parquet(f"{output}/warehouse/audit/quality"), "data_quality_report"),
-        (spark.read.parquet(f"{output}/warehouse/audit/dates"), "parse_dates"),
-        (spark.read.parquet(f"{output}/warehouse/audit/profile"), "dataset_profile"),
+        (stored.audit("quality"), "data_quality_report"),
+        (stored.audit("dates"), "parse_dates"),
+        (stored.audit("profile"), "dataset_profile"),
         (spark.read.parquet(f"{output}/report/product_ranking").drop("position"), "product_ranking"),
     ]:
         assert_same_table(rows.toArrow(), expected(odd_folder, statement))
@@ -83,7 +94,8 @@ def test_outputs_are_stored_in_reading_order(spark, output):
 
 def test_sql_takes_parameters_and_reads_only_the_year_asked_for(spark, output):
     stored = open_warehouse(spark, f"{output}/warehouse")
-    answer = stored.sql("select count(*) from fact_sales where year = :year and region = :region", year=2023, region="North")
+    statement = "select count(*) from fact_sales where year = :year and region = :region"
+    answer = stored.sql(statement, year=2023, region="North")
     assert tuples(answer) == [(stored.fact_sales.where("year = 2023 and region = 'North'").count(),)]
     plan = physical_plan(answer, "formatted")
     assert "PartitionFilters: [isnotnull(year" in plan and "EqualTo(region,North)" in plan
@@ -109,15 +121,26 @@ def test_missing_extracts_are_named(spark, tmp_path):
         full_refresh(spark, f"{tmp_path}/nowhere", f"{tmp_path}/out")
 
 
-def test_a_half_replaced_warehouse_cannot_be_opened_until_it_is_loaded_again(spark, output, empty_folder, tmp_path):
+def test_readers_keep_the_previous_load_until_the_next_is_whole(spark, output, odd_folder, empty_folder, tmp_path):
     root = str(shutil.copytree(output / "warehouse", tmp_path / "warehouse"))
-    with stopping_at(warehouse, "write_clustered", call=3), pytest.raises(Stop):
+
+    def assert_holds(folder: str) -> None:
+        totals = open_warehouse(spark, root).control_totals()
+        assert_same_table(totals.toArrow(), expected(folder, "warehouse_control_totals"))
+
+    with stopping_at(load, "write_table", call=5), pytest.raises(Stop):
+        store_tables(Star.from_parquet(spark, empty_folder), root)
+    assert_holds(odd_folder)
+    for _ in range(2):
         store_tables(Star.from_parquet(spark, empty_folder), root)
+        assert_holds(empty_folder)
+
+
+def test_a_first_load_that_was_stopped_cannot_be_opened(spark, empty_folder, tmp_path):
+    with stopping_at(load, "write_table"), pytest.raises(Stop):
+        store_tables(Star.from_parquet(spark, empty_folder), str(tmp_path))
     with pytest.raises(IncompleteWarehouseError):
-        open_warehouse(spark, root)
-    store_tables(Star.from_parquet(spark, empty_folder), root)
-    totals = open_warehouse(spark, root).control_totals()
-    assert_same_table(totals.toArrow(), expected(empty_folder, "warehouse_control_totals"))
+        open_warehouse(spark, str(tmp_path))
 
 
 def test_the_command_line_lists_runs_and_stores_queries(spark, output, odd_folder, tmp_path, capsys):
@@ -127,3 +150,15 @@ def test_the_command_line_lists_runs_and_stores_queries(spark, output, odd_folde
     assert "|    9|" in capsys.readouterr().out
     assert cli.main(["query", "top_brands", odd_folder, "--output", f"{tmp_path}/brands"]) == 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/brands").toArrow(), expected(odd_folder, "top_brands"))
+
+
+def test_the_command_line_keeps_a_jobs_tables(spark, odd_folder, tmp_path):
+    assert cli.main(["job", "ingest_customer_csv", odd_folder, str(tmp_path)]) == 0
+    loaded = spark.read.parquet(f"{tmp_path}/customers")
+    assert_same_table(loaded.toArrow(), expected(odd_folder, "ingest_customer_csv"))
+
+
+def test_the_report_date_moves_the_heat_map(spark, output, tmp_path):
+    assert cli.main(["charts", f"{output}/warehouse", str(tmp_path), "--as-of", "2025-03-31"]) == 0
+    heatmap = spark.read.parquet(f"{tmp_path}/revenue_heatmap")
+    assert heatmap.columns == ["position", "month", "revenue_2023", "revenue_2024", "revenue_2025"]

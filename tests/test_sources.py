@@ -29,7 +29,7 @@ def write_till_file(path: Path, rows: list[dict], encoding: str = "utf-8") -> No
 
 def test_an_export_is_plain_rfc_4180(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, None]
-    read_back = write_csv(frame(spark, "n int, text string", list(enumerate(texts))), f"{tmp_path}/out", single_file=True)
+    read_back = write_csv(frame(spark, "n int, text string", list(enumerate(texts))).coalesce(1), f"{tmp_path}/out")
     assert tuples(read_back) == [(n, text or None) for n, text in enumerate(texts)]
     (path,) = (tmp_path / "out").glob("*.csv")
     with path.open(newline="", encoding="utf-8") as file:
@@ -70,10 +70,13 @@ def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, text):
 
 
 def test_clustered_files_cover_separate_ranges_and_split_a_dominant_value(cluster, tmp_path):
-    rows = cluster.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 97) as shop", "nullif(int(id % 100 = 1), 1) as year")
+    rows = cluster.range(30_000).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 97) as shop", "nullif(int(id % 100 = 1), 1) as year"
+    )
     stored = write_clustered(rows, f"{tmp_path}/sales", sort_by=["shop"], partition_by=["year"])
     assert sorted(tuples(stored)) == tuples(rows)
-    statistics = [pq.read_metadata(path).row_group(0).column(1).statistics for path in tmp_path.glob("*/year=0/*.parquet")]
+    paths = tmp_path.glob("*/year=0/*.parquet")
+    statistics = [pq.read_metadata(path).row_group(0).column(1).statistics for path in paths]
     spans = sorted((found.min, found.max) for found in statistics)
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
     assert spans[:2] == [(0, 0), (0, 0)]
@@ -100,6 +103,14 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(scratch.shared_folder(spark))
 
 
+def test_a_working_folder_goes_when_its_block_fails_and_takes_nothing_else(spark):
+    kept = scratch.scratch_folder(spark, "test")
+    with pytest.raises(Stop), scratch.working_folder(spark, "test") as folder:
+        write_table(spark.range(1), f"{folder}/rows")
+        raise Stop
+    assert files.exists(spark, kept) and not files.exists(spark, folder)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
@@ -145,3 +156,15 @@ class TestMergeTable:
         with pytest.raises(FileExistsError):
             self.upsert(stale, "clash", [("a", 3)])
         assert tuples(reopen().read()) == [("a", 2)]
+
+    def test_a_small_batch_does_not_shuffle_a_large_table(self, spark, reopen):
+        table = reopen()
+        table.merge("first", with_action(spark.range(50_000).selectExpr("string(id) as key", "0 as n"), "insert"))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+            stored = table.rows_for(frame(spark, self.COLUMNS, [("7", 1), ("new", 1)]))
+            assert "Exchange hashpartitioning" not in physical_plan(stored)
+            assert tuples(stored) == [("7", 0)]
+        self.upsert(table, "small", [("7", 1)])
+        assert not table.is_worth_compacting(min_merges=2)
+        self.upsert(table, "large", [(str(number), 2) for number in range(20_000)])
+        assert table.is_worth_compacting(min_merges=2) and not table.is_worth_compacting(min_merges=4)

@@ -48,13 +48,16 @@ def live(spark, odd_folder, tmp_path_factory):
     return {Path(live.table.path).name: live.table.read() for live in reopen()}
 
 
-@pytest.mark.parametrize("name", ["hourly_store_revenue", "customer_lifetime_value", "customer_visits", "quality_monitor"])
+@pytest.mark.parametrize(
+    "name", ["hourly_store_revenue", "customer_lifetime_value", "customer_visits", "quality_monitor"]
+)
 def test_a_live_table_equals_its_batch_definition(live, odd_folder, name):
     assert_same_table(live[name].toArrow(), expected(odd_folder, f"stream_{name}"))
 
 
 def test_the_live_fact_equals_the_warehouse_fact(live, odd_folder):
-    assert_same_table(live["fact_sales"].drop("ingest_seq", "transaction_id").toArrow(), expected(odd_folder, "fact_sales"))
+    fact = live["fact_sales"].drop("ingest_seq", "transaction_id")
+    assert_same_table(fact.toArrow(), expected(odd_folder, "fact_sales"))
 
 
 def test_every_sale_is_in_an_hour_or_set_aside(live):
@@ -79,3 +82,13 @@ def test_a_late_sale_joins_two_visits_and_a_resent_file_changes_nothing(spark, t
     land(tmp_path, 3, [delivery(10)])
     with pytest.raises(StreamingQueryException, match="missed earlier batches"):
         catch_up(spark, tmp_path, [tables.customer_lifetime_value(spark, str(tmp_path))])
+
+
+def test_a_sale_after_midnight_extends_the_visit_of_the_day_before(spark, tmp_path):
+    visits = tables.customer_visits(spark, str(tmp_path))
+    land(tmp_path, 1, [delivery(1, transaction_time="23:50:00")])
+    land(tmp_path, 2, [delivery(2, transaction_time="late")])
+    land(tmp_path, 3, [delivery(3, transaction_date="2024-03-02", transaction_time="00:20:00")])
+    catch_up(spark, tmp_path, [visits])
+    found = visits.table.read().select("visit_start", "visit_end", "transactions")
+    assert tuples(found) == [(datetime(2024, 3, 1, 23, 50), datetime(2024, 3, 2, 0, 20), 2)]

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests.support import delivery, tuples, write_inputs
-from tillbook.analytics import measures, products, rfm, stores, trading
+from tillbook.analytics import measures, prices, products, rfm, stores, trading
 from tillbook.model.pricing import add_amounts
 from tillbook.model.star import Star
 from tillbook.quality import checks
@@ -48,8 +48,8 @@ def test_each_pricing_step_rounds_before_the_next(star):
 
 
 def test_calendar_profit_and_margin(star):
-    found = star.transactions.orderBy("transaction_id").select("year", "week_of_year", "day_of_week", "profit", "profit_margin")
-    assert tuples(found) == [
+    sales = star.transactions.orderBy("transaction_id")
+    assert tuples(sales.select("year", "week_of_year", "day_of_week", "profit", "profit_margin")) == [
         (2022, 52, "Saturday", D("8.00"), D("40.00")),
         (2023, 2, "Sunday", D("6.96"), D("36.83")),
         (2023, 3, "Friday", D("9.00"), D("33.33")),
@@ -98,6 +98,19 @@ def test_units_sold_counts_sales_and_unlisted_products_are_not_ranked(star):
     assert tuples(ranking.select("revenue_rank", "product_id", "units_sold")) == [(1, "p1", 4), (2, "p2", 2)]
 
 
+def test_the_bridge_values_this_years_units_at_last_years_price(star):
+    assert sorted(tuples(prices.revenue_bridge(star.sales, star.products))) == [
+        ("Books", 2023, 20, 10, -13, 0, 17),
+        ("Toys", 2024, D("18.90"), 0, D("-1.99"), 0, D("16.91")),
+    ]
+
+
+def test_stock_lasts_as_long_as_the_recent_rate_allows(star):
+    stocked = star.products.selectExpr("product_id", "2 as stock_quantity")
+    cover = products.stock_cover(star.sales, stocked, date(2023, 1, 29), recent_days=10)
+    assert sorted(tuples(cover)) == [("p1", 2, 3, 6, "reorder"), ("p2", 2, 0, None, "no demand")]
+
+
 @pytest.mark.parametrize(("recency_from", "days"), [("first", 1095), ("last", 1)])
 def test_recency(star, recency_from, days):
     scores = rfm.rfm_scores(star.sales, date(2024, 12, 31), recency_from)

@@ -1,18 +1,55 @@
-"""What prices and discounts do: a like-for-like price index and the response of quantity to discount."""
+"""What prices and discounts do: to revenue, to quantities and to a like-for-like price index."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillbook import schemas
+from tillbook.functions import money
 from tillbook.operators.frames import named, small_frame
 
 _PRICE_INDEX = schemas.columns(year_month=schemas.TEXT, observations=schemas.LONG, price_index=DoubleType())
 
 
+def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and year, the steps from the previous year's net revenue to this year's.
+
+    For a product that sold in both years, this year's units are valued at last year's mean net price.
+    The step to that value is the `volume_effect`, and the step from it the `price_effect`. All other
+    products, such as new and dropped ones, make up the `assortment_effect`. The steps add up exactly.
+    """
+    sold = sales.where("year is not null").groupBy("product_id", "year")
+    yearly = sold.agg(*named(units="sum(quantity)", net=money.total_or_zero("net_amount")))
+    # Each year's figures count twice: for their own year, and as the basis of the next.
+    paired = (
+        yearly.selectExpr("*", "explode(array(0, 1)) as ahead")
+        .groupBy("product_id", *named(year="year + ahead"))
+        .agg(
+            *named(
+                units="max(if(ahead = 0, units, null))",
+                net="max(if(ahead = 0, net, null))",
+                prev_units="max(if(ahead = 1, units, null))",
+                prev_net="max(if(ahead = 1, net, null))",
+            )
+        )
+    )
+    comparable = F.expr("product_id is not null and units > 0 and prev_units > 0")
+    valued = paired.withColumn("at_prev_price", F.when(comparable, money.ratio("units * prev_net", "prev_units")))
+    steps = named(
+        prev_net_revenue=money.total("prev_net"),
+        volume_effect=money.total_or_zero("at_prev_price - prev_net"),
+        price_effect=money.total_or_zero("net - at_prev_price"),
+        assortment_effect=money.total("if(at_prev_price is null, coalesce(net, 0) - coalesce(prev_net, 0), 0)"),
+        net_revenue=money.total("net"),
+    )
+    described = valued.join(products.select("product_id", "category"), "product_id", "left")
+    return described.groupBy("category", "year").agg(*steps).dropna(subset=["prev_net_revenue", "net_revenue"])
+
+
 def discount_response(sales: DataFrame) -> DataFrame:
     """Per category, the least-squares line of a sale's quantity on its discount percentage.
 

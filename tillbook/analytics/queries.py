@@ -1,7 +1,7 @@
 """The reports, each computed straight from a folder of delivered Parquet tables.
 
 A report scans only the columns and joins only the dimensions that it needs. To run many of them,
-load a warehouse first (`plans.warehouse`), so that the sales are deduplicated once.
+load a warehouse first (`plans.load`), so that the sales are deduplicated once.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import customers, measures, prices, products, rfm, sketches, stores, trading
-from tillbook.model import enrich, history
+from tillbook.model import history
 from tillbook.model.star import Star
 from tillbook.sources.parquet import read_input
 
@@ -122,6 +122,12 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_abc_classes(star.sales, star.products)
 
 
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each product's stock will last at its recent rate of sale."""
+    star = Star.from_parquet(spark, folder)
+    return products.stock_cover(star.sales, star.products, rfm.REPORT_DATE)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The product pairs that customers buy on the same day in the same store."""
     return products.products_bought_together(Star.from_parquet(spark, folder).sales)
@@ -182,8 +188,8 @@ def sales_by_historic_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales under the loyalty tier that the customer held at the time."""
     star = Star.from_parquet(spark, folder)
     tiers = history.customer_tier_history(star.raw.customers, read_input(spark, folder, "customer_updates"))
-    timed = enrich.add_datetime(star.sales).where("transaction_datetime is not null")
-    return customers.sales_by_historic_tier(history.add_historic_tier(timed, tiers, keys_like=star.raw.transactions))
+    dated = star.sales.where("transaction_date is not null")
+    return customers.sales_by_historic_tier(history.add_historic_tier(dated, tiers, keys_like=star.raw.transactions))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,6 +233,12 @@ def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return prices.monthly_price_index(Star.from_parquet(spark, folder).sales)
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's yearly change in net revenue, split into volume, price and assortment."""
+    star = Star.from_parquet(spark, folder)
+    return prices.revenue_bridge(star.sales, star.products)
+
+
 def discount_response(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, how many more units a sale has for each point of discount."""
     return prices.discount_response(Star.from_parquet(spark, folder).sales_with("category"))

@@ -9,8 +9,8 @@ from tillbook.analytics.measures import grouping_label
 from tillbook.functions import dates
 from tillbook.operators.frames import named
 
-# The catalogue is sketched in this many slices, so that no task has to merge all sketches.
-SLICES = 64
+# The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+MERGE_GROUPS = 512
 
 # A frequent-items sketch with room for m items is off by at most this many rows in every m.
 _FREQUENT_ITEMS_ERROR = 3.5 * 0.75
@@ -35,7 +35,7 @@ def approx_unique_customers(sales: DataFrame, log2_registers: int = 14) -> DataF
     return totals.select("grouped_by", month, "region", "transactions", "approx_customers")
 
 
-def approx_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_value_quantiles(sales: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median, 90th and 99th percentile of sale value per category, within 1/`accuracy` of their rank."""
     sketched = sales.where("total_amount is not null").groupBy("category").agg(
         *named(transactions="count(*)", found=f"percentile_approx(total_amount, array(0.5, 0.9, 0.99), {accuracy:d})")
@@ -53,13 +53,17 @@ def approx_frequent_products(deliveries: DataFrame, share: float = 0.0002, error
         raise ValueError("error must be positive and below share")
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_reported = math.ceil(1 / (share - error))
-    partial = (
+    sketches = (
         deliveries.where("product_id is not null")
-        .selectExpr("product_id", f"pmod(xxhash64(product_id), {SLICES}) as slice")
-        .groupBy("slice")
-        .agg(*named(rows="count(*)", found=f"approx_top_k(product_id, {most_reported}, {tracked})"))
+        .selectExpr("product_id", f"spark_partition_id() % {MERGE_GROUPS} as merge_group")
+        .groupBy("merge_group")
+        .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(product_id, {tracked})"))
     )
-    counted = partial.selectExpr("found", "sum(rows) over () as total_rows").select(F.inline("found"), "total_rows")
+    # Grouping by a constant gives no row, rather than an unusable sketch, when nothing was delivered.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        *named(total_rows="sum(rows)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+    )
+    counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
     return counted.where(f"count >= total_rows * {share}BD").selectExpr(
         "item as product_id", "count as approx_rows", "total_rows"
     )

@@ -5,6 +5,6 @@ SELECT year, held.version IS NOT NULL AS had_account, held.customer_segment AS h
 FROM sales
 LEFT JOIN {customer_tier_history} AS held
        ON held.customer_id = sales.customer_id
-      AND coalesce(valid_from, '-infinity') <= moment AND moment < coalesce(valid_to, 'infinity')
-WHERE moment IS NOT NULL
+      AND coalesce(valid_from, '-infinity') < sale_date AND sale_date <= coalesce(valid_to, 'infinity')
+WHERE sale_date IS NOT NULL
 GROUP BY ALL

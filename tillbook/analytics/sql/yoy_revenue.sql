@@ -1,5 +1,7 @@
 WITH months AS (
-    SELECT date_trunc('month', sale_date) AS began, sum(total_amount)::DECIMAL(18, 2) AS takings FROM sales GROUP BY began
+    SELECT date_trunc('month', sale_date) AS began, sum(total_amount)::DECIMAL(18, 2) AS takings
+    FROM sales
+    GROUP BY began
 )
 SELECT strftime(began, '%Y-%m') AS year_month,
        takings AS current_revenue,

@@ -11,7 +11,9 @@ from tillbook.functions import dates, money
 from tillbook.operators.frames import named
 
 REPORT_YEARS = (2022, 2023, 2024)
-WEEKDAY_NUMBER = f"array_position(array{dates.DAY_NAMES}, day_of_week)"
+
+# The number of a `day_of_week` name, with Monday as 1.
+WEEKDAY = f"array_position(array{dates.DAY_NAMES}, day_of_week)"
 
 # 'month_of_year' pools the years into twelve periods; 'year_month' keeps them apart.
 Period = Literal["month_of_year", "year_month"]
@@ -139,7 +141,7 @@ def day_of_week_sales(sales: DataFrame) -> DataFrame:
     days = sales.groupBy("day_of_week").agg(
         *named(transaction_count="count(*)", avg_transaction_value=measures.mean_value())
     )
-    return days.orderBy(F.expr(WEEKDAY_NUMBER).asc_nulls_last())
+    return days.orderBy(F.expr(WEEKDAY).asc_nulls_last())
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:

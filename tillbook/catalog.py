@@ -1,43 +1,28 @@
-"""The ready-made queries by name, and the DuckDB statements that cross-check them.
-
-Each package keeps its queries in `queries.py`, and beside them in `sql/<name>.sql` an independent
-statement of the same result. The statements are for tests and audits; no job runs them.
-"""
+"""The ready-made queries and jobs by name. Each package keeps its own in a module `queries`."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib import import_module, resources
-
-from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("model", "quality", "analytics", "plans", "streaming", "learning")
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+from tillbook.analytics import queries as analytics
+from tillbook.learning import queries as learning
+from tillbook.model import queries as model
+from tillbook.plans import queries as plans
+from tillbook.quality import queries as quality
+from tillbook.streaming import queries as streaming
 
 
-def queries() -> dict[str, Query]:
+def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function that takes a session and a folder of delivered Parquet tables."""
-    modules = [import_module(f"tillbook.{package}.queries") for package in PACKAGES]
     return {
         name: function
-        for module in modules
+        for module in (model, quality, analytics, plans, streaming, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def crosscheck_statements() -> dict[str, str]:
-    """Each `.sql` file by name, as one self-contained DuckDB statement over views of the delivered tables.
-
-    A file may use the tables of `common.sql`, and another file's result as `{its_name}`.
-    """
-    root = resources.files("tillbook")
-    folders = [folder for package in PACKAGES if (folder := root / package / "sql").is_dir()]
-    bodies = {file.name.removesuffix(".sql"): file.read_text("utf-8") for folder in folders for file in folder.iterdir()}
-    common = bodies.pop("common")
-
-    def expand(body: str) -> str:
-        return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{expand(bodies[used[1]])})", body)
-
-    return {name: f"{common}SELECT * FROM (\n{expand(body)})" for name, body in bodies.items()}
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Those of the `queries` that store tables, in the folder given as their `output`."""
+    return {name: query for name, query in queries().items() if "output" in inspect.signature(query).parameters}

@@ -4,16 +4,18 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
-from tillbook.analytics.trading import REPORT_YEARS
+from tillbook.analytics.rfm import REPORT_DATE
 from tillbook.plans import exports, report
+from tillbook.plans.load import load_warehouse
 from tillbook.plans.refresh import StageFailedError, full_refresh
-from tillbook.plans.warehouse import IncompleteWarehouseError, load_warehouse, open_warehouse
-from tillbook.quality.checks import MalformedDateError
+from tillbook.plans.warehouse import IncompleteWarehouseError, open_warehouse
+from tillbook.quality.dates import MalformedDateError
 from tillbook.session import session_builder
 from tillbook.sources.csv import write_csv
 from tillbook.sources.extracts import Extracts
@@ -32,55 +34,128 @@ _EXPECTED_FAILURES = (
     FileNotFoundError,
 )
 
+_ARGUMENTS = {
+    "extracts": {"help": "folder with transactions.csv, customers.csv, products.csv and stores.csv"},
+    "warehouse": {"help": "the warehouse folder"},
+    "output": {"help": "folder to write to"},
+    "statement": {"help": "SQL over customers, products, stores, transactions and fact_sales"},
+    "query": {"choices": catalog.queries(), "metavar": "query", "help": "a name from the list command"},
+    "job": {"choices": catalog.jobs(), "metavar": "job", "help": "a name that the list command marks as a job"},
+    "tables": {"help": "folder with raw_transactions.parquet and the other delivered tables"},
+    "landing": {"help": "folder in which Parquet files of transactions arrive"},
+    "masters": {"help": "folder with raw_customers.parquet, raw_products.parquet and raw_stores.parquet"},
+    "--strict": {"action": "store_true", "help": "stop at a malformed date, before the warehouse is touched"},
+    "--parquet": {"action": "store_true", "help": "the extracts are raw_<name>.parquet tables instead"},
+    "--as-of": {"type": date.fromisoformat, "default": REPORT_DATE, "help": "the report date (default: %(default)s)"},
+    "--output": {"help": "store the result in this folder instead of printing its first rows"},
+    "--csv": {"action": "store_true", "help": "store as CSV instead of Parquet"},
+    "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
+}
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        _list()
+        return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    try:
+        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    except _EXPECTED_FAILURES as failure:
+        print(f"tillbook {args.command}: {failure}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, run: Callable[[SparkSession, argparse.Namespace], None], *arguments: str) -> None:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    commands.add_parser("list", help=_list.__doc__)
+    add("refresh", _refresh, "extracts", "output", "--strict", "--as-of")
+    add("load", _load, "extracts", "warehouse", "--strict", "--parquet")
+    add("report", _report, "warehouse", "output", "--as-of")
+    add("charts", _charts, "warehouse", "output", "--as-of")
+    add("export", _export, "warehouse", "output")
+    add("sql", _sql, "warehouse", "statement", "--output", "--csv")
+    add("query", _query, "query", "tables", "--output", "--csv")
+    add("job", _job, "job", "tables", "output")
+    add("feed", _feed, "landing", "masters", "output", "--interval", "--files-per-batch")
+    return parser
+
+
+def _list() -> None:
+    """List the queries and jobs of the catalog."""
+    jobs = catalog.jobs()
+    for name, function in catalog.queries().items():
+        print(f"{name:32}{'job' if name in jobs else 'query':7}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run load, report, charts and export on a folder of CSV extracts."""
-    _show(full_refresh(spark, args.extracts, args.output, args.strict, args.years))
+    _show(full_refresh(spark, args.extracts, args.output, args.strict, args.as_of))
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the extracts and replace the warehouse."""
     raw = (Extracts.from_parquet if args.parquet else Extracts.from_csv)(spark, args.extracts)
     warehouse = load_warehouse(raw, args.warehouse, args.strict)
     for finding in ("quality", "dates", "profile"):
-        _show(spark.read.parquet(f"{args.warehouse}/audit/{finding}"), finding)
+        _show(warehouse.audit(finding), finding)
     _show(warehouse.control_totals(), "tables")
 
 
-def executive_report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and print the executive report of a warehouse."""
-    for name, rows in report.publish(open_warehouse(spark, args.warehouse), report.REPORT_SECTIONS, args.output).items():
-        _show(rows, name)
+    _publish(report.report_sections(open_warehouse(spark, args.warehouse), args.as_of), args.output)
 
 
-def charts(spark: SparkSession, args: argparse.Namespace) -> None:
+def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and print the chart datasets of a warehouse."""
-    for name, rows in report.publish(open_warehouse(spark, args.warehouse), report.charts(args.years), args.output).items():
-        _show(rows, name)
+    _publish(report.charts(open_warehouse(spark, args.warehouse), args.as_of), args.output)
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a warehouse as CSV files for a BI tool."""
     _show(exports.manifest(exports.export_bundle(open_warehouse(spark, args.warehouse), args.output)).drop("header"))
 
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL statement over the tables of a warehouse."""
     _deliver(open_warehouse(spark, args.warehouse).sql(args.statement), args)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query of the catalog on a folder of delivered Parquet tables."""
-    _deliver(catalog.queries()[args.name](spark, args.tables), args)
+    _deliver(catalog.queries()[args.query](spark, args.tables), args)
+
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one job of the catalog and keep its tables. With the same output folder, it resumes or replaces."""
+    _show(catalog.jobs()[args.job](spark, args.tables, output=args.output))
 
-def feed(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the live tables current with the transaction files in a landing folder."""
     tables = every_table(spark, args.output, Extracts.from_parquet(spark, args.masters))
     checkpoint = f"{args.output}/checkpoint"
     start_feed(spark, args.landing, checkpoint, tables, args.interval, args.files_per_batch).awaitTermination()
 
 
+def _publish(datasets: dict[str, report.Dataset], folder: str) -> None:
+    for name, dataset in report.publish(datasets, folder).items():
+        _show(dataset.rows, name)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         (write_csv if args.csv else write_table)(rows, args.output)
@@ -92,59 +167,3 @@ def _show(rows: DataFrame, title: str = "") -> None:
     if title:
         print(title.replace("_", " ").upper())
     rows.show(SHOWN_ROWS, truncate=60)
-
-
-def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "extracts": {"help": "folder with transactions.csv, customers.csv, products.csv and stores.csv"},
-        "warehouse": {"help": "the warehouse folder"},
-        "output": {"help": "folder to write to"},
-        "statement": {"help": "SQL over customers, products, stores, transactions and fact_sales"},
-        "name": {"choices": catalog.queries(), "metavar": "name", "help": "a name from the list command"},
-        "tables": {"help": "folder with raw_transactions.parquet and the other delivered tables"},
-        "landing": {"help": "folder in which Parquet files of transactions arrive"},
-        "masters": {"help": "folder with raw_customers.parquet, raw_products.parquet and raw_stores.parquet"},
-        "--strict": {"action": "store_true", "help": "stop at a malformed date, before the warehouse is touched"},
-        "--parquet": {"action": "store_true", "help": "the extracts are raw_<name>.parquet tables instead"},
-        "--years": {"type": int, "nargs": "+", "default": REPORT_YEARS, "help": "the years of the heat map"},
-        "--output": {"help": "store the result in this folder instead of printing its first rows"},
-        "--csv": {"action": "store_true", "help": "store as CSV instead of Parquet"},
-        "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
-        "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
-    }
-    commands = {
-        "refresh": (refresh, ["extracts", "output", "--strict", "--years"]),
-        "load": (load, ["extracts", "warehouse", "--strict", "--parquet"]),
-        "report": (executive_report, ["warehouse", "output"]),
-        "charts": (charts, ["warehouse", "output", "--years"]),
-        "export": (export, ["warehouse", "output"]),
-        "sql": (sql, ["warehouse", "statement", "--output", "--csv"]),
-        "query": (query, ["name", "tables", "--output", "--csv"]),
-        "feed": (feed, ["landing", "masters", "output", "--interval", "--files-per-batch"]),
-    }
-    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Apache Spark.")
-    subparsers = parser.add_subparsers(dest="command", required=True)
-    subparsers.add_parser("list", help="List the queries of the catalog.")
-    for name, (run, names) in commands.items():
-        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for argument in names:
-            subparser.add_argument(argument, **arguments[argument])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code."""
-    args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, function in catalog.queries().items():
-            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
-        return 0
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tillbook").setLevel(logging.INFO)
-    try:
-        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except _EXPECTED_FAILURES as failure:
-        print(f"tillbook {args.command}: {failure}", file=sys.stderr)
-        return 1
-    return 0

@@ -18,7 +18,7 @@ def profit_at_historic_cost(sales: DataFrame, price_book: DataFrame, keys_like:
         "product_id", "valid_from", "price_id", "cost_price as historic_cost"
     )
     costed = as_of_join(
-        sales.select("ingest_seq", "transaction_id", "product_id", "transaction_date", "quantity", "net_amount", "profit"),
+        sales,
         first_per_key(dated, ["product_id", "valid_from"], "price_id desc"),
         on="product_id",
         at="transaction_date",
@@ -65,24 +65,30 @@ def customer_tier_history(customers: DataFrame, updates: DataFrame) -> DataFrame
         changes, key, order, following={"valid_to": "changed_at"}, running={"opened": "int(state.is_open)"}
     )
     return periods.where("state.is_open").selectExpr(
-        "customer_id", "int(opened) as version", "state.tier as customer_segment", "changed_at as valid_from", "valid_to"
+        "customer_id",
+        "int(opened) as version",
+        "state.tier as customer_segment",
+        "changed_at as valid_from",
+        "valid_to",
     )
 
 
 def add_historic_tier(sales: DataFrame, tier_history: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add the tier that the customer held at the sale's `transaction_datetime`.
+    """Add the tier with which the customer began the day of the sale; a change counts from the next day.
 
-    `had_account` is false, and `historic_segment` null, if no period of the customer covers that moment.
+    `had_account` is false, and `historic_segment` null, if no period of the customer covers that day.
     """
-    periods = tier_history.selectExpr("customer_id", "valid_from", "valid_to", "version", "customer_segment as tier")
+    periods = tier_history.selectExpr(
+        "customer_id", "date(valid_from) + 1 as first_day", "date(valid_to) as last_day", "version", "customer_segment"
+    ).where("coalesce(first_day <= last_day, true)")
     joined = as_of_join(
         sales,
-        periods,
+        periods.withColumnRenamed("customer_segment", "tier"),
         on="customer_id",
-        at="transaction_datetime",
-        valid_from="valid_from",
+        at="transaction_date",
+        valid_from="first_day",
         row_id="transaction_id",
         keys_like=keys_like,
     )
-    covered = "version is not null and (valid_to is null or transaction_datetime < valid_to)"
+    covered = "version is not null and (last_day is null or transaction_date <= last_day)"
     return joined.select(*sales.columns, *named(had_account=covered, historic_segment=f"if({covered}, tier, null)"))

@@ -10,6 +10,15 @@ from tillbook.model import enrich
 from tillbook.operators.joins import lookup
 from tillbook.sources.extracts import Extracts
 
+# Each table's name in SQL and on disk, and its title in summaries.
+TABLE_TITLES = {
+    "customers": "Customers",
+    "products": "Products",
+    "stores": "Stores",
+    "transactions": "Transactions",
+    "fact_sales": "Fact Sales",
+}
+
 # What a sale can take from each dimension: its foreign key, and each attribute's column there.
 DIMENSIONS = {
     "products": (
@@ -64,7 +73,7 @@ FACT_COLUMNS = (
 
 
 class Star:
-    """Sales and their dimensions, computed on demand. Nothing is stored; see `plans.warehouse` for that.
+    """Sales and their dimensions, computed on demand. Nothing is stored; see `plans.load` for that.
 
     `first_rows` are the deduplicated transactions, if they are already at hand.
     """

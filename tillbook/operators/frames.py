@@ -23,6 +23,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_every(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """Add an otherwise null row per label, so that grouping by `column` reports the labels without rows too."""
+    one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+    return union_all([rows, one_row.select(F.explode(F.lit(list(labels))).alias(column))])
+
+
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """A join condition between two aliases under which null equals null."""
     return F.expr(" and ".join(f"{left}.{column} <=> {right}.{column}" for column in key))

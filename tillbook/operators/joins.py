@@ -1,7 +1,5 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,13 +44,14 @@ def as_of_join(
     row_id: str,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each row the history entry of its key that was in force at its time.
+    """Add to each row the history entry of its key that was in force on its day.
 
-    `history` has at most one entry per key and `valid_from`; a null `valid_from` means "from the
-    beginning". Rows with a null key or time, or before the first entry, get nulls.
+    `history` has at most one entry per key and day `valid_from`; null means "from the beginning".
+    Rows with a null key or day, or before the first entry, get nulls.
 
     Rows and entries are sorted into one timeline per key and each entry is carried forward, so no
-    row is ever compared with more than one entry. Hot keys get many timelines, as in `lookup`.
+    row is ever compared with more than one entry. Hot keys get many timelines, as in `lookup`, each
+    with a copy of the key's entries, whose number the calendar bounds.
     """
     values = [column for column in history.columns if column not in (on, valid_from)]
     entries = history.where(F.isnotnull(on)).select(on, F.col(valid_from).alias(at), F.struct(*values).alias("entry"))

@@ -1,24 +1,32 @@
-"""Keeping the stored sales and their monthly summary current without rebuilding them."""
+"""Merging deliveries into the stored sales batch by batch, instead of rebuilding the table."""
 
-import json
-from collections.abc import Collection
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions import dates, money
+from tillbook.functions import dates
 from tillbook.model.enrich import dedup_transactions
-from tillbook.operators.dedup import first_per_key
-from tillbook.operators.frames import named, same_key, small_frame, union_all
-from tillbook.sources.merge_table import ACTION, MergeTable, with_action
+from tillbook.operators.frames import named, small_frame
+from tillbook.sources.merge_table import ACTION, MergeTable
 from tillbook.sources.parquet import write_table
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import working_folder
 
-_MONTHLY_SUMMARY = schemas.columns(
-    year_month=schemas.TEXT, total_transactions=schemas.LONG, unique_customers=schemas.LONG, total_revenue=schemas.MONEY
-)
+# What a receipt says about the delivered rows. Together these recognise a batch that was merged before.
+_FINGERPRINT = {"received_rows": "count(*)", "checksum": "bit_xor(xxhash64(ingest_seq))"}
+
+# A replaced sale changes both the month that it enters and the one that it leaves.
+_MONTHS_OF_CHANGE = f"if({ACTION} = 'update', array(year_month, old_year_month), array(year_month))"
+
+# What a receipt says about the batch's effect on the table.
+_EFFECT = {
+    "inserted_rows": f"count_if({ACTION} = 'insert')",
+    "replaced_rows": f"count_if({ACTION} = 'update')",
+    "added_amounts": "count(total_amount) - count(old_total_amount)",
+    "added_revenue": "string(coalesce(sum(total_amount), 0) - coalesce(sum(old_total_amount), 0))",
+    "changed_months": f"array_distinct(flatten(collect_set({_MONTHS_OF_CHANGE})))",
+}
 
 _LOAD_LOG = schemas.columns(
     batch=schemas.TEXT,
@@ -37,148 +45,69 @@ def sales_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, schema, key=["transaction_id"], sort_by=["year_month"])
 
 
-def summary_table(spark: SparkSession, path: str) -> MergeTable:
-    """The stored sales, customers and revenue per month."""
-    return MergeTable(spark, path, _MONTHLY_SUMMARY, key=["year_month"])
-
-
 def merge_deliveries(sales: MergeTable, batch: str, deliveries: DataFrame) -> dict:
     """Merge one batch of delivered rows and return its receipt. Merging it again changes no row."""
-    return _merge_first_rows(sales, batch, dedup_transactions(deliveries), deliveries.count())
+    return _merge(sales, batch, deliveries, deliveries.agg(*named(**_FINGERPRINT)).first().asDict())
 
 
 def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
-    """Merge the deliveries quarter by quarter of arrival, and return the `load_log`.
+    """Merge the deliveries quarter by quarter of arrival, oldest first, and return the `load_log`.
 
     A quarter is skipped if exactly its rows were merged before, so a stopped load goes on where it
     was, and a quarter that has grown since is merged again.
     """
-    quarter = "format_string('%04d-Q%d', year(received_at), quarter(received_at))"
-    labelled = deliveries.withColumn("batch", F.expr(quarter))
-    quarters = labelled.groupBy("batch").agg(F.count("*"), F.bit_xor(F.xxhash64("ingest_seq"))).collect()
-    merged = {(load["batch"], load["received_rows"], load["checksum"]) for load in _loads(sales)}
-    pending = sorted(set(map(tuple, quarters)) - merged)
+    arrivals = deliveries.withColumn("period", F.expr("year(received_at) * 10 + quarter(received_at)"))
+    pending = {}
+    for row in arrivals.groupBy("period").agg(*named(**_FINGERPRINT)).collect():
+        batch, fingerprint = f"{row.period // 10:04d}-Q{row.period % 10}", {name: row[name] for name in _FINGERPRINT}
+        if not any(fingerprint.items() <= receipt.items() for receipt in sales.receipts):
+            pending[row.period] = batch, fingerprint
     if pending:
-        # One pass deduplicates all quarters and files them apart, so that each merge reads only its own.
-        due = labelled.where(F.col("batch").isin([batch for batch, _, _ in pending]))
-        first_rows = first_per_key(due, ["batch", "transaction_id"], "ingest_seq")
-        staged = write_table(first_rows, f"{scratch_folder(sales.spark, 'quarters')}/rows", partition_by=["batch"])
-        for batch, received_rows, checksum in pending:
-            _merge_first_rows(sales, batch, staged.where(f"batch = '{batch}'"), received_rows, checksum)
+        with working_folder(sales.spark, "quarters") as folder:
+            # One pass files the quarters apart, so that each merge reads only its own.
+            filed = write_table(arrivals.where(F.col("period").isin(*pending)), f"{folder}/rows", ["period"])
+            for period, (batch, fingerprint) in sorted(pending.items()):
+                _merge(sales, batch, filed.where(f"period = {period}"), fingerprint)
     verify_totals(sales)
     return load_log(sales)
 
 
-def _merge_first_rows(
-    sales: MergeTable, batch: str, first_rows: DataFrame, received_rows: int, checksum: int | None = None
-) -> dict:
-    """Merge a deduplicated batch. Its counts are taken from the rows as they are written."""
-    dated = first_rows.withColumn("day", dates.strict_date("transaction_date"))
-    changes = sales.plan_upsert(
-        dated.withColumn("year_month", dates.year_month("day")),
-        replace_if="new.ingest_seq < old.ingest_seq",
-        keep_old=["total_amount", "year_month"],
-    )
-    written = f"{ACTION} is not null"
-    both_months = f"if({ACTION} = 'update', array(year_month, old_year_month), array(year_month))"
-    observation = Observation()
-    observed = changes.observe(
-        observation,
-        *named(
-            inserted_rows=f"count_if({ACTION} = 'insert')",
-            replaced_rows=f"count_if({ACTION} = 'update')",
-            revenue=f"coalesce(sum(if({written}, coalesce(total_amount, 0) - coalesce(old_total_amount, 0), 0)), 0)",
-            amounts=f"count(if({written}, total_amount, null)) - count(if({written}, old_total_amount, null))",
-            months=f"to_json(array_distinct(flatten(collect_set(if({written}, {both_months}, null)))))",
-        ),
-    )
-
-    def describe() -> dict:
-        counts, before = observation.get, _latest_totals(sales)
-        revenue, amounts = counts.pop("revenue"), counts.pop("amounts")
-        return {
-            "checksum": checksum,
-            "received_rows": received_rows,
-            **counts,
-            "months": json.loads(counts["months"]),
-            "ignored_rows": received_rows - counts["inserted_rows"] - counts["replaced_rows"],
-            "stored_rows": before["stored_rows"] + counts["inserted_rows"],
-            "stored_amounts": before["stored_amounts"] + amounts,
-            "stored_revenue": str(Decimal(before["stored_revenue"]) + revenue),
-        }
-
-    return sales.merge(batch, observed, describe)
-
-
-def _loads(sales: MergeTable) -> list[dict]:
-    return [receipt for receipt in sales.receipts if "stored_rows" in receipt]
-
-
-def _latest_totals(sales: MergeTable) -> dict:
-    return next(reversed(_loads(sales)), {"stored_rows": 0, "stored_amounts": 0, "stored_revenue": "0"})
+def load_log(sales: MergeTable) -> DataFrame:
+    """One row per finished batch: what became of its rows, and the table's size and revenue after it."""
+    return small_frame(sales.spark, _log_entries(sales), _LOAD_LOG)
 
 
 def verify_totals(sales: MergeTable) -> None:
-    """Measure the stored table, and fail unless it has the rows and revenue that its receipts carry forward."""
-    totals = _latest_totals(sales)
-    expected = (totals["stored_rows"], Decimal(totals["stored_revenue"]))
-    measured = tuple(sales.read().selectExpr("count(*)", "coalesce(sum(total_amount), 0)").first())
+    """Measure the stored table, and fail unless it has the rows and revenue that its receipts add up to."""
+    log = _log_entries(sales)
+    expected = (log[-1]["stored_rows"], log[-1]["stored_revenue"]) if log else (0, None)
+    measured = tuple(sales.read().selectExpr("count(*)", "sum(total_amount)").first())
     if measured != expected:
         raise RuntimeError(f"{sales.path} holds rows and revenue {measured}, but its receipts say {expected}")
 
 
-def load_log(sales: MergeTable) -> DataFrame:
-    """One row per finished batch: what became of its rows, and the table's size and revenue after it."""
-    rows = [
-        {**load, "stored_revenue": Decimal(load["stored_revenue"]) if load["stored_amounts"] else None}
-        for load in _loads(sales)
-    ]
-    return small_frame(sales.spark, rows, _LOAD_LOG)
-
-
-def refresh_monthly_summary(sales: MergeTable, summary: MergeTable) -> list[str | None]:
-    """Recompute the months whose sales changed since the last refresh, and return them.
-
-    A replaced sale changes both the month that it leaves and the one that it enters. A month that
-    loses all its sales is removed. Distinct customers cannot be patched, so a changed month is counted
-    again from its sales; the other months are neither read nor written.
-    """
-    seen = max((receipt.get("sales_version", 0) for receipt in summary.receipts), default=0)
-    months = list({month for load in _loads(sales) if load["version"] > seen for month in load["months"]})
-    if not months:
-        return []
-    is_changed = _is_one_of(months)
-    fresh = sales.read().where(is_changed).groupBy("year_month").agg(
-        *named(
-            total_transactions="count(*)",
-            unique_customers="count(distinct customer_id)",
-            total_revenue=money.total("total_amount"),
-        )
+def _merge(sales: MergeTable, batch: str, deliveries: DataFrame, fingerprint: dict) -> dict:
+    first_rows = (
+        dedup_transactions(deliveries)
+        .withColumn("day", dates.strict_date("transaction_date"))
+        .withColumn("year_month", dates.year_month("day"))
     )
-    changes = union_all([with_action(summary.read().where(is_changed), "delete"), with_action(fresh, "insert")])
-    summary.merge(f"sales-{sales.version}", changes, lambda: {"sales_version": sales.version, "months": months})
-    return months
-
-
-def compare_summary(summary: MergeTable, sales_version: int) -> DataFrame:
-    """The current summary beside its figures at an earlier version of the sales, and which months `changed`."""
-    refreshes = [receipt for receipt in summary.receipts if "sales_version" in receipt]
-    earlier_version = max((r["version"] for r in refreshes if r["sales_version"] <= sales_version), default=0)
-    months = {month for r in refreshes if r["version"] > earlier_version for month in r["months"]}
-    return (
-        summary.read()
-        .alias("now")
-        .join(summary.read(earlier_version).alias("before"), same_key("now", "before", summary.key), "left")
-        .selectExpr(
-            "now.*",
-            "before.total_transactions as previous_transactions",
-            "before.total_revenue as previous_revenue",
-        )
-        .withColumn("changed", _is_one_of(months).eqNullSafe(True))
+    changes = sales.plan_upsert(
+        first_rows, replace_if="new.ingest_seq < old.ingest_seq", keep_old=["total_amount", "year_month"]
     )
-
-
-def _is_one_of(months: Collection[str | None]) -> Column:
-    """A filter on `year_month` that reaches the files; None stands for the undated sales."""
-    dated = F.col("year_month").isin([month for month in months if month])
-    return dated | F.isnull("year_month") if None in months else dated
+    return sales.merge(batch, changes, _EFFECT, **fingerprint)
+
+
+def _log_entries(sales: MergeTable) -> list[dict]:
+    """The batches' receipts, each with the table's totals carried forward to it."""
+    entries, rows, amounts, revenue = [], 0, 0, Decimal(0)
+    for receipt in sales.receipts:
+        if receipt.get("compacted"):
+            continue
+        rows += receipt["inserted_rows"]
+        amounts += receipt["added_amounts"]
+        revenue += Decimal(receipt["added_revenue"])
+        ignored = receipt["received_rows"] - receipt["inserted_rows"] - receipt["replaced_rows"]
+        totals = {"ignored_rows": ignored, "stored_rows": rows, "stored_revenue": revenue if amounts else None}
+        entries.append(receipt | totals)
+    return entries

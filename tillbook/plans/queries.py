@@ -13,10 +13,11 @@ from tillbook.model.enrich import type_date
 from tillbook.model.star import Star
 from tillbook.operators.frames import named
 from tillbook.operators.sampling import stratified_thin, weighted_assign
-from tillbook.plans import exports, incremental, report
+from tillbook.plans import exports, incremental, report, summary
 from tillbook.plans.customer_updates import CustomerDimension
 from tillbook.plans.ingest import ingest_feed
-from tillbook.plans.warehouse import SALES_LAYOUT, Warehouse, open_warehouse, store_tables
+from tillbook.plans.load import store_tables
+from tillbook.plans.warehouse import Warehouse, open_warehouse
 from tillbook.schemas import DELIVERIES
 from tillbook.sources.parquet import read_input, write_clustered, write_table
 from tillbook.sources.scratch import scratch_folder
@@ -46,16 +47,15 @@ SUPPLIER_OVERVIEW = """
 def executive_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the warehouse, publish the report's seven sections from it and list their rows."""
     output = output or scratch_folder(spark, "report")
-    stored = report.publish(_stored_warehouse(spark, folder, output), report.REPORT_SECTIONS, f"{output}/report")
-    return report.outline(stored, report.REPORT_SECTIONS, "section")
+    sections = report.report_sections(_stored_warehouse(spark, folder, output))
+    return report.outline(report.publish(sections, f"{output}/report"), "section")
 
 
 def chart_datasets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the warehouse, publish the eight chart datasets from it and list their rows."""
     output = output or scratch_folder(spark, "charts")
-    charts = report.charts()
-    stored = report.publish(_stored_warehouse(spark, folder, output), charts, f"{output}/charts")
-    return report.outline(stored, charts, "chart")
+    charts = report.charts(_stored_warehouse(spark, folder, output))
+    return report.outline(report.publish(charts, f"{output}/charts"), "chart")
 
 
 def bi_export_bundle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -105,7 +105,13 @@ def clustered_sales(spark: SparkSession, folder: str, output: str | None = None)
     output = output or scratch_folder(spark, "clustered")
     cluster = ["year", "region", "category"]
     sales = Star.from_parquet(spark, folder).sales_with("region", "category")
-    stored = write_clustered(sales.selectExpr(*DELIVERIES.names, "month", *cluster), f"{output}/sales", **SALES_LAYOUT)
+    # A year is a folder and a month a run of files, within which regions and categories lie together.
+    stored = write_clustered(
+        sales.selectExpr(*DELIVERIES.names, "month", *cluster),
+        f"{output}/sales",
+        partition_by=["year"],
+        sort_by=["month", "region", "category", "transaction_date"],
+    )
     return stored.groupBy(*cluster).agg(
         *named(
             record_count="count(*)",
@@ -159,15 +165,15 @@ def monthly_summary_refresh(
     """Summarise what arrived before `closed_on`, refresh with all later arrivals and compare the two states."""
     output = output or scratch_folder(spark, "summary")
     sales = incremental.sales_table(spark, f"{output}/sales")
-    summary = incremental.summary_table(spark, f"{output}/monthly_summary")
+    months = summary.summary_table(spark, f"{output}/monthly_summary")
     deliveries = read_input(spark, folder, "raw_transactions")
     in_time = f"received_at < timestamp_ntz '{closed_on}'"
     if not sales.version:
         incremental.merge_deliveries(sales, f"before {closed_on}", deliveries.where(in_time))
-    incremental.refresh_monthly_summary(sales, summary)
+    summary.refresh_monthly_summary(sales, months)
     incremental.merge_deliveries(sales, f"from {closed_on}", deliveries.where(f"not {in_time}"))
-    incremental.refresh_monthly_summary(sales, summary)
-    return incremental.compare_summary(summary, sales_version=1)
+    summary.refresh_monthly_summary(sales, months)
+    return summary.compare_summary(months, sales_version=1)
 
 
 def customer_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

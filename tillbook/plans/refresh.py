@@ -1,23 +1,27 @@
 """The whole job in one call: load, report, charts and export."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.analytics.trading import REPORT_YEARS
+from tillbook.analytics.rfm import REPORT_DATE
 from tillbook.operators.frames import small_frame
 from tillbook.plans import exports, report
-from tillbook.plans.warehouse import load_warehouse, open_warehouse
-from tillbook.quality.checks import table_counts
+from tillbook.plans.load import load_warehouse
+from tillbook.plans.warehouse import open_warehouse
+from tillbook.quality.totals import table_counts
 from tillbook.sources import files
 from tillbook.sources.extracts import EXTRACT_NAMES, Extracts
 
 log = logging.getLogger(__name__)
 
-_SUMMARY = schemas.columns(stage=schemas.TEXT, stage_no=schemas.INT, output_name=schemas.TEXT, record_count=schemas.LONG)
+_SUMMARY = schemas.columns(
+    stage=schemas.TEXT, stage_no=schemas.INT, output_name=schemas.TEXT, record_count=schemas.LONG
+)
 
 
 class StageFailedError(RuntimeError):
@@ -29,7 +33,7 @@ class StageFailedError(RuntimeError):
 
 
 def full_refresh(
-    spark: SparkSession, extracts: str, output: str, strict: bool = False, years: Sequence[int] = REPORT_YEARS
+    spark: SparkSession, extracts: str, output: str, strict: bool = False, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Turn a folder of CSV extracts into `<output>/warehouse`, `report`, `charts` and `exports`.
 
@@ -37,17 +41,9 @@ def full_refresh(
     the stage that did not finish, provided that the extracts and options are still the same. Each
     stage replaces its outputs whole, so nothing is lost or doubled.
     """
-    warehouse = cache(lambda: open_warehouse(spark, f"{output}/warehouse"))
-    stages = {
-        "warehouse_load": lambda: load_warehouse(
-            Extracts.from_csv(spark, extracts), f"{output}/warehouse", strict
-        ).tables(),
-        "executive_report": lambda: report.publish(warehouse(), report.REPORT_SECTIONS, f"{output}/report"),
-        "chart_datasets": lambda: report.publish(warehouse(), report.charts(years), f"{output}/charts"),
-        "bi_export_bundle": lambda: exports.export_bundle(warehouse(), f"{output}/exports"),
-    }
+    stages = _stages(spark, extracts, output, strict, as_of)
     progress_file = f"{output}/_progress.json"
-    run = {"extracts": _fingerprint(spark, extracts), "strict": strict, "years": list(years)}
+    run = {"extracts": _fingerprint(spark, extracts), "strict": strict, "as_of": str(as_of)}
     earlier = files.read_json(spark, progress_file) or {}
     was_interrupted = earlier.get("run") == run and len(earlier["finished"]) < len(stages)
     finished = earlier["finished"] if was_interrupted else {}
@@ -72,6 +68,24 @@ def full_refresh(
     return small_frame(spark, rows, _SUMMARY)
 
 
+def _stages(
+    spark: SparkSession, extracts: str, output: str, strict: bool, as_of: date
+) -> dict[str, Callable[[], dict[str, DataFrame]]]:
+    """The stages in their order. Each returns its stored outputs by name."""
+    root = f"{output}/warehouse"
+    warehouse = cache(lambda: open_warehouse(spark, root))
+
+    def publish(datasets: dict[str, report.Dataset], folder: str) -> dict[str, DataFrame]:
+        return {name: dataset.rows for name, dataset in report.publish(datasets, f"{output}/{folder}").items()}
+
+    return {
+        "warehouse_load": lambda: load_warehouse(Extracts.from_csv(spark, extracts), root, strict).tables(),
+        "executive_report": lambda: publish(report.report_sections(warehouse(), as_of), "report"),
+        "chart_datasets": lambda: publish(report.charts(warehouse(), as_of), "charts"),
+        "bi_export_bundle": lambda: exports.export_bundle(warehouse(), f"{output}/exports"),
+    }
+
+
 def _fingerprint(spark: SparkSession, extracts: str) -> int | None:
     """A hash of the extract files' names, sizes and times. Their contents are not read."""
     paths = [path for name in EXTRACT_NAMES if files.exists(spark, path := f"{extracts}/{name}.csv")]

@@ -1,7 +1,8 @@
 """The executive report and the chart datasets, computed from the stored warehouse."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,84 +13,76 @@ from tillbook.plans.warehouse import Warehouse
 from tillbook.session import run_together
 from tillbook.sources.parquet import write_table
 
+HEATMAP_YEARS = 3
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """One section or chart: how it is computed, and which columns name and size its rows.
+    """The few rows of one section or chart, and the columns that name and size them.
 
-    `order` is the SQL reading order; by default the highest amount comes first.
+    `order` is the SQL reading order; without one, the highest amount comes first.
     """
 
-    compute: Callable[[Warehouse], DataFrame]
-    label: str
+    rows: DataFrame
+    label: str | None
     amount: str
-    order: str = "{amount} desc nulls last, {label} nulls first"
+    order: str | None = None
 
-    def numbered(self, warehouse: Warehouse) -> DataFrame:
+    def numbered(self) -> DataFrame:
         """The rows in reading order, with their `position` from 1."""
-        order = self.order.format(amount=self.amount, label=self.label)
-        return self.compute(warehouse).selectExpr(f"row_number() over (order by {order}) as position", "*")
-
-
-REPORT_SECTIONS = {
-    "overall_performance": Dataset(
-        lambda w: trading.overall_performance(w.transactions), "null", "total_revenue", order="{amount}"
-    ),
-    "yoy_revenue": Dataset(
-        lambda w: trading.yoy_revenue(w.transactions), "year_month", "current_revenue", order="{label} desc"
-    ),
-    "product_ranking": Dataset(
-        lambda w: products.product_ranking(w.transactions, w.products), "product_id", "total_revenue"
-    ),
-    "category_performance": Dataset(lambda w: products.category_performance(w.fact_sales), "category", "revenue"),
-    "rfm_segments": Dataset(lambda w: rfm.rfm_segments(w.rfm_scores), "segment", "total_segment_value"),
-    "regional_performance": Dataset(lambda w: stores.regional_performance(w.fact_sales), "region", "total_revenue"),
-    "seasonality": Dataset(
-        lambda w: trading.seasonality(w.transactions), "month_name", "avg_monthly_revenue", order="month"
-    ),
-}
-
-
-def charts(years: Sequence[int] = trading.REPORT_YEARS) -> dict[str, Dataset]:
-    """The eight charts. The heat map shows `years`, and the last of them is its amount."""
+        order = self.order or f"{self.amount} desc nulls last, {self.label or self.amount}"
+        return self.rows.selectExpr(f"row_number() over (order by {order}) as position", "*")
+
+
+def report_sections(warehouse: Warehouse, as_of: date = rfm.REPORT_DATE) -> dict[str, Dataset]:
+    """The report's seven sections. Customers are scored as seen from `as_of`."""
+    sales, fact = warehouse.transactions, warehouse.fact_sales
+    return {
+        "overall_performance": Dataset(trading.overall_performance(sales), None, "total_revenue"),
+        "yoy_revenue": Dataset(trading.yoy_revenue(sales), "year_month", "current_revenue", "year_month desc"),
+        "product_ranking": Dataset(products.product_ranking(sales, warehouse.products), "product_id", "total_revenue"),
+        "category_performance": Dataset(products.category_performance(fact), "category", "revenue"),
+        "rfm_segments": Dataset(rfm.rfm_segments(warehouse.rfm_scores(as_of)), "segment", "total_segment_value"),
+        "regional_performance": Dataset(stores.regional_performance(fact), "region", "total_revenue"),
+        "seasonality": Dataset(trading.seasonality(sales), "month_name", "avg_monthly_revenue", "month"),
+    }
+
+
+def charts(warehouse: Warehouse, as_of: date = rfm.REPORT_DATE) -> dict[str, Dataset]:
+    """The eight charts. The heat map ends with the year of `as_of`, which is also its amount."""
+    sales, catalogue = warehouse.transactions, warehouse.products
+    heatmap = trading.revenue_heatmap(sales, range(as_of.year - HEATMAP_YEARS + 1, as_of.year + 1))
+    weekdays = trading.day_of_week_sales(sales)
     return {
-        "revenue_trend": Dataset(lambda w: trading.revenue_trend(w.transactions), "month", "revenue", order="month"),
-        "top_categories": Dataset(lambda w: products.top_categories(w.transactions, w.products), "category", "revenue"),
-        "regional_distribution": Dataset(lambda w: stores.regional_distribution(w.fact_sales), "region", "revenue"),
-        "rfm_segment_counts": Dataset(lambda w: rfm.rfm_segment_counts(w.rfm_scores), "segment", "customer_count"),
-        "revenue_heatmap": Dataset(
-            lambda w: trading.revenue_heatmap(w.transactions, years), "month", f"revenue_{years[-1]}", order="month"
-        ),
-        "top_products": Dataset(
-            lambda w: products.top_products(w.transactions, w.products), "product_short", "revenue", order="revenue_rank"
-        ),
-        "day_of_week_sales": Dataset(
-            lambda w: trading.day_of_week_sales(w.transactions),
-            "day_of_week",
-            "transaction_count",
-            order=f"{trading.WEEKDAY_NUMBER} nulls last",
-        ),
-        "payment_mix": Dataset(lambda w: trading.payment_mix(w.transactions), "payment_method", "revenue"),
+        "revenue_trend": Dataset(trading.revenue_trend(sales), "month", "revenue", "month"),
+        "top_categories": Dataset(products.top_categories(sales, catalogue), "category", "revenue"),
+        "regional_distribution": Dataset(stores.regional_distribution(warehouse.fact_sales), "region", "revenue"),
+        "rfm_segment_counts": Dataset(rfm.rfm_segment_counts(warehouse.rfm_scores(as_of)), "segment", "customer_count"),
+        "revenue_heatmap": Dataset(heatmap, "month", f"revenue_{as_of.year}", "month"),
+        "top_products": Dataset(products.top_products(sales, catalogue), "product_short", "revenue", "revenue_rank"),
+        "day_of_week_sales": Dataset(weekdays, "day_of_week", "transaction_count", f"{trading.WEEKDAY} nulls last"),
+        "payment_mix": Dataset(trading.payment_mix(sales), "payment_method", "revenue"),
     }
 
 
-def publish(warehouse: Warehouse, datasets: Mapping[str, Dataset], folder: str) -> dict[str, DataFrame]:
+def publish(datasets: Mapping[str, Dataset], folder: str) -> dict[str, Dataset]:
     """Replace `<folder>/<name>` with each dataset, all its columns and in reading order; return them as stored."""
 
-    def write(name: str) -> DataFrame:
-        return write_table(datasets[name].numbered(warehouse), f"{folder}/{name}")
+    def write(name: str, dataset: Dataset) -> Dataset:
+        return replace(dataset, rows=write_table(dataset.numbered(), f"{folder}/{name}"))
 
-    return dict(zip(datasets, run_together(warehouse.spark, [partial(write, name) for name in datasets])))
+    spark = next(iter(datasets.values())).rows.sparkSession
+    return dict(zip(datasets, run_together(spark, [partial(write, *entry) for entry in datasets.items()])))
 
 
-def outline(stored: Mapping[str, DataFrame], datasets: Mapping[str, Dataset], heading: str) -> DataFrame:
+def outline(published: Mapping[str, Dataset], heading: str) -> DataFrame:
     """All published rows in one list: the dataset's name under `heading`, `position`, `label` and `amount`."""
     return union_all(
-        stored[name].selectExpr(
+        dataset.rows.selectExpr(
             f"'{name}' as {heading}",
             "position",
-            f"string({dataset.label}) as label",
+            f"string({dataset.label or 'null'}) as label",
             f"cast({dataset.amount} as decimal(18,2)) as amount",
         )
-        for name, dataset in datasets.items()
+        for name, dataset in published.items()
     )

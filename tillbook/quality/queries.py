@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model.star import Star
-from tillbook.quality import checks, deliveries
+from tillbook.model.star import TABLE_TITLES, Star
+from tillbook.quality import checks, dates, deliveries, references, totals
 from tillbook.sources.extracts import Extracts
 from tillbook.sources.parquet import read_input, write_table
 from tillbook.sources.scratch import checkpointed, scratch_folder
@@ -47,12 +47,19 @@ def amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that point to no known customer, product or store."""
     star = Star.from_parquet(spark, folder)
-    return checks.referential_integrity(star.sales, star.raw.masters())
+    return references.referential_integrity(star.sales, star.raw.masters())
+
+
+def mistyped_references(spark: SparkSession, folder: str) -> DataFrame:
+    """The unknown ids in the sales that are a listed id in another case or with outer spaces."""
+    star = Star.from_parquet(spark, folder)
+    return references.mistyped_references(star.sales, star.raw.masters())
 
 
 def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Which tables can serve as the one side of a many-to-one relationship."""
-    return checks.key_uniqueness({name: (read_input(spark, folder, name), key) for name, key in KEY_COLUMNS.items()})
+    tables = {name: (read_input(spark, folder, name), key) for name, key in KEY_COLUMNS.items()}
+    return references.key_uniqueness(tables)
 
 
 def parse_dates(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -62,16 +69,27 @@ def parse_dates(spark: SparkSession, folder: str, output: str | None = None, str
     any such value then raises `MalformedDateError`.
     """
     output = output or scratch_folder(spark, "dates")
-    values = checkpointed(checks.date_values(Extracts.from_parquet(spark, folder)))
-    malformed = write_table(checks.malformed_dates(values), f"{output}/malformed_dates")
+    values = checkpointed(dates.date_values(Extracts.from_parquet(spark, folder)))
+    write_table(dates.malformed_dates(values), f"{output}/malformed_dates")
     if strict:
-        checks.require_wellformed_dates(malformed)
-    return checks.date_report(values)
+        dates.require_wellformed_dates(values)
+    return dates.date_report(values)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's sales had arrived at its end, a week later and 30 days later."""
+    return dates.late_arrivals(Star.from_parquet(spark, folder).sales)
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of records that a load would put into each of the five tables."""
+    star = Star.from_parquet(spark, folder)
+    return totals.table_counts({title: getattr(star, name) for name, title in TABLE_TITLES.items()})
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Reach, date span and revenue of the sales in one row."""
-    return checks.dataset_profile(Star.from_parquet(spark, folder).sales)
+    return totals.dataset_profile(Star.from_parquet(spark, folder).sales)
 
 
 def csv_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,7 @@ DIALECT = {
 _NO_NULL_MARKER = "￿\x00￿"
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, quoted_line_breaks: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, quoted_line_breaks: bool = True) -> DataFrame:
     """Read a file or a folder of files. A wrong header or a value of the wrong type fails the job.
 
     An empty field is null and `""` is empty text. A file in which a record may span lines has to be
@@ -37,13 +35,13 @@ def read_csv(
     )
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False, keep_empty_text: bool = False) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> DataFrame:
     """Replace the folder of CSV files at `path` and return its rows as a reader will find them.
 
     Dates are written as yyyy-MM-dd. Null is an empty field, and so is empty text unless
-    `keep_empty_text` asks for `""`. `single_file` is for summaries: it sends all rows to one task.
+    `keep_empty_text` asks for `""`. Sorted rows stay sorted, in the order of the files' names.
     """
-    writer = replacing_writer(rows.coalesce(1) if single_file else rows, path).options(**DIALECT)
+    writer = replacing_writer(rows, path).options(**DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path, lineSep="\n", emptyValue='""' if keep_empty_text else ""
     )

@@ -15,18 +15,23 @@ from tillbook.sources.parquet import read_input
 EXTRACT_NAMES = ("transactions", "customers", "products", "stores")
 
 # A CSV file up to this size is simply read by one task.
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
 
 class Extracts:
-    """Transactions, customers, products and stores as delivered, each opened on first use.
-
-    `read` takes one of those four names, so `Extracts(frames.get)` wraps DataFrames from any source.
-    """
+    """Transactions, customers, products and stores as delivered, each opened on first use."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
 
+    @classmethod
+    def from_frames(
+        cls, transactions: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame
+    ) -> "Extracts":
+        """DataFrames from any source, with the columns given in `schemas`."""
+        frames = dict(zip(EXTRACT_NAMES, [transactions, customers, products, stores]))
+        return cls(lambda name: frames[name])
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Extracts":
         """The tables `raw_transactions.parquet`, `raw_customers.parquet` and so on."""
@@ -65,9 +70,7 @@ class Extracts:
         return {"customer_id": self.customers, "product_id": self.products, "store_id": self.stores}
 
 
-def read_raw_csv(
-    spark: SparkSession, folder: str, name: str, split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def read_raw_csv(spark: SparkSession, folder: str, name: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """Read the extract `<folder>/<name>.csv` with its fixed schema.
 
     Transactions may come straight from the tills, without `ingest_seq` and `received_at`. They are

@@ -11,37 +11,49 @@ has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.operators.frames import same_key, small_frame
+from tillbook.operators.frames import named, same_key, small_frame
 from tillbook.sources import files
 from tillbook.sources.outputs import replacing_writer
 
 VERSION = "merge_version"
 ACTION = "merge_action"
+DAY = "merge_day"
+
+# A compaction waits until the merges since the last one have written this share of its size.
+COMPACTION_GROWTH = 0.1
 
 
 class MergeTable:
     """The table at `path`, as it stood when first used, plus the merges made through this object.
 
     Null is a key value like any other. `sort_by` orders the rows within files, so that filters on
-    those columns can skip data.
+    those columns can skip data. A filter on a timestamp without a zone cannot, so the day of the
+    column `dated_by` is stored too, for reading only the rows `since` some day.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.sort_by = list(sort_by)
+        self.dated_by = dated_by
 
     @cached_property
     def receipts(self) -> list[dict]:
@@ -59,31 +71,37 @@ class MergeTable:
         """Whether a merge of that name has finished."""
         return any(receipt["batch"] == batch for receipt in self.receipts)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, since: Column | None = None) -> DataFrame:
         """The rows after the given version, by default the latest.
 
         Only the keys of updates and deletes are joined against, so a table that mostly grows is
         read without a shuffle, and filters reach the files.
         """
         last = self.version if version is None else version
-        compacted = [r["version"] for r in self.receipts if r.get("compacted") and r["version"] <= last]
-        first = max(compacted, default=1)
+        first = self._base_version(last)
         changes = self.changes(first, last)
         rows = changes.where(f"{ACTION} != 'delete'").alias("old")
+        if since is not None:
+            rows = rows.where(F.col(DAY) >= since)
         if first < last:
             superseding = changes.where(f"{ACTION} != 'insert'").alias("new")
             superseded = same_key("old", "new", self.key) & F.expr(f"old.{VERSION} < new.{VERSION}")
             rows = rows.join(superseding, superseded, "left_anti")
         return rows.selectExpr(*self.schema.names)
 
+    def rows_for(self, keys: DataFrame, since: Column | None = None) -> DataFrame:
+        """The stored rows whose key occurs in `keys`. If those are few, the table is not shuffled."""
+        stored = self.read(since=since)
+        return stored.alias("old").join(keys.alias("new"), same_key("old", "new", self.key), "left_semi")
+
     def changes(self, first: int, last: int) -> DataFrame:
         """What the versions from `first` through `last` wrote, with each row's version and action."""
-        schema = schemas.columns(self.schema, **{VERSION: schemas.LONG, ACTION: schemas.TEXT})
-        if first > last:
+        day = {DAY: schemas.DATE} if self.dated_by else {}
+        schema = schemas.columns(self.schema, **day, **{VERSION: schemas.LONG, ACTION: schemas.TEXT})
+        folders = [self._folder(version) for version in range(first, last + 1)]
+        if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/data").where(
-            f"{VERSION} between {first} and {last}"
-        )
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
 
     def plan_upsert(self, rows: DataFrame, replace_if: str = "true", keep_old: Sequence[str] = ()) -> DataFrame:
         """The changes that insert new keys and replace stored rows where `replace_if` holds.
@@ -91,41 +109,64 @@ class MergeTable:
         `rows` has one row per key. The condition is SQL over `old.<column>` and `new.<column>`. The
         stored values of `keep_old` come along as `old_<column>`.
         """
-        stored = self.read().withColumn("is_stored", F.lit(True))
+        stored = self.rows_for(rows).selectExpr("*", "true as is_stored")
         return (
             rows.alias("new")
             .join(stored.alias("old"), same_key("new", "old", self.key), "left")
+            .where(f"is_stored is null or ({replace_if})")
             .selectExpr(
                 "new.*",
-                f"case when is_stored is null then 'insert' when {replace_if} then 'update' end as {ACTION}",
+                f"if(is_stored, 'update', 'insert') as {ACTION}",
                 *(f"old.{column} as old_{column}" for column in keep_old),
             )
         )
 
-    def merge(self, batch: str, changes: DataFrame, describe: Callable[[], dict] = dict) -> dict:
+    def merge(self, batch: str, changes: DataFrame, measures: Mapping[str, str] | None = None, **notes: object) -> dict:
         """Apply changes all together or not at all, and return the receipt.
 
         `merge_action` says what each row does: 'insert' adds a key that is not stored or that the
-        same batch deletes, 'update' replaces a stored row, 'delete' removes one and null does nothing.
-        `describe` is called once the rows are written, for figures to keep in the receipt.
+        same batch deletes, 'update' replaces a stored row and 'delete' removes one. The receipt keeps
+        the `notes`, and the `measures`: SQL aggregates over the changes, taken as they are written.
         """
         version = self.version + 1
         receipt_path = f"{self.path}/receipts/{version:010d}.json"
         if files.exists(self.spark, receipt_path):
             raise FileExistsError(f"{self.path} was changed by another job since it was opened")
-        folder = f"{self.path}/data/{VERSION}={version}"
-        effective = changes.where(f"{ACTION} is not null").selectExpr(*self.schema.names, ACTION)
-        rows = effective.sortWithinPartitions(ACTION, *self.sort_by)
-        replacing_writer(rows, folder).parquet(folder, partitionBy=ACTION)
-        receipt = {"version": version, "batch": batch, **describe()}
+        measured = self._write(changes, self._folder(version), measures)
+        size = files.total_bytes(self.spark, self._folder(version))
+        receipt = {"version": version, "batch": batch, "bytes": size, **notes, **measured}
         files.publish_json(self.spark, receipt_path, receipt)
         self.receipts.append(receipt)
         return receipt
 
     def compact(self) -> dict:
-        """Store the current rows as one version, after which readers need none of the earlier ones."""
-        rows = with_action(self.read(), "insert")
-        return self.merge(f"compaction-{self.version}", rows, lambda: {"compacted": True})
+        """Store the current rows as one version, after which readers need none of the earlier data folders."""
+        return self.merge(f"compaction-{self.version}", with_action(self.read(), "insert"), compacted=True)
+
+    def is_worth_compacting(self, min_merges: int) -> bool:
+        """Whether enough merges have piled up, and enough data to pay for rewriting the table."""
+        first = self._base_version(self.version)
+        sizes = [receipt["bytes"] for receipt in self.receipts if receipt["version"] >= first]
+        return len(sizes) >= max(min_merges, 2) and sum(sizes[1:]) >= COMPACTION_GROWTH * sizes[0]
+
+    def _base_version(self, last: int) -> int:
+        """The earliest version that a reader of version `last` needs."""
+        compactions = [receipt["version"] for receipt in self.receipts if receipt.get("compacted")]
+        return max((version for version in compactions if version <= last), default=1)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/data/{VERSION}={version}"
+
+    def _write(self, changes: DataFrame, folder: str, measures: Mapping[str, str] | None) -> dict:
+        observation = Observation()
+        if measures:
+            # No shuffle follows, and Spark counts each task of a final stage once even if it is retried.
+            changes = changes.observe(observation, F.to_json(F.struct(*named(**measures))).alias("json"))
+        rows, order = changes.selectExpr(*self.schema.names, ACTION), self.sort_by
+        if self.dated_by:
+            rows, order = rows.withColumn(DAY, F.to_date(self.dated_by)), [DAY, *order]
+        replacing_writer(rows.sortWithinPartitions(ACTION, *order), folder).parquet(folder, partitionBy=ACTION)
+        return json.loads(observation.get["json"]) if measures else {}
 
 
 def with_action(rows: DataFrame, action: str) -> DataFrame:

@@ -27,7 +27,7 @@ def write_table(
 
     A search for one value of a column in `bloom_filters` skips the row groups that lack it.
     """
-    writer = replacing_writer(rows, path).option("parquet.bloom.filter.adaptive.enabled", True)
+    writer = replacing_writer(rows, path)
     for column in bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
     writer.parquet(path, partitionBy=list(partition_by) or None)
@@ -46,7 +46,7 @@ def write_clustered(
     This does the work of database indexes. A filter on `partition_by` opens only the matching
     folders. Within them, each file covers its own range of `sort_by`, so filters on those columns
     skip files, row groups and pages by their statistics. A hash of the whole row breaks ties, which
-    lets a dominant value spread over many tasks.
+    lets a dominant value spread over many tasks. Finding the ranges takes an extra pass over the rows.
     """
     layout = [*partition_by, *sort_by]
     clustered = rows.repartitionByRange(*layout, F.xxhash64(*rows.columns)).sortWithinPartitions(*layout)

@@ -7,6 +7,7 @@ state store, as `session.session_builder` does.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
 from tillbook.operators.frames import named, union_all
+from tillbook.session import run_together
 from tillbook.sources.merge_table import MergeTable
+from tillbook.sources.parquet import read_table, write_table
+from tillbook.sources.scratch import working_folder
 
 
 @dataclass(frozen=True)
@@ -22,7 +26,7 @@ class LiveTable:
     """A stored table and the way a micro-batch changes it.
 
     `changes` gets the batch's delivered rows, with the columns `reads` and a flag `is_sale`, and
-    returns the input of `MergeTable.merge`. A table whose rows get replaced is compacted every
+    returns the input of `MergeTable.merge`. A table whose rows get replaced is compacted at most every
     `compact_every` batches, so that reading it does not slow down over time.
     """
 
@@ -38,7 +42,7 @@ class LiveTable:
         if batch_id > 0 and not self.table.has_batch(str(batch_id - 1)):
             raise RuntimeError(f"{self.table.path} has missed earlier batches of this feed")
         self.table.merge(str(batch_id), self.changes(arrivals))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        if self.compact_every and self.table.is_worth_compacting(self.compact_every):
             self.table.compact()
 
 
@@ -62,14 +66,12 @@ def start_feed(
     deliveries = reader.parquet(landing).selectExpr(*(name for name in schemas.DELIVERIES.names if name in needed))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _flag_sales(batch).persist()
-        try:
-            # The state store commits only if the batch is consumed, even when every table skips it.
-            arrivals.count()
-            for live in tables:
-                live.apply(arrivals, batch_id)
-        finally:
-            arrivals.unpersist()
+        # The batch is stored once, so that no table's work and no lost executor runs the stateful step
+        # again. Read back outside the stream, it also gets size-based joins and adaptive execution.
+        with working_folder(spark, "batch") as folder:
+            schema = write_table(_flag_sales(batch), f"{folder}/arrivals").schema
+            arrivals = read_table(spark, f"{folder}/arrivals", schema)
+            run_together(spark, [partial(live.apply, arrivals, batch_id) for live in tables])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -86,7 +88,8 @@ def _first_sightings(deliveries: DataFrame) -> DataFrame:
     """In each micro-batch, the lowest `ingest_seq` of every transaction id that no earlier batch had.
 
     `dropDuplicates` would keep an arbitrary copy within a batch, and would send all copies of a hot
-    id to one task. An aggregation keeps the right one and combines copies before the shuffle.
+    id to one task. An aggregation keeps the right one and combines copies before the shuffle. In a
+    stream, `current_timestamp` is the micro-batch's own time, which a replay after a stop repeats.
     """
     stamped = deliveries.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy("transaction_id").agg(
@@ -96,6 +99,9 @@ def _first_sightings(deliveries: DataFrame) -> DataFrame:
 
 
 def _flag_sales(batch: DataFrame) -> DataFrame:
-    """The batch's deliveries with `is_sale`, which holds for the one that a first sighting points to."""
+    """The batch's deliveries with `is_sale`, which holds for the one that a first sighting points to.
+
+    The batch holds both kinds of row. Sorting by `ingest_seq` puts each sighting just before its delivery.
+    """
     follows_sighting = "lag(is_sighting) over (partition by ingest_seq order by is_sighting nulls last) is not null"
     return batch.selectExpr("*", f"{follows_sighting} as is_sale").where("is_sighting is null").drop("is_sighting")

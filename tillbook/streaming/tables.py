@@ -1,11 +1,15 @@
 """The tables that the live feed can maintain. Each is stored under `<output>/<its function's name>`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.analytics import measures
 from tillbook.functions import dates, money
 from tillbook.model import enrich, star
-from tillbook.operators.frames import named, same_key, small_frame, union_all
+from tillbook.operators.frames import named, small_frame, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.sessions import merge_spans
 from tillbook.schemas import DATE, INT, LONG, MONEY, TEXT, TIMESTAMP
@@ -46,22 +50,21 @@ def fact_sales(spark: SparkSession, output: str, masters: Extracts) -> LiveTable
 
 def hourly_store_revenue(spark: SparkSession, output: str, late_after_hours: int = 24) -> LiveTable:
     """Sales and revenue per store and clock hour. A late sale corrects its own hour and is counted as late."""
-    schema = schemas.columns(store_id=TEXT, hour_start=TIMESTAMP, transactions=LONG, revenue=MONEY, late_transactions=LONG)
-    table = MergeTable(
-        spark, f"{output}/hourly_store_revenue", schema, key=["store_id", "hour_start"], sort_by=["hour_start"]
+    schema = schemas.columns(
+        store_id=TEXT, hour_start=TIMESTAMP, transactions=LONG, revenue=MONEY, late_transactions=LONG
     )
+    key = ["store_id", "hour_start"]
+    table = MergeTable(spark, f"{output}/hourly_store_revenue", schema, key, dated_by="hour_start")
+    is_late = f"received_at > transaction_datetime + interval {late_after_hours:d} hours"
 
     def changes(arrivals: DataFrame) -> DataFrame:
-        hours = _timed_sales(arrivals).groupBy("store_id", *named(hour_start=dates.hour_start("transaction_datetime")))
-        added = hours.agg(
-            *named(
-                transactions="count(*)",
-                revenue=money.total("total_amount"),
-                late_transactions=f"count_if(received_at > transaction_datetime + interval {late_after_hours:d} hours)",
-            )
+        sales = _timed_sales(arrivals)
+        added = sales.groupBy("store_id", *named(hour_start=dates.hour_start("transaction_datetime"))).agg(
+            *named(transactions="count(*)", revenue=measures.revenue(), late_transactions=f"count_if({is_late})")
         )
         return _fold_in(
-            table,
+            key,
+            table.rows_for(added, since=_first_day_affected(table, sales)),
             added,
             transactions="sum(transactions)",
             revenue=money.total("revenue"),
@@ -102,9 +105,11 @@ def customer_lifetime_value(spark: SparkSession, output: str) -> LiveTable:
     table = MergeTable(spark, f"{output}/customer_lifetime_value", schema, key=["customer_id"])
 
     def changes(arrivals: DataFrame) -> DataFrame:
+        added = enrich.customer_lifetime_value(_sales(arrivals))
         return _fold_in(
-            table,
-            enrich.customer_lifetime_value(_sales(arrivals)),
+            table.key,
+            table.rows_for(added),
+            added,
             total_purchases="sum(total_purchases)",
             lifetime_value=money.total("lifetime_value"),
             first_purchase="min(first_purchase)",
@@ -125,23 +130,23 @@ def customer_visits(spark: SparkSession, output: str, gap_minutes: int = 30) ->
     schema = schemas.columns(
         customer_id=TEXT, store_id=TEXT, visit_start=TIMESTAMP, visit_end=TIMESTAMP, transactions=LONG, revenue=MONEY
     )
-    table = MergeTable(
-        spark, f"{output}/customer_visits", schema, key=[*visitor, "visit_start"], sort_by=["visit_start"]
-    )
+    table = MergeTable(spark, f"{output}/customer_visits", schema, key=[*visitor, "visit_start"], dated_by="visit_end")
     gap = f"interval {gap_minutes:d} minutes"
 
     def changes(arrivals: DataFrame) -> DataFrame:
-        sales = _timed_sales(arrivals).dropna(subset=visitor).selectExpr(
+        sales = _timed_sales(arrivals).dropna(subset=visitor)
+        spans = sales.selectExpr(
             *visitor,
             "transaction_datetime as visit_start",
             "transaction_datetime as visit_end",
             "1L as transactions",
             "total_amount as revenue",
         )
-        reach = sales.groupBy(*visitor).agg(*named(since=f"min(visit_start) - {gap}", until=f"max(visit_end) + {gap}"))
-        touched = table.read().join(reach, visitor).where("visit_end >= since and visit_start <= until")
+        reach = spans.groupBy(*visitor).agg(*named(since=f"min(visit_start) - {gap}", until=f"max(visit_end) + {gap}"))
+        stored = table.read(since=_first_day_affected(table, sales, gap_minutes))
+        touched = stored.join(reach, visitor).where("visit_end >= since and visit_start <= until")
         visits = merge_spans(
-            union_all([sales, touched]), visitor, "visit_start", "visit_end", gap_minutes, ["transactions", "revenue"]
+            union_all([spans, touched]), visitor, "visit_start", "visit_end", gap_minutes, ["transactions", "revenue"]
         ).withColumn("revenue", money.cents("revenue"))
         return union_all([with_action(touched, "delete"), with_action(visits, "insert")])
 
@@ -169,7 +174,7 @@ def quality_monitor(spark: SparkSession, output: str, masters: Extracts) -> Live
             checked = lookup(checked, listed, key, row_id="ingest_seq", keys_like=arrivals)
         days = checked.groupBy(*named(received_date="date(received_at)"))
         added = days.agg(*named(**{name: f"count_if({test})" for name, test in checks.items()}))
-        return _fold_in(table, added, **{name: f"sum({name})" for name in checks})
+        return _fold_in(table.key, table.rows_for(added), added, **{name: f"sum({name})" for name in checks})
 
     reads = ["transaction_date", "total_amount", "received_at", *masters.masters()]
     return LiveTable(table, reads, changes, COMPACT_EVERY)
@@ -183,8 +188,16 @@ def _timed_sales(arrivals: DataFrame) -> DataFrame:
     return enrich.add_datetime(_sales(arrivals)).where("transaction_datetime is not null")
 
 
-def _fold_in(table: MergeTable, added: DataFrame, **combine: Column | str) -> DataFrame:
-    """The changes that combine a batch's totals with the stored totals of the same keys, and no others."""
-    stored = table.read().alias("old").join(added.alias("new"), same_key("old", "new", table.key), "left_semi")
+def _first_day_affected(table: MergeTable, sales: DataFrame, reach_minutes: int = 0) -> Column | None:
+    """The day before which a batch's sales change nothing, so that the table's older history is not read."""
+    if not table.version:
+        return None
+    earliest = f"min(transaction_datetime) - interval {reach_minutes:d} minutes"
+    (day_number,) = sales.selectExpr(f"unix_date(date({earliest}))").first()
+    return F.date_from_unix_date(F.lit(day_number))
+
+
+def _fold_in(key: Sequence[str], stored: DataFrame, added: DataFrame, **combine: Column | str) -> DataFrame:
+    """The changes that combine a batch's totals with the stored totals of the same keys."""
     action = {ACTION: f"if(count({ACTION}) > 0, 'update', 'insert')"}
-    return union_all([added, with_action(stored, "update")]).groupBy(*table.key).agg(*named(**combine, **action))
+    return union_all([added, with_action(stored, "update")]).groupBy(*key).agg(*named(**combine, **action))
