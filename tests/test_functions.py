@@ -64,7 +64,7 @@ def test_fields_come_back_as_python_wrote_them(spark, quoting):
     csv.writer(line, quoting=quoting).writerow(fields)
     record = frame(spark, "text string", [(line.getvalue().removesuffix("\r\n"),)])
     split = record.select(csv_text.split_record("text").alias("fields")).selectExpr("explode(fields) as field")
-    assert tuples(split.select(csv_text.unquote("field"))) == [(field or None,) for field in fields]
+    assert tuples(split.select(csv_text.typed("field", schemas.TEXT))) == [(field or None,) for field in fields]
 
 
 def test_broken_quoting_gives_no_fields(spark):

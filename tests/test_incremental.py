@@ -111,6 +111,6 @@ def test_the_stored_sample_holds_exactly_the_kept_sales(spark, odd_folder, tmp_p
     assert len(marked) == expected(odd_folder, "dedup_transactions").num_rows
     assert all(row.keep_pct == (70 if row.month in (11, 12) else 100) for row in marked)
     assert {row.keep_pct for row in marked if not row.kept} == {70}
-    stored = spark.read.parquet(f"{tmp_path}/sample")
+    stored = spark.read.parquet(f"{tmp_path}/sample/kept=true")
     assert stored.columns == schemas.DELIVERIES.names
     assert sorted(row.ingest_seq for row in stored.collect()) == sorted(row.ingest_seq for row in marked if row.kept)

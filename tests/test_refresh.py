@@ -15,6 +15,7 @@ from tillbook.plans import exports, load
 from tillbook.plans.load import store_tables
 from tillbook.plans.refresh import StageFailedError, full_refresh
 from tillbook.plans.warehouse import IncompleteWarehouseError, open_warehouse
+from tillbook.sources import parquet
 from tillbook.sources.csv import write_csv
 from tillbook.sources.extracts import EXTRACT_NAMES
 from tillbook.sources.parquet import read_input
@@ -128,7 +129,7 @@ def test_readers_keep_the_previous_load_until_the_next_is_whole(spark, output, o
         totals = open_warehouse(spark, root).control_totals()
         assert_same_table(totals.toArrow(), expected(folder, "warehouse_control_totals"))
 
-    with stopping_at(load, "write_table", call=5), pytest.raises(Stop):
+    with stopping_at(parquet, "write_table", call=3), pytest.raises(Stop):
         store_tables(Star.from_parquet(spark, empty_folder), root)
     assert_holds(odd_folder)
     for _ in range(2):
@@ -154,8 +155,9 @@ def test_the_command_line_lists_runs_and_stores_queries(spark, output, odd_folde
 
 def test_the_command_line_keeps_a_jobs_tables(spark, odd_folder, tmp_path):
     assert cli.main(["job", "ingest_customer_csv", odd_folder, str(tmp_path)]) == 0
-    loaded = spark.read.parquet(f"{tmp_path}/customers")
-    assert_same_table(loaded.toArrow(), expected(odd_folder, "ingest_customer_csv"))
+    wanted = expected(odd_folder, "ingest_customer_csv")
+    loaded = spark.read.parquet(f"{tmp_path}/customers/outcome=loaded")
+    assert_same_table(loaded.select(wanted.column_names).toArrow(), wanted)
 
 
 def test_the_report_date_moves_the_heat_map(spark, output, tmp_path):

@@ -46,10 +46,11 @@ def test_an_extract_survives_csv_unchanged(spark, odd_folder, tmp_path, name):
 @pytest.mark.parametrize("payment_method", ["Cash", "two\nlines"])
 def test_till_files_without_a_sequence_keep_their_first_copy(spark, tmp_path, payment_method):
     rows = [delivery(n, transaction_id=f"t{n % 150}", quantity=n, payment_method=payment_method) for n in range(400)]
-    write_till_file(tmp_path / "transactions.csv" / "a.csv", rows[:100], encoding="utf-8-sig")
+    write_till_file(tmp_path / "transactions.csv" / "a 100%.csv", rows[:100], encoding="utf-8-sig")
     write_till_file(tmp_path / "transactions.csv" / "b.csv", rows[100:])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
         sales = dedup_transactions(read_raw_csv(spark, str(tmp_path), "transactions", split_above_bytes=5000))
+        assert physical_plan(sales).count("Exchange hashpartitioning") == 1
         assert sorted(tuples(sales.select("quantity", "payment_method"))) == [(n, payment_method) for n in range(150)]
 
 

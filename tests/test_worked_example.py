@@ -61,7 +61,8 @@ def test_calendar_profit_and_margin(star):
 
 
 def test_one_finding_of_each_kind(star):
-    found = checks.data_quality_report(star.raw).where("check_name not in ('records', 'missing_values')")
+    report = checks.data_quality_report(star.raw, star.sales)
+    found = report.where("check_name not in ('records', 'missing_values')")
     assert [row.check_count for row in found.collect()] == [1] * 5
 
 

@@ -1,3 +1,3 @@
-"""Retail sales analytics on Apache Spark: from raw till extracts to warehouse, reports and BI files."""
+"""A store chain's sales on Apache Spark: from raw till extracts to warehouse, reports and BI files."""
 
 __version__ = "0.1.0"

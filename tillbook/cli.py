@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="A store chain's sales warehouse on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, run: Callable[[SparkSession, argparse.Namespace], None], *arguments: str) -> None:

@@ -14,33 +14,25 @@ from tillbook.functions.dates import strict_date
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_UNQUOTED = """if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
 
 _NUMBER_LAYOUTS = {schemas.INT: r"\A-?\d+\z", schemas.MONEY: r"\A-?\d+(\.\d\d?)?\z"}
 
 
 def split_record(text: str) -> Column:
-    """The record's fields with their quotes still on; null if its quoting is broken."""
+    """The texts that the record's fields stand for, without their quoting; null if that is broken."""
+    fields = rf"regexp_extract_all({text} || ',', r'\G({_FIELD}),', 1)"
     return F.expr(
         rf"""case when not {text} rlike r'["\r\n]' then split({text}, ',')
-                  when {text} rlike r'{_RECORD}' then regexp_extract_all({text} || ',', r'\G({_FIELD}),', 1)
+                  when {text} rlike r'{_RECORD}' then transform({fields}, field -> {_UNQUOTED})
              end"""
     )
 
 
-def unquote(field: str) -> Column:
-    """The text that a field stands for; null if it is empty, quoted or not."""
-    return F.expr(
-        f"""case when {field} in ('', '""') then null
-                 when startswith({field}, '"') then replace(substring({field}, 2, length({field}) - 2), '""', '"')
-                 else {field}
-            end"""
-    )
-
-
 def typed(text: str, kind: DataType) -> Column:
-    """The text as a value of the given type; null if it does not fit that type exactly."""
+    """The text as a value of the given type; null if it is empty or does not fit that type exactly."""
     if kind == schemas.TEXT:
-        return F.col(text)
+        return F.expr(f"nullif({text}, '')")
     if kind == schemas.DATE:
         return strict_date(text)
     layout = _NUMBER_LAYOUTS[kind]

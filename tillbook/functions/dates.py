@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The English calendar names that reports and exports show.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTH_NAMES = (
     "January",
@@ -38,11 +39,8 @@ def is_malformed_date(text: str) -> Column:
 
 def moment(date: str, time_text: str) -> Column:
     """A date plus a time of day, without a zone; null unless the time is exactly a real HH:mm:ss."""
-    hours, minutes, seconds = (f"int(substring({time_text}, {start}, 2))" for start in (1, 4, 7))
-    since_midnight = f"({hours} * 3600 + {minutes} * 60 + {seconds}) * interval 1 second"
-    return F.expr(
-        f"case when {time_text} rlike r'{_TIME_LAYOUT}' then cast({date} as timestamp_ntz) + {since_midnight} end"
-    )
+    both = f"try_cast(string({date}) || ' ' || {time_text} as timestamp_ntz)"
+    return F.expr(f"case when {time_text} rlike r'{_TIME_LAYOUT}' then {both} end")
 
 
 def hour_start(timestamp: str) -> Column:

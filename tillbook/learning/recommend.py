@@ -63,7 +63,6 @@ def _votes(history: DataFrame, buyers: DataFrame) -> DataFrame:
     """
     rules = (
         _bought_together(history)
-        .where(F.col("together") >= MIN_SUPPORT)
         .join(buyers, "product_id")
         .where(f"100 * together >= {MIN_CONFIDENCE_PCT} * buyers")
         .selectExpr("product_id", "other", "together * 1000000 div buyers as vote")
@@ -73,7 +72,7 @@ def _votes(history: DataFrame, buyers: DataFrame) -> DataFrame:
 
 
 def _bought_together(history: DataFrame) -> DataFrame:
-    """How many customers bought each product `together` with each `other`.
+    """How many customers bought each product `together` with each `other`, if enough did.
 
     Like words in a skip-gram model, a product meets only its context, so the work is linear in the
     length of a history and an account that buys everything does not relate everything.
@@ -83,9 +82,10 @@ def _bought_together(history: DataFrame) -> DataFrame:
     )
     return (
         ahead.join(history, ["customer_id", "place"])
-        .selectExpr("stack(2, product_id, other, other, product_id) as (product_id, other)")
-        .groupBy("product_id", "other")
+        .groupBy(*named(a="least(product_id, other)", b="greatest(product_id, other)"))
         .agg(*named(together="count(*)"))
+        .where(F.col("together") >= MIN_SUPPORT)
+        .selectExpr("stack(2, a, b, b, a) as (product_id, other)", "together")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import dates, money
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named
+from tillbook.sources.scratch import staged
 
 
 def dedup_transactions(deliveries: DataFrame) -> DataFrame:
@@ -17,6 +18,16 @@ def dedup_transactions(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["transaction_id"], "ingest_seq")
 
 
+def only_sales(picked: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Of some rows picked from the deliveries, those that `dedup_transactions` would keep.
+
+    When few rows are wanted, picking them first leaves only two columns of the rest to be shuffled.
+    They are staged because Spark cannot tell from a filter how few they are.
+    """
+    firsts = deliveries.groupBy("transaction_id").agg(*named(ingest_seq="min(ingest_seq)"))
+    return staged(picked).join(firsts.select("ingest_seq"), "ingest_seq")
+
+
 def type_date(rows: DataFrame, column: str) -> DataFrame:
     """Turn a text column into a date; anything but a real yyyy-MM-dd day becomes null."""
     return rows.withColumn(column, dates.strict_date(column))

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from tillbook.functions.money import cents
 from tillbook.operators.joins import lookup
 
+# The sales tax, charged on the amount after discount.
 TAX_RATE = Decimal("0.08")
+
+# The amounts on a receipt, in the order in which they follow from each other.
 AMOUNTS = ("gross_amount", "discount_amount", "net_amount", "tax_amount", "total_amount")
 
 

@@ -1,6 +1,5 @@
 """The star schema as lazy views over the raw extracts."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +72,10 @@ FACT_COLUMNS = (
 
 
 class Star:
-    """Sales and their dimensions, computed on demand. Nothing is stored; see `plans.load` for that.
+    """Sales and their dimensions, computed on demand. Nothing is stored; see `plans.load` for that."""
 
-    `first_rows` are the deduplicated transactions, if they are already at hand.
-    """
-
-    def __init__(self, raw: Extracts, first_rows: DataFrame | None = None):
+    def __init__(self, raw: Extracts):
         self.raw = raw
-        self._first_rows = first_rows
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Star":
@@ -90,8 +85,6 @@ class Star:
     @cached_property
     def sales(self) -> DataFrame:
         """The first delivery of every transaction, with a typed date and its calendar columns."""
-        if self._first_rows is not None:
-            return enrich.add_calendar(enrich.type_date(self._first_rows, "transaction_date"))
         # A date is much cheaper to shuffle and compare than its text, so it is typed first.
         typed = enrich.type_date(self.raw.transactions, "transaction_date")
         return enrich.add_calendar(enrich.dedup_transactions(typed))
@@ -122,8 +115,13 @@ class Star:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        """The wide sales fact."""
-        return fact_sales(self.sales, self.raw, keys_like=self.raw.transactions)
+        """One row per sale, without its id, with its customer's, product's and store's attributes."""
+        return self.wide_sales.selectExpr(*FACT_COLUMNS)
+
+    @cached_property
+    def wide_sales(self) -> DataFrame:
+        """The columns of `transactions` and `fact_sales` together."""
+        return widen(self.sales, self.raw, keys_like=self.raw.transactions)
 
 
 def add_attributes(sales: DataFrame, raw: Extracts, *attributes: str, keys_like: DataFrame | None = None) -> DataFrame:
@@ -143,12 +141,7 @@ def add_attributes(sales: DataFrame, raw: Extracts, *attributes: str, keys_like:
     return enrich.add_profit(sales) if "profit" in attributes else sales
 
 
-def fact_sales(
-    sales: DataFrame, raw: Extracts, keep: Sequence[str] = (), keys_like: DataFrame | None = None
-) -> DataFrame:
-    """One row per sale with its customer's, product's and store's attributes.
-
-    The fact has no id of its own; `keep` names columns of the sales to put in front.
-    """
-    missing = [column for column in FACT_COLUMNS if column not in (*sales.columns, "profit_margin")]
-    return add_attributes(sales, raw, *missing, keys_like=keys_like).selectExpr(*keep, *FACT_COLUMNS)
+def widen(sales: DataFrame, raw: Extracts, keys_like: DataFrame | None = None) -> DataFrame:
+    """Add to sales with calendar columns the rest of `TRANSACTION_COLUMNS` and `FACT_COLUMNS`."""
+    attributes = [column for column in FACT_COLUMNS if column not in TRANSACTION_COLUMNS]
+    return enrich.add_datetime(add_attributes(sales, raw, "profit", *attributes, keys_like=keys_like))

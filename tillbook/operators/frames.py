@@ -23,6 +23,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like `withColumn`, but a later filter reads the value instead of getting its own copies of the expression.
+
+    Spark pushes filters through a projection by inlining it, but not through an `explode`.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def with_every(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
     """Add an otherwise null row per label, so that grouping by `column` reports the labels without rows too."""
     one_row = rows.sparkSession.range(0, 1, numPartitions=1)

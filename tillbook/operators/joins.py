@@ -1,5 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from tillbook.operators.frames import union_all
 SALT = "join_salt"
 SAMPLE_FRACTION = 0.01
 
-# Bounds both the number of hot keys and the number of pieces that each is cut into. Milder skew,
-# under a thousandth of the rows, is within reach of adaptive execution.
-MAX_PIECES = 1000
+# A hot key is cut into pieces of which this many fill an average task.
+PIECES_PER_TASK = 4
+
+# Any further key has under a ten-thousandth of the rows and is joined without a salt.
+MAX_HOT_KEYS = 10_000
 
 
 def lookup(
@@ -78,17 +82,24 @@ def _salt_hot_keys(
 
     The sample decides only how the work is spread, never what the join returns.
     """
-    pieces = min(MAX_PIECES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    hot = _hot_key_hashes(rows if keys_like is None else keys_like, on, pieces)
-    is_hot = f"xxhash64({on}) in ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
-    salt = F.expr(f"if({is_hot}, int(pmod(xxhash64({row_id}), {pieces})), 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {pieces - 1}, 0)))")
+    hot = _pieces_per_hot_key(rows if keys_like is None else keys_like, on)
+    pieces = "1"
+    if hot:
+        hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
+        counts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
+        pieces = f"if(xxhash64({on}) in ({hashes}), map({counts})[xxhash64({on})], 1)"
+    salt = F.expr(f"int(pmod(xxhash64({row_id}), {pieces}))")
+    every_salt = F.expr(f"explode(sequence(0, {pieces} - 1))")
     return rows.withColumn(SALT, salt), other.withColumn(SALT, every_salt)
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, pieces: int) -> list[int]:
-    """Hashes of the keys, null included, that have more than one in `pieces` of the sampled rows."""
+def _pieces_per_hot_key(rows: DataFrame, key: str) -> dict[int, int]:
+    """By key hash, the number of pieces for each key, null included, that a sample shows to need several."""
+    all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(pieces + 1))
+    # The rollup's total comes first, as the row with a null hash.
+    largest_first = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(largest_first.take(1 + min(all_pieces, MAX_HOT_KEYS)))
     sampled = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count * pieces > sampled]
+    pieces = {key_hash: math.ceil(all_pieces * count / sampled) for key_hash, count in counts.items()}
+    return {key_hash: count for key_hash, count in pieces.items() if count > 1}

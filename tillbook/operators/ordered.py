@@ -17,6 +17,10 @@ from tillbook.sources.scratch import checkpointed
 
 RANGE = "range_no"
 
+# A row's number from 0 within its partition, which is the lower 33 bits of the generated id.
+MAX_PARTITION_ROWS = 2**33
+ROW_IN_PARTITION = f"(monotonically_increasing_id() % {MAX_PARTITION_ROWS})"
+
 Order = Sequence[Column | str]
 
 
@@ -33,10 +37,8 @@ def with_position(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame,
 
     `order` must have no ties.
     """
-    # The lower 33 bits of the generated id are the row's number within its partition.
-    within_range = f"monotonically_increasing_id() & {2**33 - 1}L as {name}"
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = checkpointed(in_order.selectExpr("*", f"spark_partition_id() as {RANGE}", within_range))
+    ranges = checkpointed(in_order.selectExpr("*", f"spark_partition_id() as {RANGE}", f"{ROW_IN_PARTITION} as {name}"))
     sizes = _sums_per_range(ranges, {"size": "1"})["size"]
     return ranges.withColumn(name, _before_range(sizes) + F.expr(f"{name} + 1")).drop(RANGE), sum(sizes)
 

@@ -40,7 +40,9 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
 
 
 def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
-    lists = members.groupBy("group").agg(*named(items="sort_array(collect_list(item))")).where("size(items) > 1")
+    # Collecting lists sorts by the grouping key, and a leading number compares far faster than a struct.
+    groups = members.groupBy(F.xxhash64("group"), "group")
+    lists = groups.agg(*named(items="sort_array(collect_list(item))")).where("size(items) > 1")
     firsts = lists.selectExpr("items", "posexplode(items) as (place, item_a)")
     return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) as item_b", "1L as shared")
 

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillbook.quality.deliveries import FEEDS, check_feed
-from tillbook.session import run_together
 from tillbook.sources.parquet import write_table
 
 
@@ -17,13 +16,23 @@ class Ingested(NamedTuple):
 
 
 def ingest_feed(records: DataFrame, feed: str, output: str) -> Ingested:
-    """Replace `<output>/<feed>` and `<output>/<feed>_quarantine`.
+    """Replace `<output>/<feed>/outcome=loaded` and `outcome=quarantined` together, parsing each record once.
 
     A quarantined record keeps its file, line and whole text beside the reason, so that the sender can
     correct it.
     """
-    checked = check_feed(records, feed)
-    good = checked.where("reason is null").selectExpr("record_id", *FEEDS[feed].names)
-    bad = checked.where("reason is not null").select("record_id", "file_name", "line_no", "reason", "record_text")
-    writes = [lambda: write_table(good, f"{output}/{feed}"), lambda: write_table(bad, f"{output}/{feed}_quarantine")]
-    return Ingested(*run_together(records.sparkSession, writes))
+    fields = FEEDS[feed].names
+    outcomes = check_feed(records, feed).selectExpr(
+        "record_id",
+        "file_name",
+        "line_no",
+        *fields,
+        "reason",
+        "if(reason is null, null, record_text) as record_text",
+        "if(reason is null, 'loaded', 'quarantined') as outcome",
+    )
+    stored = write_table(outcomes, f"{output}/{feed}", partition_by=["outcome"])
+    return Ingested(
+        stored.where("outcome = 'loaded'").select("record_id", *fields),
+        stored.where("outcome = 'quarantined'").select("record_id", "file_name", "line_no", "reason", "record_text"),
+    )

@@ -7,9 +7,11 @@ writes to a new folder on the cluster's shared scratch space, which lasts as lon
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.analytics import measures
-from tillbook.model.enrich import type_date
+from tillbook.functions.dates import strict_date
+from tillbook.model.enrich import dedup_transactions, type_date
 from tillbook.model.star import Star
 from tillbook.operators.frames import named
 from tillbook.operators.sampling import stratified_thin, weighted_assign
@@ -108,7 +110,7 @@ def clustered_sales(spark: SparkSession, folder: str, output: str | None = None)
     # A year is a folder and a month a run of files, within which regions and categories lie together.
     stored = write_clustered(
         sales.selectExpr(*DELIVERIES.names, "month", *cluster),
-        f"{output}/sales",
+        f"{output}/clustered_sales",
         partition_by=["year"],
         sort_by=["month", "region", "category", "transaction_date"],
     )
@@ -125,12 +127,17 @@ def clustered_sales(spark: SparkSession, folder: str, output: str | None = None)
 def seasonal_sample(spark: SparkSession, folder: str, output: str | None = None, seed: int = 42) -> DataFrame:
     """Thin out the busy months, and tell for every sale whether it was kept.
 
-    The kept sales are stored with all their columns as `<output>/sample`.
+    The sales are stored as delivered: the sample in `<output>/sample/kept=true`, and the rest beside it.
     """
+
+    def mark(sales: DataFrame) -> DataFrame:
+        by_month = sales.withColumn("month", F.month(strict_date("transaction_date")))
+        return stratified_thin(by_month, "transaction_id", "month", SEASONAL_KEEP_PCT, seed)
+
     output = output or scratch_folder(spark, "sample")
-    marked = stratified_thin(Star.from_parquet(spark, folder).sales, "transaction_id", "month", SEASONAL_KEEP_PCT, seed)
-    write_table(marked.where("kept").selectExpr(*DELIVERIES.names), f"{output}/sample")
-    return marked.select("ingest_seq", "transaction_id", "month", "keep_pct", "kept")
+    marked = mark(dedup_transactions(read_input(spark, folder, "raw_transactions")))
+    stored = write_table(marked.select(*DELIVERIES.names, "kept"), f"{output}/sample", partition_by=["kept"])
+    return mark(stored).select("ingest_seq", "transaction_id", "month", "keep_pct", "kept")
 
 
 def giveaway_draw(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

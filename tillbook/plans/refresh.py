@@ -87,7 +87,6 @@ def _stages(
 
 
 def _fingerprint(spark: SparkSession, extracts: str) -> int | None:
-    """A hash of the extract files' names, sizes and times. Their contents are not read."""
+    """A hash of the extract files' names, sizes and times."""
     paths = [path for name in EXTRACT_NAMES if files.exists(spark, path := f"{extracts}/{name}.csv")]
-    listing = spark.read.format("binaryFile").load(paths)
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return files.listing(spark, *paths).selectExpr("bit_xor(xxhash64(file, length, modified))").first()[0]

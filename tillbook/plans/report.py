@@ -3,15 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.analytics import products, rfm, stores, trading
 from tillbook.operators.frames import union_all
 from tillbook.plans.warehouse import Warehouse
-from tillbook.session import run_together
-from tillbook.sources.parquet import write_table
+from tillbook.sources.parquet import write_tables
 
 HEATMAP_YEARS = 3
 
@@ -67,12 +65,8 @@ def charts(warehouse: Warehouse, as_of: date = rfm.REPORT_DATE) -> dict[str, Dat
 
 def publish(datasets: Mapping[str, Dataset], folder: str) -> dict[str, Dataset]:
     """Replace `<folder>/<name>` with each dataset, all its columns and in reading order; return them as stored."""
-
-    def write(name: str, dataset: Dataset) -> Dataset:
-        return replace(dataset, rows=write_table(dataset.numbered(), f"{folder}/{name}"))
-
-    spark = next(iter(datasets.values())).rows.sparkSession
-    return dict(zip(datasets, run_together(spark, [partial(write, *entry) for entry in datasets.items()])))
+    stored = write_tables({name: dataset.numbered() for name, dataset in datasets.items()}, folder)
+    return {name: replace(dataset, rows=stored[name]) for name, dataset in datasets.items()}
 
 
 def outline(published: Mapping[str, Dataset], heading: str) -> DataFrame:

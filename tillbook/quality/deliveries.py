@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions import csv_text
-from tillbook.operators.frames import named, union_all
+from tillbook.operators.frames import named, union_all, with_column_once
 from tillbook.operators.joins import lookup
 
 
@@ -33,15 +33,12 @@ _IS_BLANK = "line_no != 1 and coalesce(record_text, '') = ''"
 def parse_records(records: DataFrame, feed: str) -> DataFrame:
     """The records with the feed's typed columns and `reason`: why a record is unfit, or null."""
     schema = FEEDS[feed]
-    # Exploding a one-element array has each record split once. As a plain column, the split would be
-    # copied into every field's test when a filter on `reason` is pushed down.
-    split = records.withColumn("fields", F.explode(F.array(csv_text.split_record("record_text"))))
-    texts = split.withColumns(
-        {f"{name}_text": csv_text.unquote(f"get(fields, {place})") for place, name in enumerate(schema.names)}
-    )
-    values = texts.withColumns({field.name: csv_text.typed(f"{field.name}_text", field.dataType) for field in schema})
+    texts = {name: f"get(fields, {place})" for place, name in enumerate(schema.names)}
+    typed = {field.name: csv_text.typed(texts[field.name], field.dataType) for field in schema}
+    split = with_column_once(records, "fields", csv_text.split_record("record_text"))
+    parsed = with_column_once(split, "typed", F.struct(*named(**typed)))
     misfits = " ".join(
-        f"when {field.name} is null and {field.name}_text is not null then 'bad {field.name}'"
+        f"when typed.{field.name} is null and {texts[field.name]} != '' then 'bad {field.name}'"
         for field in schema
         if field.dataType != schemas.TEXT
     )
@@ -49,7 +46,7 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
                       when size(fields) != {len(schema)} then 'wrong field count'
                       {misfits}
                  end"""
-    return values.selectExpr(*records.columns, *schema.names, f"{reason} as reason")
+    return parsed.selectExpr(*records.columns, "typed.*", f"{reason} as reason")
 
 
 def check_feed(records: DataFrame, feed: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.model.enrich import only_sales, type_date
 from tillbook.model.star import TABLE_TITLES, Star
 from tillbook.quality import checks, dates, deliveries, references, totals
 from tillbook.sources.extracts import Extracts
@@ -21,7 +22,8 @@ KEY_COLUMNS = {
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All checks of a load as one report."""
-    return checks.data_quality_report(Extracts.from_parquet(spark, folder))
+    star = Star.from_parquet(spark, folder)
+    return checks.data_quality_report(star.raw, star.sales)
 
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +38,14 @@ def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The sales with a negative total."""
-    return checks.negative_amounts(Star.from_parquet(spark, folder).sales)
+    delivered = read_input(spark, folder, "raw_transactions")
+    return only_sales(checks.negative_amounts(type_date(delivered, "transaction_date")), delivered)
 
 
 def amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The sales whose stored amounts break the pricing rules."""
-    return checks.amount_reconciliation(Star.from_parquet(spark, folder).sales)
+    delivered = read_input(spark, folder, "raw_transactions")
+    return only_sales(checks.amount_reconciliation(delivered), delivered)
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators.ordered import with_position
+from tillbook.operators.joins import lookup
+from tillbook.operators.ordered import MAX_PARTITION_ROWS, ROW_IN_PARTITION, with_running_total
 from tillbook.sources import files
 from tillbook.sources.csv import read_csv
-from tillbook.sources.parquet import read_input
+from tillbook.sources.parquet import read_input, write_tables
+from tillbook.sources.scratch import staged
 
 EXTRACT_NAMES = ("transactions", "customers", "products", "stores")
 
@@ -61,6 +63,10 @@ class Extracts:
     def stores(self) -> DataFrame:
         return self._read("stores")
 
+    def copied_to(self, folder: str) -> "Extracts":
+        """Read all four now, and return them as Parquet tables under `folder`."""
+        return self.from_frames(**write_tables({name: getattr(self, name) for name in EXTRACT_NAMES}, folder))
+
     def tables(self) -> dict[str, DataFrame]:
         """All four, under the names that the quality reports give them."""
         return {f"raw_{name}": getattr(self, name) for name in EXTRACT_NAMES}
@@ -79,7 +85,7 @@ def read_raw_csv(spark: SparkSession, folder: str, name: str, split_above_bytes:
     path = f"{folder}/{name}.csv"
     whole_files = not _should_split(spark, path, split_above_bytes)
     if name == "transactions" and not _has_column(spark, path, "ingest_seq"):
-        return _number_in_file_order(read_csv(spark, path, schemas.TRANSACTIONS, whole_files))
+        return _number_in_file_order(read_csv(spark, path, schemas.TRANSACTIONS, whole_files), path)
     return read_csv(spark, path, schemas.INPUT_TABLES[f"raw_{name}"], whole_files)
 
 
@@ -90,7 +96,7 @@ def _should_split(spark: SparkSession, path: str, split_above_bytes: int) -> boo
     """
     if files.total_bytes(spark, path) <= split_above_bytes:
         return False
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > split_above_bytes).isEmpty():
+    if files.listing(spark, path).where(F.col("length") > split_above_bytes).isEmpty():
         return False
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
     return spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
@@ -102,12 +108,19 @@ def _has_column(spark: SparkSession, path: str, column: str) -> bool:
     return header is not None and column in header.value
 
 
-def _number_in_file_order(transactions: DataFrame) -> DataFrame:
+def _number_in_file_order(transactions: DataFrame, path: str) -> DataFrame:
+    """Add an `ingest_seq` that rises, with gaps, by file name and line. The rows need no sort for this.
+
+    Each file gets a stretch of numbers of its own. Within it, a task counts on from the byte at which
+    its piece of the file starts, and no piece has more rows than bytes.
+    """
+    sizes = files.listing(transactions.sparkSession, path)
+    stretch = f"(length + {MAX_PARTITION_ROWS})"
+    stretches, _ = with_running_total(sizes, ["file"], stretch_end=stretch)
+    starts = staged(stretches.selectExpr("file", f"stretch_end - {stretch} as file_start"))
     located = transactions.selectExpr(
-        "*",
-        "_metadata.file_path as file",
-        "_metadata.file_block_start as block",
-        "monotonically_increasing_id() as line",
+        "*", "_metadata.file_path as file", f"_metadata.file_block_start + {ROW_IN_PARTITION} as within_file"
+    )
+    return lookup(located, starts, "file", row_id="within_file").selectExpr(
+        "file_start + within_file as ingest_seq", *transactions.columns, "cast(null as timestamp_ntz) as received_at"
     )
-    numbered, _ = with_position(located, ["file", "block", "line"], "ingest_seq")
-    return numbered.selectExpr("ingest_seq", *transactions.columns, "cast(null as timestamp_ntz) as received_at")

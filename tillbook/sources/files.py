@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +33,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """Each data `file` at the paths, with its `length` and the time it was `modified`. No content is read."""
+    found = spark.read.format("binaryFile").load(list(paths))
+    return found.selectExpr("_metadata.file_path as file", "length", "modificationTime as modified")
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The note that `write_json` left at the path; None if there is none or it was cut short."""
     system, location = _resolve(spark, path)

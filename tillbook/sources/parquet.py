@@ -1,12 +1,14 @@
 """Parquet inputs and stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import INPUT_TABLES
+from tillbook.session import run_together
 from tillbook.sources.outputs import replacing_writer
 
 
@@ -34,6 +36,18 @@ def write_table(
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, partition_by: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, DataFrame]:
+    """Replace `<folder>/<name>` with each table, all at the same time, and return them as stored."""
+    writes = [
+        partial(write_table, rows, f"{folder}/{name}", (partition_by or {}).get(name, ()))
+        for name, rows in tables.items()
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, run_together(spark, writes)))
+
+
 def write_clustered(
     rows: DataFrame,
     path: str,

@@ -37,14 +37,15 @@ def every_table(spark: SparkSession, output: str, masters: Extracts) -> list[Liv
 def fact_sales(spark: SparkSession, output: str, masters: Extracts) -> LiveTable:
     """The wide sales fact, with each sale's `ingest_seq` and `transaction_id` in front. It only grows."""
 
-    def widen(first_rows: DataFrame) -> DataFrame:
+    def facts(first_rows: DataFrame) -> DataFrame:
         sales = enrich.add_calendar(enrich.type_date(first_rows, "transaction_date"))
-        return star.fact_sales(sales, masters, keep=["ingest_seq", "transaction_id"])
+        wide = star.widen(sales, masters, keys_like=first_rows)
+        return wide.select("ingest_seq", "transaction_id", *star.FACT_COLUMNS)
 
-    schema = widen(small_frame(spark, [], schemas.DELIVERIES)).schema
+    schema = facts(small_frame(spark, [], schemas.DELIVERIES)).schema
     table = MergeTable(spark, f"{output}/fact_sales", schema, key=["ingest_seq"], sort_by=["transaction_date"])
     return LiveTable(
-        table, schemas.TRANSACTIONS.names, lambda arrivals: with_action(widen(arrivals.where("is_sale")), "insert")
+        table, schemas.TRANSACTIONS.names, lambda arrivals: with_action(facts(arrivals.where("is_sale")), "insert")
     )
 
 
