@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import delivery, expected, sample_folder, tuples, write_inputs
+from tests.support import delivery, duck, expected, sample_folder, tuples, write_inputs
 from tillbook.analytics import queries, sketches
+from tillbook.plans.queries import giveaway_draw
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -73,6 +74,14 @@ def test_frequent_products_are_found_in_a_catalogue_larger_than_the_sketch(clust
         assert abs(row.approx_rows - exact[product]) <= error * total
 
 
+def test_every_customer_draws_one_product_that_is_in_stock(tables):
+    customers = duck(tables[1], "SELECT customer_id FROM raw_customers").column(0).to_pylist()
+    stocked = duck(tables[1], "SELECT product_id FROM raw_products WHERE stock_quantity > 0").column(0).to_pylist()
+    drawn = tuples(giveaway_draw(*tables))
+    assert sorted(customer for customer, _ in drawn) == sorted(customers)
+    assert {product for _, product in drawn} <= set(stocked)
+
+
 def test_the_price_index_equals_a_dense_least_squares_fit(cluster, odd_folder):
     for folder in (sample_folder("sf0.001"), odd_folder):
         sales = expected(folder, "enrich_transactions").to_pandas().dropna(subset=["year", "product_id", "unit_price"])

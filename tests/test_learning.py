@@ -59,6 +59,21 @@ def test_the_revenue_forecast_beats_its_baseline_and_ignores_the_future(star):
     assert set(tuples(again)) == set(zip(found.region, found.date, found.forecast_revenue))
 
 
+def test_a_backlog_booked_to_one_account_and_day_misleads_neither_forecast(star):
+    in_backlog = F.col("ingest_seq") % 3 == 0
+    sales = star.sales_with("region").withColumns(
+        {
+            "transaction_date": F.when(in_backlog, date(2023, 5, 5)).otherwise(F.col("transaction_date")),
+            "customer_id": F.when(in_backlog, "house").otherwise(F.col("customer_id")),
+        }
+    )
+    errors = [f"sum(pow({column} - actual_revenue, 2))" for column in ("forecast_revenue", "baseline_revenue")]
+    forecast_error, baseline_error = revenue_forecast(sales).selectExpr(*errors).first()
+    assert forecast_error <= 0.9 * baseline_error
+    predicted, actual = customer_value_forecast(sales).selectExpr("sum(predicted_value)", "sum(actual_value)").first()
+    assert predicted == pytest.approx(float(actual), rel=0.2)
+
+
 def test_clusters_are_tight_and_customers_are_nearest_to_their_own(spark):
     found = queries.customer_clusters(spark, sample_folder("sf0.01")).toPandas()
     points = np.log1p(found[list(METRICS)].astype(float).clip(lower=0))

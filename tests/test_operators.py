@@ -44,7 +44,7 @@ def test_lookup_broadcasts_only_within_the_size_limit(spark):
 
 @pytest.mark.parametrize("hot", ["0", "null"])
 def test_lookup_spreads_a_hot_key_and_keeps_every_row(cluster, hot):
-    rows, dimension = skewed(cluster, 60_000, hot), cluster.range(900).selectExpr("id as key", "id + 1 as label")
+    rows, dimension = skewed(cluster, 60_000, hot), cluster.range(900).selectExpr("int(id) as key", "id + 1 as label")
     joined, plain = lookup(rows, dimension, "key", "id"), rows.join(dimension, "key", "left")
     assert sorted(tuples(joined)) == sorted(tuples(plain.select(joined.columns)))
     assert largest_task_share(joined) < 0.25 < 1 / 3 < largest_task_share(plain)

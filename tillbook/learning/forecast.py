@@ -22,6 +22,10 @@ HISTORY_DAYS = 5 * 365
 # With fewer trading days, trend and season cannot be told apart, and only weekdays are modelled.
 MIN_DAYS_FOR_SEASONS = 400
 
+# A region's day counts as at most this multiple of its 95th percentile, or a backlog that was booked
+# on one date would pass for a season.
+OUTLIER_FACTOR = 2
+
 WEEKDAY_FEATURES = [f"weekday(date) = {weekday}" for weekday in range(1, 7)]
 SEASON_FEATURES = ["days_ago", *(f"month(date) = {month}" for month in range(2, 13))]
 
@@ -41,13 +45,18 @@ def revenue_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date
     daily = checkpointed(
         sales.dropna(subset=["region", "transaction_date"])
         .groupBy("region", *named(date="transaction_date"))
-        .agg(*named(takings="sum(total_amount)"))
+        .agg(*named(takings=money.total_or_zero("total_amount")))
+    )
+    ceiling = f"{OUTLIER_FACTOR} * percentile(takings, 0.95) over (partition by region)"
+    history = checkpointed(
+        daily.withColumn("days_ago", days_ago)
+        .where("days_ago >= 0")
+        .withColumn("usual_takings", money.cents(f"least(takings, {ceiling})"))
     )
-    history = daily.withColumn("days_ago", days_ago).where("days_ago >= 0")
     regions = history.groupBy("region").agg(
         *named(
             baseline_revenue=f"double(coalesce(sum(takings) filter (where days_ago < {horizon}), 0)) / {horizon}",
-            recent=f"greatest(sum(takings) filter (where days_ago < {SHARE_DAYS}), 0)",
+            recent=f"greatest(sum(usual_takings) filter (where days_ago < {SHARE_DAYS}), 0)",
         )
     )
     days_ahead = (
@@ -67,7 +76,7 @@ def revenue_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date
 def _chain_revenue(history: DataFrame) -> Column:
     """The whole chain's expected revenue, given a `date` and its `days_ago`."""
     days = history.where(F.col("days_ago") < HISTORY_DAYS).groupBy("date", "days_ago")
-    chain = days.agg(*named(takings=money.total_or_zero("takings")))
+    chain = days.agg(*named(takings="sum(usual_takings)"))
     trading_days = chain.count()
     if not trading_days:
         return F.lit(0.0)

@@ -37,6 +37,9 @@ CHURN_FEATURES = (
 # Plain counts keep the prediction in proportion to a customer's activity, even for a house account.
 SPEND_FEATURES = ("purchases_last_quarter", "purchases_last_year", "purchases")
 
+# Spend varies more the more a customer buys. Weighting by the inverse bounds any one account's say in the fit.
+SPEND_WEIGHT = "1 / (1 + purchases_last_year + pow(purchases / 10, 2))"
+
 
 def churn_prediction(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
     """For each buyer up to `cutoff`, the probability of no sale through `horizon_end`, and the outcome.
@@ -58,8 +61,7 @@ def customer_value_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end
         daily_spend = F.expr(f"double(greatest(past_value, 0)) / (days_known + {SETTLING_DAYS})")
         spend = daily_spend * (horizon_end - cutoff).days
     else:
-        # Spend varies more the more a customer buys; unweighted, the few largest would decide the fit.
-        spend = fit_amount(examples, SPEND_FEATURES, "actual_value", weight="1 / (1 + purchases_last_year)")
+        spend = fit_amount(examples, SPEND_FEATURES, "actual_value", SPEND_WEIGHT)
     return current.select("customer_id", "past_value", "actual_value", spend.alias("predicted_value"))
 
 

@@ -87,7 +87,9 @@ def _salt_hot_keys(
     if hot:
         hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
         counts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
-        pieces = f"if(xxhash64({on}) in ({hashes}), map({counts})[xxhash64({on})], 1)"
+        # Both sides hash the key in one type, or an int and an equal bigint would get different salts.
+        own_hash = f"xxhash64(try_cast({on} as {rows.schema[on].dataType.simpleString()}))"
+        pieces = f"if({own_hash} in ({hashes}), map({counts})[{own_hash}], 1)"
     salt = F.expr(f"int(pmod(xxhash64({row_id}), {pieces}))")
     every_salt = F.expr(f"explode(sequence(0, {pieces} - 1))")
     return rows.withColumn(SALT, salt), other.withColumn(SALT, every_salt)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import named, union_all
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.scratch import checkpointed, staged
 
 # Groups up to this size are paired up directly; larger ones are pruned and then cut into such lists.
-LIST_SIZE = 64
+LIST_SIZE = 256
 
 
 def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SIZE) -> DataFrame:
@@ -20,15 +20,15 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
     """
     members = checkpointed(members.select("group", "item").distinct())
     sizes = members.groupBy("group").agg(*named(group_size="count(*)"))
-    all_groups, largest = sizes.selectExpr("count(*)", "coalesce(max(group_size), 0)").first()
+    is_large = F.col("group_size") > list_size
+    all_groups, large_groups = sizes.agg(F.count("*"), F.count_if(is_large)).first()
     frequent = members.groupBy("item").agg(*named(groups="count(*)")).where(F.col("groups") >= min_groups)
 
-    if largest <= list_size:
-        meetings = _pairs_in_small_groups(members)
+    if large_groups:
+        sized = checkpointed(lookup(members, staged(sizes.where(is_large)), "group", row_id="item"))
+        meetings = _meetings_in_any_groups(sized, large_groups, min_groups, list_size)
     else:
-        large_sizes = sizes.where(F.col("group_size") > list_size)
-        sized = checkpointed(lookup(members, large_sizes, "group", row_id="item"))
-        meetings = _meetings_in_any_groups(sized, min_groups, list_size)
+        meetings = _pairs_in_small_groups(members)
 
     pairs = meetings.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
     pairs = pairs.where(F.col("shared") >= min_groups)
@@ -47,7 +47,7 @@ def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
     return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) as item_b", "1L as shared")
 
 
-def _meetings_in_any_groups(sized: DataFrame, min_groups: int, list_size: int) -> DataFrame:
+def _meetings_in_any_groups(sized: DataFrame, large_groups: int, min_groups: int, list_size: int) -> DataFrame:
     """Partial counts that add up to the exact count of every pair that can reach `min_groups`.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item holds back its
@@ -58,7 +58,7 @@ def _meetings_in_any_groups(sized: DataFrame, min_groups: int, list_size: int) -
     large = sized.where("group_size is not null")
     largest_first = Window.partitionBy("item").orderBy(F.desc("group_size"), "group")
     ranked = large.withColumn("place", F.row_number().over(largest_first))
-    held = checkpointed(ranked.where(F.col("place") < min_groups).select("group", "item"))
+    held = staged(ranked.where(F.col("place") < min_groups).select("group", "item"))
 
     met = union_all(
         [
@@ -66,7 +66,8 @@ def _meetings_in_any_groups(sized: DataFrame, min_groups: int, list_size: int) -
             _pairs_in_tiles(large.join(held, ["group", "item"], "left_anti"), list_size),
         ]
     )
-    candidates = checkpointed(met.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)")))
+    counted = met.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
+    candidates = checkpointed(counted.where(F.col("shared") + large_groups >= min_groups))
     probes = union_all(
         lookup(candidates, held.toDF("group", holder), holder, row_id=partner, how="inner").selectExpr(
             "item_a", "item_b", "group", f"{partner} as item"
