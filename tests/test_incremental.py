@@ -1,10 +1,11 @@
 """Merging batch by batch ends where a full rebuild does, whatever the order and wherever it is stopped."""
 
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import Stop, assert_same_table, delivery, duck, expected, stopping_at, tuples
+from tests.support import Stop, assert_same_table, delivery, duck, expected, stopping_at, tuples, write_inputs
 from tillbook import schemas
 from tillbook.operators.frames import small_frame
 from tillbook.plans import incremental, queries
@@ -70,6 +71,14 @@ def test_a_refresh_stopped_between_sales_and_summary_catches_up(spark, odd_folde
     assert_same_table(found.toArrow(), expected(odd_folder, "monthly_summary_refresh"))
 
 
+def test_a_later_closing_takes_in_what_arrived_in_between(spark, tmp_path):
+    months = [delivery(n, received_at=datetime(2024, n, 15)) for n in (3, 4, 5)]
+    for arrived, closed_on in [(months[:1], date(2024, 4, 1)), (months, date(2024, 5, 1))]:
+        folder = write_inputs(tmp_path / str(closed_on), raw_transactions=arrived)
+        found = queries.monthly_summary_refresh(spark, folder, f"{tmp_path}/out", closed_on)
+    assert tuples(found.select("total_transactions", "previous_transactions", "changed")) == [(3, 2, True)]
+
+
 def test_customer_updates_may_come_in_any_order_and_again(spark, odd_folder, tmp_path):
     updates = read_input(spark, odd_folder, "customer_updates")
     for batch in ["changed_at >= '2024'", "update_id % 2 = 1", "update_id % 2 = 0"]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, physical_plan, tuples
 from tillbook.operators.components import connected_components
 from tillbook.operators.dedup import first_per_key
-from tillbook.operators.joins import as_of_join, lookup
+from tillbook.operators.joins import as_of_join, lookup, narrowed_to
 from tillbook.operators.ordered import RANGE, across_ranges, split_in_order, tile, with_position, with_running_total
 from tillbook.operators.pairs import frequent_pairs
 from tillbook.operators.sampling import stratified_thin, weighted_assign
@@ -50,6 +50,12 @@ def test_lookup_spreads_a_hot_key_and_keeps_every_row(cluster, hot):
     assert largest_task_share(joined) < 0.25 < 1 / 3 < largest_task_share(plain)
 
 
+def test_a_large_dimension_is_narrowed_only_to_a_few_rows(spark):
+    few, many = spark.range(3), spark.range(10_000_000)
+    assert sorted(tuples(narrowed_to(many, few, "id"))) == tuples(few)
+    assert narrowed_to(many, many, "id") is many and narrowed_to(few, many, "id") is few
+
+
 def test_as_of_join_finds_the_entry_in_force(cluster):
     rows = skewed(cluster, 9000).selectExpr("id", "nullif(key, 7) as key", "nullif(id % 50, 13) as day")
     starts = product((0, 1, 2, None), (5, 20, 40))

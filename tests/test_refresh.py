@@ -149,6 +149,8 @@ def test_the_command_line_lists_runs_and_stores_queries(spark, output, odd_folde
     assert "payment_mix" in capsys.readouterr().out
     assert cli.main(["sql", f"{output}/warehouse", "select count(*) as shops from stores"]) == 0
     assert "|    9|" in capsys.readouterr().out
+    assert cli.main(["sql", f"{output}/warehouse", "select colour from stores"]) == 1
+    assert "`colour` cannot be resolved" in capsys.readouterr().err
     assert cli.main(["query", "top_brands", odd_folder, "--output", f"{tmp_path}/brands"]) == 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/brands").toArrow(), expected(odd_folder, "top_brands"))
 
@@ -164,3 +166,11 @@ def test_the_report_date_moves_the_heat_map(spark, output, tmp_path):
     assert cli.main(["charts", f"{output}/warehouse", str(tmp_path), "--as-of", "2025-03-31"]) == 0
     heatmap = spark.read.parquet(f"{tmp_path}/revenue_heatmap")
     assert heatmap.columns == ["position", "month", "revenue_2023", "revenue_2024", "revenue_2025"]
+
+
+def test_the_command_line_sets_options_and_refuses_unknown_ones(spark, odd_folder, capsys):
+    assert cli.main(["query", "revenue_heatmap", odd_folder, "--set", "years=2019,2025"]) == 0
+    assert "|month|revenue_2019|revenue_2025|" in capsys.readouterr().out
+    for setting in ["colour=red", "as_of=tomorrow"]:
+        assert cli.main(["query", "rfm_scores", odd_folder, "--set", setting]) == 1
+        assert "the options are: as_of" in capsys.readouterr().err

@@ -15,6 +15,7 @@ from tillbook.model.enrich import dedup_transactions
 from tillbook.sources import files, scratch
 from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.extracts import EXTRACT_NAMES, read_raw_csv
+from tillbook.sources.large_csv import read_large_csv
 from tillbook.sources.merge_table import MergeTable, with_action
 from tillbook.sources.parquet import read_input, write_clustered, write_table
 
@@ -36,11 +37,13 @@ def test_an_export_is_plain_rfc_4180(spark, tmp_path):
         assert list(csv.reader(file, strict=True)) == [["n", "text"], *([str(n), t or ""] for n, t in enumerate(texts))]
 
 
+@pytest.mark.parametrize("split_above_bytes", [10, 10**9])
 @pytest.mark.parametrize("name", EXTRACT_NAMES)
-def test_an_extract_survives_csv_unchanged(spark, odd_folder, tmp_path, name):
+def test_an_extract_survives_csv_unchanged(spark, odd_folder, tmp_path, name, split_above_bytes):
     table = read_input(spark, odd_folder, f"raw_{name}")
     write_csv(table, f"{tmp_path}/{name}.csv", keep_empty_text=True)
-    assert_same_table(read_raw_csv(spark, str(tmp_path), name, split_above_bytes=10).toArrow(), table.toArrow())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert_same_table(read_raw_csv(spark, str(tmp_path), name, split_above_bytes).toArrow(), table.toArrow())
 
 
 @pytest.mark.parametrize("payment_method", ["Cash", "two\nlines"])
@@ -63,6 +66,41 @@ def test_a_large_file_is_split_when_its_records_are_single_lines(spark, tmp_path
         assert tuples(stores.groupBy("store_name").count()) == [('Mall, "big"', 2000)]
 
 
+@pytest.mark.parametrize("payment_method", ['a\n\n"b"\r\nc', "lone\rreturn"])
+def test_a_huge_file_is_split_even_in_the_middle_of_its_records(cluster, tmp_path, payment_method):
+    rows = [delivery(n, quantity=n, payment_method=payment_method * (n % 4) or None) for n in range(400)]
+    write_till_file(tmp_path / "transactions.csv", rows, encoding="utf-8-sig")
+    with settings(cluster, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = read_raw_csv(cluster, str(tmp_path), "transactions", split_above_bytes=2000)
+    assert found.rdd.getNumPartitions() > 5
+    in_order = found.orderBy("ingest_seq").select("quantity", "payment_method")
+    assert tuples(in_order) == [(row["quantity"], row["payment_method"]) for row in rows]
+
+
+def test_small_files_beside_a_huge_one_lose_only_their_headers(spark, tmp_path):
+    (tmp_path / "huge.csv").write_text("text\n" + '"x\ny"\n' * 100)
+    for number in range(5):
+        (tmp_path / f"small{number}.csv").write_text("text\ntext\n")
+    found = read_large_csv(spark, str(tmp_path), StructType.fromDDL("text string"), split_above_bytes=20)
+    assert dict(tuples(found.groupBy("text").count())) == {"x\ny": 100, "text": 5}
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        # Deliberately damaged files, made up for the test.
+        ('b,a\n1,"x\ny"\n', "wrong header"),
+        ('a,b\n1,5" nail\n2,plain\n3,7" nail\n', "broken quoting"),
+        ('a,b\none,"x\ny"\n', "MALFORMED_RECORD"),
+    ],
+)
+def test_a_damaged_huge_file_fails_instead_of_losing_records(spark, tmp_path, text, complaint):
+    (tmp_path / "bad.csv").write_text(text)
+    schema = StructType.fromDDL("a int, b string")
+    with pytest.raises(Exception, match=complaint):
+        read_large_csv(spark, f"{tmp_path}/bad.csv", schema, split_above_bytes=0).collect()
+
+
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,two\n", "a,b\n1\n", "a,b\n1,2,3\n"])
 def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)

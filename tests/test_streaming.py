@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, delivery, expected, stopping_at, tuples, write_parquet
-from tillbook import schemas
+from tests.support import assert_same_table, delivery, expected, settings, stopping_at, tuples, write_parquet
+from tillbook import cli, schemas
 from tillbook.sources import files
 from tillbook.sources.extracts import Extracts
-from tillbook.streaming import tables
+from tillbook.streaming import queries, tables
 from tillbook.streaming.feed import start_feed
 
 
@@ -82,6 +82,8 @@ def test_a_late_sale_joins_two_visits_and_a_resent_file_changes_nothing(spark, t
     land(tmp_path, 3, [delivery(10)])
     with pytest.raises(StreamingQueryException, match="missed earlier batches"):
         catch_up(spark, tmp_path, [tables.customer_lifetime_value(spark, str(tmp_path))])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/afresh", [visits]).awaitTermination()
 
 
 def test_a_sale_after_midnight_extends_the_visit_of_the_day_before(spark, tmp_path):
@@ -92,3 +94,23 @@ def test_a_sale_after_midnight_extends_the_visit_of_the_day_before(spark, tmp_pa
     catch_up(spark, tmp_path, [visits])
     found = visits.table.read().select("visit_start", "visit_end", "transactions")
     assert tuples(found) == [(datetime(2024, 3, 1, 23, 50), datetime(2024, 3, 2, 0, 20), 2)]
+
+
+def test_a_job_run_again_reads_only_the_files_that_landed_since(spark, odd_folder, tmp_path):
+    rows = pq.read_table(f"{odd_folder}/raw_transactions.parquet").sort_by("ingest_seq").to_pylist()
+    for number, part in enumerate([rows[:1500], rows[1500:]]):
+        write_parquet(tmp_path / "raw_transactions.parquet" / f"{number}.parquet", part, schemas.DELIVERIES)
+        found = queries.stream_customer_lifetime_value(spark, str(tmp_path), f"{tmp_path}/live")
+    assert_same_table(found.toArrow(), expected(odd_folder, "stream_customer_lifetime_value"))
+
+
+def test_the_command_line_feeds_a_small_batch_against_large_master_tables(spark, odd_folder, tmp_path):
+    land(tmp_path, 1, [delivery(1), delivery(2, customer_id="nobody")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "700"}):
+        assert cli.main(["feed", f"{tmp_path}/landing", odd_folder, f"{tmp_path}/live"]) == 0
+    masters = Extracts.from_parquet(spark, odd_folder)
+    (day,) = tables.quality_monitor(spark, f"{tmp_path}/live", masters).table.read().collect()
+    assert (day.received_rows, day.invalid_customers, day.invalid_products) == (2, 1, 0)
+    fact = tables.fact_sales(spark, f"{tmp_path}/live", masters).table.read()
+    state = masters.customers.where("customer_id = 'c1'").first().state
+    assert dict(tuples(fact.select("customer_id", "customer_state"))) == {"c1": state, "nobody": None}

@@ -124,6 +124,7 @@ def _normal_equations(sales: DataFrame) -> DataFrame:
     cells = observed.groupBy("product_id", *named(month="year * 100 + month")).agg(
         *named(sold="count(*)", log_prices="sum(ln(unit_price))")
     )
+    # A list has one entry per month, however often its product sells.
     products = cells.groupBy("product_id").agg(*named(cells="collect_list(struct(month, sold, log_prices))"))
 
     def terms_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ load a warehouse first (`plans.load`), so that the sales are deduplicated once.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,9 +45,9 @@ def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return trading.monthly_summary(Star.from_parquet(spark, folder).sales_with("profit"))
 
 
-def yoy_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest twelve months' revenue against the same months a year before."""
-    return trading.yoy_revenue(Star.from_parquet(spark, folder).sales)
+def yoy_revenue(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """The latest months' revenue against the same months a year before."""
+    return trading.yoy_revenue(Star.from_parquet(spark, folder).sales, months)
 
 
 def revenue_heatmap(spark: SparkSession, folder: str, years: Sequence[int] = trading.REPORT_YEARS) -> DataFrame:
@@ -92,28 +93,28 @@ def subcategory_performance(spark: SparkSession, folder: str) -> DataFrame:
     return products.subcategory_performance(star.sales_with("profit", "category", "subcategory"))
 
 
-def product_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the highest revenue, with profit and margin."""
+def product_ranking(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The products with the highest revenue, with profit and margin."""
     star = Star.from_parquet(spark, folder)
-    return products.product_ranking(star.sales_with("profit"), star.products)
+    return products.product_ranking(star.sales_with("profit"), star.products, n)
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the highest revenue under short chart labels."""
+def top_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The products with the highest revenue under short chart labels."""
     star = Star.from_parquet(spark, folder)
-    return products.top_products(star.sales, star.products)
+    return products.top_products(star.sales, star.products, n)
 
 
-def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten categories with the highest revenue."""
+def top_categories(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The categories with the highest revenue."""
     star = Star.from_parquet(spark, folder)
-    return products.top_categories(star.sales, star.products)
+    return products.top_categories(star.sales, star.products, n)
 
 
-def top_brands(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten brands with the highest revenue."""
+def top_brands(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The brands with the highest revenue."""
     star = Star.from_parquet(spark, folder)
-    return products.top_brands(star.sales, star.products)
+    return products.top_brands(star.sales, star.products, n)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,15 +123,15 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_abc_classes(star.sales, star.products)
 
 
-def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+def stock_cover(spark: SparkSession, folder: str, as_of: date = rfm.REPORT_DATE) -> DataFrame:
     """How many days each product's stock will last at its recent rate of sale."""
     star = Star.from_parquet(spark, folder)
-    return products.stock_cover(star.sales, star.products, rfm.REPORT_DATE)
+    return products.stock_cover(star.sales, star.products, as_of)
 
 
-def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
     """The product pairs that customers buy on the same day in the same store."""
-    return products.products_bought_together(Star.from_parquet(spark, folder).sales)
+    return products.products_bought_together(Star.from_parquet(spark, folder).sales, min_baskets)
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,10 +149,10 @@ def store_performance(spark: SparkSession, folder: str) -> DataFrame:
     return stores.store_performance(Star.from_parquet(spark, folder).sales_with("profit", "region"))
 
 
-def store_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's five best-selling products per year."""
+def store_top_products(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Each store's best-selling products per year."""
     star = Star.from_parquet(spark, folder)
-    return stores.store_top_products(star.sales, star.products, star.stores)
+    return stores.store_top_products(star.sales, star.products, star.stores, n)
 
 
 def revenue_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,10 +173,10 @@ def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return stores.store_day_anomalies(star.sales, star.stores)
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten customers with the highest lifetime value."""
+def top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The customers with the highest lifetime value."""
     star = Star.from_parquet(spark, folder)
-    return customers.top_customers(star.sales, star.raw.customers)
+    return customers.top_customers(star.sales, star.raw.customers, n)
 
 
 def loyalty_tier_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,29 +204,31 @@ def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.linked_customer_accounts(star.sales, star.raw.customers)
 
 
-def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, folder: str, as_of: date = rfm.REPORT_DATE) -> DataFrame:
     """Every buyer's recency, frequency and monetary scores and segment."""
-    return rfm.rfm_scores(Star.from_parquet(spark, folder).sales)
+    return rfm.rfm_scores(Star.from_parquet(spark, folder).sales, as_of)
 
 
-def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, folder: str, as_of: date = rfm.REPORT_DATE) -> DataFrame:
     """The size and value of each segment."""
-    return rfm.rfm_segments(rfm_scores(spark, folder))
+    return rfm.rfm_segments(rfm_scores(spark, folder, as_of))
 
 
-def rfm_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_segment_counts(spark: SparkSession, folder: str, as_of: date = rfm.REPORT_DATE) -> DataFrame:
     """The number of customers in each segment."""
-    return rfm.rfm_segment_counts(rfm_scores(spark, folder))
+    return rfm.rfm_segment_counts(rfm_scores(spark, folder, as_of))
 
 
-def rfm_migration(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_migration(
+    spark: SparkSession, folder: str, start: date = rfm.PREVIOUS_REPORT_DATE, end: date = rfm.REPORT_DATE
+) -> DataFrame:
     """How customers moved between segments over the report year."""
-    return rfm.rfm_migration(Star.from_parquet(spark, folder).sales)
+    return rfm.rfm_migration(Star.from_parquet(spark, folder).sales, start, end)
 
 
-def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, folder: str, as_of: date = rfm.REPORT_DATE) -> DataFrame:
     """Scores by approximate fifths, for customer bases too large to sort."""
-    return rfm.approx_rfm_scores(Star.from_parquet(spark, folder).sales)
+    return rfm.approx_rfm_scores(Star.from_parquet(spark, folder).sales, as_of)
 
 
 def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:

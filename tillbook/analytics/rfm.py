@@ -17,7 +17,10 @@ from tillbook.operators.ordered import tile, with_position
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpointed
 
+# The days from which recency is measured unless a caller names others.
 REPORT_DATE = date(2024, 12, 31)
+PREVIOUS_REPORT_DATE = date(2023, 12, 31)
+
 SCORES = 5
 
 # The segments and their conditions on the three scores; the first match wins.
@@ -71,7 +74,7 @@ def rfm_segment_counts(scores: DataFrame) -> DataFrame:
     return counts.orderBy(*measures.highest_first("customer_count", "segment"))
 
 
-def rfm_migration(sales: DataFrame, start: date = date(2023, 12, 31), end: date = REPORT_DATE) -> DataFrame:
+def rfm_migration(sales: DataFrame, start: date = PREVIOUS_REPORT_DATE, end: date = REPORT_DATE) -> DataFrame:
     """How many customers went from each segment at `start` to each at `end`; newcomers come from 'New'."""
     if start > end:
         raise ValueError("start must not be after end")

@@ -1,7 +1,8 @@
 """The ready-made queries and jobs by name. Each package keeps its own in a module `queries`."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +13,23 @@ from tillbook.plans import queries as plans
 from tillbook.quality import queries as quality
 from tillbook.streaming import queries as streaming
 
+Query = Callable[..., DataFrame]
 
-def queries() -> dict[str, Callable[..., DataFrame]]:
+# How the text of an option is read, by the type of its default.
+_READERS = {
+    str: str,
+    int: int,
+    bool: lambda text: {"true": True, "false": False}[text],
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(map(int, text.split(","))),
+}
+
+
+class OptionError(ValueError):
+    """A query has no such option, or the value does not fit it."""
+
+
+def queries() -> dict[str, Query]:
     """Every function that takes a session and a folder of delivered Parquet tables."""
     return {
         name: function
@@ -23,6 +39,24 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Query]:
     """Those of the `queries` that store tables, in the folder given as their `output`."""
     return {name: query for name, query in queries().items() if "output" in inspect.signature(query).parameters}
+
+
+def options(query: Query) -> dict[str, object]:
+    """What can be set for a query, such as its report date, with the defaults."""
+    parameters = inspect.signature(query).parameters
+    return {name: parameter.default for name, parameter in parameters.items() if type(parameter.default) in _READERS}
+
+
+def read_options(query: Query, settings: Sequence[str]) -> dict[str, object]:
+    """The query's keyword arguments for texts such as 'as_of=2025-06-30'."""
+    defaults, chosen = options(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        try:
+            chosen[name] = _READERS[type(defaults[name])](text)
+        except (KeyError, ValueError) as error:
+            raise OptionError(f"cannot set {setting}; the options are: {', '.join(defaults) or 'none'}") from error
+    return chosen

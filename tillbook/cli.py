@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
@@ -30,6 +31,8 @@ _EXPECTED_FAILURES = (
     StageFailedError,
     MalformedDateError,
     IncompleteWarehouseError,
+    catalog.OptionError,
+    AnalysisException,
     FileExistsError,
     FileNotFoundError,
 )
@@ -47,6 +50,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "stop at a malformed date, before the warehouse is touched"},
     "--parquet": {"action": "store_true", "help": "the extracts are raw_<name>.parquet tables instead"},
     "--as-of": {"type": date.fromisoformat, "default": REPORT_DATE, "help": "the report date (default: %(default)s)"},
+    "--set": {"action": "append", "default": [], "metavar": "OPTION=VALUE", "help": "an option from the list command"},
     "--output": {"help": "store the result in this folder instead of printing its first rows"},
     "--csv": {"action": "store_true", "help": "store as CSV instead of Parquet"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
@@ -87,17 +91,19 @@ def _parser() -> argparse.ArgumentParser:
     add("charts", _charts, "warehouse", "output", "--as-of")
     add("export", _export, "warehouse", "output")
     add("sql", _sql, "warehouse", "statement", "--output", "--csv")
-    add("query", _query, "query", "tables", "--output", "--csv")
-    add("job", _job, "job", "tables", "output")
+    add("query", _query, "query", "tables", "--set", "--output", "--csv")
+    add("job", _job, "job", "tables", "output", "--set")
     add("feed", _feed, "landing", "masters", "output", "--interval", "--files-per-batch")
     return parser
 
 
 def _list() -> None:
-    """List the queries and jobs of the catalog."""
+    """List the queries and jobs of the catalog, with their options."""
     jobs = catalog.jobs()
     for name, function in catalog.queries().items():
-        print(f"{name:32}{'job' if name in jobs else 'query':7}{inspect.getdoc(function).splitlines()[0]}")
+        purpose = inspect.getdoc(function).splitlines()[0]
+        options = "".join(f" [{option}]" for option in catalog.options(function))
+        print(f"{name:32}{'job' if name in jobs else 'query':7}{purpose}{options}")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,7 +132,8 @@ def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a warehouse as CSV files for a BI tool."""
-    _show(exports.manifest(exports.export_bundle(open_warehouse(spark, args.warehouse), args.output)).drop("header"))
+    written = exports.export_bundle(open_warehouse(spark, args.warehouse), args.output)
+    _show(exports.manifest(written, args.output))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,12 +143,14 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query of the catalog on a folder of delivered Parquet tables."""
-    _deliver(catalog.queries()[args.query](spark, args.tables), args)
+    query = catalog.queries()[args.query]
+    _deliver(query(spark, args.tables, **catalog.read_options(query, args.set)), args)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job of the catalog and keep its tables. With the same output folder, it resumes or replaces."""
-    _show(catalog.jobs()[args.job](spark, args.tables, output=args.output))
+    job = catalog.jobs()[args.job]
+    _show(job(spark, args.tables, output=args.output, **catalog.read_options(job, args.set)))
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:

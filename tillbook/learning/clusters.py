@@ -1,12 +1,14 @@
 """Customer groups learned from the data, as an alternative to the fixed RFM rules."""
 
+from datetime import date
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.analytics.rfm import buyer_metrics
+from tillbook.analytics.rfm import REPORT_DATE, buyer_metrics
 from tillbook.sources.scratch import checkpointed
 
 METRICS = ("recency_days", "frequency", "monetary_value")
@@ -15,13 +17,13 @@ METRICS = ("recency_days", "frequency", "monetary_value")
 TOLERANCE = 0.02
 
 
-def customer_clusters(sales: DataFrame, clusters: int = 6, seed: int = 42) -> DataFrame:
+def customer_clusters(sales: DataFrame, as_of: date = REPORT_DATE, clusters: int = 6, seed: int = 42) -> DataFrame:
     """Each buyer's recency, frequency and value, and a k-means `cluster` numbered from 0.
 
     The metrics are heavy-tailed and in different units, so distances are measured between their
     standardised logarithms. There are never more clusters than different customers.
     """
-    customers = checkpointed(buyer_metrics(sales))
+    customers = checkpointed(buyer_metrics(sales, as_of))
     logarithms = F.expr(f"array({', '.join(f'log1p(greatest({metric}, 0))' for metric in METRICS)})")
     clusters = customers.select(logarithms).distinct().limit(clusters).count()
     if clusters < 2:

@@ -1,32 +1,41 @@
 """The models, each trained and applied on a folder of delivered Parquet tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.analytics.rfm import REPORT_DATE
 from tillbook.learning import clusters, forecast, outlook, recommend
 from tillbook.model.star import Star
 
 
-def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Six customer groups learned from recency, frequency and value."""
-    return clusters.customer_clusters(Star.from_parquet(spark, folder).sales)
+def customer_clusters(spark: SparkSession, folder: str, as_of: date = REPORT_DATE, groups: int = 6) -> DataFrame:
+    """Customer groups learned from recency, frequency and value."""
+    return clusters.customer_clusters(Star.from_parquet(spark, folder).sales, as_of, groups)
 
 
-def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, folder: str, cutoff: date = outlook.CUTOFF, horizon_end: date = outlook.HORIZON_END
+) -> DataFrame:
     """Which buyers will not come back in the next half year."""
-    return outlook.churn_prediction(Star.from_parquet(spark, folder).sales)
+    return outlook.churn_prediction(Star.from_parquet(spark, folder).sales, cutoff, horizon_end)
 
 
-def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, folder: str, cutoff: date = outlook.CUTOFF, horizon_end: date = outlook.HORIZON_END
+) -> DataFrame:
     """Each buyer's predicted spend in the next half year."""
-    return outlook.customer_value_forecast(Star.from_parquet(spark, folder).sales)
+    return outlook.customer_value_forecast(Star.from_parquet(spark, folder).sales, cutoff, horizon_end)
 
 
-def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, folder: str, cutoff: date = forecast.CUTOFF, horizon_end: date = forecast.HORIZON_END
+) -> DataFrame:
     """Each region's forecast daily revenue for the last quarter."""
-    return forecast.revenue_forecast(Star.from_parquet(spark, folder).sales_with("region"))
+    return forecast.revenue_forecast(Star.from_parquet(spark, folder).sales_with("region"), cutoff, horizon_end)
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Five products for every buyer that they have not bought yet."""
+def product_recommendations(spark: SparkSession, folder: str, cutoff: date = outlook.CUTOFF, n: int = 5) -> DataFrame:
+    """A few products for every buyer that they have not bought yet."""
     star = Star.from_parquet(spark, folder)
-    return recommend.product_recommendations(star.sales, star.products)
+    return recommend.product_recommendations(star.sales, star.products, cutoff, n)

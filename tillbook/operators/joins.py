@@ -39,6 +39,14 @@ def lookup(
     return spread.join(copied, [on, SALT], how).selectExpr(*columns)
 
 
+def narrowed_to(dimension: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """A dimension for a `lookup` by `rows`. If it is large and they are few, only their part of it gets shuffled."""
+    keys = rows.select(on)
+    if fits_broadcast(dimension) or not fits_broadcast(keys):
+        return dimension
+    return dimension.join(F.broadcast(keys), on, "left_semi")
+
+
 def as_of_join(
     rows: DataFrame,
     history: DataFrame,

@@ -46,8 +46,9 @@ def sales_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def merge_deliveries(sales: MergeTable, batch: str, deliveries: DataFrame) -> dict:
-    """Merge one batch of delivered rows and return its receipt. Merging it again changes no row."""
-    return _merge(sales, batch, deliveries, deliveries.agg(*named(**_FINGERPRINT)).first().asDict())
+    """Merge one batch of delivered rows and return its receipt. The same rows again get the same receipt."""
+    fingerprint = deliveries.agg(*named(**_FINGERPRINT)).first().asDict()
+    return _earlier_receipt(sales, fingerprint) or _merge(sales, batch, deliveries, fingerprint)
 
 
 def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
     pending = {}
     for row in arrivals.groupBy("period").agg(*named(**_FINGERPRINT)).collect():
         batch, fingerprint = f"{row.period // 10:04d}-Q{row.period % 10}", {name: row[name] for name in _FINGERPRINT}
-        if not any(fingerprint.items() <= receipt.items() for receipt in sales.receipts):
+        if not _earlier_receipt(sales, fingerprint):
             pending[row.period] = batch, fingerprint
     if pending:
         with working_folder(sales.spark, "quarters") as folder:
@@ -86,6 +87,10 @@ def verify_totals(sales: MergeTable) -> None:
         raise RuntimeError(f"{sales.path} holds rows and revenue {measured}, but its receipts say {expected}")
 
 
+def _earlier_receipt(sales: MergeTable, fingerprint: dict) -> dict | None:
+    return next((receipt for receipt in sales.receipts if fingerprint.items() <= receipt.items()), None)
+
+
 def _merge(sales: MergeTable, batch: str, deliveries: DataFrame, fingerprint: dict) -> dict:
     first_rows = (
         dedup_transactions(deliveries)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import measures
+from tillbook.analytics.rfm import REPORT_DATE
 from tillbook.functions.dates import strict_date
 from tillbook.model.enrich import dedup_transactions, type_date
 from tillbook.model.star import Star
@@ -46,24 +47,27 @@ SUPPLIER_OVERVIEW = """
 """
 
 
-def executive_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def executive_report(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Store the warehouse, publish the report's seven sections from it and list their rows."""
     output = output or scratch_folder(spark, "report")
-    sections = report.report_sections(_stored_warehouse(spark, folder, output))
+    sections = report.report_sections(_stored_warehouse(spark, folder, output), as_of)
     return report.outline(report.publish(sections, f"{output}/report"), "section")
 
 
-def chart_datasets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def chart_datasets(spark: SparkSession, folder: str, output: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
     """Store the warehouse, publish the eight chart datasets from it and list their rows."""
     output = output or scratch_folder(spark, "charts")
-    charts = report.charts(_stored_warehouse(spark, folder, output))
+    charts = report.charts(_stored_warehouse(spark, folder, output), as_of)
     return report.outline(report.publish(charts, f"{output}/charts"), "chart")
 
 
 def bi_export_bundle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the warehouse, export it as nine CSV datasets and return their manifest."""
     output = output or scratch_folder(spark, "exports")
-    return exports.manifest(exports.export_bundle(_stored_warehouse(spark, folder, output), f"{output}/exports"))
+    written = exports.export_bundle(_stored_warehouse(spark, folder, output), f"{output}/exports")
+    return exports.manifest(written, f"{output}/exports")
 
 
 def warehouse_sql(
@@ -175,12 +179,11 @@ def monthly_summary_refresh(
     months = summary.summary_table(spark, f"{output}/monthly_summary")
     deliveries = read_input(spark, folder, "raw_transactions")
     in_time = f"received_at < timestamp_ntz '{closed_on}'"
-    if not sales.version:
-        incremental.merge_deliveries(sales, f"before {closed_on}", deliveries.where(in_time))
+    closing = incremental.merge_deliveries(sales, f"before {closed_on}", deliveries.where(in_time))
     summary.refresh_monthly_summary(sales, months)
     incremental.merge_deliveries(sales, f"from {closed_on}", deliveries.where(f"not {in_time}"))
     summary.refresh_monthly_summary(sales, months)
-    return summary.compare_summary(months, sales_version=1)
+    return summary.compare_summary(months, sales_version=closing["version"])
 
 
 def customer_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

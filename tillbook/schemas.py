@@ -90,12 +90,16 @@ STORES = columns(
     manager=TEXT,
 )
 
+# One unparsed record of a delivered CSV file. The header belongs in line 1.
 CSV_RECORDS = columns(record_id=LONG, feed=TEXT, file_name=TEXT, line_no=INT, record_text=TEXT)
 
+# An order line that awaits pricing.
 UNPRICED_LINES = columns(line_id=LONG, product_id=TEXT, quantity=INT, discount_percentage=INT)
 
+# A message that adds, replaces or closes an account. Messages may be repeated or out of order.
 CUSTOMER_UPDATES = columns(columns(update_id=LONG, changed_at=TIMESTAMP, is_deleted=BOOLEAN), CUSTOMERS)
 
+# An entry of the price book, in force until the product's next.
 PRODUCT_PRICES = columns(price_id=LONG, product_id=TEXT, valid_from=DATE, unit_price=MONEY, cost_price=MONEY)
 
 INPUT_TABLES = {

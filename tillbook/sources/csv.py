@@ -1,4 +1,4 @@
-"""Headed RFC 4180 CSV files.
+"""Headed RFC 4180 CSV files in UTF-8.
 
 Spark's defaults escape with a backslash and trim spaces on writing; the options here keep commas,
 quotes, backslashes, line breaks, outer spaces and words such as `NA` exactly as they are.
@@ -9,30 +9,27 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources.outputs import replacing_writer
 
-DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # The reader turns unquoted empty fields and fields equal to its null marker into null. A marker
 # that is not text keeps a quoted empty field apart from a missing one.
-_NO_NULL_MARKER = "￿\x00￿"
+READ_OPTIONS = DIALECT | {"nullValue": "\uffff\x00\uffff", "mode": "FAILFAST"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, quoted_line_breaks: bool = True) -> DataFrame:
     """Read a file or a folder of files. A wrong header or a value of the wrong type fails the job.
 
-    An empty field is null and `""` is empty text. A file in which a record may span lines has to be
-    read by one task; with `quoted_line_breaks=False`, large files are split.
+    An empty field is null and `""` is empty text. Each file is read by one task, unless
+    `quoted_line_breaks=False` promises that it can be split at any line; see `large_csv` for the rest.
     """
-    reader = spark.read.schema(schema).options(**DIALECT)
-    return reader.csv(
-        path, multiLine=quoted_line_breaks, nullValue=_NO_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    return reader.csv(path, header=True, multiLine=quoted_line_breaks, enforceSchema=False)
+
+
+def read_header(spark: SparkSession, path: str) -> str:
+    """The first line of a file, or of one of a folder's files; empty if there is none."""
+    first = spark.read.text(path).where("_metadata.file_block_start = 0").first()
+    return first.value if first else ""
 
 
 def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> DataFrame:
@@ -41,8 +38,7 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> Data
     Dates are written as yyyy-MM-dd. Null is an empty field, and so is empty text unless
     `keep_empty_text` asks for `""`. Sorted rows stay sorted, in the order of the files' names.
     """
-    writer = replacing_writer(rows, path).options(**DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path, lineSep="\n", emptyValue='""' if keep_empty_text else ""
+    replacing_writer(rows, path).options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        path, header=True, lineSep="\n", emptyValue='""' if keep_empty_text else ""
     )
     return read_csv(rows.sparkSession, path, rows.schema)

@@ -4,21 +4,15 @@ from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import MAX_PARTITION_ROWS, ROW_IN_PARTITION, with_running_total
 from tillbook.sources import files
-from tillbook.sources.csv import read_csv
+from tillbook.sources.csv import read_header
+from tillbook.sources.large_csv import SPLIT_ABOVE_BYTES, read_large_csv
 from tillbook.sources.parquet import read_input, write_tables
-from tillbook.sources.scratch import staged
 
 EXTRACT_NAMES = ("transactions", "customers", "products", "stores")
 
-# A CSV file up to this size is simply read by one task.
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-
 
 class Extracts:
     """Transactions, customers, products and stores as delivered, each opened on first use."""
@@ -83,44 +77,7 @@ def read_raw_csv(spark: SparkSession, folder: str, name: str, split_above_bytes:
     then numbered by file name and line, so that the first copy in the files is the one that counts.
     """
     path = f"{folder}/{name}.csv"
-    whole_files = not _should_split(spark, path, split_above_bytes)
-    if name == "transactions" and not _has_column(spark, path, "ingest_seq"):
-        return _number_in_file_order(read_csv(spark, path, schemas.TRANSACTIONS, whole_files), path)
-    return read_csv(spark, path, schemas.INPUT_TABLES[f"raw_{name}"], whole_files)
-
-
-def _should_split(spark: SparkSession, path: str, split_above_bytes: int) -> bool:
-    """Whether some file is too large for one task and every line is a whole record.
-
-    A record that goes on in the next line leaves a quote open, so its line has an odd number of them.
-    """
-    if files.total_bytes(spark, path) <= split_above_bytes:
-        return False
-    if files.listing(spark, path).where(F.col("length") > split_above_bytes).isEmpty():
-        return False
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
-
-
-def _has_column(spark: SparkSession, path: str, column: str) -> bool:
-    """Whether the header names the column. Reading then holds every file to the same header."""
-    header = spark.read.text(path).where("_metadata.file_block_start = 0").first()
-    return header is not None and column in header.value
-
-
-def _number_in_file_order(transactions: DataFrame, path: str) -> DataFrame:
-    """Add an `ingest_seq` that rises, with gaps, by file name and line. The rows need no sort for this.
-
-    Each file gets a stretch of numbers of its own. Within it, a task counts on from the byte at which
-    its piece of the file starts, and no piece has more rows than bytes.
-    """
-    sizes = files.listing(transactions.sparkSession, path)
-    stretch = f"(length + {MAX_PARTITION_ROWS})"
-    stretches, _ = with_running_total(sizes, ["file"], stretch_end=stretch)
-    starts = staged(stretches.selectExpr("file", f"stretch_end - {stretch} as file_start"))
-    located = transactions.selectExpr(
-        "*", "_metadata.file_path as file", f"_metadata.file_block_start + {ROW_IN_PARTITION} as within_file"
-    )
-    return lookup(located, starts, "file", row_id="within_file").selectExpr(
-        "file_start + within_file as ingest_seq", *transactions.columns, "cast(null as timestamp_ntz) as received_at"
-    )
+    if name == "transactions" and "ingest_seq" not in read_header(spark, path):
+        numbered = read_large_csv(spark, path, schemas.TRANSACTIONS, "ingest_seq", split_above_bytes)
+        return numbered.selectExpr("*", "cast(null as timestamp_ntz) as received_at")
+    return read_large_csv(spark, path, schemas.INPUT_TABLES[f"raw_{name}"], split_above_bytes=split_above_bytes)

@@ -1,0 +1,104 @@
+"""Reading delivered CSV files of any size in many tasks, and numbering their records in file order.
+
+Spark splits a file only at line ends, and so gives a whole file to one task if a record may span
+lines. Such a record is easy to spot: its first and last lines, and no others, have an odd number
+of quotes.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillbook.functions.csv_text import split_record
+from tillbook.operators.frames import named, union_all, with_column_once
+from tillbook.operators.joins import lookup
+from tillbook.operators.ordered import (
+    MAX_PARTITION_ROWS,
+    ROW_IN_PARTITION,
+    across_ranges,
+    split_in_order,
+    with_running_total,
+)
+from tillbook.sources import files
+from tillbook.sources.csv import READ_OPTIONS, read_csv
+from tillbook.sources.scratch import staged
+
+# A file up to this size is simply read by one task.
+SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+
+# Putting records together from their lines takes a sort, which pays off only for files this many times larger.
+REJOIN_FACTOR = 8
+
+# `place` rises along a file however it is split: a task counts on from the byte at which its piece
+# starts, and no piece has more rows than bytes.
+_ORIGIN = ("_metadata.file_path as file", f"_metadata.file_block_start + {ROW_IN_PARTITION} as place")
+
+
+def read_large_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    sequence: str | None = None,
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+) -> DataFrame:
+    """Like `read_csv`, for files of any size.
+
+    With `sequence`, a first column of that name rises, with gaps, by file name and line.
+    """
+    records = _read_with_origin(spark, path, schema, split_above_bytes)
+    if sequence is None:
+        return records.select(*schema.names)
+    located = lookup(records, _file_starts(spark, path), "file", row_id="place")
+    return located.selectExpr(f"file_start + place as {sequence}", *schema.names)
+
+
+def _read_with_origin(spark: SparkSession, path: str, schema: StructType, split_above_bytes: int) -> DataFrame:
+    (largest,) = files.listing(spark, path).selectExpr("coalesce(max(length), 0)").first()
+    if largest > split_above_bytes:
+        quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+        lines = spark.read.text(path, lineSep="\n").selectExpr(*_ORIGIN, "value as text", f"({quotes}) % 2 as odd")
+        # Spark's own splitting would also cut at a lone carriage return.
+        if lines.where(r"odd = 1 or contains(trim(trailing '\r' from text), '\r')").isEmpty():
+            return read_csv(spark, path, schema, quoted_line_breaks=False).selectExpr("*", *_ORIGIN)
+        if largest > REJOIN_FACTOR * split_above_bytes:
+            return _parse(_rejoin(lines), schema)
+    return read_csv(spark, path, schema).selectExpr("*", *_ORIGIN)
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Each record's `text` without its line ending, and as its `place` the number of its first line.
+
+    The lines from one odd line through the next are one record.
+    """
+    key, order = ["file"], ["place"]
+    ranges = split_in_order(lines, key + order)
+    counted = across_ranges(ranges, key, order, running={"line_no": "1", "odd_so_far": "odd"})
+    is_whole = "odd = 0 and odd_so_far % 2 = 0"
+    joined = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"
+    spanning = (
+        counted.where(f"not ({is_whole})")
+        .groupBy("file", *named(record_no="(odd_so_far + 1) div 2"))
+        .agg(*named(line_no="min(line_no)", text=joined))
+    )
+    records = union_all([counted.where(is_whole), spanning])
+    return records.selectExpr("file", "line_no as place", r"trim(trailing '\r' from text) as text").where("text != ''")
+
+
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    """Type the data records. Broken quoting would mislead `_rejoin`, so it fails the job, as a wrong header does."""
+    is_data = (
+        F.when(F.isnull("fields"), F.raise_error(F.format_string("%s has broken quoting", "file")))
+        .when(F.col("place") > 1, True)
+        .when(F.col("fields") == F.lit(schema.names), False)
+        .otherwise(F.raise_error(F.format_string("%s has a wrong header", "file")))
+    )
+    data = with_column_once(records, "fields", split_record("text")).where(is_data)
+    record = F.from_csv("text", schema.toDDL(), READ_OPTIONS)
+    return with_column_once(data, "record", record).select("record.*", "file", "place")
+
+
+def _file_starts(spark: SparkSession, path: str) -> DataFrame:
+    """Where each file's numbers start, in the order of names and with room for every `place` in between."""
+    room = f"(length + {MAX_PARTITION_ROWS})"
+    ends, _ = with_running_total(files.listing(spark, path), ["file"], file_end=room)
+    return staged(ends.selectExpr("file", f"file_end - {room} as file_start"))

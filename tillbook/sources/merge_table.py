@@ -11,6 +11,7 @@ has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -23,6 +24,8 @@ from tillbook.operators.frames import named, same_key, small_frame
 from tillbook.sources import files
 from tillbook.sources.outputs import replacing_writer
 
+log = logging.getLogger(__name__)
+
 VERSION = "merge_version"
 ACTION = "merge_action"
 DAY = "merge_day"
@@ -137,6 +140,7 @@ class MergeTable:
         receipt = {"version": version, "batch": batch, "bytes": size, **notes, **measured}
         files.publish_json(self.spark, receipt_path, receipt)
         self.receipts.append(receipt)
+        log.info("merged into %s: %s", self.path, receipt)
         return receipt
 
     def compact(self) -> dict:

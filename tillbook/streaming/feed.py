@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook import schemas
 from tillbook.operators.frames import named, union_all
 from tillbook.session import run_together
+from tillbook.sources import files
 from tillbook.sources.merge_table import MergeTable
 from tillbook.sources.parquet import read_table, write_table
 from tillbook.sources.scratch import working_folder
@@ -35,13 +36,16 @@ class LiveTable:
     changes: Callable[[DataFrame], DataFrame]
     compact_every: int | None = None
 
-    def apply(self, arrivals: DataFrame, batch_id: int) -> None:
+    def apply(self, arrivals: DataFrame, feed_id: str, batch_id: int) -> None:
         """Merge a micro-batch. Spark replays a batch after a stop; a table that has it already skips it."""
-        if self.table.has_batch(str(batch_id)):
+        batch = f"{feed_id}/{batch_id}"
+        if self.table.has_batch(batch):
             return
-        if batch_id > 0 and not self.table.has_batch(str(batch_id - 1)):
+        if batch_id == 0 and self.table.version:
+            raise RuntimeError(f"{self.table.path} was filled from another checkpoint")
+        if batch_id > 0 and not self.table.has_batch(f"{feed_id}/{batch_id - 1}"):
             raise RuntimeError(f"{self.table.path} has missed earlier batches of this feed")
-        self.table.merge(str(batch_id), self.changes(arrivals))
+        self.table.merge(batch, self.changes(arrivals))
         if self.compact_every and self.table.is_worth_compacting(self.compact_every):
             self.table.compact()
 
@@ -66,12 +70,13 @@ def start_feed(
     deliveries = reader.parquet(landing).selectExpr(*(name for name in schemas.DELIVERIES.names if name in needed))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
+        feed_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
         # The batch is stored once, so that no table's work and no lost executor runs the stateful step
         # again. Read back outside the stream, it also gets size-based joins and adaptive execution.
         with working_folder(spark, "batch") as folder:
             schema = write_table(_flag_sales(batch), f"{folder}/arrivals").schema
             arrivals = read_table(spark, f"{folder}/arrivals", schema)
-            run_together(spark, [partial(live.apply, arrivals, batch_id) for live in tables])
+            run_together(spark, [partial(live.apply, arrivals, feed_id, batch_id) for live in tables])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

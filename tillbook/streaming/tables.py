@@ -10,7 +10,7 @@ from tillbook.analytics import measures
 from tillbook.functions import dates, money
 from tillbook.model import enrich, star
 from tillbook.operators.frames import named, small_frame, union_all
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, narrowed_to
 from tillbook.operators.sessions import merge_spans
 from tillbook.schemas import DATE, INT, LONG, MONEY, TEXT, TIMESTAMP
 from tillbook.sources.extracts import Extracts
@@ -39,7 +39,7 @@ def fact_sales(spark: SparkSession, output: str, masters: Extracts) -> LiveTable
 
     def facts(first_rows: DataFrame) -> DataFrame:
         sales = enrich.add_calendar(enrich.type_date(first_rows, "transaction_date"))
-        wide = star.widen(sales, masters, keys_like=first_rows)
+        wide = star.widen(sales, _needed_by(first_rows, masters), keys_like=first_rows)
         return wide.select("ingest_seq", "transaction_id", *star.FACT_COLUMNS)
 
     schema = facts(small_frame(spark, [], schemas.DELIVERIES)).schema
@@ -170,7 +170,7 @@ def quality_monitor(spark: SparkSession, output: str, masters: Extracts) -> Live
 
     def changes(arrivals: DataFrame) -> DataFrame:
         checked = arrivals.withColumn("has_malformed_date", dates.is_malformed_date("transaction_date"))
-        for key, master in masters.masters().items():
+        for key, master in _needed_by(arrivals, masters).masters().items():
             listed = master.selectExpr(key, f"true as listed_{key}")
             checked = lookup(checked, listed, key, row_id="ingest_seq", keys_like=arrivals)
         days = checked.groupBy(*named(received_date="date(received_at)"))
@@ -181,6 +181,12 @@ def quality_monitor(spark: SparkSession, output: str, masters: Extracts) -> Live
     return LiveTable(table, reads, changes, COMPACT_EVERY)
 
 
+def _needed_by(arrivals: DataFrame, masters: Extracts) -> Extracts:
+    """The master tables for one batch. A small batch must not shuffle all customers every time."""
+    customers, products, stores = (narrowed_to(master, arrivals, key) for key, master in masters.masters().items())
+    return Extracts.from_frames(arrivals, customers, products, stores)
+
+
 def _sales(arrivals: DataFrame) -> DataFrame:
     return enrich.type_date(arrivals.where("is_sale"), "transaction_date")
 
