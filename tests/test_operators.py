@@ -13,7 +13,7 @@ from tests.support import frame, physical_plan, tuples
 from tillbook.operators.components import connected_components
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.joins import as_of_join, lookup, narrowed_to
-from tillbook.operators.ordered import RANGE, across_ranges, split_in_order, tile, with_position, with_running_total
+from tillbook.operators.ordered import RANGE, across_ranges, split_groups, tile, with_position, with_running_total
 from tillbook.operators.pairs import frequent_pairs
 from tillbook.operators.sampling import stratified_thin, weighted_assign
 from tillbook.operators.sessions import merge_spans
@@ -93,13 +93,13 @@ def test_tile_equals_ntile(spark, count):
 
 def test_windows_across_ranges_equal_ordinary_windows(cluster):
     rows = skewed(cluster, 3000, "null")
-    ranges = split_in_order(rows, ["key", "id"])
+    ranges = split_groups(rows, ["key"], ["id"])
     assert ranges.where("key is null").select(RANGE).distinct().count() > 1
     gappy = "id not between 600 and 2700"
     found = across_ranges(ranges.where(gappy), ["key"], ["id"], {"before": "id"}, {"after": "id"}, {"so_far": "id"})
     window = "over (partition by key order by id)"
     expected = rows.where(gappy).selectExpr("*", f"lag(id) {window}", f"lead(id) {window}", f"sum(id) {window}")
-    assert sorted(tuples(found.drop(RANGE))) == sorted(tuples(expected))
+    assert sorted(tuples(found.select("id", "key", "before", "after", "so_far"))) == sorted(tuples(expected))
 
 
 def test_spans_merge_like_one_pass_in_time_order(cluster):

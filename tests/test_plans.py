@@ -5,10 +5,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import physical_plan, sample_folder, settings
+from tests.support import physical_plan, sample_folder
 from tillbook import catalog
 from tillbook.model.star import Star
 from tillbook.plans.load import store_tables
+from tillbook.session import settings
 from tillbook.sources.extracts import Extracts
 
 JOINING_REPORTS = [

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import Stop, assert_same_table, delivery, frame, physical_plan, settings, stopping_at, tuples
+from tests.support import Stop, assert_same_table, delivery, frame, physical_plan, stopping_at, tuples
 from tillbook import schemas
 from tillbook.model.enrich import dedup_transactions
+from tillbook.session import settings
 from tillbook.sources import files, scratch
 from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.extracts import EXTRACT_NAMES, read_raw_csv

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, delivery, expected, settings, stopping_at, tuples, write_parquet
+from tests.support import assert_same_table, delivery, expected, stopping_at, tuples, write_parquet
 from tillbook import cli, schemas
+from tillbook.session import settings
 from tillbook.sources import files
 from tillbook.sources.extracts import Extracts
 from tillbook.streaming import queries, tables
@@ -104,6 +105,14 @@ def test_a_job_run_again_reads_only_the_files_that_landed_since(spark, odd_folde
     assert_same_table(found.toArrow(), expected(odd_folder, "stream_customer_lifetime_value"))
 
 
+def test_the_seen_ids_are_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path):
+    land(tmp_path, 1, [delivery(1)])
+    before = spark.conf.getAll
+    catch_up(spark, tmp_path, [tables.untimed_sales(spark, str(tmp_path))])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_the_command_line_feeds_a_small_batch_against_large_master_tables(spark, odd_folder, tmp_path):
     land(tmp_path, 1, [delivery(1), delivery(2, customer_id="nobody")])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "700"}):
@@ -114,3 +123,11 @@ def test_the_command_line_feeds_a_small_batch_against_large_master_tables(spark,
     fact = tables.fact_sales(spark, f"{tmp_path}/live", masters).table.read()
     state = masters.customers.where("customer_id = 'c1'").first().state
     assert dict(tuples(fact.select("customer_id", "customer_state"))) == {"c1": state, "nobody": None}
+
+
+def test_a_small_batch_is_one_file_however_many_state_partitions_there_are(spark, tmp_path):
+    land(tmp_path, 1, [delivery(n, transaction_time="late") for n in range(100)])
+    untimed = tables.untimed_sales(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        catch_up(spark, tmp_path, [untimed])
+    assert (untimed.table.read().count(), len(untimed.table.read().inputFiles())) == (100, 1)

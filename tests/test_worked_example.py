@@ -133,6 +133,14 @@ def test_equal_customers_are_cut_into_fifths_by_id(cluster, tmp_path):
     assert [row.f_score for row in scores.collect()] == [1, 1, 2, 2, 3, 4, 5]
 
 
+def test_a_missing_metric_is_the_smallest_in_either_direction(cluster, tmp_path):
+    sales = [delivery(n, customer_id=f"c{n}", transaction_date=f"2024-0{n}-01", total_amount=n) for n in range(1, 5)]
+    sales.append(delivery(5, customer_id="c0", transaction_date="n/a", total_amount=None))
+    scores = rfm.rfm_scores(Star.from_parquet(cluster, write_inputs(tmp_path, raw_transactions=sales)).sales)
+    found = scores.orderBy("customer_id").select("r_score", "m_score")
+    assert tuples(found) == [(5, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
+
+
 def test_unknown_options_are_refused(star):
     with pytest.raises(ValueError, match="colour"):
         star.sales_with("colour")

@@ -11,7 +11,8 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.frames import named, top_n
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import with_position
-from tillbook.sources.scratch import checkpointed
+from tillbook.session import run_together
+from tillbook.sources.scratch import checkpointed, staged
 
 
 def top_customers(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
@@ -99,11 +100,16 @@ def linked_customer_accounts(sales: DataFrame, customers: DataFrame) -> DataFram
 
     Links carry over through chains of any length. `group_id` is the group's lowest customer id.
     """
-    groups = connected_components(_shared_contacts(customers)).toDF("customer_id", "linked_to")
-    accounts = checkpointed(_with_spend(customers.select("customer_id"), sales).join(groups, "customer_id", "left"))
-    totals = accounts.where("linked_to is not null").groupBy("linked_to").agg(
-        *named(accounts="count(*)", value=money.total("lifetime_value"))
+    groups, spend = run_together(
+        sales.sparkSession,
+        [
+            lambda: connected_components(checkpointed(_shared_contacts(customers))).toDF("customer_id", "linked_to"),
+            lambda: checkpointed(_with_spend(customers.select("customer_id"), sales)),
+        ],
     )
+    accounts = staged(spend.join(groups, "customer_id", "left"))
+    linked = accounts.where("linked_to is not null").groupBy("linked_to")
+    totals = linked.agg(*named(accounts="count(*)", value=money.total("lifetime_value")))
     return lookup(accounts, totals, "linked_to", row_id="customer_id").selectExpr(
         "customer_id",
         "coalesce(linked_to, customer_id) as group_id",

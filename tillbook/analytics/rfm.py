@@ -33,8 +33,9 @@ SEGMENTS = {
     "Regular": "true",
 }
 
-# What each score ranks, signed so that more is better.
-_MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary_value"}
+# What each score ranks, signed so that more is better. A null metric is smaller than any other, so
+# a null recency is the best one.
+_MERITS = {"r_score": f"coalesce(-recency_days, {2**31 - 1})", "f_score": "frequency", "m_score": "monetary_value"}
 
 RecencyFrom = Literal["first", "last"]
 
@@ -43,7 +44,8 @@ def rfm_scores(sales: DataFrame, as_of: date = REPORT_DATE, recency_from: Recenc
     """Scores from 1 to 5 and the segment of every customer id in the sales, the null id included.
 
     The executive report measures recency from the *first* purchase, so that a high `r_score` marks a
-    newly won customer. Pass `recency_from="last"` for the conventional reading.
+    newly won customer. Pass `recency_from="last"` for the conventional reading. A customer without a
+    dated sale has no recency and ranks as the most recent.
     """
     if recency_from not in ("first", "last"):
         raise ValueError(f"recency_from must be 'first' or 'last', not {recency_from!r}")
@@ -114,9 +116,9 @@ def _metrics(as_of: date, through: date) -> list[Column]:
 def score_by_fifths(customers: DataFrame) -> DataFrame:
     """Add exact scores and the segment to one row of metrics per customer.
 
-    Each score is `ntile(5)` over the metric and then the customer id, with nulls lowest, so equal
-    values may fall on both sides of a cut. All three rankings come from one distributed sort, in
-    which every customer appears once per score.
+    Each score is `ntile(5)` over the metric and then the customer id, so equal values may fall on
+    both sides of a cut. All three rankings come from one distributed sort, in which every customer
+    appears once per score.
     """
     merits = ", ".join(f"cast({merit} as decimal(18,2))" for merit in _MERITS.values())
     entries = customers.selectExpr("*", f"posexplode(array({merits})) as (ranking, merit)")

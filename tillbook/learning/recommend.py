@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.learning.outlook import CUTOFF
 from tillbook.operators.frames import named, union_all
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import across_ranges, split_in_order, with_position
+from tillbook.operators.ordered import across_ranges, split_groups, with_position
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpointed, staged
 
@@ -52,7 +52,7 @@ def _histories(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame
     bought = checkpointed(purchases.groupBy("customer_id", "product_id").agg(*named(since="min(transaction_date)")))
     listed = lookup(bought, products.select("product_id"), "product_id", row_id="customer_id", how="inner")
     key, order = ["customer_id"], ["since", "product_id"]
-    placed = across_ranges(split_in_order(listed, key + order), key, order, running={"place": "1"})
+    placed = across_ranges(split_groups(listed, key, order), key, order, running={"place": "1"})
     return staged(placed.select("customer_id", "product_id", "place"))
 
 

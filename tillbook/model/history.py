@@ -6,7 +6,7 @@ from tillbook.functions.money import cents
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named, union_all
 from tillbook.operators.joins import as_of_join
-from tillbook.operators.ordered import across_ranges, split_in_order
+from tillbook.operators.ordered import across_ranges, split_groups
 
 
 def profit_at_historic_cost(sales: DataFrame, price_book: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def customer_tier_history(customers: DataFrame, updates: DataFrame) -> DataFrame
     )
 
     key, order = ["customer_id"], ["changed_at"]
-    compared = across_ranges(split_in_order(events, key + order), key, order, previous={"earlier": "state"})
+    compared = across_ranges(split_groups(events, key, order), key, order, previous={"earlier": "state"})
     changes = compared.where("not state <=> earlier").drop("earlier")
     periods = across_ranges(
         changes, key, order, following={"valid_to": "changed_at"}, running={"opened": "int(state.is_open)"}

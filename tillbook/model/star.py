@@ -121,7 +121,7 @@ class Star:
     @cached_property
     def wide_sales(self) -> DataFrame:
         """The columns of `transactions` and `fact_sales` together."""
-        return widen(self.sales, self.raw, keys_like=self.raw.transactions)
+        return widen(self.sales, self.raw, keys_like=self.raw.transactions).drop("ingest_seq", "received_at")
 
 
 def add_attributes(sales: DataFrame, raw: Extracts, *attributes: str, keys_like: DataFrame | None = None) -> DataFrame:

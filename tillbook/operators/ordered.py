@@ -16,6 +16,7 @@ from tillbook.operators.frames import named, same_key
 from tillbook.sources.scratch import checkpointed
 
 RANGE = "range_no"
+AT_CUT = "at_cut"
 
 # A row's number from 0 within its partition, which is the lower 33 bits of the generated id.
 MAX_PARTITION_ROWS = 2**33
@@ -62,6 +63,18 @@ def tile(position: str, count: int, tiles: int) -> Column:
     return F.expr(" + ".join(["1", *(f"int({position} > {last})" for last in last_positions)]))
 
 
+def split_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows as `split_in_order` by key and order, with `at_cut` marking the keys that may span ranges.
+
+    Only a range's last key can go on in the next, so at most one key per range is marked.
+    """
+    ranges = split_in_order(rows, [*key, *order])
+    whole_key = F.struct(*key)
+    last_keys = ranges.groupBy(RANGE).agg(F.xxhash64(F.max(whole_key)).alias("last_key")).drop(RANGE).distinct()
+    marked = ranges.join(F.broadcast(last_keys), F.xxhash64(whole_key) == F.col("last_key"), "left")
+    return marked.withColumn(AT_CUT, F.isnotnull("last_key")).drop("last_key")
+
+
 def across_ranges(
     ranges: DataFrame,
     key: Sequence[str],
@@ -72,10 +85,10 @@ def across_ranges(
 ) -> DataFrame:
     """`lag`, `lead` and running `sum` over `(partition by key order by order)`, for keys of any size.
 
-    `ranges` comes from `split_in_order` on the key followed by the order, and may have been filtered
-    since. Each mapping goes from the new column's name to an expression that is never null.
+    `ranges` comes from `split_groups`, and may have been filtered since. Each mapping goes from the
+    new column's name to an expression that is never null.
     """
-    piece = Window.partitionBy(RANGE, *key).orderBy(*order)
+    piece = Window.partitionBy(*key, RANGE, AT_CUT).orderBy(*order)
     pieces = Window.partitionBy(*key).orderBy(RANGE)
     place = F.struct(*order)
     local, carried, stitched = {}, {}, {}
@@ -91,11 +104,12 @@ def across_ranges(
         local[name] = F.sum(F.expr(value)).over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         carried[name] = F.sum(F.sum(F.expr(value))).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
         stitched[name] = f"local.{name} + coalesce(carried.{name}, 0)"
-    edges = ranges.groupBy(RANGE, *key).agg(*named(**carried))
+    # At most two rows per range: those of its first and its last key.
+    edges = ranges.where(AT_CUT).groupBy(RANGE, *key).agg(*named(**carried))
     return (
         ranges.withColumns(local)
         .alias("local")
-        .join(edges.alias("carried"), same_key("local", "carried", [RANGE, *key]))
+        .join(F.broadcast(edges).alias("carried"), same_key("local", "carried", [RANGE, *key]), "left")
         .select(*(f"local.{column}" for column in ranges.columns), *named(**stitched))
     )
 

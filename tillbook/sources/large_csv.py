@@ -16,7 +16,7 @@ from tillbook.operators.ordered import (
     MAX_PARTITION_ROWS,
     ROW_IN_PARTITION,
     across_ranges,
-    split_in_order,
+    split_groups,
     with_running_total,
 )
 from tillbook.sources import files
@@ -71,7 +71,7 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     The lines from one odd line through the next are one record.
     """
     key, order = ["file"], ["place"]
-    ranges = split_in_order(lines, key + order)
+    ranges = split_groups(lines, key, order)
     counted = across_ranges(ranges, key, order, running={"line_no": "1", "odd_so_far": "odd"})
     is_whole = "odd = 0 and odd_so_far % 2 = 0"
     joined = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"

@@ -1,8 +1,7 @@
 """The live feed: one streaming query that tells sales from resent copies and serves any number of tables.
 
 There is no watermark, on purpose. Copies must be recognised and late sales counted however late they
-come, so the state store keeps three numbers for every transaction id ever seen. Use the RocksDB
-state store, as `session.session_builder` does.
+come, so the state store keeps three numbers for every transaction id ever seen.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
 from tillbook.operators.frames import named, union_all
-from tillbook.session import run_together
+from tillbook.session import run_together, settings
 from tillbook.sources import files
 from tillbook.sources.merge_table import MergeTable
 from tillbook.sources.parquet import read_table, write_table
 from tillbook.sources.scratch import working_folder
 
+# That state outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -71,22 +79,31 @@ def start_feed(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         feed_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
-        # The batch is stored once, so that no table's work and no lost executor runs the stateful step
-        # again. Read back outside the stream, it also gets size-based joins and adaptive execution.
         with working_folder(spark, "batch") as folder:
-            schema = write_table(_flag_sales(batch), f"{folder}/arrivals").schema
-            arrivals = read_table(spark, f"{folder}/arrivals", schema)
+            arrivals = _store_batch(spark, _flag_sales(batch), f"{folder}/arrivals")
             run_together(spark, [partial(live.apply, arrivals, feed_id, batch_id) for live in tables])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        union_all([deliveries, _first_sightings(deliveries)])
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(serve)
-        .start()
-    )
+    with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
+        return (
+            union_all([deliveries, _first_sightings(deliveries)])
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(serve)
+            .start()
+        )
+
+
+def _store_batch(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Store a micro-batch, so that no table's work and no lost executor runs the stateful step again.
+
+    A stream's own session has adaptive execution off. It is wanted here, or a small batch would be
+    written as one file per state partition, and the tables go on in the caller's session.
+    """
+    with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        write_table(batch, path)
+    return read_table(spark, path, batch.schema)
 
 
 def _first_sightings(deliveries: DataFrame) -> DataFrame:
