@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.operators.frames import named
 
+# The measures of the BI model.
+_MEASURE_NAMES = ("total_revenue", "total_profit", "profit_margin_pct", "avg_transaction_value", "transaction_count")
+
 
 def revenue() -> Column:
     """What customers paid, tax included."""
@@ -60,9 +63,8 @@ def sales_measures(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     `grouped_by` names the subset, as in 'year+category', or is 'all'. It tells a subtotal from a
     slice whose dimension is unknown.
     """
-    return _slices(sales, by).cube(*by).agg(grouping_label(dict(zip(by, by))), *_five_measures()).select(
-        "grouped_by", *by, *_MEASURE_NAMES
-    )
+    subtotals = _slices(sales, by).cube(*by).agg(grouping_label({name: name for name in by}), *_five_measures())
+    return subtotals.select("grouped_by", *by, *_MEASURE_NAMES)
 
 
 def sales_by_geography(sales: DataFrame) -> DataFrame:
@@ -93,9 +95,6 @@ def _slices(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-_MEASURE_NAMES = ("total_revenue", "total_profit", "profit_margin_pct", "avg_transaction_value", "transaction_count")
-
-
 def _five_measures() -> list[Column]:
     return named(
         total_revenue=revenue(),

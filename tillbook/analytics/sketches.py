@@ -37,7 +37,8 @@ def approx_unique_customers(sales: DataFrame, log2_registers: int = 14) -> DataF
 
 def approx_value_quantiles(sales: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median, 90th and 99th percentile of sale value per category, within 1/`accuracy` of their rank."""
-    sketched = sales.where("total_amount is not null").groupBy("category").agg(
+    valued = sales.where("total_amount is not null")
+    sketched = valued.groupBy("category").agg(
         *named(transactions="count(*)", found=f"percentile_approx(total_amount, array(0.5, 0.9, 0.99), {accuracy:d})")
     )
     return sketched.selectExpr("category", "transactions", "found[0] as p50", "found[1] as p90", "found[2] as p99")

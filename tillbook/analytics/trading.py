@@ -10,6 +10,7 @@ from tillbook.analytics import measures
 from tillbook.functions import dates, money
 from tillbook.operators.frames import named
 
+# The years of the heat map unless a caller names others.
 REPORT_YEARS = (2022, 2023, 2024)
 
 # The number of a `day_of_week` name, with Monday as 1.
@@ -96,12 +97,8 @@ def revenue_heatmap(sales: DataFrame, years: Sequence[int] | None = None) -> Dat
 
     Without `years`, an extra pass finds the years that have sales.
     """
-    monthly = monthly_revenue(sales)
-    if years is None:
-        years = sorted(row.year for row in sales.select("year").dropna().distinct().collect())
-    cells = {f"revenue_{year}": f"max(if(year = {year:d}, revenue, null))" for year in years}
-    matrix = monthly.groupBy("month").agg(*named(**cells)) if cells else monthly.select("month").distinct()
-    return matrix.orderBy("month")
+    matrix = monthly_revenue(sales).groupBy("month").pivot("year", years and list(years)).agg(F.first("revenue"))
+    return matrix.toDF("month", *(f"revenue_{year}" for year in matrix.columns[1:])).orderBy("month")
 
 
 def monthly_summary(sales: DataFrame) -> DataFrame:
