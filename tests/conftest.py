@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -13,7 +13,7 @@ from tests.support import Stop, assert_same_table, delivery, frame, physical_pla
 from tillbook import schemas
 from tillbook.model.enrich import dedup_transactions
 from tillbook.session import settings
-from tillbook.sources import files, scratch
+from tillbook.sources import files, large_csv, scratch
 from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.extracts import EXTRACT_NAMES, read_raw_csv
 from tillbook.sources.large_csv import read_large_csv
@@ -102,6 +102,14 @@ def test_a_damaged_huge_file_fails_instead_of_losing_records(spark, tmp_path, te
         read_large_csv(spark, f"{tmp_path}/bad.csv", schema, split_above_bytes=0).collect()
 
 
+def test_an_unclosed_quote_is_reported_before_it_swallows_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_LINES_PER_RECORD", 10)
+    # A deliberately damaged file, made up for the test.
+    (tmp_path / "bad.csv").write_text('text\nfine\n"open\n' + "more\n" * 20)
+    with pytest.raises(ValueError, match="unclosed quote in line 3"):
+        read_large_csv(spark, f"{tmp_path}/bad.csv", StructType.fromDDL("text string"), split_above_bytes=0)
+
+
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,two\n", "a,b\n1\n", "a,b\n1,2,3\n"])
 def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)

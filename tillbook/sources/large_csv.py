@@ -29,6 +29,9 @@ SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 # Putting records together from their lines takes a sort, which pays off only for files this many times larger.
 REJOIN_FACTOR = 8
 
+# A record of more lines is taken for a quote that was never closed, and fails the job before it is gathered.
+MAX_LINES_PER_RECORD = 1_000_000
+
 # `place` rises along a file however it is split: a task counts on from the byte at which its piece
 # starts, and no piece has more rows than bytes.
 _ORIGIN = ("_metadata.file_path as file", f"_metadata.file_block_start + {ROW_IN_PARTITION} as place")
@@ -74,13 +77,12 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     ranges = split_groups(lines, key, order)
     counted = across_ranges(ranges, key, order, running={"line_no": "1", "odd_so_far": "odd"})
     is_whole = "odd = 0 and odd_so_far % 2 = 0"
+    spans = counted.where(f"not ({is_whole})").groupBy("file", *named(record_no="(odd_so_far + 1) div 2"))
+    sizes = spans.agg(*named(line_no="min(line_no)", lines="count(*)"))
+    if runaway := sizes.where(F.col("lines") > MAX_LINES_PER_RECORD).first():
+        raise ValueError(f"{runaway.file} has an unclosed quote in line {runaway.line_no}")
     joined = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"
-    spanning = (
-        counted.where(f"not ({is_whole})")
-        .groupBy("file", *named(record_no="(odd_so_far + 1) div 2"))
-        .agg(*named(line_no="min(line_no)", text=joined))
-    )
-    records = union_all([counted.where(is_whole), spanning])
+    records = union_all([counted.where(is_whole), spans.agg(*named(line_no="min(line_no)", text=joined))])
     return records.selectExpr("file", "line_no as place", r"trim(trailing '\r' from text) as text").where("text != ''")
 
 
