@@ -1,9 +1,78 @@
 """The operators with their production settings, over a folder that holds `documents`, `pages` and `labels`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.llm import exact_dedup, jaccard
+from tillbook.llm import exact_dedup, extraction, jaccard, licenses, mixing, packing, quality, secret_scan, warc
 from tillbook.llm.documents import read
+from tillbook.llm.tokens import Tokenizer
+from tillbook.operators.frames import named
+from tillbook.sources.scratch import staged, working_folder
+
+# The plain names whose every mention is reported, even where a more exact signature covers it.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+# The curated sources by domain. Any other source counts as web.
+CURATED_SOURCES = {
+    "reference": ("src1", "src2", "src3"),
+    "books": ("src4", "src5"),
+    "news": ("src6", "src7", "src8", "src9"),
+}
+
+# As many tokens as the corpus has, with more of the curated domains and of the smaller languages.
+RECIPE = mixing.Recipe(
+    domain_of_source={source: domain for domain, sources in CURATED_SOURCES.items() for source in sources},
+    domain=mixing.Weights({"web": 0.45, "reference": 0.2, "books": 0.15, "news": 0.2}),
+    lang=mixing.Weights({"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, other=0.02),
+)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back, and tell each record's type and the payload it stands for."""
+    with working_folder(spark, "warc") as archives:
+        warc.write_warc(read(spark, folder, "pages"), archives)
+        records = warc.read_warc(spark, archives, with_payload=False)
+        records = staged(records.withColumn("page_id", F.expr("bigint(headers['page-id'])")).drop("headers"))
+    return warc.with_originals(records, "page_id", "payload_bytes", "payload_digest").selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) as payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) as payload_digest",
+        "record_type",
+        "original.page_id as refers_to",
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its mentions of the `BASE_PHRASES` and the labels of all licenses that it states."""
+    found = licenses.scan_licenses(read(spark, folder, "documents"))
+    return found.withColumn("base", F.filter("detections", lambda each: each["rule"].isin(*BASE_PHRASES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) as n_base",
+        "array_min(base.start) as first_word",
+        "array_max(base.start) as last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') as base_labels",
+        "array_join(array_sort(array_union(base.label, labels)), ',') as labels",
+        "score",
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return extraction.extract_text(read(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, from a classifier that has not seen the held-out labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scores = quality.fit_quality(docs, read(spark, folder, "labels")).scored(docs)
+    verdict = named(held_out=quality.held_out(), score="score", predicted=f"int(score >= {quality.THRESHOLD}d)")
+    return scores.select("doc_id", *verdict)
+
+
+def packed_sequences(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2,048 tokens."""
+    return packing.pack(read(spark, folder, "documents"), Tokenizer(ranks)).drop("identity")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,3 +84,23 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the smallest id that it reaches through 3-word shingle sets that are 90% alike."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return jaccard.components(docs, words=3, threshold=0.9).select("doc_id", "n_shingles", "component_id")
+
+
+def source_mixture(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every use of a document in a training mix that follows the `RECIPE`."""
+    return mixing.plan_mixture(read(spark, folder, "documents"), RECIPE, Tokenizer(ranks)).drop("identity")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the count and digest of its plain pattern matches, and all its spans as kind:start:end."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = (f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) as n_{kind}" for kind in secret_scan.PATTERN_KINDS)
+    return secret_scan.scan_secrets(read(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(spans, s -> not s.confirmed)')}, 256) as base_sha256",
+        f"{listed('spans')} as spans",
+    )
