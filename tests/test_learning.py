@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import delivery, expected, sample_folder, tuples, write_inputs
+from tests.support import delivery, expected, frame, sample_folder, tuples, write_inputs
 from tillbook.learning import queries
 from tillbook.learning.clusters import METRICS
 from tillbook.learning.forecast import revenue_forecast
@@ -29,12 +29,21 @@ def with_another_future(sales, cutoff: date):
     return thinned.withColumn("total_amount", F.when(later, -F.col("total_amount")).otherwise(F.col("total_amount")))
 
 
-def test_churn_ranks_well_is_calibrated_and_ignores_the_future(star):
-    found = churn_prediction(star.sales).toPandas()
+def area_under_curve(found) -> float:
     churned, stayed = found.churned.sum(), (~found.churned).sum()
     rank_sum = found.churn_probability.rank()[found.churned].sum()
-    area_under_curve = (rank_sum - churned * (churned + 1) / 2) / (churned * stayed)
-    assert area_under_curve >= 0.85
+    return (rank_sum - churned * (churned + 1) / 2) / (churned * stayed)
+
+
+def error_against_baseline(sales) -> float:
+    errors = [f"sum(pow({column} - actual_revenue, 2))" for column in ("forecast_revenue", "baseline_revenue")]
+    forecast_error, baseline_error = revenue_forecast(sales).selectExpr(*errors).first()
+    return forecast_error / baseline_error
+
+
+def test_churn_ranks_well_is_calibrated_and_ignores_the_future(star):
+    found = churn_prediction(star.sales).toPandas()
+    assert area_under_curve(found) >= 0.85
     assert abs(found.churn_probability.mean() - found.churned.mean()) <= 0.05
     again = churn_prediction(with_another_future(star.sales, CUTOFF)).drop("churned")
     assert dict(tuples(again)) == dict(zip(found.customer_id, found.churn_probability))
@@ -67,13 +76,46 @@ def test_a_backlog_booked_to_one_account_and_day_misleads_neither_forecast(star)
             "customer_id": F.when(in_backlog, "house").otherwise(F.col("customer_id")),
         }
     )
-    errors = [f"sum(pow({column} - actual_revenue, 2))" for column in ("forecast_revenue", "baseline_revenue")]
-    forecast_error, baseline_error = revenue_forecast(sales).selectExpr(*errors).first()
-    assert forecast_error <= 0.9 * baseline_error
+    assert error_against_baseline(sales) <= 0.9
     predicted, actual = customer_value_forecast(sales).selectExpr("sum(predicted_value)", "sum(actual_value)").first()
     assert predicted == pytest.approx(float(actual), rel=0.2)
 
 
+def test_half_a_year_of_history_is_enough_to_fit_both_customer_models(star):
+    recent = star.sales.where("transaction_date >= date '2024-01-01'")
+    churn = churn_prediction(recent).toPandas()
+    # Everyone here has bought lately, which leaves less to tell them apart by than a long history does.
+    assert area_under_curve(churn) >= 0.7
+    assert abs(churn.churn_probability.mean() - churn.churned.mean()) <= 0.15
+    predicted, actual = customer_value_forecast(recent).selectExpr("sum(predicted_value)", "sum(actual_value)").first()
+    assert predicted == pytest.approx(float(actual), rel=0.4)
+
+
+def test_one_more_day_of_history_hardly_changes_the_forecast(star):
+    sales = star.sales_with("region").where("region is not null")
+    days = sales.select("transaction_date").where("transaction_date <= date '2024-09-30'").distinct()
+    starts = sorted(day for (day,) in days.collect())[-400:-398]
+    longer, shorter = (error_against_baseline(sales.where(F.col("transaction_date") >= start)) for start in starts)
+    assert shorter == pytest.approx(longer, rel=0.01)
+
+
+def test_a_region_that_has_been_quiet_keeps_a_share_and_a_mistyped_year_does_no_harm(spark):
+    days = spark.range(600).selectExpr("id", "date_sub(date '2024-09-30', int(id)) as transaction_date")
+    sales = days.selectExpr("transaction_date", "explode(if(id < 200, array('busy'), array('busy', 'quiet'))) as region")
+    sales = sales.union(spark.sql("select date '0224-05-01', 'busy'")).withColumn("total_amount", F.expr("100BD"))
+    means = dict(tuples(revenue_forecast(sales).groupBy("region").avg("forecast_revenue")))
+    assert 0 < means["quiet"] < 30 < means["busy"] < 130
+
+
+def test_products_are_related_however_far_apart_they_were_bought(spark):
+    baskets = {name: ["a", *(f"m{name}{n}" for n in range(6)), "z"] for name in "xy"} | {"newcomer": ["a"]}
+    baskets |= {name: ["popular"] for name in "uvw"}
+    bought = [(name, product, 1, CUTOFF) for name, basket in baskets.items() for product in basket]
+    sales = frame(spark, "customer_id string, product_id string, quantity int, transaction_date date", bought)
+    found = product_recommendations(sales, sales.select("product_id").distinct(), n=1)
+    assert found.where("customer_id = 'newcomer'").first().product_id == "z"
+
+
 def test_clusters_are_tight_and_customers_are_nearest_to_their_own(spark):
     found = queries.customer_clusters(spark, sample_folder("sf0.01")).toPandas()
     points = np.log1p(found[list(METRICS)].astype(float).clip(lower=0))

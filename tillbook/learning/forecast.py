@@ -1,40 +1,47 @@
-"""Daily revenue forecasts per region."""
+"""Daily revenue forecasts per region.
+
+One model serves histories of every length. All days take part, with weights that fade with age, and
+a penalty holds trend and season near zero until there are enough days to show them.
+"""
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.learning.glm import fit_amount
+from tillbook.learning.glm import linear_predictor
+from tillbook.learning.robust import fit_growth
 from tillbook.operators.frames import named
 from tillbook.sources.scratch import checkpointed
 
 CUTOFF = date(2024, 9, 30)
 HORIZON_END = date(2024, 12, 31)
 
-# A region's share of the chain is taken from this many days before the cutoff.
-SHARE_DAYS = 182
-
-# Older days say little about the coming ones, and a mistyped year would tilt the trend.
-HISTORY_DAYS = 5 * 365
-
-# With fewer trading days, trend and season cannot be told apart, and only weekdays are modelled.
-MIN_DAYS_FOR_SEASONS = 400
+# The days after which a day's say has halved: in the chain's patterns, and in the regions' shares.
+PATTERN_HALF_LIFE = 730
+SHARE_HALF_LIFE = 120
 
-# A region's day counts as at most this multiple of its 95th percentile, or a backlog that was booked
-# on one date would pass for a season.
-OUTLIER_FACTOR = 2
+# Each feature, and how far its effect on the logarithm of revenue is expected to be from zero.
+FEATURES = {
+    **{f"weekday(date) = {weekday}": 0.3 for weekday in range(7)},
+    **{f"month(date) = {month}": 0.15 for month in range(1, 13)},
+    "days_ago / 365": 0.2,
+}
 
-WEEKDAY_FEATURES = [f"weekday(date) = {weekday}" for weekday in range(1, 7)]
-SEASON_FEATURES = ["days_ago", *(f"month(date) = {month}" for month in range(2, 13))]
 
-
-def revenue_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
+def revenue_forecast(
+    sales: DataFrame,
+    cutoff: date = CUTOFF,
+    horizon_end: date = HORIZON_END,
+    pattern_half_life: int = PATTERN_HALF_LIFE,
+    share_half_life: int = SHARE_HALF_LIFE,
+) -> DataFrame:
     """Each region's forecast, baseline and actual revenue for every day after `cutoff` through `horizon_end`.
 
     Trend, month and weekday are fitted on the whole chain's daily revenue, which is far less noisy
-    than a region's, and each region gets its recent share of the result. The baseline to beat is the
+    than a region's, and each region gets its mean daily share of the result. The baseline to beat is the
     region's daily mean over an equally long period before the cutoff. Sales after the cutoff reach
     only `actual_revenue`.
     """
@@ -47,20 +54,18 @@ def revenue_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date
         .groupBy("region", *named(date="transaction_date"))
         .agg(*named(takings=money.total_or_zero("total_amount")))
     )
-    ceiling = f"{OUTLIER_FACTOR} * percentile(takings, 0.95) over (partition by region)"
-    history = checkpointed(
-        daily.withColumn("days_ago", days_ago)
-        .where("days_ago >= 0")
-        .withColumn("usual_takings", money.cents(f"least(takings, {ceiling})"))
-    )
-    regions = history.groupBy("region").agg(
+    history = daily.withColumn("days_ago", days_ago).where("days_ago >= 0")
+    of_the_day = "try_divide(double(greatest(takings, 0)), sum(greatest(takings, 0)) over (partition by date))"
+    # As decimals, the terms add up the same in any order.
+    faded = f"cast({of_the_day} * pow(0.5d, (days_ago - min(days_ago) over ()) / {share_half_life}) as decimal(20,18))"
+    regions = history.withColumn("faded", F.expr(faded)).groupBy("region").agg(
         *named(
             baseline_revenue=f"double(coalesce(sum(takings) filter (where days_ago < {horizon}), 0)) / {horizon}",
-            recent=f"greatest(sum(usual_takings) filter (where days_ago < {SHARE_DAYS}), 0)",
+            standing="sum(faded)",
         )
     )
     days_ahead = (
-        regions.withColumn("share", F.expr("coalesce(try_divide(double(recent), sum(recent) over ()), 0)"))
+        regions.withColumn("share", F.expr("coalesce(try_divide(double(standing), sum(standing) over ()), 0)"))
         .withColumn("date", F.explode(F.sequence(F.date_add(F.lit(cutoff), 1), F.lit(horizon_end))))
         .withColumn("days_ago", days_ago)
     )
@@ -69,16 +74,15 @@ def revenue_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date
         "date",
         money.cents("coalesce(takings, 0)").alias("actual_revenue"),
         "baseline_revenue",
-        (F.col("share") * _chain_revenue(history)).alias("forecast_revenue"),
+        (F.col("share") * _chain_revenue(history, pattern_half_life)).alias("forecast_revenue"),
     )
 
 
-def _chain_revenue(history: DataFrame) -> Column:
-    """The whole chain's expected revenue, given a `date` and its `days_ago`."""
-    days = history.where(F.col("days_ago") < HISTORY_DAYS).groupBy("date", "days_ago")
-    chain = days.agg(*named(takings="sum(usual_takings)"))
-    trading_days = chain.count()
-    if not trading_days:
-        return F.lit(0.0)
-    features = WEEKDAY_FEATURES + (SEASON_FEATURES if trading_days >= MIN_DAYS_FOR_SEASONS else [])
-    return fit_amount(chain, features, "takings")
+def _chain_revenue(history: DataFrame, half_life: int) -> Column:
+    """The whole chain's expected revenue, given a `date` and its `days_ago`. The fit gets one row per calendar day."""
+    days = history.groupBy("date", "days_ago").agg(*named(takings="sum(takings)"))
+    series = days.selectExpr(*(f"double({value})" for value in ("days_ago", "takings", *FEATURES)))
+    table = np.array(sorted(series.collect())).reshape(-1, 2 + len(FEATURES))
+    weights = 0.5 ** ((table[:, 0] - table[:1, 0]) / half_life)
+    level, effects = fit_growth(table[:, 2:], table[:, 1], weights, np.array(list(FEATURES.values())))
+    return level * F.exp(linear_predictor(0, effects, list(FEATURES)))

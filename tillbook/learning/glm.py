@@ -1,6 +1,6 @@
 """Linear and logistic models, fitted by MLlib and applied as column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -27,10 +27,19 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     return 1 / (1 + F.exp(-_fit(examples, features, outcome, "1", "binomial")))
 
 
+def linear_predictor(intercept: float, coefficients: Iterable[float], features: Sequence[str]) -> Column:
+    """The intercept plus each SQL feature times its coefficient."""
+    terms = zip([intercept, *coefficients], ["1", *features])
+    return F.expr(" + ".join(f"{factor:.{COEFFICIENT_DIGITS}g}D * double({feature})" for factor, feature in terms))
+
+
 def _fit(
     examples: DataFrame, features: Sequence[str], label: str, weight: str, family: Literal["gaussian", "binomial"]
 ) -> Column:
-    """The fitted linear predictor. Features, label and weight are SQL expressions that are never null."""
+    """The fitted linear predictor. Features, label and weight are SQL expressions that are never null.
+
+    Without any example only the penalty is left, and all coefficients are 0.
+    """
     values = [f"double({feature})" for feature in features]
     training = examples.select(
         *named(
@@ -40,8 +49,9 @@ def _fit(
         )
     ).persist()
     try:
+        if training.isEmpty():
+            return F.lit(0.0)
         model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3).fit(training)
     finally:
         training.unpersist()
-    terms = zip([model.intercept, *model.coefficients], ["1", *values])
-    return F.expr(" + ".join(f"{coefficient:.{COEFFICIENT_DIGITS}g}D * {value}" for coefficient, value in terms))
+    return linear_predictor(model.intercept, model.coefficients, features)

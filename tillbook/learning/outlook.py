@@ -3,10 +3,13 @@
 A model learns from an earlier snapshot of the customers whose outcome is already known at the
 cutoff, and then scores the snapshot at the cutoff. Sales after the cutoff reach only the columns
 with the actual outcome, which are there to judge the prediction.
+
+The same models serve histories of every length. In a short one the earlier snapshot has less past and
+a shorter `period` in which to see the outcome, so the features are rates and are scaled to the period.
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,75 +25,71 @@ HORIZON_END = date(2024, 12, 31)
 # Added to a customer's age, so that one purchase yesterday does not read as one purchase a day.
 SETTLING_DAYS = 30
 
+# The purchases that the period would bring at the pace of the last quarter, the last year and all the past.
+PACES = (
+    "purchases_last_quarter * period / least(days_on_record, 91)",
+    "purchases_last_year * period / least(days_on_record, 365)",
+    "purchases * period / days_on_record",
+)
+
 CHURN_FEATURES = (
-    "log1p(days_silent)",
-    "log1p(days_known)",
-    "log1p(purchases)",
-    "log1p(purchases_last_quarter)",
-    "log1p(purchases_last_year)",
+    "log((days_silent + 1) / period)",
+    "log((days_known + 1) / period)",
+    *(f"log1p({pace})" for pace in PACES),
     "log1p(greatest(past_value, 0) / purchases)",
     # The purchases that the customer's own pace would have brought during the silence.
     f"log1p(days_silent * purchases / (days_known - days_silent + {SETTLING_DAYS}))",
     f"days_silent / (days_known + {SETTLING_DAYS})",
 )
 
-# Plain counts keep the prediction in proportion to a customer's activity, even for a house account.
-SPEND_FEATURES = ("purchases_last_quarter", "purchases_last_year", "purchases")
-
 # Spend varies more the more a customer buys. Weighting by the inverse bounds any one account's say in the fit.
 SPEND_WEIGHT = "1 / (1 + purchases_last_year + pow(purchases / 10, 2))"
 
+# The records are taken to begin where this share of the trading days lies behind, whatever a mistyped year says.
+BULK_OF_DAYS = 0.98
 
-def churn_prediction(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
-    """For each buyer up to `cutoff`, the probability of no sale through `horizon_end`, and the outcome.
 
-    With too short a history to learn from, the odds are even.
-    """
+def churn_prediction(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
+    """For each buyer up to `cutoff`, the probability of no sale through `horizon_end`, and the outcome."""
     current, examples = _current_and_examples(sales, cutoff, horizon_end)
-    probability = F.lit(0.5) if examples is None else fit_probability(examples, CHURN_FEATURES, "churned")
+    probability = fit_probability(examples, CHURN_FEATURES, "churned")
     return current.select("customer_id", "churned", probability.alias("churn_probability"))
 
 
 def customer_value_forecast(sales: DataFrame, cutoff: date = CUTOFF, horizon_end: date = HORIZON_END) -> DataFrame:
     """For each buyer up to `cutoff`, the spend so far and the predicted and actual spend through `horizon_end`.
 
-    With too short a history to learn from, everyone is expected to go on at their own pace.
+    Plain paces keep the prediction in proportion to a customer's activity, even for a house account.
     """
     current, examples = _current_and_examples(sales, cutoff, horizon_end)
-    if examples is None:
-        daily_spend = F.expr(f"double(greatest(past_value, 0)) / (days_known + {SETTLING_DAYS})")
-        spend = daily_spend * (horizon_end - cutoff).days
-    else:
-        spend = fit_amount(examples, SPEND_FEATURES, "actual_value", SPEND_WEIGHT)
+    spend = fit_amount(examples, PACES, "actual_value", SPEND_WEIGHT)
     return current.select("customer_id", "past_value", "actual_value", spend.alias("predicted_value"))
 
 
-def _current_and_examples(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[DataFrame, DataFrame | None]:
-    """The customers at the cutoff, and the earlier snapshot to learn from, if there is one.
+def _current_and_examples(sales: DataFrame, cutoff: date, horizon_end: date) -> tuple[DataFrame, DataFrame]:
+    """The customers at the cutoff, and the earlier snapshot to learn from.
 
-    The examples are taken whole years earlier, so that their outcome falls in the same season. If
-    nobody had bought by then, they are taken just one horizon earlier.
+    The examples are taken whole years earlier, so that their outcome falls in the same season, but
+    no earlier than the middle of the history.
     """
-    horizon = horizon_end - cutoff
-    if horizon.days <= 0:
+    horizon = (horizon_end - cutoff).days
+    if horizon <= 0:
         raise ValueError("horizon_end must be after cutoff")
-    same_season = cutoff - timedelta(days=365 * math.ceil(horizon.days / 365))
-    current, examples = _snapshots(sales, [cutoff, same_season], horizon)
-    if not examples.isEmpty():
-        return current, examples
-    (examples,) = _snapshots(sales, [cutoff - horizon], horizon)
-    return current, None if examples.isEmpty() else examples
-
-
-def _snapshots(sales: DataFrame, days: list[date], horizon: timedelta) -> list[DataFrame]:
-    """For each day, those who had bought by then, with their past and their outcome over the next `horizon`."""
-    seen = (
-        sales.where("customer_id is not null")
-        .withColumn("as_of", F.explode(F.lit(days)))
-        .withColumn("days_ago", F.datediff("as_of", "transaction_date"))
-        .where(F.col("days_ago") >= -horizon.days)
-    )
-    customers = seen.groupBy("as_of", "customer_id").agg(
+    days_before = F.datediff(F.lit(cutoff), "transaction_date").alias("days_before")
+    known = sales.dropna(subset=["customer_id", "transaction_date"])
+    dated = checkpointed(known.select("customer_id", "total_amount", days_before))
+    trading_days = dated.select("days_before").where("days_before >= 0").distinct()
+    on_record = max(math.ceil(trading_days.agg(F.percentile("days_before", BULK_OF_DAYS)).first()[0] or 0) + 1, 2)
+    back = min(365 * math.ceil(horizon / 365), on_record // 2)
+    views = f"stack(2, 0, {horizon}, {on_record}, {back}, {min(back, horizon)}, {on_record - back})"
+    stored = checkpointed(_snapshots(dated.selectExpr("*", f"{views} as (back, period, days_on_record)")))
+    return stored.where("back = 0"), stored.where("back > 0")
+
+
+def _snapshots(sales: DataFrame) -> DataFrame:
+    """Those who had bought `back` days before the cutoff, with their past and their outcome over the next `period`."""
+    seen = sales.withColumn("days_ago", F.expr("days_before - back")).where("days_ago >= -period")
+    customers = seen.groupBy("back", "period", "days_on_record", "customer_id").agg(
         *named(
             days_silent="min(days_ago) filter (where days_ago >= 0)",
             days_known="max(days_ago)",
@@ -102,5 +101,4 @@ def _snapshots(sales: DataFrame, days: list[date], horizon: timedelta) -> list[D
             churned="min(days_ago) >= 0",
         )
     )
-    stored = checkpointed(customers.where("purchases > 0"))
-    return [stored.where(F.col("as_of") == day) for day in days]
+    return customers.where("purchases > 0")

@@ -9,12 +9,10 @@ from tillbook.learning.outlook import CUTOFF
 from tillbook.operators.frames import named, union_all
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import across_ranges, split_groups, with_position
+from tillbook.operators.pairs import frequent_pairs
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpointed, staged
 
-# Two products were bought together if a customer first bought them at most this many products apart.
-CONTEXT = 4
-
 # A rule must hold for this many customers, and for this percentage of its product's buyers.
 MIN_SUPPORT = 2
 MIN_CONFIDENCE_PCT = 10
@@ -30,7 +28,7 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date
     history = _histories(sales, products, cutoff)
     buyers = history.groupBy("product_id").agg(*named(buyers="count(*)"))
     votes, best_sellers = run_together(
-        sales.sparkSession, [lambda: _votes(history, buyers), lambda: _best_sellers(history, buyers, n)]
+        sales.sparkSession, [lambda: _votes(history), lambda: _best_sellers(history, buyers, n)]
     )
     owned = history.selectExpr("customer_id", "product_id", "true as owned")
     candidates = (
@@ -56,39 +54,24 @@ def _histories(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame
     return staged(placed.select("customer_id", "product_id", "place"))
 
 
-def _votes(history: DataFrame, buyers: DataFrame) -> DataFrame:
+def _votes(history: DataFrame) -> DataFrame:
     """For each product that a customer has and each of its rules, a `vote` for the other product.
 
-    A vote is the rule's confidence in millionths. As whole numbers, votes add up the same in any order.
+    Pairs are counted exactly over whole histories. A vote is how much more often the product's buyers
+    have the other one than chance suggests, in millionths. As whole numbers, votes add up the same in any order.
     """
+    pairs = frequent_pairs(history.selectExpr("customer_id as group", "product_id as item"), MIN_SUPPORT)
+    both_ways = "stack(2, item_a, groups_a, item_b, groups_b, item_b, groups_b, item_a, groups_a)"
     rules = (
-        _bought_together(history)
-        .join(buyers, "product_id")
-        .where(f"100 * together >= {MIN_CONFIDENCE_PCT} * buyers")
-        .selectExpr("product_id", "other", "together * 1000000 div buyers as vote")
+        pairs.selectExpr(f"{both_ways} as (product_id, buyers, other, other_buyers)", "shared", "all_groups")
+        .where(f"100 * shared >= {MIN_CONFIDENCE_PCT} * buyers")
+        .selectExpr("product_id", "other", "shared * 1000000 div buyers - other_buyers * 1000000 div all_groups as vote")
+        .where("vote > 0")
     )
     applied = lookup(history, staged(rules), "product_id", row_id="customer_id", how="inner")
     return applied.selectExpr("customer_id", "other as product_id", "vote")
 
 
-def _bought_together(history: DataFrame) -> DataFrame:
-    """How many customers bought each product `together` with each `other`, if enough did.
-
-    Like words in a skip-gram model, a product meets only its context, so the work is linear in the
-    length of a history and an account that buys everything does not relate everything.
-    """
-    ahead = history.selectExpr(
-        "customer_id", "product_id as other", f"explode(sequence(place + 1, place + {CONTEXT})) as place"
-    )
-    return (
-        ahead.join(history, ["customer_id", "place"])
-        .groupBy(*named(a="least(product_id, other)", b="greatest(product_id, other)"))
-        .agg(*named(together="count(*)"))
-        .where(F.col("together") >= MIN_SUPPORT)
-        .selectExpr("stack(2, a, b, b, a) as (product_id, other)", "together")
-    )
-
-
 def _best_sellers(history: DataFrame, buyers: DataFrame, n: int) -> DataFrame:
     """For a customer with k products the k + n most popular ones, of which at least `n` are new to them."""
     popular, _ = with_position(buyers, [F.desc("buyers"), "product_id"], "popularity")
