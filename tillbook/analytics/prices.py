@@ -21,6 +21,8 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     For a product that sold in both years, this year's units are valued at last year's mean net price.
     The step to that value is the `volume_effect`, and the step from it the `price_effect`. All other
     products, such as new and dropped ones, make up the `assortment_effect`. The steps add up exactly.
+    A category that is new or discontinued has 0 on its missing side, so a year's rows together explain
+    the whole chain's change. Only the chain's first year, which has no basis, is left out.
     """
     sold = sales.where("year is not null").groupBy("product_id", "year")
     yearly = sold.agg(*named(units="sum(quantity)", net=money.total_or_zero("net_amount")))
@@ -40,14 +42,17 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     comparable = F.expr("product_id is not null and units > 0 and prev_units > 0")
     valued = paired.withColumn("at_prev_price", F.when(comparable, money.ratio("units * prev_net", "prev_units")))
     steps = named(
-        prev_net_revenue=money.total("prev_net"),
+        prev_net_revenue=money.total_or_zero("prev_net"),
         volume_effect=money.total_or_zero("at_prev_price - prev_net"),
         price_effect=money.total_or_zero("net - at_prev_price"),
         assortment_effect=money.total("if(at_prev_price is null, coalesce(net, 0) - coalesce(prev_net, 0), 0)"),
-        net_revenue=money.total("net"),
+        net_revenue=money.total_or_zero("net"),
     )
     described = valued.join(products.select("product_id", "category"), "product_id", "left")
-    return described.groupBy("category", "year").agg(*steps).dropna(subset=["prev_net_revenue", "net_revenue"])
+    # The highest year here is the one after the last sale.
+    is_bridged = F.expr("year > min(year) over () and year < max(year) over ()")
+    bridge = described.groupBy("category", "year").agg(*steps).withColumn("is_bridged", is_bridged)
+    return bridge.where("is_bridged").drop("is_bridged")
 
 
 def discount_response(sales: DataFrame) -> DataFrame:

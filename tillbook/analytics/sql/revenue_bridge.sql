@@ -14,11 +14,11 @@ paired AS (
            ON earlier.product_id IS NOT DISTINCT FROM later.product_id AND earlier.year + 1 = later.year
 )
 SELECT category, year,
-       sum(prev_net)::DECIMAL(18, 2) AS prev_net_revenue,
+       coalesce(sum(prev_net), 0)::DECIMAL(18, 2) AS prev_net_revenue,
        coalesce(sum(at_prev_prices - prev_net), 0)::DECIMAL(18, 2) AS volume_effect,
        coalesce(sum(net - at_prev_prices), 0)::DECIMAL(18, 2) AS price_effect,
-       (sum(net) - prev_net_revenue - volume_effect - price_effect)::DECIMAL(18, 2) AS assortment_effect,
-       sum(net)::DECIMAL(18, 2) AS net_revenue
+       (coalesce(sum(net), 0) - prev_net_revenue - volume_effect - price_effect)::DECIMAL(18, 2) AS assortment_effect,
+       coalesce(sum(net), 0)::DECIMAL(18, 2) AS net_revenue
 FROM paired
+WHERE year > (SELECT min(year) FROM sold) AND year <= (SELECT max(year) FROM sold)
 GROUP BY category, year
-HAVING count(net) > 0 AND count(prev_net) > 0
