@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.model import enrich
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import HotKeys, lookup
 from tillbook.sources.extracts import Extracts
 
 # Each table's name in SQL and on disk, and its title in summaries.
@@ -130,11 +130,13 @@ def add_attributes(sales: DataFrame, raw: Extracts, *attributes: str, keys_like:
     A sale with a null or unlisted id stays and gets nulls. `keys_like` is as in `lookup`.
     """
     wanted = {"cost_price" if attribute == "profit" else attribute for attribute in attributes}
+    keys = [key for key, offered in DIMENSIONS.values() if wanted & offered.keys()]
+    hot_keys = HotKeys(sales if keys_like is None else keys_like, *keys)
     for dimension, (key, offered) in DIMENSIONS.items():
         taken = [f"{column} as {attribute}" for attribute, column in offered.items() if attribute in wanted]
         if taken:
             table = getattr(raw, dimension).selectExpr(key, *taken)
-            sales = lookup(sales, table, key, row_id="transaction_id", keys_like=keys_like)
+            sales = lookup(sales, table, key, row_id="transaction_id", keys_like=hot_keys)
         wanted -= offered.keys()
     if wanted:
         raise ValueError(f"no dimension has {', '.join(sorted(wanted))}")

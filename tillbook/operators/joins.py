@@ -1,6 +1,8 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 import math
+from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,20 +19,43 @@ PIECES_PER_TASK = 4
 MAX_HOT_KEYS = 10_000
 
 
+class HotKeys:
+    """The keys that a sample shows to need several pieces. All `columns` are sampled in one pass, on first use."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.rows, self.columns = rows, columns
+
+    @cached_property
+    def hashes(self) -> dict[str, dict[int, list[int]]]:
+        """By column and by number of pieces, a power of two, the hashes of the keys, null included."""
+        all_pieces = PIECES_PER_TASK * int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = self.rows.select(*self.columns).sample(SAMPLE_FRACTION, seed=0)
+        keys = sample.select(F.posexplode(F.array(*map(F.xxhash64, self.columns))).alias("column", "key"))
+        # The size of the sample comes first, as each column's row with a null hash.
+        counts = keys.groupingSets([["column"], ["column", "key"]], "column", "key").count()
+        largest = counts.orderBy(F.desc("count"), "key").take(len(self.columns) * (1 + min(all_pieces, MAX_HOT_KEYS)))
+        hot = {column: defaultdict(list) for column in self.columns}
+        for column, key_hash, count in largest:
+            pieces = math.ceil(all_pieces * count / largest[0]["count"])
+            if key_hash is not None and pieces > 1:
+                hot[self.columns[column]][1 << (pieces - 1).bit_length()].append(key_hash)
+        return hot
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     on: str,
     row_id: str,
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Add a dimension's columns to the rows that refer to it, by a left or an inner join.
 
     A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled,
     and the rows of each hot key are spread over many tasks by `row_id`, an expression with many
     values. Hot keys are found in a sample of `keys_like`; pass the stored table behind `rows` if the
-    rows themselves are costly to compute.
+    rows themselves are costly to compute, or its `HotKeys` to share one sample among several joins.
     """
     columns = rows.columns + [column for column in dimension.columns if column != on]
     if fits_broadcast(dimension):
@@ -54,7 +79,7 @@ def as_of_join(
     at: str,
     valid_from: str,
     row_id: str,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Add to each row the history entry of its key that was in force on its day.
 
@@ -84,32 +109,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, other: DataFrame, on: str, row_id: str, keys_like: DataFrame | None
+    rows: DataFrame, other: DataFrame, on: str, row_id: str, keys_like: DataFrame | HotKeys | None
 ) -> tuple[DataFrame, DataFrame]:
     """Give the rows of hot keys one of many salts, and repeat the other side's rows for each.
 
     The sample decides only how the work is spread, never what the join returns.
     """
-    hot = _pieces_per_hot_key(rows if keys_like is None else keys_like, on)
+    if not isinstance(keys_like, HotKeys):
+        keys_like = HotKeys(rows if keys_like is None else keys_like, on)
+    # Both sides hash the key in one type, or an int and an equal bigint would get different salts.
+    own_hash = f"xxhash64(try_cast({on} as {rows.schema[on].dataType.simpleString()}))"
+    # A long `in` list becomes a hash set, so a row costs one probe for each of the few piece counts.
     pieces = "1"
-    if hot:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
-        counts = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
-        # Both sides hash the key in one type, or an int and an equal bigint would get different salts.
-        own_hash = f"xxhash64(try_cast({on} as {rows.schema[on].dataType.simpleString()}))"
-        pieces = f"if({own_hash} in ({hashes}), map({counts})[{own_hash}], 1)"
+    for count, hashes in sorted(keys_like.hashes[on].items()):
+        pieces = f"if({own_hash} in ({', '.join(f'{key_hash}L' for key_hash in hashes)}), {count}, {pieces})"
     salt = F.expr(f"int(pmod(xxhash64({row_id}), {pieces}))")
     every_salt = F.expr(f"explode(sequence(0, {pieces} - 1))")
     return rows.withColumn(SALT, salt), other.withColumn(SALT, every_salt)
-
-
-def _pieces_per_hot_key(rows: DataFrame, key: str) -> dict[int, int]:
-    """By key hash, the number of pieces for each key, null included, that a sample shows to need several."""
-    all_pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    # The rollup's total comes first, as the row with a null hash.
-    largest_first = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    counts = dict(largest_first.take(1 + min(all_pieces, MAX_HOT_KEYS)))
-    sampled = counts.pop(None, 0)
-    pieces = {key_hash: math.ceil(all_pieces * count / sampled) for key_hash, count in counts.items()}
-    return {key_hash: count for key_hash, count in pieces.items() if count > 1}

@@ -16,16 +16,18 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
 
     `members` has the non-null columns `group` and `item` and may repeat rows. The result has `item_a`
     before `item_b`, the number of groups with both (`shared`) and with each (`groups_a`, `groups_b`),
-    and the number of `all_groups`.
+    and the number of `all_groups`. An item in too few groups is in no such pair, and goes before the pairing.
     """
-    members = checkpointed(members.select("group", "item").distinct())
+    everyone = checkpointed(members.select("group", "item").distinct())
+    all_groups = everyone.select("group").distinct().count()
+    frequent = staged(everyone.groupBy("item").agg(*named(groups="count(*)")).where(F.col("groups") >= min_groups))
+    members = lookup(everyone, frequent.select("item"), "item", row_id="group", how="inner")
     sizes = members.groupBy("group").agg(*named(group_size="count(*)"))
-    is_large = F.col("group_size") > list_size
-    all_groups, large_groups = sizes.agg(F.count("*"), F.count_if(is_large)).first()
-    frequent = members.groupBy("item").agg(*named(groups="count(*)")).where(F.col("groups") >= min_groups)
+    large = sizes.where(F.col("group_size") > list_size)
+    large_groups = large.count()
 
     if large_groups:
-        sized = checkpointed(lookup(members, staged(sizes.where(is_large)), "group", row_id="item"))
+        sized = checkpointed(lookup(members, staged(large), "group", row_id="item"))
         meetings = _meetings_in_any_groups(sized, large_groups, min_groups, list_size)
     else:
         meetings = _pairs_in_small_groups(members)
@@ -34,7 +36,7 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
     pairs = pairs.where(F.col("shared") >= min_groups)
     for side, other in (("a", "b"), ("b", "a")):
         counts = frequent.toDF(f"item_{side}", f"groups_{side}")
-        items = members.selectExpr(f"item as item_{side}")
+        items = everyone.selectExpr(f"item as item_{side}")
         pairs = lookup(pairs, counts, f"item_{side}", row_id=f"item_{other}", keys_like=items)
     return pairs.withColumn("all_groups", F.lit(all_groups).cast("long"))
 
