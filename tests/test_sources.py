@@ -1,6 +1,7 @@
 """Files go out and come back unchanged, and nothing is replaced that should not be."""
 
 import csv
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -13,12 +14,12 @@ from tests.support import Stop, assert_same_table, delivery, frame, physical_pla
 from tillbook import schemas
 from tillbook.model.enrich import dedup_transactions
 from tillbook.session import settings
-from tillbook.sources import files, large_csv, scratch
-from tillbook.sources.csv import read_csv, write_csv
+from tillbook.sources import csv_lines, files, scratch
+from tillbook.sources.clustered import write_clustered
+from tillbook.sources.csv import export_csv, read_csv, write_csv
 from tillbook.sources.extracts import EXTRACT_NAMES, read_raw_csv
-from tillbook.sources.large_csv import read_large_csv
 from tillbook.sources.merge_table import MergeTable, with_action
-from tillbook.sources.parquet import read_input, write_clustered, write_table
+from tillbook.sources.parquet import read_input, write_table
 
 
 def write_till_file(path: Path, rows: list[dict], encoding: str = "utf-8") -> None:
@@ -31,20 +32,20 @@ def write_till_file(path: Path, rows: list[dict], encoding: str = "utf-8") -> No
 
 def test_an_export_is_plain_rfc_4180(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, None]
-    read_back = write_csv(frame(spark, "n int, text string", list(enumerate(texts))).coalesce(1), f"{tmp_path}/out")
+    read_back = export_csv(frame(spark, "n int, text string", list(enumerate(texts))).coalesce(1), f"{tmp_path}/out")
     assert tuples(read_back) == [(n, text or None) for n, text in enumerate(texts)]
     (path,) = (tmp_path / "out").glob("*.csv")
     with path.open(newline="", encoding="utf-8") as file:
         assert list(csv.reader(file, strict=True)) == [["n", "text"], *([str(n), t or ""] for n, t in enumerate(texts))]
 
 
-@pytest.mark.parametrize("split_above_bytes", [10, 10**9])
+@pytest.mark.parametrize("split_bytes", ["20000", "1g"])
 @pytest.mark.parametrize("name", EXTRACT_NAMES)
-def test_an_extract_survives_csv_unchanged(spark, odd_folder, tmp_path, name, split_above_bytes):
+def test_an_extract_survives_csv_unchanged(spark, odd_folder, tmp_path, name, split_bytes):
     table = read_input(spark, odd_folder, f"raw_{name}")
     write_csv(table, f"{tmp_path}/{name}.csv", keep_empty_text=True)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        assert_same_table(read_raw_csv(spark, str(tmp_path), name, split_above_bytes).toArrow(), table.toArrow())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_same_table(read_raw_csv(spark, str(tmp_path), name).toArrow(), table.toArrow())
 
 
 @pytest.mark.parametrize("payment_method", ["Cash", "two\nlines"])
@@ -53,7 +54,7 @@ def test_till_files_without_a_sequence_keep_their_first_copy(spark, tmp_path, pa
     write_till_file(tmp_path / "transactions.csv" / "a 100%.csv", rows[:100], encoding="utf-8-sig")
     write_till_file(tmp_path / "transactions.csv" / "b.csv", rows[100:])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
-        sales = dedup_transactions(read_raw_csv(spark, str(tmp_path), "transactions", split_above_bytes=5000))
+        sales = dedup_transactions(read_raw_csv(spark, str(tmp_path), "transactions"))
         assert physical_plan(sales).count("Exchange hashpartitioning") == 1
         assert sorted(tuples(sales.select("quantity", "payment_method"))) == [(n, payment_method) for n in range(150)]
 
@@ -62,7 +63,7 @@ def test_a_large_file_is_split_when_its_records_are_single_lines(spark, tmp_path
     lines = [",".join(schemas.STORES.names), *(f's{n},"Mall, ""big""",,,,1,,' for n in range(2000))]
     (tmp_path / "stores.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        stores = read_raw_csv(spark, str(tmp_path), "stores", split_above_bytes=5000)
+        stores = read_raw_csv(spark, str(tmp_path), "stores")
         assert stores.rdd.getNumPartitions() > 5
         assert tuples(stores.groupBy("store_name").count()) == [('Mall, "big"', 2000)]
 
@@ -72,17 +73,32 @@ def test_a_huge_file_is_split_even_in_the_middle_of_its_records(cluster, tmp_pat
     rows = [delivery(n, quantity=n, payment_method=payment_method * (n % 4) or None) for n in range(400)]
     write_till_file(tmp_path / "transactions.csv", rows, encoding="utf-8-sig")
     with settings(cluster, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = read_raw_csv(cluster, str(tmp_path), "transactions", split_above_bytes=2000)
+        found = read_raw_csv(cluster, str(tmp_path), "transactions")
     assert found.rdd.getNumPartitions() > 5
     in_order = found.orderBy("ingest_seq").select("quantity", "payment_method")
     assert tuples(in_order) == [(row["quantity"], row["payment_method"]) for row in rows]
 
 
+@pytest.mark.parametrize("records", [1, 500])
+def test_the_same_bytes_give_the_same_rows_whether_or_not_the_file_is_split(spark, tmp_path, records):
+    (tmp_path / "in.csv").write_bytes(b'N,"Text"\r\n' + b'1,"a\r\nb"\r\n\r\n2,"TV 32"" wide"\r\n' * records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        found = read_csv(spark, f"{tmp_path}/in.csv", StructType.fromDDL("n int, text string"))
+        assert sorted(tuples(found)) == [(1, "a\r\nb")] * records + [(2, 'TV 32" wide')] * records
+
+
+def test_an_export_without_line_breaks_is_read_back_in_pieces(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", r"'lone\rreturn, \"quoted\"' as text").coalesce(1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        found = export_csv(rows, f"{tmp_path}/out")
+        assert found.rdd.getNumPartitions() > 5 and sorted(tuples(found)) == tuples(rows)
+
+
 def test_small_files_beside_a_huge_one_lose_only_their_headers(spark, tmp_path):
     (tmp_path / "huge.csv").write_text("text\n" + '"x\ny"\n' * 100)
     for number in range(5):
         (tmp_path / f"small{number}.csv").write_text("text\ntext\n")
-    found = read_large_csv(spark, str(tmp_path), StructType.fromDDL("text string"), split_above_bytes=20)
+    found = read_csv(spark, str(tmp_path), StructType.fromDDL("text string"))
     assert dict(tuples(found.groupBy("text").count())) == {"x\ny": 100, "text": 5}
 
 
@@ -92,28 +108,29 @@ def test_small_files_beside_a_huge_one_lose_only_their_headers(spark, tmp_path):
         # Deliberately damaged files, made up for the test.
         ('b,a\n1,"x\ny"\n', "wrong header"),
         ('a,b\n1,5" nail\n2,plain\n3,7" nail\n', "broken quoting"),
+        ('a,b\n1,TV 32" wide\n', "unclosed quote in line 2"),
         ('a,b\none,"x\ny"\n', "MALFORMED_RECORD"),
     ],
 )
-def test_a_damaged_huge_file_fails_instead_of_losing_records(spark, tmp_path, text, complaint):
+def test_a_damaged_file_fails_instead_of_losing_records(spark, tmp_path, text, complaint):
     (tmp_path / "bad.csv").write_text(text)
     schema = StructType.fromDDL("a int, b string")
     with pytest.raises(Exception, match=complaint):
-        read_large_csv(spark, f"{tmp_path}/bad.csv", schema, split_above_bytes=0).collect()
+        read_csv(spark, f"{tmp_path}/bad.csv", schema).collect()
 
 
 def test_an_unclosed_quote_is_reported_before_it_swallows_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "MAX_LINES_PER_RECORD", 10)
+    monkeypatch.setattr(csv_lines, "MAX_LINES_PER_RECORD", 10)
     # A deliberately damaged file, made up for the test.
     (tmp_path / "bad.csv").write_text('text\nfine\n"open\n' + "more\n" * 20)
     with pytest.raises(ValueError, match="unclosed quote in line 3"):
-        read_large_csv(spark, f"{tmp_path}/bad.csv", StructType.fromDDL("text string"), split_above_bytes=0)
+        read_csv(spark, f"{tmp_path}/bad.csv", StructType.fromDDL("text string"))
 
 
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,two\n", "a,b\n1\n", "a,b\n1,2,3\n"])
 def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="wrong header|MALFORMED_RECORD"):
         read_csv(spark, f"{tmp_path}/bad.csv", StructType.fromDDL("a int, b int")).collect()
 
 
@@ -146,6 +163,29 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "year=1/notes.txt", "a=b/notes.txt", "part-one.txt"])
+def test_one_foreign_file_protects_a_folder_that_otherwise_looks_like_an_output(spark, tmp_path, foreign):
+    rows, folder = frame(spark, "year int, n int", [(1, 1)]), tmp_path / "table"
+    write_table(rows, str(folder), ["year"])
+    (folder / foreign).parent.mkdir(exist_ok=True)
+    (folder / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(rows, str(folder), ["year"])
+    assert (folder / foreign).read_text() == "keep me"
+
+
+def test_clustering_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    write_clustered(spark.range(100).mapInArrow(counting, "id long"), f"{tmp_path}/t", sort_by=["id"])
+    assert computed.value == 100
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     first, second = scratch.scratch_folder(spark, "test"), scratch.scratch_folder(spark, "test")
     assert first != second and first.startswith(scratch.shared_folder(spark))
@@ -189,11 +229,34 @@ class TestMergeTable:
         assert sorted(tuples(reopen().read()), key=str) == [("a", 0), ("b", 5), ("c", 9), (None, 2)]
         assert dict(tuples(table.read(version=1))) == {"a": 1, "b": 5, None: 1}
 
+    def test_a_reader_of_many_batches_opens_one_receipt_and_few_folders(self, spark, reopen):
+        table, wanted = reopen(), {str(key): 0 for key in range(50_000)}
+        table.merge("first", with_action(spark.range(50_000).selectExpr("string(id) as key", "0 as n"), "insert"))
+        for n in range(1, 13):
+            changes = [(f"new{n}", n, "insert"), ("0", n, "update"), (str(n), 0, "delete")]
+            table.merge(f"batch {n}", frame(spark, f"{self.COLUMNS}, merge_action string", changes))
+            wanted |= {f"new{n}": n, "0": n}
+            del wanted[str(n)]
+            if table.is_worth_compacting(min_merges=5):
+                table.compact()
+        with mock.patch.object(files, "read_json", wraps=files.read_json) as opened:
+            rows = reopen().read()
+        folders = {Path(file).parents[1].name for file in rows.inputFiles()}
+        assert opened.call_count == 1 and len(folders) < 5 and "merge_version=1" in folders
+        assert sorted(tuples(rows)) == sorted(wanted.items()) and reopen().latest["batch"] == "batch 12"
+
+    def test_a_batch_reads_only_its_own_zones(self, spark, tmp_path):
+        table = MergeTable(spark, str(tmp_path), StructType.fromDDL(self.COLUMNS), ["key"], zone="length(key)")
+        self.upsert(table, "first", [("a", 1), ("bb", 1), ("ccc", 1)])
+        stored = table.rows_for(frame(spark, self.COLUMNS, [("a", 2), ("ccc", 2)]))
+        assert re.search(r"In\(merge_zone, \[(1,3|3,1)\]", physical_plan(stored, "formatted"))
+        assert sorted(tuples(stored)) == [("a", 1), ("ccc", 1)]
+
     def test_a_merge_that_stops_before_its_receipt_never_happened(self, reopen):
         self.upsert(reopen(), "first", [("a", 1)])
         with stopping_at(files, "publish_json"), pytest.raises(Stop):
             self.upsert(reopen(), "lost", [("a", 9), ("z", 9)])
-        assert tuples(reopen().read()) == [("a", 1)] and not reopen().has_batch("lost")
+        assert tuples(reopen().read()) == [("a", 1)] and reopen().latest["batch"] == "first"
         self.upsert(reopen(), "next", [("b", 2)])
         assert sorted(tuples(reopen().read())) == [("a", 1), ("b", 2)]
 

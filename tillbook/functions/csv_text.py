@@ -19,6 +19,12 @@ _UNQUOTED = """if(startswith(field, '"'), replace(substring(field, 2, length(fie
 _NUMBER_LAYOUTS = {schemas.INT: r"\A-?\d+\z", schemas.MONEY: r"\A-?\d+(\.\d\d?)?\z"}
 
 
+def is_wellformed(text: str) -> Column:
+    """Whether every quote and line break of the record stands inside a properly quoted field."""
+    is_plain = rf"""not (contains({text}, '"') or contains({text}, '\r') or contains({text}, '\n'))"""
+    return F.expr(f"{is_plain} or {text} rlike r'{_RECORD}'")
+
+
 def split_record(text: str) -> Column:
     """The texts that the record's fields stand for, without their quoting; null if that is broken."""
     fields = rf"regexp_extract_all({text} || ',', r'\G({_FIELD}),', 1)"

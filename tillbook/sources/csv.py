@@ -4,26 +4,40 @@ Spark's defaults escape with a backslash and trim spaces on writing; the options
 quotes, backslashes, line breaks, outer spaces and words such as `NA` exactly as they are.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from tillbook.functions.csv_text import is_wellformed, split_record
+from tillbook.operators.frames import with_column_once
+from tillbook.sources.csv_lines import read_records
 from tillbook.sources.outputs import replacing_writer
 
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # The reader turns unquoted empty fields and fields equal to its null marker into null. A marker
 # that is not text keeps a quoted empty field apart from a missing one.
-READ_OPTIONS = DIALECT | {"nullValue": "\uffff\x00\uffff", "mode": "FAILFAST"}
+READ_OPTIONS = DIALECT | {"nullValue": "￿\x00￿", "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read a file or a folder of files. A wrong header or a value of the wrong type fails the job.
+def read_csv(spark: SparkSession, path: str, schema: StructType, sequence: str | None = None) -> DataFrame:
+    """Read a file or a folder of files, split over many tasks and by one grammar whatever their size.
 
-    An empty field is null and `""` is empty text. Each file is read by one task, unless
-    `quoted_line_breaks=False` promises that it can be split at any line; see `large_csv` for the rest.
+    Lines end in LF or CRLF, and a line break inside quotes stays as it is. An empty field is null and
+    `""` is empty text. The header names the schema's columns in order, in any case. A wrong header, a
+    quote inside an unquoted field, a wrong number of fields or a value of the wrong type fails the job.
+    With `sequence`, a first column of that name rises, with gaps, by file name and line.
     """
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
-    return reader.csv(path, header=True, multiLine=quoted_line_breaks, enforceSchema=False)
+    names_fit = F.transform(split_record("text"), lambda name: F.lower(name)) == F.lit([*map(str.lower, schema.names)])
+    is_data = (
+        F.when(~is_wellformed("text"), F.raise_error(F.format_string("%s has broken quoting", "file")))
+        .when(~F.col("is_header"), True)
+        .when(names_fit, False)
+        .otherwise(F.raise_error(F.format_string("%s has a wrong header", "file")))
+    )
+    data = read_records(spark, path, numbered=bool(sequence)).where(is_data)
+    parsed = with_column_once(data, "record", F.from_csv("text", schema.toDDL(), READ_OPTIONS))
+    return parsed.select(*([F.col("record_no").alias(sequence)] if sequence else []), "record.*")
 
 
 def read_header(spark: SparkSession, path: str) -> str:
@@ -32,8 +46,8 @@ def read_header(spark: SparkSession, path: str) -> str:
     return first.value if first else ""
 
 
-def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> DataFrame:
-    """Replace the folder of CSV files at `path` and return its rows as a reader will find them.
+def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> None:
+    """Replace the folder of CSV files at `path`.
 
     Dates are written as yyyy-MM-dd. Null is an empty field, and so is empty text unless
     `keep_empty_text` asks for `""`. Sorted rows stay sorted, in the order of the files' names.
@@ -41,4 +55,17 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> Data
     replacing_writer(rows, path).options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path, header=True, lineSep="\n", emptyValue='""' if keep_empty_text else ""
     )
-    return read_csv(rows.sparkSession, path, rows.schema)
+
+
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Like `write_csv`, and return the rows as a reader will find them.
+
+    The write notes whether any value has a line break. If none has, lines are records without a further look.
+    """
+    texts = (F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, StringType))
+    seen = Observation()
+    write_csv(rows.observe(seen, F.count_if(F.concat_ws("", *texts).contains("\n")).alias("line_breaks")), path)
+    if seen.get["line_breaks"]:
+        return read_csv(rows.sparkSession, path, rows.schema)
+    reader = rows.sparkSession.read.schema(rows.schema).options(**READ_OPTIONS)
+    return reader.csv(path, header=True, lineSep="\n", enforceSchema=False)

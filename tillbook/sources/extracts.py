@@ -6,10 +6,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
+from tillbook.session import run_together
 from tillbook.sources import files
-from tillbook.sources.csv import read_header
-from tillbook.sources.large_csv import SPLIT_ABOVE_BYTES, read_large_csv
-from tillbook.sources.parquet import read_input, write_tables
+from tillbook.sources.csv import read_csv, read_header
+from tillbook.sources.parquet import read_input, write_table
 
 EXTRACT_NAMES = ("transactions", "customers", "products", "stores")
 
@@ -17,7 +17,8 @@ EXTRACT_NAMES = ("transactions", "customers", "products", "stores")
 class Extracts:
     """Transactions, customers, products and stores as delivered, each opened on first use."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+        self.spark = spark
         self._read = read
 
     @classmethod
@@ -26,12 +27,12 @@ class Extracts:
     ) -> "Extracts":
         """DataFrames from any source, with the columns given in `schemas`."""
         frames = dict(zip(EXTRACT_NAMES, [transactions, customers, products, stores]))
-        return cls(lambda name: frames[name])
+        return cls(transactions.sparkSession, lambda name: frames[name])
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Extracts":
         """The tables `raw_transactions.parquet`, `raw_customers.parquet` and so on."""
-        return cls(lambda name: read_input(spark, folder, f"raw_{name}"))
+        return cls(spark, lambda name: read_input(spark, folder, f"raw_{name}"))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> "Extracts":
@@ -39,7 +40,7 @@ class Extracts:
         missing = [f"{name}.csv" for name in EXTRACT_NAMES if not files.exists(spark, f"{folder}/{name}.csv")]
         if missing:
             raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
-        return cls(partial(read_raw_csv, spark, folder))
+        return cls(spark, partial(read_raw_csv, spark, folder))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -59,7 +60,11 @@ class Extracts:
 
     def copied_to(self, folder: str) -> "Extracts":
         """Read all four now, and return them as Parquet tables under `folder`."""
-        return self.from_frames(**write_tables({name: getattr(self, name) for name in EXTRACT_NAMES}, folder))
+
+        def copy(name: str) -> DataFrame:
+            return write_table(getattr(self, name), f"{folder}/{name}")
+
+        return self.from_frames(*run_together(self.spark, [partial(copy, name) for name in EXTRACT_NAMES]))
 
     def tables(self) -> dict[str, DataFrame]:
         """All four, under the names that the quality reports give them."""
@@ -70,14 +75,14 @@ class Extracts:
         return {"customer_id": self.customers, "product_id": self.products, "store_id": self.stores}
 
 
-def read_raw_csv(spark: SparkSession, folder: str, name: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+def read_raw_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the extract `<folder>/<name>.csv` with its fixed schema.
 
     Transactions may come straight from the tills, without `ingest_seq` and `received_at`. They are
     then numbered by file name and line, so that the first copy in the files is the one that counts.
     """
     path = f"{folder}/{name}.csv"
-    if name == "transactions" and "ingest_seq" not in read_header(spark, path):
-        numbered = read_large_csv(spark, path, schemas.TRANSACTIONS, "ingest_seq", split_above_bytes)
+    if name == "transactions" and "ingest_seq" not in read_header(spark, path).lower():
+        numbered = read_csv(spark, path, schemas.TRANSACTIONS, "ingest_seq")
         return numbered.selectExpr("*", "cast(null as timestamp_ntz) as received_at")
-    return read_large_csv(spark, path, schemas.INPUT_TABLES[f"raw_{name}"], split_above_bytes=split_above_bytes)
+    return read_csv(spark, path, schemas.INPUT_TABLES[f"raw_{name}"])

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,8 +24,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob pattern."""
+    return count_matches(spark, pattern) > 0
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match the glob pattern."""
     system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or ())
+
+
+def glob_escaped(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A hash of the names, sizes and times of the data files at those of the paths that exist."""
+    found = listing(spark, *(path for path in paths if exists(spark, path)))
+    return found.selectExpr("bit_xor(xxhash64(file, length, modified))").first()[0]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

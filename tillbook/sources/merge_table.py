@@ -6,21 +6,23 @@ Here a batch writes only the rows it changes, into a folder of its own, and then
     <table>/data/merge_version=3/merge_action=insert/part-*.parquet
     <table>/receipts/0000000003.json
 
-A version without a receipt does not exist for readers, and the next merge writes it afresh. A table
-has one writer at a time.
+A receipt lists the versions that make up the table, so a reader opens that one receipt and those
+folders. A version without a receipt does not exist for readers, and the next merge writes it afresh.
+A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schemas
-from tillbook.operators.frames import named, same_key, small_frame
+from tillbook.operators.frames import named, same_key, small_frame, union_all
 from tillbook.sources import files
 from tillbook.sources.outputs import replacing_writer
 
@@ -28,18 +30,20 @@ log = logging.getLogger(__name__)
 
 VERSION = "merge_version"
 ACTION = "merge_action"
-DAY = "merge_day"
+ZONE = "merge_zone"
 
-# A compaction waits until the merges since the last one have written this share of its size.
+# A folder is compacted only once the merges after it have written this share of its size.
 COMPACTION_GROWTH = 0.1
 
+_NO_RECEIPT = {"version": 0, "batch": None, "parts": []}
+
 
 class MergeTable:
     """The table at `path`, as it stood when first used, plus the merges made through this object.
 
     Null is a key value like any other. `sort_by` orders the rows within files, so that filters on
-    those columns can skip data. A filter on a timestamp without a zone cannot, so the day of the
-    column `dated_by` is stored too, for reading only the rows `since` some day.
+    those columns can skip data. `zone` is SQL for an integer with few values, such as a row's day. Rows
+    are then sorted by it first, and a batch reads only the zones that it touches.
     """
 
     def __init__(
@@ -49,79 +53,74 @@ class MergeTable:
         schema: StructType,
         key: Sequence[str],
         sort_by: Sequence[str] = (),
-        dated_by: str | None = None,
+        zone: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.sort_by = list(sort_by)
-        self.dated_by = dated_by
+        self.zone = zone
 
     @cached_property
-    def receipts(self) -> list[dict]:
-        """One record per finished merge, oldest first."""
-        folder = f"{self.path}/receipts"
-        lines = self.spark.read.text(folder).collect() if files.exists(self.spark, folder) else []
-        return sorted((json.loads(line.value) for line in lines), key=lambda receipt: receipt["version"])
+    def latest(self) -> dict:
+        """The receipt of the latest finished merge. It is found by bisection, without listing the others."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._receipt_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self.receipt(bisect_left(range(1, beyond), True, key=is_missing))
 
     @property
     def version(self) -> int:
         """The number of the latest finished merge; 0 for a new table."""
-        return self.receipts[-1]["version"] if self.receipts else 0
+        return self.latest["version"]
+
+    def receipt(self, version: int) -> dict:
+        """A merge's `batch` name and notes, and the `parts` of the table after it: versions and their bytes."""
+        return files.read_json(self.spark, self._receipt_path(version)) if version else _NO_RECEIPT
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a merge of that name has finished."""
-        return any(receipt["batch"] == batch for receipt in self.receipts)
+    def receipts(self, after: int = 0) -> Iterator[dict]:
+        """The receipts of the merges after a version, newest first, each read only when it is asked for."""
+        return map(self.receipt, range(self.version, after, -1))
 
-    def read(self, version: int | None = None, since: Column | None = None) -> DataFrame:
-        """The rows after the given version, by default the latest.
+    def read(self, version: int | None = None, zones: DataFrame | None = None) -> DataFrame:
+        """The rows after the given version, by default the latest; with `zones`, only those in its one column's.
 
         Only the keys of updates and deletes are joined against, so a table that mostly grows is
         read without a shuffle, and filters reach the files.
         """
-        last = self.version if version is None else version
-        first = self._base_version(last)
-        changes = self.changes(first, last)
-        rows = changes.where(f"{ACTION} != 'delete'").alias("old")
-        if since is not None:
-            rows = rows.where(F.col(DAY) >= since)
-        if first < last:
-            superseding = changes.where(f"{ACTION} != 'insert'").alias("new")
-            superseded = same_key("old", "new", self.key) & F.expr(f"old.{VERSION} < new.{VERSION}")
-            rows = rows.join(superseding, superseded, "left_anti")
-        return rows.selectExpr(*self.schema.names)
+        receipt = self.latest if version is None else self.receipt(version)
+        return self._surviving([part for part, _ in receipt["parts"]], zones)
 
-    def rows_for(self, keys: DataFrame, since: Column | None = None) -> DataFrame:
+    def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `keys`. If those are few, the table is not shuffled."""
-        stored = self.read(since=since)
+        stored = self.read(zones=keys.selectExpr(self.zone) if self.zone else None)
         return stored.alias("old").join(keys.alias("new"), same_key("old", "new", self.key), "left_semi")
 
-    def changes(self, first: int, last: int) -> DataFrame:
-        """What the versions from `first` through `last` wrote, with each row's version and action."""
-        day = {DAY: schemas.DATE} if self.dated_by else {}
-        schema = schemas.columns(self.schema, **day, **{VERSION: schemas.LONG, ACTION: schemas.TEXT})
-        folders = [self._folder(version) for version in range(first, last + 1)]
-        if not folders:
+    def changes(self, versions: Sequence[int]) -> DataFrame:
+        """What these versions wrote, with each row's version and action."""
+        zone = {ZONE: schemas.INT} if self.zone else {}
+        schema = schemas.columns(self.schema, **zone, **{VERSION: schemas.LONG, ACTION: schemas.TEXT})
+        if not versions:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, versions))
 
-    def plan_upsert(self, rows: DataFrame, replace_if: str = "true", keep_old: Sequence[str] = ()) -> DataFrame:
+    def plan_upsert(self, rows: DataFrame, replace_if: str = "true") -> DataFrame:
         """The changes that insert new keys and replace stored rows where `replace_if` holds.
 
-        `rows` has one row per key. The condition is SQL over `old.<column>` and `new.<column>`. The
-        stored values of `keep_old` come along as `old_<column>`.
+        `rows` has one row per key. The condition is SQL over `old.<column>` and `new.<column>`.
         """
         stored = self.rows_for(rows).selectExpr("*", "true as is_stored")
         return (
             rows.alias("new")
             .join(stored.alias("old"), same_key("new", "old", self.key), "left")
             .where(f"is_stored is null or ({replace_if})")
-            .selectExpr(
-                "new.*",
-                f"if(is_stored, 'update', 'insert') as {ACTION}",
-                *(f"old.{column} as old_{column}" for column in keep_old),
-            )
+            .selectExpr("new.*", f"if(is_stored, 'update', 'insert') as {ACTION}")
         )
 
     def merge(self, batch: str, changes: DataFrame, measures: Mapping[str, str] | None = None, **notes: object) -> dict:
@@ -131,45 +130,70 @@ class MergeTable:
         same batch deletes, 'update' replaces a stored row and 'delete' removes one. The receipt keeps
         the `notes`, and the `measures`: SQL aggregates over the changes, taken as they are written.
         """
-        version = self.version + 1
-        receipt_path = f"{self.path}/receipts/{version:010d}.json"
-        if files.exists(self.spark, receipt_path):
-            raise FileExistsError(f"{self.path} was changed by another job since it was opened")
-        measured = self._write(changes, self._folder(version), measures)
-        size = files.total_bytes(self.spark, self._folder(version))
-        receipt = {"version": version, "batch": batch, "bytes": size, **notes, **measured}
-        files.publish_json(self.spark, receipt_path, receipt)
-        self.receipts.append(receipt)
-        log.info("merged into %s: %s", self.path, receipt)
-        return receipt
+        return self._commit(self.latest["parts"], changes, measures, batch=batch, **notes)
 
     def compact(self) -> dict:
-        """Store the current rows as one version, after which readers need none of the earlier data folders."""
-        return self.merge(f"compaction-{self.version}", with_action(self.read(), "insert"), compacted=True)
+        """Store the net effect of the newer folders as one. Much larger, older ones are left as they are."""
+        first = self._first_outgrown() or 0
+        kept, folded = self.latest["parts"][:first], [part for part, _ in self.latest["parts"][first:]]
+        changes = with_action(self._surviving(folded), "insert")
+        if kept:
+            superseded = self.changes(folded).where(f"{ACTION} != 'insert'").dropDuplicates(self._zoned_key)
+            changes = union_all([changes, with_action(superseded, "delete")])
+        return self._commit(kept, changes, None, batch=self.latest["batch"], compacted=True)
 
     def is_worth_compacting(self, min_merges: int) -> bool:
-        """Whether enough merges have piled up, and enough data to pay for rewriting the table."""
-        first = self._base_version(self.version)
-        sizes = [receipt["bytes"] for receipt in self.receipts if receipt["version"] >= first]
-        return len(sizes) >= max(min_merges, 2) and sum(sizes[1:]) >= COMPACTION_GROWTH * sizes[0]
+        """Whether enough folders have piled up, and enough data to pay for rewriting some of them."""
+        return len(self.latest["parts"]) >= min_merges and self._first_outgrown() is not None
 
-    def _base_version(self, last: int) -> int:
-        """The earliest version that a reader of version `last` needs."""
-        compactions = [receipt["version"] for receipt in self.receipts if receipt.get("compacted")]
-        return max((version for version in compactions if version <= last), default=1)
+    @property
+    def _zoned_key(self) -> list[str]:
+        return [ZONE, *self.key] if self.zone else self.key
+
+    def _first_outgrown(self) -> int | None:
+        sizes = [size for _, size in self.latest["parts"]]
+        return next((n for n in range(len(sizes) - 1) if sum(sizes[n + 1 :]) >= COMPACTION_GROWTH * sizes[n]), None)
+
+    def _surviving(self, versions: Sequence[int], zones: DataFrame | None = None) -> DataFrame:
+        """The rows of these versions that no later one of them supersedes. What supersedes a row is in its zone."""
+        changes = self.changes(versions)
+        if zones is not None and versions:
+            wanted = ", ".join(str(zone) for (zone,) in zones.distinct().collect())
+            changes = changes.where(f"{ZONE} in ({wanted or 'null'})")
+        rows = changes.where(f"{ACTION} != 'delete'").alias("old")
+        if len(versions) > 1:
+            superseding = changes.where(f"{ACTION} != 'insert'").alias("new")
+            superseded = same_key("old", "new", self.key) & F.expr(f"old.{VERSION} < new.{VERSION}")
+            rows = rows.join(superseding, superseded, "left_anti")
+        return rows.selectExpr(*self.schema.names)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/data/{VERSION}={version}"
 
+    def _receipt_path(self, version: int) -> str:
+        return f"{self.path}/receipts/{version:010d}.json"
+
+    def _commit(self, parts: list, changes: DataFrame, measures: Mapping[str, str] | None, **notes: object) -> dict:
+        version = self.version + 1
+        if files.exists(self.spark, self._receipt_path(version)):
+            raise FileExistsError(f"{self.path} was changed by another job since it was opened")
+        measured = self._write(changes, self._folder(version), measures)
+        parts = [*parts, [version, files.total_bytes(self.spark, self._folder(version))]]
+        receipt = {"version": version, **notes, **measured, "parts": parts}
+        files.publish_json(self.spark, self._receipt_path(version), receipt)
+        self.latest = receipt
+        log.info("merged into %s: %s", self.path, receipt)
+        return receipt
+
     def _write(self, changes: DataFrame, folder: str, measures: Mapping[str, str] | None) -> dict:
         observation = Observation()
         if measures:
             # No shuffle follows, and Spark counts each task of a final stage once even if it is retried.
             changes = changes.observe(observation, F.to_json(F.struct(*named(**measures))).alias("json"))
         rows, order = changes.selectExpr(*self.schema.names, ACTION), self.sort_by
-        if self.dated_by:
-            rows, order = rows.withColumn(DAY, F.to_date(self.dated_by)), [DAY, *order]
-        replacing_writer(rows.sortWithinPartitions(ACTION, *order), folder).parquet(folder, partitionBy=ACTION)
+        if self.zone:
+            rows, order = rows.withColumn(ZONE, F.expr(f"int({self.zone})")), [ZONE, *order]
+        replacing_writer(rows.sortWithinPartitions(ACTION, *order), folder, [ACTION]).parquet(folder)
         return json.loads(observation.get["json"]) if measures else {}
 
 

@@ -1,22 +1,35 @@
 """The one way in which a job replaces its earlier output."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillbook.sources import files
 
 ROWS_PER_FILE = 5_000_000
 
-# What Spark leaves at the top of an output folder, whether or not the write was finished.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+# What Spark leaves beside partition folders, whether or not the write was finished.
+_SPARK_FILES = "_SUCCESS,_temporary,part-[0-9]*c[0-9][0-9][0-9]*,.part-*.crc,._SUCCESS.crc"
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer in Spark's overwrite mode, refused where the path holds anything but a Spark output.
+def replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer in Spark's overwrite mode, refused unless all that the path holds is such a write's output.
 
     Overwrite mode empties its target, so a mistyped path must not reach it.
     """
     spark = rows.sparkSession
-    if files.exists(spark, path) and not files.has_match(spark, f"{path}/{_SPARK_OUTPUT}"):
-        if not files.is_folder(spark, path) or files.has_match(spark, f"{path}/*"):
-            raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE)
+    if files.exists(spark, path) and not (files.is_folder(spark, path) and _is_output(spark, path, partition_by)):
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def _is_output(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    """Whether every entry, at every level, is one of Spark's files or a folder of that level's partition column."""
+    level = files.glob_escaped(path)
+    for column in [*partition_by, None]:
+        fitting = f"{_SPARK_FILES},{column}=*" if column else _SPARK_FILES
+        if files.count_matches(spark, f"{level}/*") != files.count_matches(spark, f"{level}/{{{fitting}}}"):
+            return False
+        level = f"{level}/{column}=*"
+    return True

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import INPUT_TABLES
@@ -29,10 +28,10 @@ def write_table(
 
     A search for one value of a column in `bloom_filters` skips the row groups that lack it.
     """
-    writer = replacing_writer(rows, path)
+    writer = replacing_writer(rows, path, partition_by)
     for column in bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -46,22 +45,3 @@ def write_tables(
     ]
     spark = next(iter(tables.values())).sparkSession
     return dict(zip(tables, run_together(spark, writes)))
-
-
-def write_clustered(
-    rows: DataFrame,
-    path: str,
-    sort_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    bloom_filters: Sequence[str] = (),
-) -> DataFrame:
-    """Replace the table at `path`, laid out for selective reads, and return it as stored.
-
-    This does the work of database indexes. A filter on `partition_by` opens only the matching
-    folders. Within them, each file covers its own range of `sort_by`, so filters on those columns
-    skip files, row groups and pages by their statistics. A hash of the whole row breaks ties, which
-    lets a dominant value spread over many tasks. Finding the ranges takes an extra pass over the rows.
-    """
-    layout = [*partition_by, *sort_by]
-    clustered = rows.repartitionByRange(*layout, F.xxhash64(*rows.columns)).sortWithinPartitions(*layout)
-    return write_table(clustered, path, partition_by, bloom_filters)
