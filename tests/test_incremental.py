@@ -2,10 +2,21 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
-from tests.support import Stop, assert_same_table, delivery, duck, expected, stopping_at, tuples, write_inputs
+from tests.support import (
+    Stop,
+    assert_same_table,
+    delivery,
+    duck,
+    expected,
+    stopping_at,
+    tuples,
+    write_inputs,
+    write_parquet,
+)
 from tillbook import schemas
 from tillbook.operators.frames import small_frame
 from tillbook.plans import incremental, queries
@@ -15,6 +26,7 @@ from tillbook.plans.summary import compare_summary, refresh_monthly_summary, sum
 from tillbook.quality import queries as quality
 from tillbook.quality.dates import MalformedDateError
 from tillbook.sources import files
+from tillbook.sources.extracts import read_raw_csv
 from tillbook.sources.parquet import read_input
 
 
@@ -35,6 +47,30 @@ def test_a_stopped_load_resumes_and_a_grown_quarter_is_merged_again(spark, odd_f
     assert (latest.batch, latest.inserted_rows, latest.replaced_rows) == ("2024-Q1", 1, 0)
 
 
+def test_two_till_files_of_equal_length_both_load_and_a_replay_changes_nothing(spark, tmp_path):
+    sales = incremental.sales_table(spark, f"{tmp_path}/sales")
+    for day, ids, quantity in [("monday", "ABC", 1), ("tuesday", "CDE", 2)]:
+        lines = [",".join(schemas.TRANSACTIONS.names), *(f"{sale},,,,,,{quantity},,,,,,,," for sale in ids)]
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "transactions.csv").write_text("\n".join(lines))
+    for day in ["monday", "tuesday", "monday"]:
+        incremental.merge_deliveries(sales, day, read_raw_csv(spark, f"{tmp_path}/{day}", "transactions"))
+    stored = sales.read().select("transaction_id", "quantity")
+    assert sorted(tuples(stored)) == [("A", 1), ("B", 1), ("C", 1), ("D", 2), ("E", 2)] and sales.version == 2
+
+
+def test_a_backlog_reads_the_table_once_and_its_log_is_measured_on_the_files(spark, tmp_path):
+    sales = incremental.sales_table(spark, str(tmp_path))
+    quarters = [delivery(month, received_at=datetime(2024, month, 1)) for month in (1, 4, 7)]
+    with mock.patch.object(sales, "read", wraps=sales.read) as read:
+        incremental.load_by_quarter(sales, small_frame(spark, quarters, schemas.DELIVERIES))
+    assert read.call_count == 1
+    stray = [delivery(99, total_amount="100.00")]
+    write_parquet(tmp_path / "data" / "merge_version=2" / "merge_action=insert" / "stray.parquet", stray, sales.schema)
+    totals = incremental.load_log(sales).select("stored_rows", "stored_revenue")
+    assert tuples(totals) == [(1, Decimal("10.80")), (3, Decimal("121.60")), (4, Decimal("132.40"))]
+
+
 def test_the_summary_rewrites_changed_months_and_drops_emptied_ones(spark, tmp_path):
     sales = incremental.sales_table(spark, f"{tmp_path}/sales")
     summary = summary_table(spark, f"{tmp_path}/summary")
@@ -53,7 +89,7 @@ def test_the_summary_rewrites_changed_months_and_drops_emptied_ones(spark, tmp_p
     ]
     assert arrive(*originals) == {"2024-01", "2024-03", "2024-04"}
     assert arrive(*originals) == set()
-    rewritten = {row.year_month for row in summary.changes(2, summary.version).collect()}
+    rewritten = {row.year_month for row in summary.changes(range(2, summary.version + 1)).collect()}
     assert rewritten == {"2024-01", "2024-03", "2024-04"}
     total = Decimal("10.80")
     assert tuples(compare_summary(summary, sales_version=1).orderBy("year_month")) == [

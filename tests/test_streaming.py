@@ -38,7 +38,7 @@ def live(spark, odd_folder, tmp_path_factory):
 
     def reopen():
         opened = tables.every_table(spark, str(folder), Extracts.from_parquet(spark, odd_folder))
-        return [replace(live, compact_every=live.compact_every and 2) for live in opened]
+        return [replace(live, compact_at=2) for live in opened]
 
     land(folder, 1, rows[:700])
     land(folder, 2, rows[700:1800])
@@ -97,6 +97,24 @@ def test_a_sale_after_midnight_extends_the_visit_of_the_day_before(spark, tmp_pa
     assert tuples(found) == [(datetime(2024, 3, 1, 23, 50), datetime(2024, 3, 2, 0, 20), 2)]
 
 
+def test_a_file_that_lands_after_a_later_copy_of_its_sale_stops_the_feed(spark, tmp_path):
+    values = tables.customer_lifetime_value(spark, str(tmp_path))
+    land(tmp_path, 1, [delivery(9, transaction_id="t1", total_amount="99.00")])
+    land(tmp_path, 2, [delivery(1, total_amount="1.00")])
+    with pytest.raises(StreamingQueryException, match="out of order: ingest_seq 1 "):
+        catch_up(spark, tmp_path, [values])
+    assert values.table.version == 1
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_a_growing_table_is_compacted(spark, tmp_path):
+    untimed = replace(tables.untimed_sales(spark, str(tmp_path)), compact_at=3)
+    for number in range(5):
+        land(tmp_path, number, [delivery(number, transaction_time="late")])
+    start_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", [untimed], bytes_per_batch=1).awaitTermination()
+    assert untimed.table.latest["batch"].endswith("/4") and len(untimed.table.latest["parts"]) < 3
+    assert sorted(tuples(untimed.table.read().select("ingest_seq"))) == [(number,) for number in range(5)]
+
+
 def test_a_job_run_again_reads_only_the_files_that_landed_since(spark, odd_folder, tmp_path):
     rows = pq.read_table(f"{odd_folder}/raw_transactions.parquet").sort_by("ingest_seq").to_pylist()
     for number, part in enumerate([rows[:1500], rows[1500:]]):

@@ -1,20 +1,21 @@
 """Merging deliveries into the stored sales batch by batch, instead of rebuilding the table."""
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.functions import dates
-from tillbook.model.enrich import dedup_transactions
-from tillbook.operators.frames import named, small_frame
-from tillbook.sources.merge_table import ACTION, MergeTable
+from tillbook.functions import dates, money
+from tillbook.operators.dedup import first_per_key
+from tillbook.operators.frames import named, small_frame, union_all
+from tillbook.sources.merge_table import ACTION, VERSION, MergeTable
 from tillbook.sources.parquet import write_table
 from tillbook.sources.scratch import working_folder
 
 # What a receipt says about the delivered rows. Together these recognise a batch that was merged before.
-_FINGERPRINT = {"received_rows": "count(*)", "checksum": "bit_xor(xxhash64(ingest_seq))"}
+_FINGERPRINT = {
+    "received_rows": "count(*)",
+    "checksum": f"string(sum(cast(xxhash64(to_json(struct({', '.join(schemas.DELIVERIES.names)}))) as decimal(20))))",
+}
 
 # A replaced sale changes both the month that it enters and the one that it leaves.
 _MONTHS_OF_CHANGE = f"if({ACTION} = 'update', array(year_month, old_year_month), array(year_month))"
@@ -23,19 +24,16 @@ _MONTHS_OF_CHANGE = f"if({ACTION} = 'update', array(year_month, old_year_month),
 _EFFECT = {
     "inserted_rows": f"count_if({ACTION} = 'insert')",
     "replaced_rows": f"count_if({ACTION} = 'update')",
-    "added_amounts": "count(total_amount) - count(old_total_amount)",
-    "added_revenue": "string(coalesce(sum(total_amount), 0) - coalesce(sum(old_total_amount), 0))",
+    "highest_seq": "coalesce(max(ingest_seq), 0)",
     "changed_months": f"array_distinct(flatten(collect_set({_MONTHS_OF_CHANGE})))",
 }
 
-_LOAD_LOG = schemas.columns(
+_BATCHES = schemas.columns(
+    version=schemas.LONG,
     batch=schemas.TEXT,
     received_rows=schemas.LONG,
     inserted_rows=schemas.LONG,
     replaced_rows=schemas.LONG,
-    ignored_rows=schemas.LONG,
-    stored_rows=schemas.LONG,
-    stored_revenue=schemas.MONEY,
 )
 
 
@@ -46,73 +44,92 @@ def sales_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def merge_deliveries(sales: MergeTable, batch: str, deliveries: DataFrame) -> dict:
-    """Merge one batch of delivered rows and return its receipt. The same rows again get the same receipt."""
-    fingerprint = deliveries.agg(*named(**_FINGERPRINT)).first().asDict()
-    return _earlier_receipt(sales, fingerprint) or _merge(sales, batch, deliveries, fingerprint)
+    """Merge one batch of delivered rows and return its receipt. The very same rows again get the same receipt.
+
+    Rows straight from the tills, which have no `received_at`, are numbered anew in every delivery. They
+    are moved behind all that is stored, so that the copy which came first is the one that counts.
+    """
+    fingerprint, earlier = deliveries.agg(*named(**_FINGERPRINT)).first().asDict(), _batches(sales)
+    if receipt := _receipt_of(fingerprint, earlier):
+        return receipt
+    following = max((receipt["highest_seq"] + 1 for receipt in earlier), default=0)
+    numbered = deliveries.withColumn("ingest_seq", F.expr(f"ingest_seq + if(received_at is null, {following}L, 0)"))
+    changes = _changes_by_period(sales, numbered.withColumn("period", F.lit(0)))
+    return sales.merge(batch, changes, _EFFECT, **fingerprint)
 
 
 def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
     """Merge the deliveries quarter by quarter of arrival, oldest first, and return the `load_log`.
 
     A quarter is skipped if exactly its rows were merged before, so a stopped load goes on where it
-    was, and a quarter that has grown since is merged again.
+    was, and a quarter that has grown since is merged again. All pending quarters are decided together,
+    so the stored table is read once however many there are.
     """
     arrivals = deliveries.withColumn("period", F.expr("year(received_at) * 10 + quarter(received_at)"))
-    pending = {}
+    pending, earlier = {}, _batches(sales)
     for row in arrivals.groupBy("period").agg(*named(**_FINGERPRINT)).collect():
         batch, fingerprint = f"{row.period // 10:04d}-Q{row.period % 10}", {name: row[name] for name in _FINGERPRINT}
-        if not _earlier_receipt(sales, fingerprint):
+        if not _receipt_of(fingerprint, earlier):
             pending[row.period] = batch, fingerprint
     if pending:
         with working_folder(sales.spark, "quarters") as folder:
-            # One pass files the quarters apart, so that each merge reads only its own.
-            filed = write_table(arrivals.where(F.col("period").isin(*pending)), f"{folder}/rows", ["period"])
+            changes = _changes_by_period(sales, arrivals.where(F.col("period").isin(*pending)))
+            filed = write_table(changes, f"{folder}/changes", ["period"])
             for period, (batch, fingerprint) in sorted(pending.items()):
-                _merge(sales, batch, filed.where(f"period = {period}"), fingerprint)
-    verify_totals(sales)
+                sales.merge(batch, filed.where(f"period = {period}"), _EFFECT, **fingerprint)
     return load_log(sales)
 
 
 def load_log(sales: MergeTable) -> DataFrame:
-    """One row per finished batch: what became of its rows, and the table's size and revenue after it."""
-    return small_frame(sales.spark, _log_entries(sales), _LOAD_LOG)
+    """One row per finished batch: what became of its rows, and the table's size and revenue after it.
+
+    Size and revenue are measured on the stored rows of all versions, in one pass: each row adds what it
+    holds and takes away what the row that it replaces held.
+    """
+    batches = _batches(sales)
+    stored = sales.changes([receipt["version"] for receipt in batches])
+    replaced = F.lag(F.struct("total_amount")).over(Window.partitionBy("transaction_id").orderBy(VERSION))
+    steps = named(
+        rows="count_if(old is null)",
+        amounts="count(total_amount) - count(old.total_amount)",
+        revenue="coalesce(sum(total_amount), 0) - coalesce(sum(old.total_amount), 0)",
+    )
+    growth = stored.withColumn("old", replaced).groupBy(*named(version=VERSION)).agg(*steps)
+    log = small_frame(sales.spark, batches, _BATCHES).join(growth, "version", "left")
+    so_far = "over (order by version)"
+    totals = named(
+        ignored_rows="received_rows - inserted_rows - replaced_rows",
+        stored_rows=f"coalesce(sum(rows) {so_far}, 0)",
+        stored_revenue=money.cents(f"if(sum(amounts) {so_far} > 0, sum(revenue) {so_far}, null)"),
+    )
+    return log.select(*_BATCHES.names, *totals).orderBy("version").drop("version")
 
 
-def verify_totals(sales: MergeTable) -> None:
-    """Measure the stored table, and fail unless it has the rows and revenue that its receipts add up to."""
-    log = _log_entries(sales)
-    expected = (log[-1]["stored_rows"], log[-1]["stored_revenue"]) if log else (0, None)
-    measured = tuple(sales.read().selectExpr("count(*)", "sum(total_amount)").first())
-    if measured != expected:
-        raise RuntimeError(f"{sales.path} holds rows and revenue {measured}, but its receipts say {expected}")
+def _batches(sales: MergeTable) -> list[dict]:
+    return [receipt for receipt in sales.receipts() if not receipt.get("compacted")]
 
 
-def _earlier_receipt(sales: MergeTable, fingerprint: dict) -> dict | None:
-    return next((receipt for receipt in sales.receipts if fingerprint.items() <= receipt.items()), None)
+def _receipt_of(fingerprint: dict, receipts: list[dict]) -> dict | None:
+    return next((receipt for receipt in receipts if fingerprint.items() <= receipt.items()), None)
 
 
-def _merge(sales: MergeTable, batch: str, deliveries: DataFrame, fingerprint: dict) -> dict:
+def _changes_by_period(sales: MergeTable, arrivals: DataFrame) -> DataFrame:
+    """What each `period` does to the table if all are merged in order.
+
+    A period's first row of a transaction counts if its `ingest_seq` is below that of the stored row,
+    whose null period sorts first, and those of all earlier periods.
+    """
     first_rows = (
-        dedup_transactions(deliveries)
+        first_per_key(arrivals, ["transaction_id", "period"], "ingest_seq")
         .withColumn("day", dates.strict_date("transaction_date"))
         .withColumn("year_month", dates.year_month("day"))
     )
-    changes = sales.plan_upsert(
-        first_rows, replace_if="new.ingest_seq < old.ingest_seq", keep_old=["total_amount", "year_month"]
+    stored = sales.rows_for(first_rows.select("transaction_id")).select("transaction_id", "ingest_seq", "year_month")
+    before = Window.partitionBy("transaction_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        union_all([first_rows, stored])
+        .withColumn("old", F.min(F.struct("ingest_seq", "year_month")).over(before))
+        .where("period is not null and (old is null or ingest_seq < old.ingest_seq)")
+        .withColumn(ACTION, F.expr("if(old is null, 'insert', 'update')"))
+        .selectExpr(*sales.schema.names, ACTION, "old.year_month as old_year_month", "period")
     )
-    return sales.merge(batch, changes, _EFFECT, **fingerprint)
-
-
-def _log_entries(sales: MergeTable) -> list[dict]:
-    """The batches' receipts, each with the table's totals carried forward to it."""
-    entries, rows, amounts, revenue = [], 0, 0, Decimal(0)
-    for receipt in sales.receipts:
-        if receipt.get("compacted"):
-            continue
-        rows += receipt["inserted_rows"]
-        amounts += receipt["added_amounts"]
-        revenue += Decimal(receipt["added_revenue"])
-        ignored = receipt["received_rows"] - receipt["inserted_rows"] - receipt["replaced_rows"]
-        totals = {"ignored_rows": ignored, "stored_rows": rows, "stored_revenue": revenue if amounts else None}
-        entries.append(receipt | totals)
-    return entries

@@ -26,7 +26,7 @@ def refresh_monthly_summary(sales: MergeTable, summary: MergeTable) -> set[str |
     A month that loses all its sales is removed. Distinct customers cannot be patched, so a changed
     month is counted again from its sales; the other months are neither read nor written.
     """
-    seen = max((receipt.get("sales_version", 0) for receipt in summary.receipts), default=0)
+    seen = next((receipt["sales_version"] for receipt in summary.receipts() if "sales_version" in receipt), 0)
     months = _months_changed_after(sales, seen)
     if months:
         is_changed = _is_one_of(months)
@@ -43,8 +43,8 @@ def refresh_monthly_summary(sales: MergeTable, summary: MergeTable) -> set[str |
 
 def compare_summary(summary: MergeTable, sales_version: int) -> DataFrame:
     """The current summary beside its figures at an earlier version of the sales, and which months `changed`."""
-    refreshes = [receipt for receipt in summary.receipts if "sales_version" in receipt]
-    earlier = max((refresh["version"] for refresh in refreshes if refresh["sales_version"] <= sales_version), default=0)
+    refreshes = (receipt for receipt in summary.receipts() if "sales_version" in receipt)
+    earlier = next((refresh["version"] for refresh in refreshes if refresh["sales_version"] <= sales_version), 0)
     return (
         summary.read()
         .alias("now")
@@ -59,8 +59,7 @@ def compare_summary(summary: MergeTable, sales_version: int) -> DataFrame:
 
 
 def _months_changed_after(table: MergeTable, version: int) -> set[str | None]:
-    later = [receipt for receipt in table.receipts if receipt["version"] > version]
-    return {month for receipt in later for month in receipt.get("changed_months", [])}
+    return {month for receipt in table.receipts(after=version) for month in receipt.get("changed_months", [])}
 
 
 def _is_one_of(months: Collection[str | None]) -> Column:

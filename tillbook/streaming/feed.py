@@ -1,7 +1,7 @@
 """The live feed: one streaming query that tells sales from resent copies and serves any number of tables.
 
 There is no watermark, on purpose. Copies must be recognised and late sales counted however late they
-come, so the state store keeps three numbers for every transaction id ever seen.
+come, so the state store keeps four numbers for every transaction id ever seen.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +20,15 @@ from tillbook.sources.merge_table import MergeTable
 from tillbook.sources.parquet import read_table, write_table
 from tillbook.sources.scratch import working_folder
 
-# That state outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+COMPACT_AT = 20
+
+# A backlog is taken in micro-batches of about this size, so that a stop loses at most one of them.
+BYTES_PER_BATCH = 64 * 2**30
+
+# More milliseconds than have passed since 1970 at any time that a feed will see.
+_ERA = 10**14
+
+# The state outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,26 +43,26 @@ class LiveTable:
     """A stored table and the way a micro-batch changes it.
 
     `changes` gets the batch's delivered rows, with the columns `reads` and a flag `is_sale`, and
-    returns the input of `MergeTable.merge`. A table whose rows get replaced is compacted at most every
-    `compact_every` batches, so that reading it does not slow down over time.
+    returns the input of `MergeTable.merge`. Once the table has `compact_at` folders the newer ones are
+    compacted, so that reading it does not slow down over time.
     """
 
     table: MergeTable
     reads: Sequence[str]
     changes: Callable[[DataFrame], DataFrame]
-    compact_every: int | None = None
+    compact_at: int = COMPACT_AT
 
     def apply(self, arrivals: DataFrame, feed_id: str, batch_id: int) -> None:
         """Merge a micro-batch. Spark replays a batch after a stop; a table that has it already skips it."""
-        batch = f"{feed_id}/{batch_id}"
-        if self.table.has_batch(batch):
+        batch, last = f"{feed_id}/{batch_id}", self.table.latest["batch"]
+        if last == batch:
             return
         if batch_id == 0 and self.table.version:
             raise RuntimeError(f"{self.table.path} was filled from another checkpoint")
-        if batch_id > 0 and not self.table.has_batch(f"{feed_id}/{batch_id - 1}"):
+        if batch_id > 0 and last != f"{feed_id}/{batch_id - 1}":
             raise RuntimeError(f"{self.table.path} has missed earlier batches of this feed")
         self.table.merge(batch, self.changes(arrivals))
-        if self.compact_every and self.table.is_worth_compacting(self.compact_every):
+        if self.table.is_worth_compacting(self.compact_at):
             self.table.compact()
 
 
@@ -65,15 +73,17 @@ def start_feed(
     tables: Sequence[LiveTable],
     interval: str | None = None,
     files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep `tables` current with the Parquet files that land, in `ingest_seq` order, under `landing`.
 
     With an `interval` such as '1 minute' the query runs until it is stopped; without, it catches up
-    and ends. The checkpoint and the tables belong together: keep or discard them as one.
+    and ends. The checkpoint and the tables belong together: keep or discard them as one. A batch
+    holds `files_per_batch` files if that is given, and else `bytes_per_batch`. It fails before any table
+    has changed if it brings a lower `ingest_seq` for a sale that was counted earlier.
     """
-    reader = spark.readStream.schema(schemas.DELIVERIES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.schema(schemas.DELIVERIES).options(**limit)
     needed = {"ingest_seq", "transaction_id"}.union(*(live.reads for live in tables))
     deliveries = reader.parquet(landing).selectExpr(*(name for name in schemas.DELIVERIES.names if name in needed))
 
@@ -113,11 +123,19 @@ def _first_sightings(deliveries: DataFrame) -> DataFrame:
     id to one task. An aggregation keeps the right one and combines copies before the shuffle. In a
     stream, `current_timestamp` is the micro-batch's own time, which a replay after a stop repeats.
     """
-    stamped = deliveries.withColumn("batch_time", F.current_timestamp())
+    stamped = deliveries.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+    # One number holds both the lowest `ingest_seq` and the time of the first batch that had it.
+    lowest_since = f"pmod(min(cast(ingest_seq as decimal(19)) * {_ERA}BD + batch_time), {_ERA}BD)"
     seen = stamped.groupBy("transaction_id").agg(
-        *named(ingest_seq="min(ingest_seq)", is_sighting="min(batch_time) = max(batch_time)")
+        *named(
+            ingest_seq="min(ingest_seq)",
+            is_sighting="min(batch_time) = max(batch_time)",
+            is_overtaken=f"{lowest_since} > min(batch_time)",
+        )
     )
-    return seen.where("is_sighting").select("ingest_seq", "is_sighting")
+    complaint = F.format_string("files landed out of order: ingest_seq %d came after a later copy", "ingest_seq")
+    checked = F.when(F.col("is_overtaken"), F.raise_error(complaint)).otherwise(F.col("is_sighting"))
+    return seen.where(checked).select("ingest_seq", "is_sighting")
 
 
 def _flag_sales(batch: DataFrame) -> DataFrame:

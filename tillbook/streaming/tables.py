@@ -17,7 +17,11 @@ from tillbook.sources.extracts import Extracts
 from tillbook.sources.merge_table import ACTION, MergeTable, with_action
 from tillbook.streaming.feed import LiveTable
 
-COMPACT_EVERY = 20
+# Customers are stored in this many zones by a hash of their id, so a small batch reads few of them.
+CUSTOMER_ZONES = 2**14
+
+# The zone of the visits that go on past midnight. No day has this number.
+_OVERNIGHT = 2**31 - 1
 
 _MOMENT = ("transaction_date", "transaction_time")
 
@@ -55,7 +59,7 @@ def hourly_store_revenue(spark: SparkSession, output: str, late_after_hours: int
         store_id=TEXT, hour_start=TIMESTAMP, transactions=LONG, revenue=MONEY, late_transactions=LONG
     )
     key = ["store_id", "hour_start"]
-    table = MergeTable(spark, f"{output}/hourly_store_revenue", schema, key, dated_by="hour_start")
+    table = MergeTable(spark, f"{output}/hourly_store_revenue", schema, key, zone="unix_date(date(hour_start))")
     is_late = f"received_at > transaction_datetime + interval {late_after_hours:d} hours"
 
     def changes(arrivals: DataFrame) -> DataFrame:
@@ -65,14 +69,14 @@ def hourly_store_revenue(spark: SparkSession, output: str, late_after_hours: int
         )
         return _fold_in(
             key,
-            table.rows_for(added, since=_first_day_affected(table, sales)),
+            table.rows_for(added),
             added,
             transactions="sum(transactions)",
             revenue=money.total("revenue"),
             late_transactions="sum(late_transactions)",
         )
 
-    return LiveTable(table, [*_MOMENT, "store_id", "total_amount", "received_at"], changes, COMPACT_EVERY)
+    return LiveTable(table, [*_MOMENT, "store_id", "total_amount", "received_at"], changes)
 
 
 def untimed_sales(spark: SparkSession, output: str) -> LiveTable:
@@ -103,7 +107,8 @@ def customer_lifetime_value(spark: SparkSession, output: str) -> LiveTable:
         last_purchase=DATE,
         customer_tenure_days=INT,
     )
-    table = MergeTable(spark, f"{output}/customer_lifetime_value", schema, key=["customer_id"])
+    zone = f"pmod(hash(customer_id), {CUSTOMER_ZONES})"
+    table = MergeTable(spark, f"{output}/customer_lifetime_value", schema, key=["customer_id"], zone=zone)
 
     def changes(arrivals: DataFrame) -> DataFrame:
         added = enrich.customer_lifetime_value(_sales(arrivals))
@@ -118,7 +123,7 @@ def customer_lifetime_value(spark: SparkSession, output: str) -> LiveTable:
             customer_tenure_days="datediff(max(last_purchase), min(first_purchase))",
         )
 
-    return LiveTable(table, ["transaction_date", "customer_id", "total_amount"], changes, COMPACT_EVERY)
+    return LiveTable(table, ["transaction_date", "customer_id", "total_amount"], changes)
 
 
 def customer_visits(spark: SparkSession, output: str, gap_minutes: int = 30) -> LiveTable:
@@ -131,7 +136,8 @@ def customer_visits(spark: SparkSession, output: str, gap_minutes: int = 30) ->
     schema = schemas.columns(
         customer_id=TEXT, store_id=TEXT, visit_start=TIMESTAMP, visit_end=TIMESTAMP, transactions=LONG, revenue=MONEY
     )
-    table = MergeTable(spark, f"{output}/customer_visits", schema, key=[*visitor, "visit_start"], dated_by="visit_end")
+    zone = f"if(date(visit_start) = date(visit_end), unix_date(date(visit_end)), {_OVERNIGHT})"
+    table = MergeTable(spark, f"{output}/customer_visits", schema, key=[*visitor, "visit_start"], zone=zone)
     gap = f"interval {gap_minutes:d} minutes"
 
     def changes(arrivals: DataFrame) -> DataFrame:
@@ -144,14 +150,15 @@ def customer_visits(spark: SparkSession, output: str, gap_minutes: int = 30) ->
             "total_amount as revenue",
         )
         reach = spans.groupBy(*visitor).agg(*named(since=f"min(visit_start) - {gap}", until=f"max(visit_end) + {gap}"))
-        stored = table.read(since=_first_day_affected(table, sales, gap_minutes))
+        days = f"sequence(unix_date(date(visit_start - {gap})), unix_date(date(visit_end + {gap})))"
+        stored = table.read(zones=spans.selectExpr(f"explode(array_append({days}, {_OVERNIGHT}))"))
         touched = stored.join(reach, visitor).where("visit_end >= since and visit_start <= until")
         visits = merge_spans(
             union_all([spans, touched]), visitor, "visit_start", "visit_end", gap_minutes, ["transactions", "revenue"]
         ).withColumn("revenue", money.cents("revenue"))
         return union_all([with_action(touched, "delete"), with_action(visits, "insert")])
 
-    return LiveTable(table, [*_MOMENT, *visitor, "total_amount"], changes, COMPACT_EVERY)
+    return LiveTable(table, [*_MOMENT, *visitor, "total_amount"], changes)
 
 
 def quality_monitor(spark: SparkSession, output: str, masters: Extracts) -> LiveTable:
@@ -178,7 +185,7 @@ def quality_monitor(spark: SparkSession, output: str, masters: Extracts) -> Live
         return _fold_in(table.key, table.rows_for(added), added, **{name: f"sum({name})" for name in checks})
 
     reads = ["transaction_date", "total_amount", "received_at", *masters.masters()]
-    return LiveTable(table, reads, changes, COMPACT_EVERY)
+    return LiveTable(table, reads, changes)
 
 
 def _needed_by(arrivals: DataFrame, masters: Extracts) -> Extracts:
@@ -195,15 +202,6 @@ def _timed_sales(arrivals: DataFrame) -> DataFrame:
     return enrich.add_datetime(_sales(arrivals)).where("transaction_datetime is not null")
 
 
-def _first_day_affected(table: MergeTable, sales: DataFrame, reach_minutes: int = 0) -> Column | None:
-    """The day before which a batch's sales change nothing, so that the table's older history is not read."""
-    if not table.version:
-        return None
-    earliest = f"min(transaction_datetime) - interval {reach_minutes:d} minutes"
-    (day_number,) = sales.selectExpr(f"unix_date(date({earliest}))").first()
-    return F.date_from_unix_date(F.lit(day_number))
-
-
 def _fold_in(key: Sequence[str], stored: DataFrame, added: DataFrame, **combine: Column | str) -> DataFrame:
     """The changes that combine a batch's totals with the stored totals of the same keys."""
     action = {ACTION: f"if(count({ACTION}) > 0, 'update', 'insert')"}
