@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import customers, measures, prices, products, rfm, sketches, stores, trading
+from tillbook.analytics import customers, measures, prices, products, refunds, rfm, sketches, stores, trading
 from tillbook.model import history
 from tillbook.model.star import Star
 from tillbook.sources.parquet import read_input
@@ -242,6 +242,11 @@ def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return prices.revenue_bridge(star.sales, star.products)
 
 
+def refund_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases that each refund reverses, and the refunded units that no purchase covers."""
+    return refunds.refund_allocation(Star.from_parquet(spark, folder).sales)
+
+
 def discount_response(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, how many more units a sale has for each point of discount."""
     return prices.discount_response(Star.from_parquet(spark, folder).sales_with("category"))
