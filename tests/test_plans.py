@@ -1,13 +1,15 @@
 """Queries are planned the way that large tables need: narrow scans, few shuffles and no row-by-row work."""
 
 import re
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import physical_plan, sample_folder
+from tests.support import physical_plan, sample_folder, tuples
 from tillbook import catalog
 from tillbook.model.star import Star
+from tillbook.operators import pairs
 from tillbook.plans.load import store_tables
 from tillbook.session import settings
 from tillbook.sources.extracts import Extracts
@@ -48,6 +50,27 @@ def test_enriching_shuffles_the_sales_once_while_the_catalogue_is_small(spark):
     assert plan_of(spark, "enrich_transactions").count("Exchange hashpartitioning") == 1
 
 
+def test_counting_the_tables_takes_no_join_and_no_sort(cluster):
+    plan = plan_of(cluster, "table_counts")
+    assert not re.search("Join|Window|Sort", plan) and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rare_items_are_dropped_before_the_pairing(spark):
+    members = spark.range(2000).selectExpr("id % 2 as group", "if(id < 4, id div 2, id) as item")
+    with mock.patch.object(pairs, "_pairs_in_small_groups", wraps=pairs._pairs_in_small_groups) as pairing:
+        found = pairs.frequent_pairs(members, min_groups=2)
+    assert pairing.call_args.args[0].count() == 4
+    assert tuples(found.select("item_a", "item_b", "shared", "all_groups")) == [(0, 1, 2, 2)]
+
+
+def test_the_hot_keys_of_all_dimensions_are_found_in_one_pass(cluster):
+    star = Star.from_parquet(cluster, sample_folder("sf0.001"))
+    frames = type(star.sales)
+    with mock.patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sampling:
+        plan = physical_plan(star.fact_sales)
+    assert sampling.call_count == 1 and "map(" not in plan
+
+
 def test_a_selective_audit_shuffles_two_columns_of_the_other_deliveries(cluster):
     plan = plan_of(cluster, "amount_reconciliation", "formatted")
     assert "ReadSchema: struct<ingest_seq:bigint,transaction_id:string>" in plan and "Window" not in plan

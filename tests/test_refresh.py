@@ -6,12 +6,14 @@ from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stop, assert_same_table, expected, physical_plan, stopping_at, tuples
 from tillbook import cli
 from tillbook.model.star import Star
-from tillbook.plans import exports, load
+from tillbook.plans import exports, load, report
+from tillbook.plans.audit import stored_findings
 from tillbook.plans.load import store_tables
 from tillbook.plans.refresh import StageFailedError, full_refresh
 from tillbook.plans.warehouse import IncompleteWarehouseError, open_warehouse
@@ -37,7 +39,7 @@ def extracts(spark, odd_folder, tmp_path_factory) -> Path:
 def refreshed(spark, extracts, tmp_path_factory):
     """A refresh that was stopped in the middle of its last stage and started again."""
     output = tmp_path_factory.mktemp("output")
-    with stopping_at(exports, "write_csv", call=4), pytest.raises(StageFailedError) as failure:
+    with stopping_at(exports, "export_csv", call=4), pytest.raises(StageFailedError) as failure:
         full_refresh(spark, str(extracts), str(output))
     before_restart = listing(output / "warehouse")
     summary = full_refresh(spark, str(extracts), str(output))
@@ -74,11 +76,36 @@ def test_the_stored_tables_and_findings_are_right(spark, output, odd_folder):
         (stored.audit("quality"), "data_quality_report"),
         (stored.audit("dates"), "parse_dates"),
         (stored.audit("profile"), "dataset_profile"),
+        (stored_findings(spark, str(output)), "stored_findings"),
         (spark.read.parquet(f"{output}/report/product_ranking").drop("position"), "product_ranking"),
     ]:
         assert_same_table(rows.toArrow(), expected(odd_folder, statement))
 
 
+def test_every_summary_from_the_rollups_equals_that_from_the_sales(spark, output, odd_folder):
+    for dataset in [*output.glob("report/*"), *output.glob("charts/*")]:
+        assert_same_table(pq.read_table(dataset).drop_columns("position"), expected(odd_folder, dataset.name))
+    for name in ("monthly_summary", "subcategory_performance", "store_performance", "kpi_summary", "date_dimension"):
+        (path,) = (output / "exports" / name).glob("*.csv")
+        wanted = [["" if v is None else str(v) for v in row.values()] for row in expected(odd_folder, name).to_pylist()]
+        with path.open(newline="", encoding="utf-8") as file:
+            assert sorted(list(csv.reader(file))[1:]) == sorted(wanted)
+
+
+def test_reports_and_charts_do_not_read_the_sales(spark, output):
+    stored = open_warehouse(spark, f"{output}/warehouse")
+    datasets = report.report_sections(stored) | report.charts(stored)
+    read = "".join(file for dataset in datasets.values() for file in dataset.rows.inputFiles())
+    assert "/rollups/" in read and "/transactions/" not in read and "/fact_sales/" not in read
+
+
+def test_the_command_line_shows_stored_findings_or_says_that_there_are_none(spark, output, tmp_path, capsys):
+    assert cli.main(["audit", str(output)]) == 0
+    assert "duplicates_removed" in capsys.readouterr().out
+    assert cli.main(["audit", str(tmp_path)]) == 1
+    assert "holds no finished load" in capsys.readouterr().err
+
+
 def test_outputs_are_stored_in_reading_order(spark, output):
     positions = [row.position for row in spark.read.parquet(f"{output}/charts/revenue_trend").collect()]
     assert positions == sorted(positions)

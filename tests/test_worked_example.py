@@ -1,6 +1,6 @@
 """Eight deliveries whose results were worked out by hand, as a check on both Spark and the DuckDB statements."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
@@ -9,7 +9,7 @@ from tests.support import delivery, tuples, write_inputs
 from tillbook.analytics import measures, prices, products, rfm, stores, trading
 from tillbook.model.pricing import add_amounts
 from tillbook.model.star import Star
-from tillbook.quality import checks
+from tillbook.quality import checks, dates
 
 FIELDS = "transaction_id transaction_date customer_id product_id store_id quantity discount_percentage".split()
 FIELDS += ["unit_price", "net_amount", "total_amount"]
@@ -100,12 +100,28 @@ def test_units_sold_counts_sales_and_unlisted_products_are_not_ranked(star):
 
 
 def test_the_bridge_values_this_years_units_at_last_years_price(star):
-    assert sorted(tuples(prices.revenue_bridge(star.sales, star.products))) == [
+    assert tuples(prices.revenue_bridge(star.sales, star.products).orderBy("year", "category")) == [
+        (None, 2023, 0, 0, 0, 8, 8),
         ("Books", 2023, 20, 10, -13, 0, 17),
+        ("Toys", 2023, 0, 0, 0, D("18.90"), D("18.90")),
+        (None, 2024, 8, 0, 0, -8, 0),
+        ("Books", 2024, 17, 0, 0, -17, 0),
         ("Toys", 2024, D("18.90"), 0, D("-1.99"), 0, D("16.91")),
     ]
 
 
+def test_the_bridge_explains_the_whole_chains_change(star):
+    steps = prices.revenue_bridge(star.sales, star.products)
+    explained = steps.selectExpr("year", "volume_effect + price_effect + assortment_effect as change")
+    assert dict(tuples(explained.groupBy("year").sum("change"))) == {2023: D("23.90"), 2024: D("-26.99")}
+
+
+def test_a_share_of_late_arrivals_is_unknown_until_its_day_has_come(spark, tmp_path):
+    folder = write_inputs(tmp_path, raw_transactions=[delivery(1), delivery(2, received_at=datetime(2024, 4, 10))])
+    (march,) = dates.late_arrivals(Star.from_parquet(spark, folder).sales).collect()
+    assert (march.received_pct_day_0, march.received_pct_day_7, march.received_pct_day_30) == (50, 50, None)
+
+
 def test_stock_lasts_as_long_as_the_recent_rate_allows(star):
     stocked = star.products.selectExpr("product_id", "2 as stock_quantity")
     cover = products.stock_cover(star.sales, stocked, date(2023, 1, 29), recent_days=10)

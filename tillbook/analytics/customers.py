@@ -67,7 +67,7 @@ def sales_by_historic_tier(sales: DataFrame) -> DataFrame:
             transactions="count(*)",
             customers="count(distinct customer_id)",
             revenue=measures.revenue(),
-            avg_transaction_value=measures.mean_value(),
+            avg_transaction_value=measures.mean_value(sales),
         )
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
+from tillbook.model.rollups import over
 from tillbook.operators.frames import named
 
 # The measures of the BI model.
@@ -26,9 +27,9 @@ def profit() -> Column:
     return money.total("profit")
 
 
-def mean_value() -> Column:
+def mean_value(sales: DataFrame) -> Column:
     """The mean total of a sale."""
-    return money.mean("total_amount")
+    return money.ratio("sum(total_amount)", over(sales, "count(total_amount)"))
 
 
 def margin_on_revenue() -> Column:
@@ -42,9 +43,9 @@ def margin_on_net() -> Column:
     return F.when(has_net, money.percent("sum(profit)", "sum(net_amount)")).otherwise(money.cents("0"))
 
 
-def mean_margin() -> Column:
+def mean_margin(sales: DataFrame) -> Column:
     """The plain mean of the sales' own margins: a small sale weighs as much as a large one."""
-    return money.mean("profit_margin")
+    return money.ratio("sum(profit_margin)", over(sales, "count(profit_margin)"))
 
 
 def share_of_all(column: str, places: int = 2) -> Column:

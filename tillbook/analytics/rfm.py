@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import measures
 from tillbook.functions import money
+from tillbook.model.rollups import over
 from tillbook.operators.frames import named
 from tillbook.operators.ordered import tile, with_position
 from tillbook.session import run_together
@@ -49,11 +50,11 @@ def rfm_scores(sales: DataFrame, as_of: date = REPORT_DATE, recency_from: Recenc
     """
     if recency_from not in ("first", "last"):
         raise ValueError(f"recency_from must be 'first' or 'last', not {recency_from!r}")
-    purchase = "min(transaction_date)" if recency_from == "first" else "max(transaction_date)"
+    purchase = over(sales, "min(transaction_date)" if recency_from == "first" else "max(transaction_date)")
     customers = sales.groupBy("customer_id").agg(
         *named(
             recency_days=f"datediff(date '{as_of}', {purchase})",
-            frequency="count(transaction_id)",
+            frequency=over(sales, "count(transaction_id)"),
             monetary_value=measures.revenue(),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import measures
 from tillbook.functions import dates, money
+from tillbook.model.rollups import over
 from tillbook.operators.frames import named
 
 # The years of the heat map unless a caller names others.
@@ -28,11 +29,11 @@ def overall_performance(sales: DataFrame, period: Period = "month_of_year") -> D
     """
     periods = sales.groupBy(_period_key(period)).agg(
         *named(
-            transactions="count(transaction_id)",
+            transactions=over(sales, "count(transaction_id)"),
             customers="count(distinct customer_id)",
             revenue=measures.revenue(),
             profit=measures.profit(),
-            mean_value=measures.mean_value(),
+            mean_value=measures.mean_value(sales),
             margin=measures.margin_on_revenue(),
         )
     )
@@ -105,11 +106,11 @@ def monthly_summary(sales: DataFrame) -> DataFrame:
     """Sales, customers, revenue, profit and margin per month, ascending after a row for undated sales."""
     totals = sales.groupBy(_period_key("year_month")).agg(
         *named(
-            total_transactions="count(*)",
+            total_transactions=over(sales, "count(*)"),
             unique_customers="count(distinct customer_id)",
             total_revenue=measures.revenue(),
             total_profit=measures.profit(),
-            avg_transaction_value=measures.mean_value(),
+            avg_transaction_value=measures.mean_value(sales),
             profit_margin_pct=measures.margin_on_revenue(),
         )
     )
@@ -124,7 +125,8 @@ def seasonality(sales: DataFrame) -> DataFrame:
 
     The mean number of sales drops its fraction. Undated sales show as a row with revenue only.
     """
-    yearly = sales.groupBy("year", "month").agg(*named(revenue=measures.revenue(), transactions="count(*)"))
+    totals = named(revenue=measures.revenue(), transactions=over(sales, "count(*)"))
+    yearly = sales.groupBy("year", "month").agg(*totals)
     means = named(
         month_name=dates.month_name("month"),
         avg_monthly_revenue=money.mean("revenue"),
@@ -136,14 +138,15 @@ def seasonality(sales: DataFrame) -> DataFrame:
 def day_of_week_sales(sales: DataFrame) -> DataFrame:
     """The number and mean value of sales from Monday to Sunday, then of undated sales."""
     days = sales.groupBy("day_of_week").agg(
-        *named(transaction_count="count(*)", avg_transaction_value=measures.mean_value())
+        *named(transaction_count=over(sales, "count(*)"), avg_transaction_value=measures.mean_value(sales))
     )
     return days.orderBy(F.expr(WEEKDAY).asc_nulls_last())
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:
     """Sales and revenue per payment method. The share is of the number of sales, not of revenue."""
-    methods = sales.groupBy("payment_method").agg(*named(transaction_count="count(*)", revenue=measures.revenue()))
+    totals = named(transaction_count=over(sales, "count(*)"), revenue=measures.revenue())
+    methods = sales.groupBy("payment_method").agg(*totals)
     shares = methods.withColumn("transaction_share_pct", measures.share_of_all("transaction_count", places=1))
     return shares.orderBy(*measures.highest_first("revenue", "payment_method"))
 
@@ -154,10 +157,10 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     indicators = [
         ("Total Revenue", "Currency", measures.revenue()),
         ("Total Profit", "Currency", measures.profit()),
-        ("Total Transactions", "Count", money.cents("count(*)")),
+        ("Total Transactions", "Count", money.cents(over(sales, "count(*)"))),
         ("Unique Customers", "Count", money.cents("count(distinct customer_id)")),
-        ("Average Transaction Value", "Currency", measures.mean_value()),
-        ("Average Profit Margin", "Percentage", measures.mean_margin()),
+        ("Average Transaction Value", "Currency", measures.mean_value(sales)),
+        ("Average Profit Margin", "Percentage", measures.mean_margin(sales)),
     ]
     rows = [
         F.struct(*named(kpi_name=F.lit(name), kpi_value=value, kpi_type=F.lit(kind)))
@@ -171,8 +174,8 @@ def kpi_yoy(sales: DataFrame) -> DataFrame:
     cards = {
         "Total Revenue": measures.revenue(),
         "Total Profit": measures.profit(),
-        "Transactions": money.cents("count(*)"),
-        "Avg Order Value": measures.mean_value(),
+        "Transactions": money.cents(over(sales, "count(*)")),
+        "Avg Order Value": measures.mean_value(sales),
         "Customers": money.cents("count(distinct customer_id)"),
         "Profit Margin": measures.margin_on_revenue(),
     }

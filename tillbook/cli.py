@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
 from tillbook.analytics.rfm import REPORT_DATE
-from tillbook.plans import exports, report
+from tillbook.plans import erasure, exports, report
+from tillbook.plans.audit import stored_findings
+from tillbook.plans.deliveries import merge_delivery
 from tillbook.plans.load import load_warehouse
 from tillbook.plans.refresh import StageFailedError, full_refresh
-from tillbook.plans.warehouse import IncompleteWarehouseError, open_warehouse
+from tillbook.plans.warehouse import LOOKUP_COLUMNS, IncompleteWarehouseError, open_warehouse
 from tillbook.quality.dates import MalformedDateError
 from tillbook.session import session_builder
 from tillbook.sources.csv import write_csv
 from tillbook.sources.extracts import Extracts
-from tillbook.sources.parquet import write_table
+from tillbook.sources.parquet import read_input, write_table
 from tillbook.streaming.feed import start_feed
 from tillbook.streaming.tables import every_table
 
@@ -41,6 +43,10 @@ _ARGUMENTS = {
     "extracts": {"help": "folder with transactions.csv, customers.csv, products.csv and stores.csv"},
     "warehouse": {"help": "the warehouse folder"},
     "output": {"help": "folder to write to"},
+    "loaded": {"help": "the output folder of a refresh, or a warehouse folder"},
+    "exports": {"help": "the folder of the warehouse's CSV exports"},
+    "column": {"choices": LOOKUP_COLUMNS, "help": "what to look the sales up by"},
+    "value": {"help": "the exact id, or a day as yyyy-MM-dd"},
     "statement": {"help": "SQL over customers, products, stores, transactions and fact_sales"},
     "query": {"choices": catalog.queries(), "metavar": "query", "help": "a name from the list command"},
     "job": {"choices": catalog.jobs(), "metavar": "job", "help": "a name that the list command marks as a job"},
@@ -87,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help=_list.__doc__)
     add("refresh", _refresh, "extracts", "output", "--strict", "--as-of")
     add("load", _load, "extracts", "warehouse", "--strict", "--parquet")
+    add("audit", _audit, "loaded")
+    add("merge", _merge, "tables", "warehouse")
+    add("erase", _erase, "tables", "warehouse", "exports")
+    add("lookup", _lookup, "warehouse", "column", "value", "--output", "--csv")
     add("report", _report, "warehouse", "output", "--as-of")
     add("charts", _charts, "warehouse", "output", "--as-of")
     add("export", _export, "warehouse", "output")
@@ -109,6 +119,7 @@ def _list() -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run load, report, charts and export on a folder of CSV extracts."""
     _show(full_refresh(spark, args.extracts, args.output, args.strict, args.as_of))
+    _show(stored_findings(spark, args.output), "findings")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +131,28 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(warehouse.control_totals(), "tables")
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what the latest finished load found, without loading again."""
+    _show(stored_findings(spark, args.loaded))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the sales, customers and products in csv_records.parquet into a warehouse."""
+    records = read_input(spark, args.tables, "csv_records")
+    _show(merge_delivery(open_warehouse(spark, args.warehouse), records).control_totals())
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the accounts that customer_updates.parquet closes from a warehouse and its exports."""
+    closed = erasure.closed_accounts(read_input(spark, args.tables, "customer_updates"))
+    _show(erasure.erase_customers(open_warehouse(spark, args.warehouse), args.exports, closed))
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the sales of one store, customer, product or day from a warehouse."""
+    _deliver(open_warehouse(spark, args.warehouse).sales_of(args.column, args.value), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and print the executive report of a warehouse."""
     _publish(report.report_sections(open_warehouse(spark, args.warehouse), args.as_of), args.output)

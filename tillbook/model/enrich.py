@@ -6,8 +6,10 @@ every total agrees with the tills; the quality checks report them.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillbook.functions import dates, money
+from tillbook.model.rollups import over
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named
 from tillbook.sources.scratch import staged
@@ -29,7 +31,9 @@ def only_sales(picked: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def type_date(rows: DataFrame, column: str) -> DataFrame:
-    """Turn a text column into a date; anything but a real yyyy-MM-dd day becomes null."""
+    """Turn a text column into a date; anything but a real yyyy-MM-dd day becomes null. Dates stay as they are."""
+    if isinstance(rows.schema[column].dataType, DateType):
+        return rows
     return rows.withColumn(column, dates.strict_date(column))
 
 
@@ -70,12 +74,13 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
 
     These describe the past and are no forecast. Sales without a customer belong to nobody.
     """
+    first, last = over(sales, "min(transaction_date)"), over(sales, "max(transaction_date)")
     metrics = named(
-        total_purchases="count(transaction_id)",
+        total_purchases=over(sales, "count(transaction_id)"),
         lifetime_value=money.total_or_zero("total_amount"),
-        first_purchase="min(transaction_date)",
-        last_purchase="max(transaction_date)",
-        customer_tenure_days="datediff(max(transaction_date), min(transaction_date))",
+        first_purchase=first,
+        last_purchase=last,
+        customer_tenure_days=f"datediff({last}, {first})",
     )
     return sales.where("customer_id is not null").groupBy("customer_id").agg(*metrics)
 

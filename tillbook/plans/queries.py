@@ -14,16 +14,21 @@ from tillbook.analytics.rfm import REPORT_DATE
 from tillbook.functions.dates import strict_date
 from tillbook.model.enrich import dedup_transactions, type_date
 from tillbook.model.star import Star
-from tillbook.operators.frames import named
+from tillbook.operators.frames import named, union_all
 from tillbook.operators.sampling import stratified_thin, weighted_assign
-from tillbook.plans import exports, incremental, report, summary
+from tillbook.plans import erasure, exports, incremental, report, summary
 from tillbook.plans.customer_updates import CustomerDimension
+from tillbook.plans.deliveries import merge_delivery
 from tillbook.plans.ingest import ingest_feed
-from tillbook.plans.load import store_tables
-from tillbook.plans.warehouse import Warehouse, open_warehouse
+from tillbook.plans.load import load_warehouse, store_tables
+from tillbook.plans.warehouse import LOOKUP_COLUMNS, Warehouse, holds_load_of, open_warehouse
+from tillbook.quality.totals import table_counts
 from tillbook.schemas import DELIVERIES
-from tillbook.sources.parquet import read_input, write_clustered, write_table
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources import files
+from tillbook.sources.clustered import write_clustered
+from tillbook.sources.extracts import EXTRACT_NAMES, Extracts
+from tillbook.sources.parquet import read_input, write_table
+from tillbook.sources.scratch import scratch_folder, staged
 
 # The percentage of each month's sales that the seasonal sample keeps; other months are kept whole.
 SEASONAL_KEEP_PCT = {11: 70, 12: 70}
@@ -50,36 +55,77 @@ SUPPLIER_OVERVIEW = """
 def executive_report(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Store the warehouse, publish the report's seven sections from it and list their rows."""
-    output = output or scratch_folder(spark, "report")
-    sections = report.report_sections(_stored_warehouse(spark, folder, output), as_of)
-    return report.outline(report.publish(sections, f"{output}/report"), "section")
+    """Publish the report's seven sections from the stored warehouse and list their rows."""
+    warehouse, output = _stored_warehouse(spark, folder, output)
+    return report.outline(report.publish(report.report_sections(warehouse, as_of), f"{output}/report"), "section")
 
 
 def chart_datasets(spark: SparkSession, folder: str, output: str | None = None, as_of: date = REPORT_DATE) -> DataFrame:
-    """Store the warehouse, publish the eight chart datasets from it and list their rows."""
-    output = output or scratch_folder(spark, "charts")
-    charts = report.charts(_stored_warehouse(spark, folder, output), as_of)
-    return report.outline(report.publish(charts, f"{output}/charts"), "chart")
+    """Publish the eight chart datasets from the stored warehouse and list their rows."""
+    warehouse, output = _stored_warehouse(spark, folder, output)
+    return report.outline(report.publish(report.charts(warehouse, as_of), f"{output}/charts"), "chart")
 
 
 def bi_export_bundle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the warehouse, export it as nine CSV datasets and return their manifest."""
-    output = output or scratch_folder(spark, "exports")
-    written = exports.export_bundle(_stored_warehouse(spark, folder, output), f"{output}/exports")
-    return exports.manifest(written, f"{output}/exports")
+    """Export the stored warehouse as nine CSV datasets and return their manifest."""
+    warehouse, output = _stored_warehouse(spark, folder, output)
+    return exports.manifest(exports.export_bundle(warehouse, f"{output}/exports"), f"{output}/exports")
 
 
 def warehouse_sql(
     spark: SparkSession, folder: str, output: str | None = None, statement: str = SUPPLIER_OVERVIEW
 ) -> DataFrame:
-    """Store the warehouse and answer a SQL statement over its tables, by default a supplier overview."""
-    return _stored_warehouse(spark, folder, output or scratch_folder(spark, "sql")).sql(statement)
+    """Answer a SQL statement over the stored warehouse's tables, by default a supplier overview."""
+    return _stored_warehouse(spark, folder, output)[0].sql(statement)
+
+
+def warehouse_lookup(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    store_id: str = "STORE007",
+    customer_id: str = "CUST000012",
+    product_id: str = "PROD00007",
+    transaction_date: date = date(2024, 11, 30),
+) -> DataFrame:
+    """Fetch the sales of one store, one customer, one product and one day from the stored warehouse."""
+    warehouse, _ = _stored_warehouse(spark, folder, output)
+    shown = "transaction_id transaction_date customer_id product_id store_id quantity total_amount profit".split()
+    return union_all(
+        warehouse.sales_of(column, value).select(F.lit(column).alias("lookup_column"), *shown)
+        for column, value in zip(LOOKUP_COLUMNS, [store_id, customer_id, product_id, transaction_date])
+    )
+
+
+def warehouse_delivery_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the delivered CSV records into the stored warehouse, and compare its tables before and after."""
+    warehouse, _ = _stored_warehouse(spark, folder, output)
+    before = staged(table_counts(warehouse.tables())).withColumnRenamed("record_count", "previous_count")
+    merged = merge_delivery(warehouse, read_input(spark, folder, "csv_records"))
+    return before.join(merged.control_totals(), "table_name")
 
 
-def _stored_warehouse(spark: SparkSession, folder: str, output: str) -> Warehouse:
-    store_tables(Star.from_parquet(spark, folder), f"{output}/warehouse")
-    return open_warehouse(spark, f"{output}/warehouse")
+def customer_erasure(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Erase the closed accounts from the stored warehouse and its exports, and tell what is left."""
+    warehouse, output = _stored_warehouse(spark, folder, output)
+    closed = erasure.closed_accounts(read_input(spark, folder, "customer_updates"))
+    return erasure.erase_customers(warehouse, f"{output}/exports", closed)
+
+
+def _stored_warehouse(spark: SparkSession, folder: str, output: str | None) -> tuple[Warehouse, str]:
+    """The warehouse of the folder's tables, and the output folder that it lies in.
+
+    A finished load of the same files is used as it is, with whatever was merged or erased since. A
+    scratch warehouse, whose findings nobody could open, is stored without the checks.
+    """
+    if output is None:
+        output = scratch_folder(spark, "warehouse")
+        return store_tables(Star.from_parquet(spark, folder), f"{output}/warehouse"), output
+    root = f"{output}/warehouse"
+    inputs = files.fingerprint(spark, *(f"{folder}/raw_{name}.parquet" for name in EXTRACT_NAMES))
+    if holds_load_of(spark, root, inputs):
+        return open_warehouse(spark, root), output
+    return load_warehouse(Extracts.from_parquet(spark, folder), root, inputs=inputs), output
 
 
 def export_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ def full_refresh(
     """
     stages = _stages(spark, extracts, output, strict, as_of)
     progress_file = f"{output}/_progress.json"
-    run = {"extracts": _fingerprint(spark, extracts), "strict": strict, "as_of": str(as_of)}
+    inputs = files.fingerprint(spark, *(f"{extracts}/{name}.csv" for name in EXTRACT_NAMES))
+    run = {"extracts": inputs, "strict": strict, "as_of": str(as_of)}
     earlier = files.read_json(spark, progress_file) or {}
     was_interrupted = earlier.get("run") == run and len(earlier["finished"]) < len(stages)
     finished = earlier["finished"] if was_interrupted else {}
@@ -55,7 +56,7 @@ def full_refresh(
             continue
         log.info("%s starts", stage)
         try:
-            finished[stage] = dict(table_counts(produce()).collect())
+            finished[stage] = dict(produce().collect())
         except Exception as error:
             raise StageFailedError(stage, error) from error
         files.write_json(spark, progress_file, {"run": run, "finished": finished})
@@ -70,23 +71,18 @@ def full_refresh(
 
 def _stages(
     spark: SparkSession, extracts: str, output: str, strict: bool, as_of: date
-) -> dict[str, Callable[[], dict[str, DataFrame]]]:
-    """The stages in their order. Each returns its stored outputs by name."""
+) -> dict[str, Callable[[], DataFrame]]:
+    """The stages in their order. Each returns the names and record counts of its stored outputs."""
     root = f"{output}/warehouse"
     warehouse = cache(lambda: open_warehouse(spark, root))
 
-    def publish(datasets: dict[str, report.Dataset], folder: str) -> dict[str, DataFrame]:
-        return {name: dataset.rows for name, dataset in report.publish(datasets, f"{output}/{folder}").items()}
+    def publish(datasets: dict[str, report.Dataset], folder: str) -> DataFrame:
+        published = report.publish(datasets, f"{output}/{folder}")
+        return table_counts({name: dataset.rows for name, dataset in published.items()})
 
     return {
-        "warehouse_load": lambda: load_warehouse(Extracts.from_csv(spark, extracts), root, strict).tables(),
+        "warehouse_load": lambda: load_warehouse(Extracts.from_csv(spark, extracts), root, strict).audit("tables"),
         "executive_report": lambda: publish(report.report_sections(warehouse(), as_of), "report"),
         "chart_datasets": lambda: publish(report.charts(warehouse(), as_of), "charts"),
-        "bi_export_bundle": lambda: exports.export_bundle(warehouse(), f"{output}/exports"),
+        "bi_export_bundle": lambda: table_counts(exports.export_bundle(warehouse(), f"{output}/exports")),
     }
-
-
-def _fingerprint(spark: SparkSession, extracts: str) -> int | None:
-    """A hash of the extract files' names, sizes and times."""
-    paths = [path for name in EXTRACT_NAMES if files.exists(spark, path := f"{extracts}/{name}.csv")]
-    return files.listing(spark, *paths).selectExpr("bit_xor(xxhash64(file, length, modified))").first()[0]

@@ -1,4 +1,4 @@
-"""The executive report and the chart datasets, computed from the stored warehouse."""
+"""The executive report and the chart datasets, computed from the stored warehouse's rollups."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -34,32 +34,34 @@ class Dataset:
 
 def report_sections(warehouse: Warehouse, as_of: date = rfm.REPORT_DATE) -> dict[str, Dataset]:
     """The report's seven sections. Customers are scored as seen from `as_of`."""
-    sales, fact = warehouse.transactions, warehouse.fact_sales
+    sums = warehouse.sums
+    ranking = products.product_ranking(sums.products, warehouse.products)
     return {
-        "overall_performance": Dataset(trading.overall_performance(sales), None, "total_revenue"),
-        "yoy_revenue": Dataset(trading.yoy_revenue(sales), "year_month", "current_revenue", "year_month desc"),
-        "product_ranking": Dataset(products.product_ranking(sales, warehouse.products), "product_id", "total_revenue"),
-        "category_performance": Dataset(products.category_performance(fact), "category", "revenue"),
+        "overall_performance": Dataset(trading.overall_performance(sums.customer_months), None, "total_revenue"),
+        "yoy_revenue": Dataset(trading.yoy_revenue(sums.days), "year_month", "current_revenue", "year_month desc"),
+        "product_ranking": Dataset(ranking, "product_id", "total_revenue"),
+        "category_performance": Dataset(products.category_performance(sums.products), "category", "revenue"),
         "rfm_segments": Dataset(rfm.rfm_segments(warehouse.rfm_scores(as_of)), "segment", "total_segment_value"),
-        "regional_performance": Dataset(stores.regional_performance(fact), "region", "total_revenue"),
-        "seasonality": Dataset(trading.seasonality(sales), "month_name", "avg_monthly_revenue", "month"),
+        "regional_performance": Dataset(stores.regional_performance(sums.tills), "region", "total_revenue"),
+        "seasonality": Dataset(trading.seasonality(sums.days), "month_name", "avg_monthly_revenue", "month"),
     }
 
 
 def charts(warehouse: Warehouse, as_of: date = rfm.REPORT_DATE) -> dict[str, Dataset]:
     """The eight charts. The heat map ends with the year of `as_of`, which is also its amount."""
-    sales, catalogue = warehouse.transactions, warehouse.products
-    heatmap = trading.revenue_heatmap(sales, range(as_of.year - HEATMAP_YEARS + 1, as_of.year + 1))
-    weekdays = trading.day_of_week_sales(sales)
+    sums, catalogue = warehouse.sums, warehouse.products
+    heatmap = trading.revenue_heatmap(sums.days, range(as_of.year - HEATMAP_YEARS + 1, as_of.year + 1))
+    weekdays = trading.day_of_week_sales(sums.days)
+    best_sellers = products.top_products(sums.products, catalogue)
     return {
-        "revenue_trend": Dataset(trading.revenue_trend(sales), "month", "revenue", "month"),
-        "top_categories": Dataset(products.top_categories(sales, catalogue), "category", "revenue"),
-        "regional_distribution": Dataset(stores.regional_distribution(warehouse.fact_sales), "region", "revenue"),
+        "revenue_trend": Dataset(trading.revenue_trend(sums.days), "month", "revenue", "month"),
+        "top_categories": Dataset(products.top_categories(sums.products, catalogue), "category", "revenue"),
+        "regional_distribution": Dataset(stores.regional_distribution(sums.tills), "region", "revenue"),
         "rfm_segment_counts": Dataset(rfm.rfm_segment_counts(warehouse.rfm_scores(as_of)), "segment", "customer_count"),
         "revenue_heatmap": Dataset(heatmap, "month", f"revenue_{as_of.year}", "month"),
-        "top_products": Dataset(products.top_products(sales, catalogue), "product_short", "revenue", "revenue_rank"),
+        "top_products": Dataset(best_sellers, "product_short", "revenue", "revenue_rank"),
         "day_of_week_sales": Dataset(weekdays, "day_of_week", "transaction_count", f"{trading.WEEKDAY} nulls last"),
-        "payment_mix": Dataset(trading.payment_mix(sales), "payment_method", "revenue"),
+        "payment_mix": Dataset(trading.payment_mix(sums.tills), "payment_method", "revenue"),
     }
 
 

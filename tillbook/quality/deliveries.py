@@ -52,7 +52,7 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
 def check_feed(records: DataFrame, feed: str) -> DataFrame:
     """The feed's data records as in `parse_records`; a file without the right header is unfit as a whole."""
     own = records.where(F.col("feed") == feed)
-    accepted = own.where(_is_header(feed)).selectExpr("file_name", "true as header_ok").distinct()
+    accepted = own.where(is_header(feed)).selectExpr("file_name", "true as header_ok").distinct()
     data = lookup(own.where(_IS_DATA), accepted, "file_name", row_id="record_id")
     reason = F.expr("if(header_ok, reason, 'wrong or missing header')")
     return parse_records(data, feed).withColumn("reason", reason).drop("header_ok")
@@ -62,7 +62,7 @@ def csv_delivery_audit(records: DataFrame) -> DataFrame:
     """Per delivered file: whether its header fits, and its blank, good and rejected records."""
     known = [
         parse_records(records.where(F.col("feed") == feed), feed).select(
-            *records.columns, *named(is_header=_is_header(feed), fits="reason is null")
+            *records.columns, *named(is_header=is_header(feed), fits="reason is null")
         )
         for feed in FEEDS
     ]
@@ -78,5 +78,6 @@ def csv_delivery_audit(records: DataFrame) -> DataFrame:
     return files.withColumn("rejected_records", F.expr("data_records - good_records"))
 
 
-def _is_header(feed: str) -> Column:
+def is_header(feed: str) -> Column:
+    """Whether a record is the right header for the feed, in the right place."""
     return F.expr(f"line_no = 1 and record_text = '{','.join(FEEDS[feed].names)}'")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model.enrich import only_sales, type_date
-from tillbook.model.star import TABLE_TITLES, Star
+from tillbook.model.star import Star
 from tillbook.quality import checks, dates, deliveries, references, totals
 from tillbook.sources.extracts import Extracts
 from tillbook.sources.parquet import read_input, write_table
@@ -87,8 +87,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of records that a load would put into each of the five tables."""
-    star = Star.from_parquet(spark, folder)
-    return totals.table_counts({title: getattr(star, name) for name, title in TABLE_TITLES.items()})
+    return totals.expected_counts(Extracts.from_parquet(spark, folder))
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
