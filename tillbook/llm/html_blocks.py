@@ -15,10 +15,12 @@ FEATURES = (
     "next_link_density",
     "is_prose_tag",
     "is_title",
-    "in_furniture",
-    "steps_from_core",
+    "placement",
 )
 
+# What the markup says of a block's place. On a page without a container for its article, it is unknown.
+IN_FURNITURE, BESIDE_CORE, UNKNOWN, IN_CORE = range(4)
+
 # Elements by how they bear on the text. Any other element is inline and does not end a block.
 _UNSHOWN = frozenset("script style title noscript template textarea select button svg iframe object canvas".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
@@ -49,9 +51,13 @@ _END_OF = {name: re.compile(rf"</{name}\s*>|\Z", re.IGNORECASE) for name in _UNS
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+
+# A container with this share of the page's unlinked words holds the bulk of it.
+BULK = 0.7
 
-# The core is the innermost container that holds at least this share of the page's unlinked words.
-CORE_SHARE = 0.7
+# A title belongs to the innermost container that has this many further words.
+TITLED_WORDS = 20
 
 
 @dataclass(eq=False, slots=True)
@@ -66,7 +72,7 @@ class _Element:
     holds_article: bool = False
     words: int = 0
     blocks: int = 0
-    steps_from_core: int | None = None
+    placement: int = UNKNOWN
 
 
 class Block(NamedTuple):
@@ -81,12 +87,13 @@ class Block(NamedTuple):
 def described_blocks(html: str) -> list[tuple[str, tuple]]:
     """The text and the `FEATURES` of each block, in page order."""
     blocks, elements = _Cutter().cut(html)
-    _locate_core(blocks, elements)
+    _mark_furniture(blocks, elements)
+    _place_around(_core(blocks, elements), elements)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     described = []
     for (text, _, _, element), before, own, after in zip(blocks, shapes, shapes[1:], shapes[2:]):
-        place = element.name in _PROSE, element.name == "h1", element.furniture, element.steps_from_core
-        described.append((text, (*own, *before, *after, *place)))
+        markup = element.name in _PROSE, element.name == "h1", element.placement
+        described.append((text, (*own, *before, *after, *markup)))
     return described
 
 
@@ -127,7 +134,7 @@ class _Cutter:
         return self.blocks, self.elements
 
     def _add_text(self, text: str) -> None:
-        self.parts.append(unescape(text))
+        self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self.in_link:
             self.linked += len(self.parts[-1].split())
 
@@ -155,34 +162,51 @@ class _Cutter:
         self.in_link = self.in_link and name in _PROSE and name != "li"
 
 
-def _locate_core(blocks: list[Block], elements: list[_Element]) -> None:
-    """Set each element's `furniture` and `steps_from_core`: how far above the core its nearest common ancestor is.
+def _mark_furniture(blocks: list[Block], elements: list[_Element]) -> None:
+    """Hand the marks down. One such as class="has-sidebar" on a wrapper does not make the article furniture.
 
-    A mark such as class="has-sidebar" on a wrapper of the whole page does not make the article furniture.
+    A wrapper is what holds the page's own article or, if nothing would be left otherwise, its bulk.
     """
     _weigh(blocks, elements)
-    total = elements[0].words
-    for spared in (lambda element: element.holds_article, lambda element: element.words >= CORE_SHARE * total):
+    for spared in (lambda each: each.holds_article, lambda each: each.words >= BULK * elements[0].words):
         for element in elements[1:]:
             wrapper = element.name in ("div", "section", "form", "article") and spared(element)
             element.furniture = element.parent.furniture or (element.marked and not wrapper)
         unmarked = [block for block in blocks if not block.element.furniture]
         if any(element.in_article and not element.furniture for element in elements) or _has_prose(unmarked):
-            break
-    _weigh(unmarked, elements)
-
-    articles = [element for element in elements if element.name == "article" and not element.furniture]
-    mains = [element for element in elements if element.name == "main" and not element.furniture]
-    core = max(articles or mains, key=lambda element: element.words, default=None)
-    if core is None or (core.words < (1 - CORE_SHARE) * elements[0].words and not core.holds_article):
-        large = (e for e in elements if e.words >= CORE_SHARE * elements[0].words and e.blocks > 1 and not e.furniture)
-        core = [elements[0], *(e for e in large if e.name in _CONTAINERS or e.name == "td")][-1]
-    steps = 0
-    while core:
-        core.steps_from_core, core, steps = steps, core.parent, steps + 1
-    for element in elements:
-        if element.steps_from_core is None:
-            element.steps_from_core = element.parent.steps_from_core
+            return
+
+
+def _core(blocks: list[Block], elements: list[_Element]) -> _Element:
+    """The element that most likely is the article: one that says so, or the title's container, or the bulk's."""
+    _weigh([block for block in blocks if not block.element.furniture], elements)
+    page, *unmarked = (element for element in elements if not element.furniture)
+    articles = [element for element in unmarked if element.name == "article"]
+    article = max(articles, key=lambda element: (element.holds_article, element.words), default=None)
+    if article and (len(articles) == 1 or article.holds_article or article.words >= (1 - BULK) * page.words):
+        return article
+
+    title = max((element for element in unmarked if element.name == "h1"), key=lambda each: each.words, default=page)
+    main = next((element for element in unmarked if element.name == "main"), None)
+    titled = title
+    while titled.parent and titled is not main and titled.words < title.words + TITLED_WORDS:
+        titled = titled.parent
+    if main:
+        return titled if titled.in_article else main
+    core = inner = titled
+    for element in unmarked:
+        if element.parent is inner and element.words >= BULK * page.words and element.blocks > 1:
+            inner = element
+            core = element if element.name in ("body", "div", "td") else core
+    return core
+
+
+def _place_around(core: _Element, elements: list[_Element]) -> None:
+    is_flat = core.name in ("", "body")
+    elements[0].placement = UNKNOWN if is_flat else BESIDE_CORE
+    for element in elements[1:]:
+        inherited = IN_CORE if element is core and not is_flat else element.parent.placement
+        element.placement = IN_FURNITURE if element.furniture else inherited
 
 
 def _has_prose(blocks: list[Block]) -> bool:
