@@ -46,6 +46,9 @@ class Tokenizer:
         """The rows with `n_tokens` in place of `text`."""
         return map_texts(rows, "text", lambda text: (len(self.encode(text)),), "n_tokens long")
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_encoding": None}
+
     def _built(self) -> tiktoken.Encoding:
         if self._encoding is None:
             pairs = map(bytes.split, self._rank_lines.splitlines())

@@ -111,7 +111,7 @@ class Archive:
         lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
         headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         length = headers.get("content-length", "")
-        if not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+        if not (length.isdecimal() and len(length) < 20) or rest[int(length) :] != _BLANK_LINE:
             return None
         return Record(start, offset - len(inflater.unused_data), headers, rest[: int(length)])
 
