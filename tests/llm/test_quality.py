@@ -22,7 +22,7 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark):
 
     flipped = labels.withColumn("quality", F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
     docs = read(spark, folder, "documents").withColumns({"lang": F.lit("xx"), "source": F.lit("y")}).repartition(3)
-    again = fit_quality(docs, flipped).scored(docs.select("doc_id", "text"))
+    again = docs.select("doc_id", fit_quality(docs, flipped).score())
     assert dict(tuples(again)) == dict(tuples(scores.select("doc_id", "score")))
 
 
@@ -51,7 +51,7 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark):
     docs = odd_documents(spark)
     labelled = [(n, n % 2, None) for n in range(20)] + [(1, 0, 0), (2, None, 0), (None, 1, 0)]
     model = fit_quality(docs, frame(spark, TABLES["labels"], labelled))
-    scores = [row.score for row in model.scored(docs).collect()]
+    scores = [score for (score,) in docs.select(model.score()).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] and scores[3] == scores[4]
     assert model.accepted(docs).collect() == [row for row, score in zip(docs.collect(), scores) if score >= 0.3]
@@ -59,5 +59,5 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark):
 
 def test_without_anything_to_learn_from_the_odds_are_even(spark):
     model = fit_quality(documents(spark, []), frame(spark, TABLES["labels"], []))
-    assert model.scored(documents(spark, [(1, "any text")])).first().score == 0.5
+    assert tuples(documents(spark, [(1, "any text")]).select(model.score())) == [(0.5,)]
     assert model.accepted(documents(spark, [])).isEmpty()

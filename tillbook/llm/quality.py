@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.network import Network, fit_network
-from tillbook.llm.tasks import map_texts
+from tillbook.llm.tasks import map_texts, utf8_texts
 from tillbook.llm.word_vectors import POOLED_SIZE, learn_word_vectors, pooled
 from tillbook.operators.frames import named
 
@@ -29,18 +30,19 @@ class QualityModel:
     vectors: Broadcast
     network: Network
 
-    def scored(self, rows: DataFrame) -> DataFrame:
-        """The rows with `score`, the chance that the whole `text` is good, in place of the text."""
+    def score(self, text: Column | str = "text") -> Column:
+        """The chance that a whole text is good."""
 
-        def score(text: bytes) -> tuple[float]:
-            return (float(self.network.probability(pooled(text, self.vectors.value))),)
+        @F.arrow_udf("double")
+        def chances(texts: pa.Array) -> pa.Array:
+            inputs = (pooled(each, self.vectors.value) for each in utf8_texts(texts))
+            return pa.array([float(self.network.probability(each)) for each in inputs], pa.float64())
 
-        return map_texts(rows.drop("score"), "text", score, "score double")
+        return chances(text)
 
     def accepted(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score `threshold` or more, repeated ones too, with all their columns unchanged."""
-        scores = self.scored(docs.select(F.struct("*").alias("row"), "text"))
-        return scores.where(F.col("score") >= threshold).select("row.*")
+        return docs.where(self.score() >= threshold)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> QualityModel:

@@ -65,7 +65,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, from a classifier that has not seen the held-out labels."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    scores = quality.fit_quality(docs, read(spark, folder, "labels")).scored(docs)
+    scores = docs.withColumn("score", quality.fit_quality(docs, read(spark, folder, "labels")).score())
     verdict = named(held_out=quality.held_out(), score="score", predicted=f"int(score >= {quality.THRESHOLD}d)")
     return scores.select("doc_id", *verdict)
 
