@@ -1,10 +1,14 @@
 """The tree finds the article in layouts that it was not trained on. All pages are made up for the test."""
 
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 
-from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.llm.corpus import LONG_TEXT, duck, prose, with_clashing_columns
+from tests.support import frame, sample_folder, tuples
+from tillbook.llm.__main__ import main
 from tillbook.llm.decision_tree import decide, grow_tree
 from tillbook.llm.documents import TABLES
 from tillbook.llm.extraction import builtin_pages, extract_text, fit_tree, main_text, train_tree
@@ -15,8 +19,9 @@ MENU = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(6))
 LAYOUTS = {
     "semantic": "<header><p>{short}</header><nav><ul>{menu}</ul></nav><main><article><h1>{title}</h1>{body}</article>"
     "<section class='user-comments'><p>{long}</section></main><aside><p>{long}</aside><footer>{short}</footer>",
-    "named boxes": "<div id=topNav><ul>{menu}</ul></div><div class=cookieBar>{long}</div><div class=post><h1>{title}</h1>"
-    "{body}<div class='ad-slot'>{long}</div></div><div id=sidebar><p>{long}</div><div id=footer>{short}</div>",
+    "named boxes": "<div id=topNav><ul>{menu}</ul></div><div class=cookieBar>{long}</div><div class=post>"
+    "<h1>{title}</h1>{body}<div class='ad-slot'>{long}</div></div><div id=sidebar><p>{long}</div>"
+    "<div id=footer>{short}</div>",
     "nameless boxes": "<div><ul>{menu}</ul></div><div>{short}</div><div><div><h1>{title}</h1>{body}</div>"
     "<div><div><p>{long}</div><div><p>{long}</div></div></div><div>{short}</div>",
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<tr><td colspan=2>{short}</table>",
@@ -63,6 +68,16 @@ def test_odd_rows(spark):
     assert extract_text(frame(spark, TABLES["pages"], [])).isEmpty()
 
 
+def test_the_command_line_stores_the_article_of_every_sample_page(spark, tmp_path):
+    folder, wanted = sample_folder("sf0.01"), {}
+    for page in duck(folder, "FROM pages").to_pylist():
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = (unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("</?(?:p|h1)>", article))
+        wanted[page["page_id"]] = "\n".join(" ".join(words) for words in blocks if words)
+    main(["main_texts", folder, str(tmp_path)])
+    assert dict(tuples(spark.read.parquet(str(tmp_path)).select("page_id", "text"))) == wanted
+
+
 def test_a_tree_learns_from_the_table_that_it_is_given(spark):
     pages = [(f"<p>{prose(n, 30)}<p>{prose(n, 3)}", prose(n, 3)) for n in range(12)]
     tree = fit_tree(frame(spark, "html string, text string", [*pages[:10], (None, None)]))

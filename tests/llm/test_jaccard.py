@@ -33,8 +33,8 @@ def families() -> list[str]:
 def all_pairs(texts: list[str], width: int, threshold: float) -> tuple[list[set], list[tuple[int, int]]]:
     split = [text.lower().split() for text in texts]
     sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in split]
-    filled, least = [n for n, shingles in enumerate(sets) if shingles], Fraction(str(threshold))
-    return sets, [(a, b) for a, b in combinations(filled, 2) if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+    pairs, least = combinations((n for n, shingles in enumerate(sets) if shingles), 2), Fraction(str(threshold))
+    return sets, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.8), (1, 0.9)])

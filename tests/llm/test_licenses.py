@@ -74,7 +74,7 @@ def test_the_prefilter_and_the_sweep_agree_with_trying_every_rule_against_every_
             ]
             wanted = set()
             for start, end, confidence, n in found:
-                covering = [other for other in found if other[0] <= start and other[1] >= end and other[2] >= confidence]
+                covering = [each for each in found if each[0] <= start and each[1] >= end and each[2] >= confidence]
                 suppressed = any(other[:3] != (start, end, confidence) or other[3] < n for other in covering)
                 wanted.add((RULES[n].label, RULES[n].pattern, confidence, start, end, suppressed))
             assert set(SCANNER.scan(text.encode())[1]) == wanted and wanted, text

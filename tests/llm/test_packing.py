@@ -33,8 +33,8 @@ def by_trying_every_bin(pieces: list[tuple], capacity: int, max_per_source: int)
 
 @pytest.mark.parametrize("seed", range(12))
 def test_the_successor_search_finds_the_tightest_compatible_bin(seed):
-    draw = random.Random(seed)
-    pieces = [(draw.randint(1, 50), draw.choice([*"aaabc", None]), draw.choice([0, 0, 1, 2, 3, None])) for _ in range(200)]
+    draw, sources, clusters = random.Random(seed), [*"aaabc", None], [0, 0, 1, 2, 3, None]
+    pieces = [(draw.randint(1, 50), draw.choice(sources), draw.choice(clusters)) for _ in range(200)]
     assert list(best_fit(pieces, 50, 1 + seed % 3)) == by_trying_every_bin(pieces, 50, 1 + seed % 3)
 
 

@@ -16,7 +16,8 @@ from tillbook.llm.secret_scan import find_secrets, scan_secrets
 
 def der(tag: int, *parts: bytes) -> bytes:
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def integers(*numbers: int) -> bytes:

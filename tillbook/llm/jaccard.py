@@ -79,9 +79,10 @@ def similar_pairs(
         join = _Join(docs, words, threshold, tile, store)
         links = store(join.linked(join.pairs_across(join.sets.selectExpr("set_id", "set_id as component"))))
         for side in "ab":
-            ids = join.sets.selectExpr(f"set_id as {side}", f"identity.doc_id as {side}_id")
+            ids = join.sets.selectExpr(f"set_id as {side}", f"identity as {side}_id")
             links = lookup(links, ids, side, row_id="a, b")
-        pairs = links.select(*named(left_id="least(a_id, b_id)", right_id="greatest(a_id, b_id)"), "overlap", "similarity")
+        ends = named(left_id="least(a_id, b_id).doc_id", right_id="greatest(a_id, b_id).doc_id")
+        pairs = links.select(*ends, "overlap", "similarity")
         members = lookup(join.members, join.sets.selectExpr("digest", "identity as first"), "digest", row_id="identity")
         membership = members.selectExpr("identity.doc_id", "coalesce(first, identity).doc_id as representative_id")
         return staged(pairs), staged(membership)

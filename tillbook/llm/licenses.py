@@ -49,7 +49,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     empty text, repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
     scanner = Scanner(read_rules() if rules is None else rules)
-    found = map_texts(docs.select("doc_id", "text"), "text", scanner.scan, f"n_words long, detections array<{DETECTION}>")
+    texts = docs.select("doc_id", "text")
+    found = map_texts(texts, "text", scanner.scan, f"n_words long, detections array<{DETECTION}>")
     return found.selectExpr(
         "*",
         "array_sort(array_distinct(filter(detections, found -> not found.suppressed).label)) as labels",

@@ -14,7 +14,7 @@ BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit li
 
 # The curated sources by domain. Any other source counts as web.
 CURATED_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "encyclopedias": ("src1", "src2", "src3"),
     "books": ("src4", "src5"),
     "news": ("src6", "src7", "src8", "src9"),
 }
@@ -22,7 +22,7 @@ CURATED_SOURCES = {
 # As many tokens as the corpus has, with more of the curated domains and of the smaller languages.
 RECIPE = mixing.Recipe(
     domain_of_source={source: domain for domain, sources in CURATED_SOURCES.items() for source in sources},
-    domain=mixing.Weights({"web": 0.45, "reference": 0.2, "books": 0.15, "news": 0.2}),
+    domain=mixing.Weights({"web": 0.45, "encyclopedias": 0.2, "books": 0.15, "news": 0.2}),
     lang=mixing.Weights({"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, other=0.02),
 )
 
@@ -66,8 +66,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, from a classifier that has not seen the held-out labels."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     scores = docs.withColumn("score", quality.fit_quality(docs, read(spark, folder, "labels")).score())
-    verdict = named(held_out=quality.held_out(), score="score", predicted=f"int(score >= {quality.THRESHOLD}d)")
-    return scores.select("doc_id", *verdict)
+    outcome = named(held_out=quality.held_out(), score="score", predicted=f"int(score >= {quality.THRESHOLD}d)")
+    return scores.select("doc_id", *outcome)
 
 
 def packed_sequences(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:

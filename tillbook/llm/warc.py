@@ -35,7 +35,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     header `Page-ID` unless it is null, and a null url is written as about:blank. Other columns are
     ignored, and no rows give no files. A file appears under its name only when it is complete.
     """
-    if files.has_match(pages.sparkSession, f"{folder}/*"):
+    if files.has_match(pages.sparkSession, f"{files.glob_escaped(folder)}/*"):
         raise FileExistsError(f"{folder} is not empty")
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     # Equality goes by SHA-256, since different payloads with one SHA-1 are in circulation.

@@ -61,11 +61,17 @@ def likeness(left: Column, right: Column) -> Column:
 def matches(left: Column, right: Column) -> Column:
     """Where two texts agree: each `left` position whose hash the other has too, with the first `right` one."""
 
-    def places(kept: Column, index: Column) -> Column:
-        in_right = F.get(right["positions"], F.array_position(right["hashes"], kept).cast("int") - 1)
-        return F.struct(F.get(left["positions"], index).alias("left"), in_right.alias("right"))
+    def pair_up(one: dict, other: dict) -> list[tuple[int, int]]:
+        first_place = dict(zip(reversed(other["hashes"]), reversed(other["positions"])))
+        own_places = zip(one["positions"], one["hashes"])
+        return [(place, first_place[kept]) for place, kept in own_places if kept in first_place]
 
-    return F.filter(F.transform(left["hashes"], places), lambda pair: pair["right"].isNotNull())
+    @F.arrow_udf("array<struct<left: int, right: int>>")
+    def pair_up_all(ones: pa.Array, others: pa.Array) -> pa.Array:
+        found = [pair_up(one.as_py(), other.as_py()) for one, other in zip(ones, others)]
+        return pa.array(found, pa.list_(pa.struct({"left": pa.int32(), "right": pa.int32()})))
+
+    return pair_up_all(left, right)
 
 
 def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
