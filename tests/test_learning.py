@@ -101,7 +101,8 @@ def test_one_more_day_of_history_hardly_changes_the_forecast(star):
 
 def test_a_region_that_has_been_quiet_keeps_a_share_and_a_mistyped_year_does_no_harm(spark):
     days = spark.range(600).selectExpr("id", "date_sub(date '2024-09-30', int(id)) as transaction_date")
-    sales = days.selectExpr("transaction_date", "explode(if(id < 200, array('busy'), array('busy', 'quiet'))) as region")
+    regions = "if(id < 200, array('busy'), array('busy', 'quiet'))"
+    sales = days.selectExpr("transaction_date", f"explode({regions}) as region")
     sales = sales.union(spark.sql("select date '0224-05-01', 'busy'")).withColumn("total_amount", F.expr("100BD"))
     means = dict(tuples(revenue_forecast(sales).groupBy("region").avg("forecast_revenue")))
     assert 0 < means["quiet"] < 30 < means["busy"] < 130

@@ -62,10 +62,11 @@ def _votes(history: DataFrame) -> DataFrame:
     """
     pairs = frequent_pairs(history.selectExpr("customer_id as group", "product_id as item"), MIN_SUPPORT)
     both_ways = "stack(2, item_a, groups_a, item_b, groups_b, item_b, groups_b, item_a, groups_a)"
+    beyond_chance = "shared * 1000000 div buyers - other_buyers * 1000000 div all_groups"
     rules = (
         pairs.selectExpr(f"{both_ways} as (product_id, buyers, other, other_buyers)", "shared", "all_groups")
         .where(f"100 * shared >= {MIN_CONFIDENCE_PCT} * buyers")
-        .selectExpr("product_id", "other", "shared * 1000000 div buyers - other_buyers * 1000000 div all_groups as vote")
+        .selectExpr("product_id", "other", f"{beyond_chance} as vote")
         .where("vote > 0")
     )
     applied = lookup(history, staged(rules), "product_id", row_id="customer_id", how="inner")
