@@ -1,5 +1,6 @@
 """The tree finds the article in layouts that it was not trained on. All pages are made up for the test."""
 
+import random
 import re
 from html import unescape
 
@@ -26,6 +27,10 @@ LAYOUTS = {
     "<div><div><p>{long}</div><div><p>{long}</div></div></div><div>{short}</div>",
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<tr><td colspan=2>{short}</table>",
     "one big form": "<form><ul class=menu>{menu}</ul><div><h1>{title}</h1>{body}</div><div>{short}</div></form>",
+    "comment as article": "<div><h1>{title}</h1>{body}</div><div><article><p>{long}</article></div>",
+    "no main title": "<div>{long}</div><div role=main><h2>{title}</h2>{body}</div><div><p>{long}<p>{long}</div>",
+    "misleading class": "<button>Menu<div class='post has-comments'><h1>{title}</h1>{body}</div><p>{short}",
+    "boxed title": "<div id=content><div class=entry-header><h1>{title}</h1></div>{body}</div><div>{long}</div>",
     "flat": "<ul>{menu}</ul><h1>{title}</h1>{body}<ul>{menu}</ul><div>{short}</div>",
 }
 
@@ -59,6 +64,16 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(f"<title>no</title><article>{html}", TREE) == text
 
 
+def test_tag_soup_always_gives_tidy_blocks():
+    draw = random.Random(0)
+    names = "html body main article div h1 p li td tr form nav header a br script button svg".split()
+    parts = [f"<{slash}{name}{rest}>" for name in names for slash in ("", "/") for rest in ("", " class='post ad'")]
+    parts += ["<", ">", "<!--", "-->", "&", "&#0;", "='", " \n", "word", prose(1, 30)] * 4
+    for _ in range(1500):
+        text = main_text("".join(draw.choices(parts, k=draw.randrange(40))), TREE)
+        assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n"))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<nav>menu</nav>"), (4, "u", f"<article><p>{LONG_TEXT}")]
     rows += [(5, "u", "<article><p>😀")] * 2

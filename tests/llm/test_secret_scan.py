@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import random
 import re
 import textwrap
 
@@ -92,6 +93,15 @@ def test_a_lookalike_is_not(text):
     assert confirmed(text) == []
 
 
+def test_damaged_keys_never_break_the_scan():
+    draw = random.Random(0)
+    for _ in range(3000):
+        data = bytearray(draw.choice([RSA, PKCS8, OPENSSH, PGP]))
+        data[draw.randrange(20)] = draw.randrange(256)
+        text = draw.choice([armored, b64, bytes.hex])(bytes(data[: draw.choice([len(data), draw.randrange(60)])]))
+        assert all(0 <= span.start < span.end <= len(text) for span in find_secrets(text))
+
+
 def test_plain_patterns_keep_their_limits_and_their_order():
     text = f"Token: '{'a' * 32}' passwd=1234567 ſecret=12345678 AKIA{'B' * 12} AKIA{'B' * 11} Basic {b64(b'me:pass')}"
     assert [span[:3] for span in find_secrets(text)] == [

@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from tillbook.llm.html_layout import Element, place
+
 FEATURES = (
     "words",
     "link_density",
@@ -18,11 +19,9 @@ FEATURES = (
     "placement",
 )
 
-# What the markup says of a block's place. On a page without a container for its article, it is unknown.
-IN_FURNITURE, BESIDE_CORE, UNKNOWN, IN_CORE = range(4)
-
 # Elements by how they bear on the text. Any other element is inline and does not end a block.
-_UNSHOWN = frozenset("script style title noscript template textarea select button svg iframe object canvas".split())
+_RAW_TEXT = frozenset("script style title textarea".split())
+_UNSHOWN = _RAW_TEXT | frozenset("noscript template select button svg iframe object canvas".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 _FURNITURE = frozenset("nav aside footer form dialog menu".split())
 _LISTS = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
@@ -41,39 +40,20 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies consent gdpr notice alert alertdialog dialog modal popup newsletter subscribe signup login
     comment comments reply replies respond discussion related recommended share sharing social tags""".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_HEADING_WORDS = frozenset("head header heading headline title meta".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*(?:>|\Z))",
     re.DOTALL,
 )
-_END_OF = {name: re.compile(rf"</{name}\s*>|\Z", re.IGNORECASE) for name in _UNSHOWN}
+_END_OF = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _UNSHOWN}
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# A container with this share of the page's unlinked words holds the bulk of it.
-BULK = 0.7
-
-# A title belongs to the innermost container that has this many further words.
-TITLED_WORDS = 20
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """A block element. `marked` says that its name or attributes call it furniture."""
-
-    name: str
-    parent: "_Element | None"
-    marked: bool = False
-    in_article: bool = False
-    furniture: bool = False
-    holds_article: bool = False
-    words: int = 0
-    blocks: int = 0
-    placement: int = UNKNOWN
-
 
 class Block(NamedTuple):
     """The text between two block tags, its words, the share of it that is linked, and its element."""
@@ -81,14 +61,13 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    element: _Element
+    element: Element
 
 
 def described_blocks(html: str) -> list[tuple[str, tuple]]:
     """The text and the `FEATURES` of each block, in page order."""
     blocks, elements = _Cutter().cut(html)
-    _mark_furniture(blocks, elements)
-    _place_around(_core(blocks, elements), elements)
+    place(elements)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     described = []
     for (text, _, _, element), before, own, after in zip(blocks, shapes, shapes[1:], shapes[2:]):
@@ -101,11 +80,11 @@ class _Cutter:
     """One pass over the markup that forgives missing and stray end tags, as browsers do."""
 
     def __init__(self):
-        self.current = _Element("", None)
-        self.elements, self.open = [self.current], Counter()
+        self.current = Element("", None)
+        self.elements, self.open, self.never_closed = [self.current], Counter(), set()
         self.blocks, self.parts, self.linked, self.in_link = [], [], 0, False
 
-    def cut(self, html: str) -> tuple[list[Block], list[_Element]]:
+    def cut(self, html: str) -> tuple[list[Block], list[Element]]:
         at, after_break = 0, False
         while tag := _MARKUP.search(html, at):
             if text := html[at : tag.start()]:
@@ -128,11 +107,18 @@ class _Cutter:
                 self.parts.append(" ")
                 after_break = True
             elif name in _UNSHOWN and not closing and not attributes.endswith("/"):
-                at = _END_OF[name].search(html, at).end()
+                at = self._past_content(name, html, at)
         self._add_text(html[at:])
         self._end_block()
         return self.blocks, self.elements
 
+    def _past_content(self, name: str, html: str, at: int) -> int:
+        """Without an end tag, raw text runs to the end of the page and any other element is taken as empty."""
+        if name not in self.never_closed and (end := _END_OF[name].search(html, at)):
+            return end.end()
+        self.never_closed.add(name)
+        return len(html) if name in _RAW_TEXT else at
+
     def _add_text(self, text: str) -> None:
         self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self.in_link:
@@ -141,16 +127,20 @@ class _Cutter:
     def _end_block(self) -> None:
         if words := "".join(self.parts).split():
             self.blocks.append(Block(" ".join(words), len(words), min(self.linked / len(words), 1.0), self.current))
+            self.current.own_words += max(len(words) - self.linked, 0)
+            self.current.own_blocks += 1
         self.parts, self.linked = [], 0
 
     def _open(self, name: str, attributes: str) -> None:
         while self.current.name == "p" or self.current.name in _CLOSES.get(name, ()):
             self._close(self.current.name)
         in_article = self.current.in_article or name in ("article", "main")
-        words = {word.lower() for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))}
-        marked = name in _FURNITURE or bool(words & _FURNITURE_WORDS or _HIDDEN.search(attributes))
-        marked = marked or (not in_article and (name == "header" or "header" in words))
-        self.current = _Element(name, self.current, marked and name not in ("body", "main"), in_article)
+        words = {word.lower() for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))} | {name}
+        is_site_header = "header" in words and not in_article and not words & _CONTENT_WORDS
+        furniture = name in _FURNITURE or is_site_header or words & _FURNITURE_WORDS or _HIDDEN.search(attributes)
+        content = name in _CONTAINERS | {"td"} and words & _CONTENT_WORDS and not words & _HEADING_WORDS
+        called = bool(furniture) and name not in ("body", "main"), bool(content)
+        self.current = Element(name, self.current, *called, in_article)
         self.elements.append(self.current)
         self.open[name] += 1
 
@@ -160,68 +150,3 @@ class _Cutter:
             closed, self.current = self.current.name, self.current.parent
             self.open[closed] -= 1
         self.in_link = self.in_link and name in _PROSE and name != "li"
-
-
-def _mark_furniture(blocks: list[Block], elements: list[_Element]) -> None:
-    """Hand the marks down. One such as class="has-sidebar" on a wrapper does not make the article furniture.
-
-    A wrapper is what holds the page's own article or, if nothing would be left otherwise, its bulk.
-    """
-    _weigh(blocks, elements)
-    for spared in (lambda each: each.holds_article, lambda each: each.words >= BULK * elements[0].words):
-        for element in elements[1:]:
-            wrapper = element.name in ("div", "section", "form", "article") and spared(element)
-            element.furniture = element.parent.furniture or (element.marked and not wrapper)
-        unmarked = [block for block in blocks if not block.element.furniture]
-        if any(element.in_article and not element.furniture for element in elements) or _has_prose(unmarked):
-            return
-
-
-def _core(blocks: list[Block], elements: list[_Element]) -> _Element:
-    """The element that most likely is the article: one that says so, or the title's container, or the bulk's."""
-    _weigh([block for block in blocks if not block.element.furniture], elements)
-    page, *unmarked = (element for element in elements if not element.furniture)
-    articles = [element for element in unmarked if element.name == "article"]
-    article = max(articles, key=lambda element: (element.holds_article, element.words), default=None)
-    if article and (len(articles) == 1 or article.holds_article or article.words >= (1 - BULK) * page.words):
-        return article
-
-    title = max((element for element in unmarked if element.name == "h1"), key=lambda each: each.words, default=page)
-    main = next((element for element in unmarked if element.name == "main"), None)
-    titled = title
-    while titled.parent and titled is not main and titled.words < title.words + TITLED_WORDS:
-        titled = titled.parent
-    if main:
-        return titled if titled.in_article else main
-    core = inner = titled
-    for element in unmarked:
-        if element.parent is inner and element.words >= BULK * page.words and element.blocks > 1:
-            inner = element
-            core = element if element.name in ("body", "div", "td") else core
-    return core
-
-
-def _place_around(core: _Element, elements: list[_Element]) -> None:
-    is_flat = core.name in ("", "body")
-    elements[0].placement = UNKNOWN if is_flat else BESIDE_CORE
-    for element in elements[1:]:
-        inherited = IN_CORE if element is core and not is_flat else element.parent.placement
-        element.placement = IN_FURNITURE if element.furniture else inherited
-
-
-def _has_prose(blocks: list[Block]) -> bool:
-    return any(block.link_density < 0.5 and (block.words > 10 or block.element.name in _PROSE) for block in blocks)
-
-
-def _weigh(blocks: list[Block], elements: list[_Element]) -> None:
-    """Count in each element the unlinked words and the blocks below it, and note where the page's own article is."""
-    for element in elements:
-        element.words, element.blocks = 0, 0
-        element.holds_article = element.name == "main" or (element.name == "h1" and element.in_article)
-    for block in blocks:
-        block.element.words += round(block.words * (1 - block.link_density))
-        block.element.blocks += 1
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.blocks += element.blocks
-        element.parent.holds_article |= element.holds_article
