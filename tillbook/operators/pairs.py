@@ -19,15 +19,13 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
     and the number of `all_groups`. An item in too few groups is in no such pair, and goes before the pairing.
     """
     everyone = checkpointed(members.select("group", "item").distinct())
-    all_groups = everyone.select("group").distinct().count()
+    is_large = F.col("group_size") > list_size
+    all_groups, large_groups = _sizes(everyone).agg(F.count("*"), F.count_if(is_large)).first()
     frequent = staged(everyone.groupBy("item").agg(*named(groups="count(*)")).where(F.col("groups") >= min_groups))
     members = lookup(everyone, frequent.select("item"), "item", row_id="group", how="inner")
-    sizes = members.groupBy("group").agg(*named(group_size="count(*)"))
-    large = sizes.where(F.col("group_size") > list_size)
-    large_groups = large.count()
 
     if large_groups:
-        sized = checkpointed(lookup(members, staged(large), "group", row_id="item"))
+        sized = checkpointed(lookup(members, staged(_sizes(members).where(is_large)), "group", row_id="item"))
         meetings = _meetings_in_any_groups(sized, large_groups, min_groups, list_size)
     else:
         meetings = _pairs_in_small_groups(members)
@@ -41,6 +39,10 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
     return pairs.withColumn("all_groups", F.lit(all_groups).cast("long"))
 
 
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("group").agg(*named(group_size="count(*)"))
+
+
 def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
     # Collecting lists sorts by the grouping key, and a leading number compares far faster than a struct.
     groups = members.groupBy(F.xxhash64("group"), "group")
