@@ -47,6 +47,15 @@ def test_a_stopped_load_resumes_and_a_grown_quarter_is_merged_again(spark, odd_f
     assert (latest.batch, latest.inserted_rows, latest.replaced_rows) == ("2024-Q1", 1, 0)
 
 
+def test_compacting_the_sales_changes_neither_them_nor_their_log(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AT", 2)
+    sales = incremental.sales_table(spark, str(tmp_path))
+    log = incremental.load_by_quarter(sales, read_input(spark, odd_folder, "raw_transactions"))
+    assert any(receipt.get("compacted") for receipt in sales.receipts())
+    assert_same_table(log.toArrow(), expected(odd_folder, "incremental_transaction_load"))
+    assert_same_table(sales.read().drop("year_month").toArrow(), expected(odd_folder, "dedup_transactions"))
+
+
 def test_two_till_files_of_equal_length_both_load_and_a_replay_changes_nothing(spark, tmp_path):
     sales = incremental.sales_table(spark, f"{tmp_path}/sales")
     for day, ids, quantity in [("monday", "ABC", 1), ("tuesday", "CDE", 2)]:

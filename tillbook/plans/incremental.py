@@ -7,7 +7,7 @@ from tillbook import schemas
 from tillbook.functions import dates, money
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named, small_frame, union_all
-from tillbook.sources.merge_table import ACTION, VERSION, MergeTable
+from tillbook.sources.merge_table import ACTION, COMPACT_AT, VERSION, MergeTable
 from tillbook.sources.parquet import write_table
 from tillbook.sources.scratch import working_folder
 
@@ -55,7 +55,7 @@ def merge_deliveries(sales: MergeTable, batch: str, deliveries: DataFrame) -> di
     following = max((receipt["highest_seq"] + 1 for receipt in earlier), default=0)
     numbered = deliveries.withColumn("ingest_seq", F.expr(f"ingest_seq + if(received_at is null, {following}L, 0)"))
     changes = _changes_by_period(sales, numbered.withColumn("period", F.lit(0)))
-    return sales.merge(batch, changes, _EFFECT, **fingerprint)
+    return _commit(sales, batch, changes, fingerprint)
 
 
 def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def load_by_quarter(sales: MergeTable, deliveries: DataFrame) -> DataFrame:
             changes = _changes_by_period(sales, arrivals.where(F.col("period").isin(*pending)))
             filed = write_table(changes, f"{folder}/changes", ["period"])
             for period, (batch, fingerprint) in sorted(pending.items()):
-                sales.merge(batch, filed.where(f"period = {period}"), _EFFECT, **fingerprint)
+                _commit(sales, batch, filed.where(f"period = {period}"), fingerprint)
     return load_log(sales)
 
 
@@ -84,7 +84,8 @@ def load_log(sales: MergeTable) -> DataFrame:
     """One row per finished batch: what became of its rows, and the table's size and revenue after it.
 
     Size and revenue are measured on the stored rows of all versions, in one pass: each row adds what it
-    holds and takes away what the row that it replaces held.
+    holds and takes away what the row that it replaces held. That includes the folders which a compaction
+    has superseded.
     """
     batches = _batches(sales)
     stored = sales.changes([receipt["version"] for receipt in batches])
@@ -105,6 +106,13 @@ def load_log(sales: MergeTable) -> DataFrame:
     return log.select(*_BATCHES.names, *totals).orderBy("version").drop("version")
 
 
+def _commit(sales: MergeTable, batch: str, changes: DataFrame, fingerprint: dict) -> dict:
+    receipt = sales.merge(batch, changes, _EFFECT, **fingerprint)
+    if sales.is_worth_compacting(COMPACT_AT):
+        sales.compact()
+    return receipt
+
+
 def _batches(sales: MergeTable) -> list[dict]:
     return [receipt for receipt in sales.receipts() if not receipt.get("compacted")]
 

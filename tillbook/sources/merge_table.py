@@ -32,6 +32,9 @@ VERSION = "merge_version"
 ACTION = "merge_action"
 ZONE = "merge_zone"
 
+# A table is left alone until it has this many folders.
+COMPACT_AT = 20
+
 # A folder is compacted only once the merges after it have written this share of its size.
 COMPACTION_GROWTH = 0.1
 

@@ -16,12 +16,10 @@ from tillbook import schemas
 from tillbook.operators.frames import named, union_all
 from tillbook.session import run_together, settings
 from tillbook.sources import files
-from tillbook.sources.merge_table import MergeTable
+from tillbook.sources.merge_table import COMPACT_AT, MergeTable
 from tillbook.sources.parquet import read_table, write_table
 from tillbook.sources.scratch import working_folder
 
-COMPACT_AT = 20
-
 # A backlog is taken in micro-batches of about this size, so that a stop loses at most one of them.
 BYTES_PER_BATCH = 64 * 2**30
 
