@@ -8,8 +8,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import frame
-from tillbook.llm.documents import TABLES
+from tests.support import frame, physical_plan
+from tillbook.llm.documents import TABLES, identity, rows_of
 from tillbook.llm.tokens import Tokenizer
 from tillbook.sources.scratch import staged
 
@@ -40,6 +40,12 @@ def test_planted_junk_and_copies_go_and_the_rest_is_packed_despite_lost_shuffles
     assert packed == {n: times * len(encode(clean[n][1].encode())) for n, times in uses.items()}
 
 
+def test_carrying_decisions_back_shuffles_the_texts_once(cluster):
+    docs = staged(documents(cluster, [(1, "text")]))
+    plan = physical_plan(rows_of(staged(docs.select(identity(docs))), docs))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize(("condition", "counts"), [("true", [13, 9, 8]), ("false", [0, 0, 0])])
 def test_odd_and_empty_tables_pass_every_stage_with_their_columns(spark, tmp_path, condition, counts):
     frame(spark, TABLES["labels"], []).write.parquet(f"{tmp_path}/labels.parquet")

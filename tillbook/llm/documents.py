@@ -37,11 +37,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def identity(docs: DataFrame) -> Column:
     """A value that only repeated rows share. It sorts by `doc_id`, nulls last, and then by a hash of the row."""
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
-    return F.struct(
+    parts = F.struct(
         F.isnull("doc_id").alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("doc_id"),
+        "doc_id",
         F.xxhash64("text", F.to_json(F.struct(*others))).alias("row_hash"),
-    ).alias("identity")
+    )
+    # With the very type of a stored identity, a join needs no cast and can reuse the partitioning.
+    return parts.cast(IDENTITY).alias("identity")
 
 
 def with_rows(chosen: DataFrame, docs: DataFrame) -> DataFrame:
