@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, duck, prose, with_clashing_columns
+from tests.llm.sites import Site
 from tests.support import frame, sample_folder, tuples
 from tillbook.llm.__main__ import main
 from tillbook.llm.decision_tree import decide, grow_tree
@@ -46,6 +47,41 @@ def test_unseen_pages_give_exactly_their_article(layout):
     assert right >= 38
 
 
+def test_randomly_assembled_sites_lose_no_paragraph_and_keep_little_else():
+    sites = [Site(seed) for seed in range(1000, 1400)]
+    found = [main_text(site.html, TREE).split("\n") for site in sites]
+    assert sum(blocks == site.article for blocks, site in zip(found, sites)) >= 0.95 * len(sites)
+    assert sum(set(site.article) <= set(blocks) for blocks, site in zip(found, sites)) >= 0.99 * len(sites)
+
+
+@pytest.mark.parametrize(
+    ("box", "is_article"),
+    [
+        ("<article><b>{0}</b><p>{1}</article>", False),
+        ("<div><div><a href=/u>{0}</a> today</div>{1}</div>", False),
+        ("<li><h4>{0}</h4><p>{1}</p><a href=#r>Reply</a></li>", False),
+        ("<section><h2>{0}</h2><p>{1}</section>", True),
+        ("<li>{0}<ul><li>{1}</ul></li>", True),
+    ],
+)
+def test_nameless_comments_go_but_sections_and_nested_lists_stay(box, is_article):
+    opening, parts = [prose(1, 5), prose(2, 40)], [(name, prose(n, 60)) for n, name in enumerate(["Ba", "Ne", "Ri"])]
+    page = "<article><h1>{}</h1><p>{}<div>{}</div>".format(*opening, "".join(box.format(*part) for part in parts))
+    assert main_text(page, TREE).split("\n") == opening + [text for part in parts for text in part if is_article]
+
+
+def test_chapters_after_a_title_page_belong_to_the_article():
+    blocks = [prose(n, words) for n, words in enumerate([4, 30] + [3, 60] * 3)]
+    page = "<div><div><h1>{}</h1><p>{}</div>" + "<div><h2>{}</h2><p>{}</div>" * 3 + "</div><div>Imprint</div>"
+    assert main_text(page.format(*blocks), TREE).split("\n") == blocks
+
+
+def test_an_article_in_a_script_without_spaces_outweighs_a_wordy_box():
+    paragraphs = ["山川草木" * 30, "春夏秋冬" * 30]
+    page = f"<div><p>{prose(1, 20)}<p>{prose(2, 20)}</div><div><p>{'<p>'.join(paragraphs)}</div>"
+    assert main_text(page, TREE).split("\n") == paragraphs
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -1,11 +1,10 @@
 """Cutting a page into a flat list of text blocks, and describing each by itself and its neighbours."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
-from typing import NamedTuple
 
-from tillbook.llm.html_layout import Element, place
+from tillbook.llm.html_layout import UNKNOWN, Block, Element, Style, place
 
 FEATURES = (
     "words",
@@ -16,6 +15,8 @@ FEATURES = (
     "next_link_density",
     "is_prose_tag",
     "is_title",
+    "follows_title",
+    "style_share",
     "placement",
 )
 
@@ -50,37 +51,50 @@ _MARKUP = re.compile(
 )
 _END_OF = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _UNSHOWN}
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_FIRST_CLASS = re.compile(r"""(?:^|\s)class\s*=\s*["']?\s*([^\s"']+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
-
-class Block(NamedTuple):
-    """The text between two block tags, its words, the share of it that is linked, and its element."""
-
-    text: str
-    words: int
-    link_density: float
-    element: Element
+# Thai, Lao, Khmer, kana and Han.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
 
 
 def described_blocks(html: str) -> list[tuple[str, tuple]]:
-    """The text and the `FEATURES` of each block, in page order."""
+    """The text and the `FEATURES` of each block, in page order.
+
+    `style_share` compares the words in the block's box, or in all boxes like it, with those in the commonest
+    markup of its placement. It is 1 for prose tags and running text, and small for a box put in between.
+    """
     blocks, elements = _Cutter().cut(html)
-    place(elements)
-    shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    described = []
-    for (text, _, _, element), before, own, after in zip(blocks, shapes, shapes[1:], shapes[2:]):
-        markup = element.name in _PROSE, element.name == "h1", element.placement
-        described.append((text, (*own, *before, *after, *markup)))
+    place(elements, blocks)
+    styles = defaultdict(Counter)
+    for block in blocks:
+        styles[block.element.placement][block.element.style] += block.words
+    commonest = {placement: max(words.values()) for placement, words in styles.items()}
+    shapes = [(0, 0.0), *((block.words, block.linked / block.words) for block in blocks), (0, 0.0)]
+    described, follows_title = [], False
+    for block, before, own, after in zip(blocks, shapes, shapes[1:], shapes[2:]):
+        style, placement = block.element.style, block.element.placement
+        is_prose, is_title = style.name in _PROSE, style.name == "h1" and placement >= UNKNOWN
+        share = max(styles[placement][style], block.element.words) / commonest[placement]
+        markup = is_prose, is_title, follows_title, 1.0 if is_prose else min(share, 1.0), placement
+        described.append((block.text, (*own, *before, *after, *markup)))
+        follows_title = is_title
     return described
 
 
+def count_words(text: str) -> int:
+    """The runs between white space. In scripts that are written without it, two characters count as a word."""
+    unspaced = 0 if text.isascii() else sum(map(len, _UNSPACED.findall(text)))
+    return len(text.split()) + unspaced // 2
+
+
 class _Cutter:
     """One pass over the markup that forgives missing and stray end tags, as browsers do."""
 
     def __init__(self):
-        self.current = Element("", None)
+        self.current = Element(Style("", "", 0), None)
         self.elements, self.open, self.never_closed = [self.current], Counter(), set()
         self.blocks, self.parts, self.linked, self.in_link = [], [], 0, False
 
@@ -122,13 +136,12 @@ class _Cutter:
     def _add_text(self, text: str) -> None:
         self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self.in_link:
-            self.linked += len(self.parts[-1].split())
+            self.linked += count_words(self.parts[-1])
 
     def _end_block(self) -> None:
-        if words := "".join(self.parts).split():
-            self.blocks.append(Block(" ".join(words), len(words), min(self.linked / len(words), 1.0), self.current))
-            self.current.own_words += max(len(words) - self.linked, 0)
-            self.current.own_blocks += 1
+        if text := " ".join("".join(self.parts).split()):
+            words = count_words(text)
+            self.blocks.append(Block(len(self.blocks), text, words, min(self.linked, words), self.current))
         self.parts, self.linked = [], 0
 
     def _open(self, name: str, attributes: str) -> None:
@@ -140,7 +153,9 @@ class _Cutter:
         furniture = name in _FURNITURE or is_site_header or words & _FURNITURE_WORDS or _HIDDEN.search(attributes)
         content = name in _CONTAINERS | {"td"} and words & _CONTENT_WORDS and not words & _HEADING_WORDS
         called = bool(furniture) and name not in ("body", "main"), bool(content)
-        self.current = Element(name, self.current, *called, in_article)
+        first_class = _FIRST_CLASS.search(attributes)
+        style = Style(name, first_class[1] if first_class else "", self.current.style.depth + 1)
+        self.current = Element(style, self.current, *called, in_article)
         self.elements.append(self.current)
         self.open[name] += 1
 

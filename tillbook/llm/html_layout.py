@@ -1,7 +1,10 @@
 """What a page's nesting and names suggest about each of its elements. It is one feature of a block among others."""
 
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 # An element's placement. On a page without any container for its article, it is unknown.
 IN_FURNITURE, BESIDE_CORE, UNKNOWN, IN_CORE = range(4)
@@ -12,25 +15,49 @@ BULK = 0.7
 # A title belongs to the innermost container that has this many further words.
 TITLED_WORDS = 20
 
+# The line that says who wrote a comment, and when, has at most this many words.
+BYLINE_WORDS = 10
+
+# A title outside the article's container stands at most this many blocks above it.
+TITLE_REACH = 3
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+class Style(NamedTuple):
+    """What the elements that a template makes for the same purpose have in common."""
+
+    name: str
+    first_class: str
+    depth: int
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element, whose tag or attributes may call it furniture or content. `own_words` are unlinked."""
+    """A block element, whose tag or attributes may call it furniture or content."""
 
-    name: str
+    style: Style
     parent: "Element | None"
     called_furniture: bool = False
     called_content: bool = False
     in_article: bool = False
-    own_words: int = 0
-    own_blocks: int = 0
     placement: int = UNKNOWN
-    # Totals over the element and all below it.
+    # Over the element and all below it: the unlinked words, the blocks, and the first and last of them.
     words: int = 0
     blocks: int = 0
+    first: "Block | None" = None
+    last: "Block | None" = None
     holds_title: bool = False
     holds_article: bool = False
 
+    @property
+    def name(self) -> str:
+        return self.style.name
+
+    @property
+    def is_page(self) -> bool:
+        return self.parent is None or self.name == "body"
+
     def is_within(self, other: "Element") -> bool:
         element = self
         while element and element is not other:
@@ -38,20 +65,47 @@ class Element:
         return element is other
 
 
-def place(elements: list[Element]) -> None:
+class Block(NamedTuple):
+    """The text between two block tags, numbered in page order, with its words and how many of them are linked."""
+
+    number: int
+    text: str
+    words: int
+    linked: int
+    element: Element
+
+    @property
+    def unlinked(self) -> int:
+        return self.words - self.linked
+
+
+def place(elements: list[Element], blocks: list[Block]) -> None:
     """Set the `placement` of a page's elements, which come in page order after the root."""
-    _add_up(elements)
+    _add_up(elements, blocks)
     page = elements[0]
+    called = {element for element in elements if element.called_furniture and not _is_wrapper(element, page)}
+    elements = _set_aside(called, elements, blocks)
+    elements = _set_aside(set(_threads(elements, blocks)), elements, blocks)
+    core = _core(elements)
+    if core.is_page:
+        return
+    for element in elements:
+        is_inside = element is core or (element.parent and element.parent.placement == IN_CORE)
+        element.placement = IN_CORE if is_inside else BESIDE_CORE
+    if title := _title_above(core, blocks):
+        title.placement = IN_CORE
+
+
+def _set_aside(furniture: set[Element], elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """Mark the furniture and all that it holds. Returns the other elements, with totals that leave it out."""
+    if not furniture:
+        return elements
     for element in elements[1:]:
-        if element.parent.placement == IN_FURNITURE or (element.called_furniture and not _is_wrapper(element, page)):
+        if element in furniture or element.parent.placement == IN_FURNITURE:
             element.placement = IN_FURNITURE
     others = [element for element in elements if element.placement != IN_FURNITURE]
-    _add_up(others)
-    core = _core(others)
-    if core is not page and core.name != "body":
-        for element in others:
-            is_inside = element is core or (element.parent and element.parent.placement == IN_CORE)
-            element.placement = IN_CORE if is_inside else BESIDE_CORE
+    _add_up(others, blocks)
+    return others
 
 
 def _is_wrapper(element: Element, page: Element) -> bool:
@@ -60,42 +114,135 @@ def _is_wrapper(element: Element, page: Element) -> bool:
     return element.name in ("div", "section", "form", "article") and (element.holds_article or has_most)
 
 
+def _threads(elements: list[Element], blocks: list[Block]) -> Iterator[Element]:
+    """Comments and teasers by their shape alone: sibling boxes of one make, each signed, that follow some prose.
+
+    An article's own sections may open with a short line too. A plain line therefore counts only where
+    the boxes have a container to themselves, which then goes whole.
+    """
+    families = defaultdict(list)
+    for box in elements:
+        if box.blocks > 1 and box.name in ("div", "section", "article", "li") and not box.holds_title:
+            families[box.parent, box.style, box.first.element.style].append(box)
+    shown = [block.unlinked * (block.element.placement != IN_FURNITURE) for block in blocks]
+    before = [0, *accumulate(shown)]
+    titles = (block.number + 1 for block in blocks if block.element.name == "h1" and shown[block.number])
+    up_to_title = before[next(titles, 0)]
+    for (parent, style, _), boxes in families.items():
+        if len(boxes) < 2 or before[boxes[0].first.number] - up_to_title < TITLED_WORDS:
+            continue
+        is_theirs = not parent.holds_title and parent.words - sum(box.words for box in boxes) < TITLED_WORDS
+        signed = sum(_has_sign_link(box) or (is_theirs and style.name != "li" and _has_byline(box)) for box in boxes)
+        if 2 * signed > len(boxes):
+            yield from [parent] if is_theirs else boxes
+
+
+def _has_byline(box: Element) -> bool:
+    opening = box.first
+    return opening.words <= BYLINE_WORDS and opening.element.name not in HEADINGS and opening.text[-1] not in ".!?"
+
+
+def _has_sign_link(box: Element) -> bool:
+    """Whether a box opens with a link to its writer, or ends with a bare one such as "Reply"."""
+    return (box.first.linked > 0 and _has_byline(box)) or (not box.last.unlinked and box.last.words <= 2)
+
+
 def _core(elements: list[Element]) -> Element:
     """The element that most likely is the article: one that says so, or the title's container, or the bulk's."""
     page = elements[0]
-    title = _largest(elements, lambda element: element.name == "h1")
-    titled = title or page
-    while titled.parent and titled.words < title.words + (1 if titled.called_content else TITLED_WORDS):
-        titled = titled.parent
-
+    titled = _titled(elements, "h1")
     article = _largest(elements, lambda element: element.name == "article" and element.holds_title)
     article = article or _largest(elements, lambda element: element.name == "article")
     if article:
         # Without the title it may be a teaser or a reader's comment, and has to win by its length.
-        rest = titled.words - article.words if article.is_within(titled) else titled.words / (1 - BULK)
+        rival = titled or _titled(elements, "h2") or page
+        rest = rival.words - article.words if article.is_within(rival) else rival.words / (1 - BULK)
         if article.holds_title or article.words >= rest:
             return article
-    core = titled
-    if titled is page or titled.name == "body":
-        core = _largest(elements, lambda element: element.called_content) or titled
+    core = _with_chapters(titled, elements) if titled else page
+    if core.is_page:
+        core = _largest(elements, lambda element: element.called_content) or core
+    if not titled and (lesser := _titled(elements, "h2")) and lesser.words >= (1 - BULK) * core.words:
+        core = lesser if lesser.is_within(core) and _stands_alone(lesser, core, elements) else core
+    return core if core.in_article else _bulk(core, elements)
+
+
+def _titled(elements: list[Element], heading: str) -> Element | None:
+    """The fullest container that an unlinked heading of that rank belongs to. The whole page comes last."""
+    containers, heading_words = [], {}
+    for element in reversed(elements):
+        if element.name == heading and element.words:
+            heading_words[element] = element.words
+        if element not in heading_words:
+            continue
+        words = heading_words[element]
+        if element.is_page or element.words >= words + (1 if element.called_content else TITLED_WORDS):
+            containers.append(element)
+        else:
+            heading_words[element.parent] = min(words, heading_words.get(element.parent, words))
+    return max(containers, key=lambda element: (not element.is_page, element.words), default=None)
+
+
+def _with_chapters(titled: Element, elements: list[Element]) -> Element:
+    """The title's container, or the one around it if that has the bulk of the page in several headed boxes."""
+    chapters = defaultdict(list)
+    for box in elements[1:]:
+        if box.blocks > 1 and box.first.number > titled.last.number and box.first.element.name in ("h1", "h2"):
+            chapters[box.parent].append(box.words)
+    least = BULK * (elements[0].words - titled.words)
+    books = (parent for parent, words in chapters.items() if len(words) > 2 and sum(words) >= least)
+    return next((book for book in books if titled.is_within(book)), titled)
+
+
+def _stands_alone(box: Element, around: Element, elements: list[Element]) -> bool:
+    """Whether a box is no mere section: no headed sibling is like it, and it has no paragraphs for siblings."""
+    if box is around or box.is_page:
+        return False
+    others = (each for each in elements if each.parent is box.parent and each is not box and each.words)
+    return not any(each.name == "p" or (each.style == box.style and each.first.element.name == "h2") for each in others)
+
+
+def _bulk(core: Element, elements: list[Element]) -> Element:
+    """The innermost division of the core that has the bulk of the page, unless it is one of several named alike."""
+    alike = Counter((element.parent, element.style) for element in elements if element.style.first_class)
     inner = core
-    for element in elements if not core.in_article else ():
-        if element.parent is inner and element.words >= BULK * page.words and element.blocks > 1:
+    for element in elements:
+        if element.parent is inner and element.words >= BULK * elements[0].words and element.blocks > 1:
+            if alike[inner, element.style] > 1:
+                break
             inner = element
             core = element if element.name in ("body", "div", "td") else core
     return core
 
 
+def _title_above(core: Element, blocks: list[Block]) -> Element | None:
+    """The title just above a core that does not open with a heading of its own."""
+    if not core.words or core.holds_title or core.first.element.name in HEADINGS:
+        return None
+    above = blocks[max(core.first.number - TITLE_REACH, 0) : core.first.number]
+    return next((each.element for each in reversed(above) if each.element.name in ("h1", "h2") and each.unlinked), None)
+
+
 def _largest(elements: list[Element], qualifies: Callable[[Element], bool]) -> Element | None:
     return max(filter(qualifies, elements), key=lambda element: element.words, default=None)
 
 
-def _add_up(elements: list[Element]) -> None:
+def _add_up(elements: list[Element], blocks: list[Block]) -> None:
     for element in elements:
-        element.words, element.blocks, element.holds_title = element.own_words, element.own_blocks, element.name == "h1"
+        element.words, element.blocks, element.first, element.last = 0, 0, None, None
+        element.holds_title = element.name == "h1"
         element.holds_article = element.name == "main" or (element.holds_title and element.in_article)
+    for block in blocks:
+        if block.element.placement != IN_FURNITURE:
+            _extend(block.element, block.unlinked, 1, block, block)
     for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.blocks += element.blocks
+        if element.blocks:
+            _extend(element.parent, element.words, element.blocks, element.first, element.last)
         element.parent.holds_title |= element.holds_title
         element.parent.holds_article |= element.holds_article
+
+
+def _extend(element: Element, words: int, blocks: int, first: Block, last: Block) -> None:
+    element.words += words
+    element.blocks += blocks
+    element.first, element.last = min(element.first or first, first), max(element.last or last, last)
