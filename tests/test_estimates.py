@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import delivery, duck, expected, sample_folder, tuples, write_inputs
 from tillbook.analytics import queries, sketches
+from tillbook.analytics.prices import monthly_price_index
 from tillbook.plans.queries import giveaway_draw
 
 
@@ -105,6 +106,17 @@ def test_the_price_index_follows_chains_and_leaves_unconnected_months_empty(spar
     assert [row.price_index for row in found.collect()] == pytest.approx([100, 55, 110, None, None])
 
 
+def test_the_price_index_copes_with_a_mistyped_year_for_every_product(spark):
+    sales = spark.range(40_000).selectExpr(
+        "string(id div 2) as product_id",
+        "int(if(id % 2 = 0, 2024, 3000 + id div 24)) as year",
+        "int(if(id % 2 = 0, 1, id div 2 % 12 + 1)) as month",
+        "if(id % 2 = 0, 10, 10 + id div 2 % 7) as unit_price",
+    )
+    found = [row.price_index for row in monthly_price_index(sales).collect()]
+    assert found == pytest.approx([100, *(100 + 10 * (product % 7) for product in range(20_000))], rel=1e-9)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -14,6 +14,9 @@ from tillbook.operators.frames import named, small_frame
 
 _PRICE_INDEX = schemas.columns(year_month=schemas.TEXT, observations=schemas.LONG, price_index=DoubleType())
 
+# A task multiplies tables of about this many cells at a time, however many months mistyped years have added.
+CELLS_AT_ONCE = 1 << 20
+
 
 def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and year, the steps from the previous year's net revenue to this year's.
@@ -101,12 +104,10 @@ def monthly_price_index(sales: DataFrame) -> DataFrame:
     terms = _normal_equations(sales).toArrow()
     months, row = np.unique(terms["month"].to_numpy(), return_inverse=True)
     column = np.searchsorted(months, terms["other_month"].to_numpy())
-    overlap = np.zeros((len(months), len(months)))
-    overlap[row, column] = terms["overlap"].to_numpy()
     observations = np.bincount(row, terms["observations"].to_numpy(), len(months))
     deviation = np.bincount(row, terms["deviation"].to_numpy(), len(months))
 
-    effects = _month_effects(np.diag(observations) - overlap, deviation)
+    effects = _month_effects(row, column, terms["overlap"].to_numpy() * (row != column), deviation)
     rows = [
         {
             "year_month": f"{month // 100:04d}-{month % 100:02d}",
@@ -132,41 +133,56 @@ def _normal_equations(sales: DataFrame) -> DataFrame:
     # A list has one entry per month, however often its product sells.
     products = cells.groupBy("product_id").agg(*named(cells="collect_list(struct(month, sold, log_prices))"))
 
-    def terms_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = batch["cells"].flatten()
-            product = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
-            months, month = np.unique(cell.field("month").to_numpy(), return_inverse=True)
-            sold, log_prices = np.zeros((2, batch.num_rows, len(months)))
-            sold[product, month] = cell.field("sold").to_numpy()
-            log_prices[product, month] = cell.field("log_prices").to_numpy()
-            shares = sold / sold.sum(axis=1, keepdims=True)
-            overlap = shares.T @ sold
-            deviation = log_prices.sum(axis=0) - log_prices.sum(axis=1) @ shares
-            row, column = overlap.nonzero()
-            yield pa.record_batch(
-                {
-                    "month": months[row],
-                    "other_month": months[column],
-                    "overlap": overlap[row, column],
-                    "observations": np.where(row == column, sold.sum(axis=0)[row], 0.0),
-                    "deviation": np.where(row == column, deviation[row], 0.0),
-                }
-            )
+    def terms_of(products: pa.Array) -> Iterator[pa.RecordBatch]:
+        cell = products.flatten()
+        months, month = np.unique(cell.field("month").to_numpy(), return_inverse=True)
+        if len(products) > 1 and len(months) * max(len(products), len(months)) > CELLS_AT_ONCE:
+            yield from terms_of(products[: len(products) // 2])
+            yield from terms_of(products[len(products) // 2 :])
+            return
+        product = np.repeat(np.arange(len(products)), products.value_lengths().to_numpy())
+        sold, log_prices = np.zeros((2, len(products), len(months)))
+        sold[product, month] = cell.field("sold").to_numpy()
+        log_prices[product, month] = cell.field("log_prices").to_numpy()
+        shares = sold / sold.sum(axis=1, keepdims=True)
+        overlap = shares.T @ sold
+        deviation = log_prices.sum(axis=0) - log_prices.sum(axis=1) @ shares
+        row, column = overlap.nonzero()
+        yield pa.record_batch(
+            {
+                "month": months[row],
+                "other_month": months[column],
+                "overlap": overlap[row, column],
+                "observations": np.where(row == column, sold.sum(axis=0)[row], 0.0),
+                "deviation": np.where(row == column, deviation[row], 0.0),
+            }
+        )
 
     terms = products.select("cells").mapInArrow(
-        terms_of_products, "month int, other_month int, overlap double, observations double, deviation double"
+        lambda batches: (terms for batch in batches for terms in terms_of(batch["cells"])),
+        "month int, other_month int, overlap double, observations double, deviation double",
     )
     sums = {name: f"sum({name})" for name in ("overlap", "observations", "deviation")}
     return terms.groupBy("month", "other_month").agg(*named(**sums))
 
 
-def _month_effects(equations: np.ndarray, deviation: np.ndarray) -> np.ndarray:
-    """Solve with the first month fixed at 0; months that are not connected to it get NaN."""
-    connected = np.arange(len(deviation)) == 0
-    while (reached := connected | (equations[connected] != 0).any(axis=0)).sum() > connected.sum():
-        connected = reached
-    effects = np.where(connected, 0.0, np.nan)
-    free = np.flatnonzero(connected)[1:]
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], deviation[free])
-    return effects
+def _month_effects(row: np.ndarray, column: np.ndarray, overlap: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+    """Solve with the first month fixed at 0; months that are not connected to it get NaN.
+
+    Conjugate gradients need only the pairs of months that share a product, and run until rounding is all that is left.
+    """
+    months = len(deviation)
+    connected = np.arange(months) == 0
+    while not connected[reached := column[connected[row]]].all():
+        connected[reached] = True
+    free = connected & (np.arange(months) > 0)
+    scale = free / np.where(free, np.bincount(row, overlap, months), 1)
+    effects, residual, direction = np.zeros(months), deviation, scale * deviation
+    error = first_error = residual @ direction
+    while error > 1e-30 * first_error:
+        response = np.bincount(row, overlap * (direction[row] - direction[column]), months)
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        last_error, error = error, residual @ (scale * residual)
+        direction = scale * residual + error / last_error * direction
+    return np.where(connected, effects, np.nan)
