@@ -186,6 +186,11 @@ def test_clustering_computes_its_rows_once(spark, tmp_path):
     assert computed.value == 100
 
 
+def test_a_qualified_path_names_its_file_system(spark):
+    assert files.qualified(spark, "/a b/ü%") == "file:///a%20b/%C3%BC%25"
+    assert files.qualified(spark, "relative").startswith("file:/")
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     first, second = scratch.scratch_folder(spark, "test"), scratch.scratch_folder(spark, "test")
     assert first != second and first.startswith(scratch.shared_folder(spark))

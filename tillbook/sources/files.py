@@ -33,6 +33,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, for other libraries: without a scheme they would take it for one on their own disk."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def glob_escaped(path: str) -> str:
     """The glob pattern that matches only this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
