@@ -84,3 +84,9 @@ def test_no_pages_make_an_empty_archive(spark, tmp_path):
 def test_the_query_matches_its_statement(spark):
     folder = sample_folder("sf0.001")
     assert_same_table(queries.archived_pages(spark, folder).toArrow(), duck(folder, statements.ARCHIVED_PAGES))
+
+
+def test_tasks_and_spark_agree_on_where_the_archives_lie(spark, tmp_path):
+    folder = f"file:{tmp_path}/an archive"
+    write_warc(frame(spark, TABLES["pages"], [(1, "u", "<p>")]), folder)
+    assert tuples(read_warc(spark, folder).select("payload")) == [(b"<p>",)]

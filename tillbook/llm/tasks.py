@@ -78,5 +78,5 @@ def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path under which a task reaches what Spark calls `uri`."""
+    """The file system and path under which a task reaches a full `uri`, as `files.qualified` gives it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -50,7 +50,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     originals = lookup(sharing, repeated, "content", row_id="page", how="inner").select("page", "original").distinct()
     distinct = rows.groupBy("page").agg(*named(payload="first(payload)", repeats="count(*)"))
     decided = distinct.join(originals, "page", "left").select("page", "original", "repeats", "payload")
-    written = map_batches(decided, lambda batches: _write_file(batches, folder, date), "records long")
+    uri = files.qualified(pages.sparkSession, folder)
+    written = map_batches(decided, lambda batches: _write_file(batches, uri, date), "records long")
     return written.agg(F.sum("records")).first()[0] or 0
 
 
