@@ -4,12 +4,13 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, duck, odd_documents
 from tests.support import Stop, assert_same_table, sample_folder, stopping_at, tuples
-from tillbook.llm import queries, statements
-from tillbook.llm.exact_dedup import TextIndex, drop_copies, find_copies
+from tillbook.llm import exact_dedup, queries, statements
+from tillbook.llm.exact_dedup import Layout, TextIndex, drop_copies, find_copies
 from tillbook.llm.hash_pages import KeyRange, PageFile
 from tillbook.session import settings
 from tillbook.sources import files
@@ -39,6 +40,17 @@ def test_colliding_keys_and_a_dominant_text(cluster):
     assert sorted(tuples(found.select("doc_id", "keep_id", "group_size", "kept"))) == wanted
 
 
+def test_a_task_sends_a_frequent_text_once_although_it_holds_few_texts(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FOLD_BYTES", 5000)
+    texts = ["hot" if n % 3 == 0 else f"text {n % 200}" for n in range(900)]
+    rows = pa.table({"identity": [{"doc_id": n, "row_hash": n} for n in range(900)], "text": texts})
+    sent = list(Layout(range_bits=3, key_bits=8, bucket_bytes=10).fold(rows.to_batches(max_chunksize=50)))
+    leads = [row for row in sent if row.text]
+    assert [(row.identity["doc_id"], row.copies) for row in leads if row.text == b"hot"] == [(0, 300)]
+    assert len(sent) == sum(row.copies for row in leads) == 900 and len(leads) == 601
+    assert max(Counter(row.range_no for row in sent if row.lead).values()) <= 300 / 8 + 1
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = find_copies(docs)
@@ -60,6 +72,13 @@ def test_a_kept_index_recognises_earlier_deliveries_and_survives_a_stop(spark, t
     assert TextIndex(spark, str(tmp_path)).add(documents(spark, [(7, "older")])).first().keep_id == 6
 
 
+def test_tasks_and_spark_agree_on_where_the_index_lies(spark, tmp_path):
+    folder = f"file:{tmp_path}/an index"
+    TextIndex(spark, folder).add(documents(spark, [(5, "old")]))
+    assert TextIndex(spark, folder).add(documents(spark, [(6, "old")])).first().keep_id == 5
+    assert list(tmp_path.glob("an index/pages/*.pages"))
+
+
 def test_the_query_matches_its_statement(spark):
     folder = sample_folder("sf0.01")
     assert_same_table(queries.exact_copies(spark, folder).toArrow(), duck(folder, statements.EXACT_COPIES))

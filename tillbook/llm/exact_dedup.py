@@ -2,13 +2,14 @@
 
 The leading bits of a text's hash name its key range, and one task owns each range. The owner finds
 the text's bucket through the range's directory and compares bytes along the chain of its key, so a
-hash collision never merges two texts. Copies within an input batch are folded before the shuffle:
-an owner sees a text at most once per batch, however many rows hold it.
+hash collision never merges two texts. Each task folds its copies before the shuffle, in bounded
+memory, so an owner sees a frequent text once per task, however many rows hold it.
 """
 
 import hashlib
 import re
 import uuid
+from collections import OrderedDict
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from itertools import count, groupby
@@ -30,6 +31,10 @@ from tillbook.sources.scratch import staged, working_folder
 BUCKET_BYTES = 1 << 20
 KEY_BITS = 63
 
+# The memory in which a task folds copies, and about what a lead takes of it besides its text.
+FOLD_BYTES = 32 << 20
+_LEAD_BYTES = 512
+
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SPACES = re.compile(b"  +")
 
@@ -37,7 +42,7 @@ _SPACES = re.compile(b"  +")
 class _Row(NamedTuple):
     """What goes to an owner and comes back from it.
 
-    A lead is a batch's first row with some text and carries that text. A follower only names its
+    A lead is the first of a task's rows with some text and carries it. A follower only names its
     `lead`. A range's `root` is the address of its directory.
     """
 
@@ -68,17 +73,31 @@ class Layout(NamedTuple):
     bucket_bytes: int
 
     def fold(self, batches: Batches) -> Iterator[_Row]:
-        """One lead per distinct text of a batch, for its owner. Followers are spread over all ranges."""
+        """Leads for their owners, and followers, which are spread over all ranges.
+
+        A lead waits for followers until `FOLD_BYTES` of other texts have passed without one.
+        """
+        waiting: OrderedDict[bytes, tuple[dict, int]] = OrderedDict()
+        held = 0
         for batch in batches:
-            holders: dict[bytes, list[dict]] = {}
             for who, text in zip(batch["identity"].to_pylist(), utf8_texts(batch["text"])):
-                holders.setdefault(_SPACES.sub(b" ", text.translate(_TO_SPACES)), []).append(who)
-            for text, (lead, *followers) in holders.items():
-                digest = hashlib.sha256(text).hexdigest()
-                range_no, key = divmod(int(digest, 16) >> (256 - self.range_bits - self.key_bits), 1 << self.key_bits)
-                yield _Row(range_no, key, lead, copies=1 + len(followers), text=text, text_sha256=digest)
-                for elsewhere, follower in enumerate(followers, lead["row_hash"]):
-                    yield _Row(elsewhere % (1 << self.range_bits), identity=follower, lead=lead)
+                text = _SPACES.sub(b" ", text.translate(_TO_SPACES))
+                lead, copies = waiting.pop(text, (who, 0))
+                waiting[text] = lead, copies + 1
+                if copies:
+                    yield _Row((lead["row_hash"] + copies) % (1 << self.range_bits), identity=who, lead=lead)
+                else:
+                    held += len(text) + _LEAD_BYTES
+                while held > FOLD_BYTES and len(waiting) > 1:
+                    text, (lead, copies) = waiting.popitem(last=False)
+                    held -= len(text) + _LEAD_BYTES
+                    yield self._lead(text, lead, copies)
+        yield from (self._lead(text, lead, copies) for text, (lead, copies) in waiting.items())
+
+    def _lead(self, text: bytes, who: dict, copies: int) -> _Row:
+        digest = hashlib.sha256(text).hexdigest()
+        range_no, key = divmod(int(digest, 16) >> (256 - self.range_bits - self.key_bits), 1 << self.key_bits)
+        return _Row(range_no, key, who, copies=copies, text=text, text_sha256=digest)
 
     def own(self, batches: Batches, folder: str) -> Iterator[_Row]:
         """Work through a task's ranges, whose rows come by key and identity after those without a key."""
@@ -123,7 +142,7 @@ class TextIndex:
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a delivery and return `find_copies` for it. A text of an earlier delivery keeps its `keep_id`."""
         number = next(n for n in count() if not files.exists(self.spark, self._note(n)))
-        layout, page_folder = self.layout, f"{self.folder}/pages"
+        layout, page_folder = self.layout, files.qualified(self.spark, f"{self.folder}/pages")
         # Sorted, so that a repeated task folds the same rows into the same leads.
         texts = docs.select(identity(docs), "text").sortWithinPartitions("identity")
         arriving = map_batches(texts, layout.fold, _COLUMNS, size=lambda row: len(row.text or b""))
@@ -163,7 +182,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def _for_every_row(answers: DataFrame) -> DataFrame:
-    """Hand each lead's answer on to its followers, of which it has at most one batch."""
+    """Hand each lead's answer on to its followers, of which it has no more than one task has read."""
     leads = answers.where("copies is not null")
     told = leads.where("copies > 1").select(F.col("identity").alias("lead"), "keep_id", "group_size", "text_sha256")
     followers = answers.select("identity", "lead", "kept").join(told.distinct(), "lead")
