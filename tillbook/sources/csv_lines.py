@@ -22,7 +22,8 @@ from tillbook.sources.scratch import staged
 # A record of more lines is taken for a quote that was never closed, and fails the job before it is gathered.
 MAX_LINES_PER_RECORD = 1_000_000
 
-_WITHOUT_LINE_END = r"trim(trailing '\r' from text)"
+# `trim` walks the whole line even if there is nothing to take off, and Spark copies it into every later filter.
+_WITHOUT_LINE_END = r"if(endswith(text, '\r'), trim(trailing '\r' from text), text)"
 _FRAGMENTS = "file string, place long, text string, line_no long, lines long, odd long, span_no long, is_whole boolean"
 
 Batches = Iterator[pa.RecordBatch]
