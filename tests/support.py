@@ -3,6 +3,7 @@
 import io
 import itertools
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -115,6 +116,21 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """After the `with` block, the list holds Spark's figures for each stage that ran inside it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(core.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}))
+
+
 def expected(folder: str, statement_name: str) -> pa.Table:
     return duck(folder, crosscheck.statements()[statement_name])
 
