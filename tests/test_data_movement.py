@@ -79,3 +79,10 @@ def test_an_overfull_filter_still_keeps_the_rows_of_a_key_together(spark):
         apart, rest = map(tuples, dedup.set_apart(rows, ["key"], having="count(*) > 1"))
     assert sorted(number for number, _ in apart + rest) == list(range(400))
     assert 0 < len(rest) < 200 and all(100 <= key < 300 for _, key in rest)
+
+
+def test_a_merge_updates_the_customers_of_held_sales_without_shuffling_them(spark, tables, tmp_path):
+    assert shuffles_of_whole_sales(run_checked(spark, plans.warehouse_delivery_merge, tables, str(tmp_path))) == 1
+    facts = open_warehouse(spark, f"{tmp_path}/warehouse").fact_sales.where("customer_id in ('c1', 'c2', 'c3', 'c49')")
+    cities = sorted(tuples(facts.groupBy("customer_id", "customer_city").count()))
+    assert cities == [("c1", "Bath", 40), ("c2", None, 40), ("c3", "Ayr", 41), ("c49", "Hull", 40)]

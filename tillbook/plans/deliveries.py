@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
+from tillbook.model.star import CUSTOMER_ATTRIBUTES, add_attributes
 from tillbook.operators.dedup import first_per_key
 from tillbook.operators.frames import named, same_key, small_frame, union_all
+from tillbook.operators.joins import lookup
 from tillbook.plans.load import contents, revise
 from tillbook.plans.warehouse import Warehouse
 from tillbook.quality.deliveries import FEEDS, check_feed, is_header
@@ -35,7 +37,7 @@ def merge_delivery(warehouse: Warehouse, records: DataFrame) -> Warehouse:
     A sale is added unless its id is held. A customer or product replaces the whole row of its id or is
     added. Profits, attributes and lifetime values follow, for the earlier sales too.
     """
-    spark, held = warehouse.spark, contents(warehouse)
+    spark, held = warehouse.spark, contents(warehouse, *CUSTOMER_ATTRIBUTES)
     has_ledger = "merged_records" in warehouse.findings
     ledger = warehouse.audit("merged_records") if has_ledger else small_frame(spark, [], _LEDGER)
     with working_folder(spark, "delivery") as staging:
@@ -53,9 +55,18 @@ def merge_delivery(warehouse: Warehouse, records: DataFrame) -> Warehouse:
         if entries.isEmpty():
             return warehouse
         good = {feed: rows.where("reason is null") for feed, rows in checked.items()}
-        customers, products = (_replaced(getattr(held, feed), good[feed], key) for feed, key in MASTER_KEYS.items())
-        sales = _extended(held.transactions, good["transactions"])
-        return revise(warehouse, Extracts.from_frames(sales, customers, products, held.stores), _books(ledger, entries))
+        return revise(warehouse, _merged(held, good, staging), _books(ledger, entries))
+
+
+def _merged(held: Extracts, good: dict[str, DataFrame], staging: str) -> Extracts:
+    """The contents after the good records. Held sales meet only the delivered customers, and new sales all."""
+    latest = {feed: first_per_key(good[feed], [key], "record_id desc") for feed, key in MASTER_KEYS.items()}
+    customers, products = (_replaced(getattr(held, feed), latest[feed], key) for feed, key in MASTER_KEYS.items())
+    attributes = latest["customers"].select("customer_id", F.struct(*named(**CUSTOMER_ATTRIBUTES)).alias("delivered"))
+    earlier = _brought_up_to_date(held.transactions, write_table(attributes, f"{staging}/attributes", dense=True))
+    new = Extracts.from_frames(_unheld(held.transactions, good["transactions"]), customers, products, held.stores)
+    added = add_attributes(new.transactions, new, *CUSTOMER_ATTRIBUTES, keys_like=good["transactions"])
+    return Extracts.from_frames(earlier.unionByName(added), customers, products, held.stores)
 
 
 def _checked(records: DataFrame, feed: str) -> DataFrame:
@@ -65,15 +76,19 @@ def _checked(records: DataFrame, feed: str) -> DataFrame:
     return rows
 
 
-def _extended(sales: DataFrame, delivered: DataFrame) -> DataFrame:
+def _brought_up_to_date(sales: DataFrame, attributes: DataFrame) -> DataFrame:
+    current = {name: F.expr(f"if(delivered is null, {name}, delivered.{name})") for name in CUSTOMER_ATTRIBUTES}
+    return lookup(sales, attributes, "customer_id", row_id="transaction_id").withColumns(current).drop("delivered")
+
+
+def _unheld(sales: DataFrame, delivered: DataFrame) -> DataFrame:
     firsts = first_per_key(delivered, ["transaction_id"], "record_id").alias("new")
     added = firsts.join(sales.alias("old"), same_key("new", "old", ["transaction_id"]), "left_anti")
-    return sales.unionByName(added.select(*sales.columns))
+    return added.select(*schemas.TRANSACTIONS.names)
 
 
-def _replaced(master: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    latest = first_per_key(delivered, [key], "record_id desc").select(*master.columns)
-    return master.join(latest, key, "left_anti").unionByName(latest)
+def _replaced(master: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    return master.join(latest, key, "left_anti").unionByName(latest.select(*master.columns))
 
 
 def _books(ledger: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:
