@@ -86,3 +86,11 @@ def test_a_merge_updates_the_customers_of_held_sales_without_shuffling_them(spar
     facts = open_warehouse(spark, f"{tmp_path}/warehouse").fact_sales.where("customer_id in ('c1', 'c2', 'c3', 'c49')")
     cities = sorted(tuples(facts.groupBy("customer_id", "customer_city").count()))
     assert cities == [("c1", "Bath", 40), ("c2", None, 40), ("c3", "Ayr", 41), ("c49", "Hull", 40)]
+
+
+def test_a_customers_month_is_stored_without_sums_and_the_months_still_add_up(spark, tables):
+    rolled_up = roll_up(Star.from_parquet(spark, tables).wide_sales)
+    months = rolled_up.where("grain = 'customer_months'")
+    assert tuples(months.selectExpr("count(*)", "count(total_amount)")) == [(50, 0)]
+    summary = monthly_summary(Rollups.of(rolled_up).customer_months)
+    assert_same_table(summary.toArrow(), expected(tables, "monthly_summary"))

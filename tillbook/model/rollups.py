@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.frames import named
+from tillbook.operators.frames import named, union_all
 
 GRAINS = {
     "days": ("transaction_date", "year", "month", "day_of_week"),
@@ -36,17 +36,18 @@ def over(sales: DataFrame, aggregate: str) -> str:
 
 
 def roll_up(wide_sales: DataFrame) -> DataFrame:
-    """The rows of all `GRAINS` from one pass over the sales, each with the name of its `grain`."""
-    keys = list(dict.fromkeys(key for grain in GRAINS.values() for key in grain))
-
-    def grouping_id(grain: tuple[str, ...]) -> int:
-        return sum(1 << place for place, key in enumerate(reversed(keys)) if key not in grain)
-
-    names = " ".join(f"when {grouping_id(grain)} then '{name}'" for name, grain in GRAINS.items())
-    return wide_sales.groupingSets([list(grain) for grain in GRAINS.values()], *keys).agg(
-        *named(**{column: f"sum({column})" for column in _SUMMED}),
-        *named(**{column: aggregate for aggregate, (column, _) in _PARTIAL.items()}),
-        *named(grain=f"case grouping_id() {names} end"),
+    """The rows of all `GRAINS`, each with the name of its `grain`.
+
+    Every grain is summed by tasks of its own, which hold and send only its keys. The customers' months,
+    by far the most rows, carry no sums, since those of the days add up to the same months.
+    """
+    sums = named(
+        **{column: f"sum({column})" for column in _SUMMED},
+        **{column: aggregate for aggregate, (column, _) in _PARTIAL.items()},
+    )
+    return union_all(
+        wide_sales.groupBy(*keys).agg(*named(grain=f"'{name}'"), *([] if name == "customer_months" else sums))
+        for name, keys in GRAINS.items()
     )
 
 
@@ -62,9 +63,14 @@ class Rollups:
 
     @classmethod
     def of(cls, rolled_up: DataFrame) -> "Rollups":
-        """Take the stored result of `roll_up` apart. A customer's month is dated by its first sale."""
+        """Take the stored result of `roll_up` apart.
+
+        `customer_months` serves reports by month: it has the days' sums, and a row for each buyer of a month.
+        """
         grains = {name: rolled_up.where(f"grain = '{name}'") for name in GRAINS}
-        grains["customer_months"] = grains["customer_months"].withColumn("transaction_date", rolled_up["first_day"])
+        first_day = "make_date(year, month, 1) as transaction_date"
+        buyers = grains["customer_months"].selectExpr(*GRAINS["customer_months"], first_day)
+        grains["customer_months"] = union_all([grains["days"], buyers])
         return cls(**grains)
 
     def by_foreign_key(self) -> dict[str, DataFrame]:
