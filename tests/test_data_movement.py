@@ -94,3 +94,9 @@ def test_a_customers_month_is_stored_without_sums_and_the_months_still_add_up(sp
     assert tuples(months.selectExpr("count(*)", "count(total_amount)")) == [(50, 0)]
     summary = monthly_summary(Rollups.of(rolled_up).customer_months)
     assert_same_table(summary.toArrow(), expected(tables, "monthly_summary"))
+
+
+def test_the_parsed_extracts_are_staged_densely(spark, tables, tmp_path):
+    assert Extracts.from_parquet(spark, tables).copied_to(str(tmp_path)).transactions.count() == SALES + 20
+    staged = [pq.read_metadata(path) for path in tmp_path.glob("transactions/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in staged if file.num_rows} == {"ZSTD"}

@@ -62,7 +62,7 @@ class Extracts:
         """Read all four now, and return them as Parquet tables under `folder`."""
 
         def copy(name: str) -> DataFrame:
-            return write_table(getattr(self, name), f"{folder}/{name}")
+            return write_table(getattr(self, name), f"{folder}/{name}", dense=True)
 
         return self.from_frames(*run_together(self.spark, [partial(copy, name) for name in EXTRACT_NAMES]))
 
