@@ -100,3 +100,10 @@ def test_the_parsed_extracts_are_staged_densely(spark, tables, tmp_path):
     assert Extracts.from_parquet(spark, tables).copied_to(str(tmp_path)).transactions.count() == SALES + 20
     staged = [pq.read_metadata(path) for path in tmp_path.glob("transactions/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in staged if file.num_rows} == {"ZSTD"}
+
+
+def test_compressed_extracts_give_the_same_rows(spark, tmp_path):
+    rows = frame(spark, "id int, text string", [(1, 'two\nlines, "quoted"'), (2, ""), (3, None)])
+    write_csv(rows, f"{tmp_path}/rows.csv", keep_empty_text=True, compression="gzip")
+    assert {path.suffix for path in tmp_path.glob("rows.csv/part-*")} == {".gz"}
+    assert sorted(tuples(read_csv(spark, f"{tmp_path}/rows.csv", rows.schema))) == tuples(rows)

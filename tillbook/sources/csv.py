@@ -46,14 +46,15 @@ def read_header(spark: SparkSession, path: str) -> str:
     return first.value if first else ""
 
 
-def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False, compression: str | None = None) -> None:
     """Replace the folder of CSV files at `path`.
 
     Dates are written as yyyy-MM-dd. Null is an empty field, and so is empty text unless
     `keep_empty_text` asks for `""`. Sorted rows stay sorted, in the order of the files' names.
+    `compression` is one of Spark's codecs, such as 'gzip'.
     """
     replacing_writer(rows, path).options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path, header=True, lineSep="\n", emptyValue='""' if keep_empty_text else ""
+        path, header=True, lineSep="\n", emptyValue='""' if keep_empty_text else "", compression=compression
     )
 
 
