@@ -107,3 +107,24 @@ def test_compressed_extracts_give_the_same_rows(spark, tmp_path):
     write_csv(rows, f"{tmp_path}/rows.csv", keep_empty_text=True, compression="gzip")
     assert {path.suffix for path in tmp_path.glob("rows.csv/part-*")} == {".gz"}
     assert sorted(tuples(read_csv(spark, f"{tmp_path}/rows.csv", rows.schema))) == tuples(rows)
+
+
+def test_chance_meetings_of_rare_items_are_not_shuffled_as_pairs(spark):
+    # Each cell of a grid is in its row and its column, so two cells meet once at most.
+    cells = spark.range(60 * 60).selectExpr("explode(array(id div 60, 60 + id % 60)) as group", "id as item")
+    with recorded_stages(spark) as stages:
+        assert tuples(pairs.frequent_pairs(cells, min_groups=2)) == []
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= cells.count()
+
+
+@pytest.mark.parametrize("list_size", [5, 256])
+def test_pairs_with_a_share_of_the_rarer_items_groups_are_counted_exactly(spark, list_size):
+    draw = random.Random(1)
+    groups = [set(draw.choices(range(30), range(30, 0, -1), k=draw.choice([1, 3, 5, 5, 20]))) for _ in range(90)]
+    singles = Counter(item for group in groups for item in group)
+    met = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
+    wanted = [(a, b, n) for (a, b), n in met.items() if n >= 2 and 100 * n >= 40 * min(singles[a], singles[b])]
+    members = frame(spark, "group int, item int", [(n, item) for n, group in enumerate(groups) for item in group])
+    with mock.patch.object(pairs, "RARE_GROUPS", 20):
+        found = pairs.frequent_pairs(members, 2, list_size, min_pct=40)
+    assert sorted(tuples(found.select("item_a", "item_b", "shared"))) == sorted(wanted)

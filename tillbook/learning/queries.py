@@ -38,4 +38,4 @@ def revenue_forecast(
 def product_recommendations(spark: SparkSession, folder: str, cutoff: date = outlook.CUTOFF, n: int = 5) -> DataFrame:
     """A few products for every buyer that they have not bought yet."""
     star = Star.from_parquet(spark, folder)
-    return recommend.product_recommendations(star.sales, star.products, cutoff, n)
+    return recommend.product_recommendations(star.first_deliveries, star.products, cutoff, n)

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from tillbook.learning.outlook import CUTOFF
 from tillbook.operators.frames import named, union_all
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import SALT, gathered_by, lookup
 from tillbook.operators.ordered import across_ranges, split_groups, with_position
 from tillbook.operators.pairs import frequent_pairs
-from tillbook.session import run_together
+from tillbook.session import run_together, small_tasks
+from tillbook.sources.parquet import stored_bytes
 from tillbook.sources.scratch import checkpointed, staged
 
 # A rule must hold for this many customers, and for this percentage of its product's buyers.
 MIN_SUPPORT = 2
 MIN_CONFIDENCE_PCT = 10
 
+# A guess at how many times larger the shuffled votes are than the stored histories. It only sizes tasks.
+VOTES_TO_HISTORY = 32
+
 
 def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date = CUTOFF, n: int = 5) -> DataFrame:
     """`n` products for every buyer up to `cutoff` that others have bought and they have not.
@@ -25,15 +29,22 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date
     then overall popularity, and a customer gets fewer than `n` rows only if fewer products are left
     for them.
     """
-    history = _histories(sales, products, cutoff)
+    with small_tasks(sales.sparkSession, stored_bytes(sales) // 2):
+        history = _histories(sales, products, cutoff)
+    with small_tasks(sales.sparkSession, VOTES_TO_HISTORY * stored_bytes(history)):
+        return staged(_best_candidates(history, n))
+
+
+def _best_candidates(history: DataFrame, n: int) -> DataFrame:
     buyers = history.groupBy("product_id").agg(*named(buyers="count(*)"))
     votes, best_sellers = run_together(
-        sales.sparkSession, [lambda: _votes(history), lambda: _best_sellers(history, buyers, n)]
+        history.sparkSession, [lambda: _votes(history), lambda: _best_sellers(history, buyers, n)]
     )
     owned = history.selectExpr("customer_id", "product_id", "true as owned")
+    # A customer's votes are added up in one task, or a few, so only the best `n` of each go on to be ranked.
     candidates = (
-        union_all([votes, best_sellers, owned])
-        .groupBy("customer_id", "product_id")
+        gathered_by(union_all([votes, best_sellers, owned]), "customer_id", row_id="product_id", keys_like=history)
+        .groupBy("customer_id", SALT, "product_id")
         .agg(*named(votes="sum(vote)", popularity="min(popularity)", owned="count(owned) > 0"))
         .where("not owned")
     )
@@ -60,7 +71,8 @@ def _votes(history: DataFrame) -> DataFrame:
     Pairs are counted exactly over whole histories. A vote is how much more often the product's buyers
     have the other one than chance suggests, in millionths. As whole numbers, votes add up the same in any order.
     """
-    pairs = frequent_pairs(history.selectExpr("customer_id as group", "product_id as item"), MIN_SUPPORT)
+    members = history.selectExpr("customer_id as group", "product_id as item")
+    pairs = frequent_pairs(members, MIN_SUPPORT, min_pct=MIN_CONFIDENCE_PCT)
     both_ways = "stack(2, item_a, groups_a, item_b, groups_b, item_b, groups_b, item_a, groups_a)"
     beyond_chance = "shared * 1000000 div buyers - other_buyers * 1000000 div all_groups"
     rules = (

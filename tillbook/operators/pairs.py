@@ -10,9 +10,12 @@ from tillbook.sources.scratch import checkpointed, staged
 # Groups up to this size are paired up directly; larger ones are pruned and then cut into such lists.
 LIST_SIZE = 256
 
+# An item in at most this many groups has its partners counted in one list, of under this many times `LIST_SIZE`.
+RARE_GROUPS = 1024
 
-def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SIZE) -> DataFrame:
-    """The pairs of items that share at least `min_groups` groups.
+
+def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SIZE, min_pct: int = 0) -> DataFrame:
+    """The pairs of items that share at least `min_groups` groups, and `min_pct` percent of the rarer item's.
 
     `members` has the non-null columns `group` and `item` and may repeat rows. The result has `item_a`
     before `item_b`, the number of groups with both (`shared`) and with each (`groups_a`, `groups_b`),
@@ -21,21 +24,28 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
     everyone = checkpointed(members.select("group", "item").distinct())
     is_large = F.col("group_size") > list_size
     all_groups, large_groups = _sizes(everyone).agg(F.count("*"), F.count_if(is_large)).first()
-    frequent = staged(everyone.groupBy("item").agg(*named(groups="count(*)")).where(F.col("groups") >= min_groups))
-    members = lookup(everyone, frequent.select("item"), "item", row_id="group", how="inner")
+    if large_groups:
+        sized = lookup(everyone, staged(_sizes(everyone).where(is_large)), "group", row_id="item")
+    else:
+        sized = everyone.withColumn("group_size", F.lit(None).cast("long"))
+    counted = sized.groupBy("item").agg(*named(groups="count(*)", in_large="count(group_size)"))
+    needed = f"greatest({min_groups:d}, ({min_pct:d} * groups + 99) div 100)"
+    counted = counted.selectExpr("item", "groups", f"greatest({needed} - in_large, 1) as needed_in_small")
+    frequent = staged(counted.where(F.col("groups") >= min_groups))
+    members = lookup(sized, frequent, "item", row_id="group", how="inner")
 
     if large_groups:
-        sized = checkpointed(lookup(members, staged(_sizes(members).where(is_large)), "group", row_id="item"))
-        meetings = _meetings_in_any_groups(sized, large_groups, min_groups, list_size)
+        meetings = _meetings_in_any_groups(members, large_groups, min_groups, list_size)
     else:
         meetings = _pairs_in_small_groups(members)
 
     pairs = meetings.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
     pairs = pairs.where(F.col("shared") >= min_groups)
     for side, other in (("a", "b"), ("b", "a")):
-        counts = frequent.toDF(f"item_{side}", f"groups_{side}")
+        counts = frequent.selectExpr(f"item as item_{side}", f"groups as groups_{side}")
         items = everyone.selectExpr(f"item as item_{side}")
         pairs = lookup(pairs, counts, f"item_{side}", row_id=f"item_{other}", keys_like=items)
+    pairs = pairs.where(f"100 * shared >= {min_pct:d} * least(groups_a, groups_b)")
     return pairs.withColumn("all_groups", F.lit(all_groups).cast("long"))
 
 
@@ -44,11 +54,32 @@ def _sizes(members: DataFrame) -> DataFrame:
 
 
 def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
+    """Partial counts that add up to the exact count of every pair that meets as often as its rarer item needs.
+
+    Nearly all pairs meet once, by chance. So the partners of a rare item travel to it as lists, and only
+    those that recur `needed_in_small` times become rows. Common items are few, and are paired up directly.
+    """
     # Collecting lists sorts by the grouping key, and a leading number compares far faster than a struct.
     groups = members.groupBy(F.xxhash64("group"), "group")
-    lists = groups.agg(*named(items="sort_array(collect_list(item))")).where("size(items) > 1")
-    firsts = lists.selectExpr("items", "posexplode(items) as (place, item_a)")
-    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) as item_b", "1L as shared")
+    lists = groups.agg(*named(rarest_first="sort_array(collect_list(struct(groups, item, needed_in_small)))"))
+    firsts = (
+        lists.withColumn("items", F.col("rarest_first.item"))
+        .selectExpr("items", "posexplode(slice(rarest_first, 1, size(items) - 1)) as (place, rarer)")
+        .selectExpr("rarer.*", "slice(items, place + 2, size(items)) as others")
+    )
+    is_rare = F.col("groups") <= RARE_GROUPS
+    by_item = firsts.where(is_rare).groupBy("item", *named(needed="int(needed_in_small)"))
+    partners = by_item.agg(*named(others="sort_array(flatten(collect_list(others)))"))
+    # In a sorted list, a long enough run has equal values `needed` - 1 apart. Its first place counts for `needed`.
+    places = "filter(sequence(0, size(others) - 1), n -> others[n] = get(others, n + needed - 1))"
+    counts = f"transform({places}, n -> struct(others[n], if(others[n] = get(others, n - 1), 1L, needed)))"
+    met = union_all(
+        [
+            partners.selectExpr("item", f"inline({counts}) as (other, shared)"),
+            firsts.where(~is_rare).selectExpr("item", "explode(others) as other", "1L as shared"),
+        ]
+    )
+    return met.selectExpr("least(item, other) as item_a", "greatest(item, other) as item_b", "shared")
 
 
 def _meetings_in_any_groups(sized: DataFrame, large_groups: int, min_groups: int, list_size: int) -> DataFrame:
