@@ -128,3 +128,7 @@ def test_pairs_with_a_share_of_the_rarer_items_groups_are_counted_exactly(spark,
     with mock.patch.object(pairs, "RARE_GROUPS", 20):
         found = pairs.frequent_pairs(members, 2, list_size, min_pct=40)
     assert sorted(tuples(found.select("item_a", "item_b", "shared"))) == sorted(wanted)
+
+
+def test_the_exports_take_one_shuffle_of_the_sales(spark, tables):
+    assert shuffles_of_whole_sales(run_checked(spark, plans.bi_export_bundle, tables)) == 1
