@@ -132,3 +132,7 @@ def test_pairs_with_a_share_of_the_rarer_items_groups_are_counted_exactly(spark,
 
 def test_the_exports_take_one_shuffle_of_the_sales(spark, tables):
     assert shuffles_of_whole_sales(run_checked(spark, plans.bi_export_bundle, tables)) == 1
+
+
+def test_the_report_takes_one_shuffle_of_the_sales(spark, tables):
+    assert shuffles_of_whole_sales(run_checked(spark, plans.executive_report, tables)) == 1
