@@ -136,3 +136,11 @@ def test_the_exports_take_one_shuffle_of_the_sales(spark, tables):
 
 def test_the_report_takes_one_shuffle_of_the_sales(spark, tables):
     assert shuffles_of_whole_sales(run_checked(spark, plans.executive_report, tables)) == 1
+
+
+def test_a_statement_takes_one_shuffle_of_the_sales_even_if_the_customers_are_too_many_to_broadcast(spark, tables):
+    def fits(table, pieces: int = 1) -> bool:
+        return pieces > 1 or "customer_id" not in table.columns
+
+    with mock.patch.object(joins, "fits_broadcast", fits), mock.patch.object(star, "fits_broadcast", fits):
+        assert shuffles_of_whole_sales(run_checked(spark, plans.warehouse_sql, tables)) == 1
