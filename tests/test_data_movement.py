@@ -144,3 +144,7 @@ def test_a_statement_takes_one_shuffle_of_the_sales_even_if_the_customers_are_to
 
     with mock.patch.object(joins, "fits_broadcast", fits), mock.patch.object(star, "fits_broadcast", fits):
         assert shuffles_of_whole_sales(run_checked(spark, plans.warehouse_sql, tables)) == 1
+
+
+def test_the_charts_take_one_shuffle_of_the_sales(spark, tables):
+    assert shuffles_of_whole_sales(run_checked(spark, plans.chart_datasets, tables)) == 1
