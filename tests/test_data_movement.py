@@ -148,3 +148,11 @@ def test_a_statement_takes_one_shuffle_of_the_sales_even_if_the_customers_are_to
 
 def test_the_charts_take_one_shuffle_of_the_sales(spark, tables):
     assert shuffles_of_whole_sales(run_checked(spark, plans.chart_datasets, tables)) == 1
+
+
+def test_one_shuffle_leaves_the_stored_sales_sorted_for_lookups(spark, tables, odd_folder, tmp_path):
+    assert shuffles_of_whole_sales(run_checked(spark, plans.warehouse_lookup, tables)) == 1
+    store_tables(Star.from_parquet(spark, odd_folder), str(tmp_path))
+    stored = [pq.ParquetFile(path).read(["store_id"]) for path in tmp_path.glob("*/transactions/*/*.parquet")]
+    stores = [rows["store_id"].drop_null().to_pylist() for rows in stored]
+    assert stores and all(ids == sorted(ids) for ids in stores)
