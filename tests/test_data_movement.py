@@ -156,3 +156,11 @@ def test_one_shuffle_leaves_the_stored_sales_sorted_for_lookups(spark, tables, o
     stored = [pq.ParquetFile(path).read(["store_id"]) for path in tmp_path.glob("*/transactions/*/*.parquet")]
     stores = [rows["store_id"].drop_null().to_pylist() for rows in stored]
     assert stores and all(ids == sorted(ids) for ids in stores)
+
+
+def test_a_feed_tells_sales_from_copies_without_shuffling_the_sales(spark, tables, tmp_path):
+    untimed = untimed_sales(spark, str(tmp_path))
+    with recorded_stages(spark) as stages:
+        start_feed(spark, f"{tables}/{{raw_transactions.parquet}}", f"{tmp_path}/state", [untimed]).awaitTermination()
+    assert stages and shuffles_of_whole_sales(stages) == 0
+    assert sorted(tuples(untimed.table.read().select("ingest_seq"))) == [(number,) for number in range(SALES)]

@@ -25,6 +25,7 @@ from tillbook import schemas
 from tillbook.operators.frames import named, same_key, small_frame, union_all
 from tillbook.sources import files
 from tillbook.sources.outputs import replacing_writer
+from tillbook.sources.parquet import DENSE_CODEC
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ class MergeTable:
 
     Null is a key value like any other. `sort_by` orders the rows within files, so that filters on
     those columns can skip data. `zone` is SQL for an integer with few values, such as a row's day. Rows
-    are then sorted by it first, and a batch reads only the zones that it touches.
+    are then sorted by it first, and a batch reads only the zones that it touches. `dense` is as in `write_table`.
     """
 
     def __init__(
@@ -57,6 +58,7 @@ class MergeTable:
         key: Sequence[str],
         sort_by: Sequence[str] = (),
         zone: str | None = None,
+        dense: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -64,6 +66,7 @@ class MergeTable:
         self.key = list(key)
         self.sort_by = list(sort_by)
         self.zone = zone
+        self.dense = dense
 
     @cached_property
     def latest(self) -> dict:
@@ -196,7 +199,8 @@ class MergeTable:
         rows, order = changes.selectExpr(*self.schema.names, ACTION), self.sort_by
         if self.zone:
             rows, order = rows.withColumn(ZONE, F.expr(f"int({self.zone})")), [ZONE, *order]
-        replacing_writer(rows.sortWithinPartitions(ACTION, *order), folder, [ACTION]).parquet(folder)
+        writer = replacing_writer(rows.sortWithinPartitions(ACTION, *order), folder, [ACTION])
+        writer.parquet(folder, compression=DENSE_CODEC if self.dense else None)
         return json.loads(observation.get["json"]) if measures else {}
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
+from tillbook.operators.dedup import set_apart
 from tillbook.operators.frames import named, union_all
-from tillbook.session import run_together, settings
+from tillbook.session import run_together, settings, small_tasks
 from tillbook.sources import files
 from tillbook.sources.merge_table import COMPACT_AT, MergeTable
-from tillbook.sources.parquet import read_table, write_table
+from tillbook.sources.parquet import read_table, stored_bytes, write_table
 from tillbook.sources.scratch import working_folder
 
 # A backlog is taken in micro-batches of about this size, so that a stop loses at most one of them.
@@ -87,9 +88,10 @@ def start_feed(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         feed_id = files.read_json(spark, f"{checkpoint}/metadata")["id"]
-        with working_folder(spark, "batch") as folder:
-            arrivals = _store_batch(spark, _flag_sales(batch), f"{folder}/arrivals")
-            run_together(spark, [partial(live.apply, arrivals, feed_id, batch_id) for live in tables])
+        with working_folder(spark, "batch") as folder, small_tasks(spark):
+            arrivals = _store_batch(spark, batch, folder)
+            with small_tasks(spark, 2 * stored_bytes(arrivals)):
+                run_together(spark, [partial(live.apply, arrivals, feed_id, batch_id) for live in tables])
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
@@ -103,15 +105,21 @@ def start_feed(
         )
 
 
-def _store_batch(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def _store_batch(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
     """Store a micro-batch, so that no table's work and no lost executor runs the stateful step again.
 
-    A stream's own session has adaptive execution off. It is wanted here, or a small batch would be
-    written as one file per state partition, and the tables go on in the caller's session.
+    Returns its deliveries with `is_sale`, in the caller's session, since a stream's own has adaptive
+    execution off. A delivery that is alone with its sighting is a sale, and only the others are shuffled.
     """
-    with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-        write_table(batch, path)
-    return read_table(spark, path, batch.schema)
+    write_table(batch, f"{folder}/rows", partition_by=["is_sighting"], dense=True)
+    doubtful, sighted = set_apart(
+        read_table(spark, f"{folder}/rows", batch.schema),
+        ["ingest_seq"],
+        having="count(*) != 2 or count(is_sighting) != 1",
+        store=partial(write_table, path=f"{folder}/filter"),
+    )
+    sales = sighted.where("is_sighting is null").drop("is_sighting").withColumn("is_sale", F.lit(True))
+    return sales.unionByName(write_table(_flag_sales(doubtful), f"{folder}/flagged"))
 
 
 def _first_sightings(deliveries: DataFrame) -> DataFrame:

@@ -41,12 +41,12 @@ def fact_sales(spark: SparkSession, output: str, masters: Extracts) -> LiveTable
     """The wide sales fact, with each sale's `ingest_seq` and `transaction_id` in front. It only grows."""
 
     def facts(first_rows: DataFrame) -> DataFrame:
-        sales = enrich.add_calendar(enrich.type_date(first_rows, "transaction_date"))
-        wide = star.widen(sales, _needed_by(first_rows, masters), keys_like=first_rows)
+        sales = enrich.type_date(first_rows, "transaction_date")
+        wide = star.widen(sales, _needed_by(first_rows, masters), keys_like=first_rows, balanced=True)
         return wide.select("ingest_seq", "transaction_id", *star.FACT_COLUMNS)
 
     schema = facts(small_frame(spark, [], schemas.DELIVERIES)).schema
-    table = MergeTable(spark, f"{output}/fact_sales", schema, key=["ingest_seq"], sort_by=["transaction_date"])
+    table = MergeTable(spark, f"{output}/fact_sales", schema, ["ingest_seq"], sort_by=["transaction_date"], dense=True)
     return LiveTable(
         table, schemas.TRANSACTIONS.names, lambda arrivals: with_action(facts(arrivals.where("is_sale")), "insert")
     )
