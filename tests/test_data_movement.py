@@ -164,3 +164,8 @@ def test_a_feed_tells_sales_from_copies_without_shuffling_the_sales(spark, table
         start_feed(spark, f"{tables}/{{raw_transactions.parquet}}", f"{tmp_path}/state", [untimed]).awaitTermination()
     assert stages and shuffles_of_whole_sales(stages) == 0
     assert sorted(tuples(untimed.table.read().select("ingest_seq"))) == [(number,) for number in range(SALES)]
+
+
+def test_only_resent_rows_are_sorted_to_find_the_first_deliveries(spark, tables):
+    stages = run_checked(spark, model.dedup_transactions, tables)
+    assert stages and shuffles_of_whole_sales(stages) == 0

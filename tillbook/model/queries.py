@@ -15,7 +15,7 @@ def price_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivered row of every transaction."""
-    return enrich.dedup_transactions(read_input(spark, folder, "raw_transactions"))
+    return enrich.dedup_transactions(read_input(spark, folder, "raw_transactions"), whole_rows=True)
 
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:

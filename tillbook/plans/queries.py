@@ -156,7 +156,7 @@ def clustered_sales(spark: SparkSession, folder: str, output: str | None = None)
     """Store the sales for reads by date, region or category, and summarise each cluster of the stored table."""
     output = output or scratch_folder(spark, "clustered")
     cluster = ["year", "region", "category"]
-    sales = Star.from_parquet(spark, folder).sales_with("region", "category")
+    sales = Star.from_parquet(spark, folder).whole_sales_with("region", "category")
     # A year is a folder and a month a run of files, within which regions and categories lie together.
     stored = write_clustered(
         sales.selectExpr(*DELIVERIES.names, "month", *cluster),
@@ -185,7 +185,7 @@ def seasonal_sample(spark: SparkSession, folder: str, output: str | None = None,
         return stratified_thin(by_month, "transaction_id", "month", SEASONAL_KEEP_PCT, seed)
 
     output = output or scratch_folder(spark, "sample")
-    marked = mark(dedup_transactions(read_input(spark, folder, "raw_transactions")))
+    marked = mark(dedup_transactions(read_input(spark, folder, "raw_transactions"), whole_rows=True))
     stored = write_table(marked.select(*DELIVERIES.names, "kept"), f"{output}/sample", partition_by=["kept"])
     return mark(stored).select("ingest_seq", "transaction_id", "month", "keep_pct", "kept")
 
