@@ -25,7 +25,9 @@ def frequent_pairs(members: DataFrame, min_groups: int, list_size: int = LIST_SI
     is_large = F.col("group_size") > list_size
     all_groups, large_groups = _sizes(everyone).agg(F.count("*"), F.count_if(is_large)).first()
     if large_groups:
-        sized = lookup(everyone, staged(_sizes(everyone).where(is_large)), "group", row_id="item")
+        often = staged(everyone.groupBy("item").count().where(F.col("count") >= min_groups).select("item"))
+        kept = lookup(everyone, often, "item", row_id="group", how="inner")
+        sized = lookup(everyone, staged(_sizes(kept).where(is_large)), "group", row_id="item")
     else:
         sized = everyone.withColumn("group_size", F.lit(None).cast("long"))
     counted = sized.groupBy("item").agg(*named(groups="count(*)", in_large="count(group_size)"))
