@@ -169,3 +169,14 @@ def test_a_feed_tells_sales_from_copies_without_shuffling_the_sales(spark, table
 def test_only_resent_rows_are_sorted_to_find_the_first_deliveries(spark, tables):
     stages = run_checked(spark, model.dedup_transactions, tables)
     assert stages and shuffles_of_whole_sales(stages) == 0
+
+
+def test_a_feed_cuts_a_backlog_into_small_tasks_and_leaves_the_session_as_it_was(spark, tmp_path):
+    tables = write_inputs(tmp_path, raw_transactions=[delivery(n, customer_id=f"c{n}") for n in range(SALES)])
+    landed = Path(tables, "raw_transactions.parquet")
+    pq.write_table(pq.read_table(landed), landed, row_group_size=SALES // 10)
+    before = spark.conf.getAll
+    with mock.patch.object(session, "SMALL_TASK_BYTES", landed.stat().st_size // 10):
+        stages = run_checked(spark, streaming.stream_customer_visits, tables)
+    assert min(stages, key=lambda stage: stage.stageId()).numTasks() >= 10
+    assert spark.conf.getAll == before

@@ -6,6 +6,7 @@ Called again with the same `output`, a job reads only the files that have landed
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import small_tasks
 from tillbook.sources.extracts import Extracts
 from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming import tables
@@ -56,5 +57,6 @@ def stream_quality_monitor(spark: SparkSession, folder: str, output: str | None
 def _catch_up(spark: SparkSession, folder: str, wanted: LiveTable, *others: LiveTable) -> DataFrame:
     # A file stream takes a folder or a pattern. The braces make a pattern that matches a single file too.
     landing = f"{folder}/{{raw_transactions.parquet}}"
-    start_feed(spark, landing, f"{wanted.table.path}/checkpoint", [wanted, *others]).awaitTermination()
+    with small_tasks(spark):
+        start_feed(spark, landing, f"{wanted.table.path}/checkpoint", [wanted, *others]).awaitTermination()
     return wanted.table.read()
