@@ -180,3 +180,29 @@ def test_a_feed_cuts_a_backlog_into_small_tasks_and_leaves_the_session_as_it_was
         stages = run_checked(spark, streaming.stream_customer_visits, tables)
     assert min(stages, key=lambda stage: stage.stageId()).numTasks() >= 10
     assert spark.conf.getAll == before
+
+
+def test_a_large_catalogue_costs_the_exports_no_second_shuffle_of_the_best_sellers_sales(spark, tables, tmp_path):
+    sales = pq.read_table(f"{tables}/raw_transactions.parquet").to_pylist()
+    for number, sale in enumerate(sales[::10]):
+        sale["product_id"] = [None, "unlisted", f"p{number}", f"p{number}"][number % 4]
+    # Names made up for the test, so long that neither the customers nor all sold products fit a broadcast.
+    names = [hashlib.sha256(bytes(number)).hexdigest() for number in range(3000)]
+    folder = write_inputs(
+        tmp_path,
+        raw_transactions=sales,
+        raw_customers=[{"customer_id": f"c{n}", "city": name} for n, name in enumerate(names)],
+        raw_products=[{"product_id": f"p{n}", "brand": name, "cost_price": n % 9} for n, name in enumerate(names)],
+    )
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert shuffles_of_whole_sales(run_checked(spark, plans.bi_export_bundle, folder, f"{tmp_path}/output")) == 1
+    facts = open_warehouse(spark, f"{tmp_path}/output/warehouse").fact_sales
+    assert_same_table(facts.toArrow(), expected(folder, "fact_sales"))
+
+
+def test_a_lookup_in_two_parts_equals_a_left_join_with_repeated_null_and_unlisted_keys(spark):
+    rows = frame(spark, "id int, key string", list(enumerate(["a", "a", "b", "c", "d", None])))
+    dimension = frame(spark, "key string, value int", [("a", 1), ("a", 2), ("b", None), ("c", 3), ("c", 4), (None, 5)])
+    part = dimension.where("key in ('a', 'b')")
+    found = joins.filled_from(joins.lookup_outside(rows, dimension, part, "key", "id", rows), part, "key")
+    assert Counter(tuples(found.select("key", "id", "value"))) == Counter(tuples(rows.join(dimension, "key", "left")))

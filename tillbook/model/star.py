@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.model import enrich
-from tillbook.operators.joins import HotKeys, fits_broadcast, hashed_if_small, lookup
+from tillbook.operators.joins import (
+    HotKeys,
+    filled_from,
+    fits_broadcast,
+    frequent_part,
+    hashed_if_small,
+    lookup,
+    lookup_outside,
+)
 from tillbook.sources.extracts import Extracts
 
 # Each table's name in SQL and on disk, and its title in summaries.
@@ -142,7 +150,8 @@ def add_attributes(
     """Add attributes named in `DIMENSIONS`, or `profit` with its cost and margin, to sales.
 
     A sale with a null or unlisted id stays and gets nulls. `keys_like` is as in `lookup`. If `balanced`,
-    the sales leave in evenly sized tasks: those of a large dimension's join, or else cut by customer.
+    the sales leave in evenly sized tasks: those of the last large dimension's join, or else cut by customer.
+    For any other large dimension, only the sales outside its `frequent_part` are then shuffled.
     """
     wanted = {"cost_price" if attribute == "profit" else attribute for attribute in attributes}
     tables = {}
@@ -158,9 +167,16 @@ def add_attributes(
     large = {key: hashed_if_small(table) for key, table in tables.items() if key not in small}
     if balanced and not large:
         sales = sales.hint("rebalance", "customer_id")
+    parts = {key: frequent_part(tables[key], hot_keys.rows, key) for key in list(large)[:-1]} if balanced else {}
+    frequent = {key: part for key, part in parts.items() if part is not None}
     # The large dimensions come first, so that their shuffles do not carry the attributes of the small ones.
     for key, table in (large | small).items():
-        sales = lookup(sales, table, key, row_id="transaction_id", keys_like=hot_keys)
+        if key in frequent:
+            sales = lookup_outside(sales, table, frequent[key], key, row_id="transaction_id", keys_like=hot_keys)
+        else:
+            sales = lookup(sales, table, key, row_id="transaction_id", keys_like=hot_keys)
+    for key, part in frequent.items():
+        sales = filled_from(sales, part, key)
     sales = sales.selectExpr(*columns)
     return enrich.add_profit(sales) if "profit" in attributes else sales
 

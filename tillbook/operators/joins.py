@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_all
+from tillbook.sources.scratch import staged
 
 SALT = "join_salt"
 SAMPLE_FRACTION = 0.01
@@ -18,6 +19,9 @@ PIECES_PER_TASK = 4
 # Any further key has under a ten-thousandth of the rows and is joined without a salt.
 MAX_HOT_KEYS = 10_000
 
+# So many rows are sampled for each key that the frequent part of a dimension has room for.
+SAMPLED_PER_KEY = 10
+
 
 class HotKeys:
     """The keys that a sample shows to need several pieces. All `columns` are sampled in one pass, on first use."""
@@ -64,6 +68,39 @@ def lookup(
     return spread.join(copied, [on, SALT], how).selectExpr(*columns)
 
 
+def frequent_part(dimension: DataFrame, rows: DataFrame, on: str) -> DataFrame | None:
+    """As much of a large dimension as fits a broadcast, chosen by how often a sample of `rows` refers to it.
+
+    A key is in it with all its rows or with none. The result is None if nothing may be broadcast.
+    """
+    limit = _broadcast_limit(dimension)
+    room = dimension.count() * limit // _estimated_bytes(dimension) if limit > 0 else 0
+    if not room:
+        return None
+    sample = rows.select(on).sample(min(SAMPLED_PER_KEY * room / max(rows.count(), 1), 1.0), seed=0)
+    keys = sample.groupBy(on).count().orderBy(F.desc("count"), on).limit(room)
+    return staged(dimension.join(F.broadcast(keys), on, "left_semi"))
+
+
+def lookup_outside(
+    rows: DataFrame, dimension: DataFrame, part: DataFrame, on: str, row_id: str, keys_like: DataFrame | HotKeys
+) -> DataFrame:
+    """A `lookup` that shuffles only the rows whose key is not in the dimension's `frequent_part`.
+
+    The others get nulls, which cost next to nothing in a later shuffle, until `filled_from` completes them.
+    """
+    keys = F.broadcast(part.select(on))
+    outside = lookup(rows.join(keys, on, "left_anti"), dimension, on, row_id, keys_like=keys_like)
+    return union_all([outside, rows.join(keys, on, "left_semi")])
+
+
+def filled_from(rows: DataFrame, part: DataFrame, on: str) -> DataFrame:
+    """Give the rows that `lookup_outside` passed over their values from `part`, without a shuffle."""
+    spare = {column: f"frequent_{column}" for column in part.columns if column != on}
+    joined = rows.join(F.broadcast(part.withColumnsRenamed(spare)), on, "left")
+    return joined.withColumns({column: F.coalesce(column, spare[column]) for column in spare}).select(*rows.columns)
+
+
 def narrowed_to(dimension: DataFrame, rows: DataFrame, on: str) -> DataFrame:
     """A dimension for a `lookup` by `rows`. If it is large and they are few, only their part of it gets shuffled."""
     keys = rows.select(on)
@@ -104,8 +141,7 @@ def as_of_join(
 
 def fits_broadcast(table: DataFrame, pieces: int = 1) -> bool:
     """Whether Spark's size estimate, divided into `pieces`, is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * pieces
+    return _estimated_bytes(table) <= _broadcast_limit(table) * pieces
 
 
 def hashed_if_small(dimension: DataFrame) -> DataFrame:
@@ -119,6 +155,14 @@ def gathered_by(rows: DataFrame, on: str, row_id: str, keys_like: DataFrame | Ho
     return _salt_hot_keys(rows, rows, on, row_id, keys_like)[0].repartition(on, SALT)
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _salt_hot_keys(
     rows: DataFrame, other: DataFrame, on: str, row_id: str, keys_like: DataFrame | HotKeys | None
 ) -> tuple[DataFrame, DataFrame]:
