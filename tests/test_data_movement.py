@@ -206,3 +206,15 @@ def test_a_lookup_in_two_parts_equals_a_left_join_with_repeated_null_and_unliste
     part = dimension.where("key in ('a', 'b')")
     found = joins.filled_from(joins.lookup_outside(rows, dimension, part, "key", "id", rows), part, "key")
     assert Counter(tuples(found.select("key", "id", "value"))) == Counter(tuples(rows.join(dimension, "key", "left")))
+
+
+@pytest.fixture(scope="module")
+def stored_folder(spark, odd_folder, tmp_path_factory) -> Path:
+    return Path(store_tables(Star.from_parquet(spark, odd_folder), str(tmp_path_factory.mktemp("stored"))).load.folder)
+
+
+@pytest.mark.parametrize(("grain", "key"), [("customers", "customer_id"), ("products", "product_id")])
+def test_the_sums_that_a_report_reads_are_stored_in_key_order(stored_folder, grain, key):
+    paths = stored_folder.glob(f"rollups/grain={grain}/*.parquet")
+    stored = [pq.ParquetFile(path).read([key])[key].drop_null().to_pylist() for path in paths]
+    assert stored and all(ids == sorted(ids) for ids in stored)
