@@ -218,3 +218,14 @@ def test_the_sums_that_a_report_reads_are_stored_in_key_order(stored_folder, gra
     paths = stored_folder.glob(f"rollups/grain={grain}/*.parquet")
     stored = [pq.ParquetFile(path).read([key])[key].drop_null().to_pylist() for path in paths]
     assert stored and all(ids == sorted(ids) for ids in stored)
+
+
+def encodings(table: Path, column: str) -> set[str]:
+    groups = [file.row_group(0) for file in map(pq.read_metadata, table.rglob("*.parquet")) if file.num_rows]
+    chunks = [group.column(place) for group in groups for place in range(group.num_columns)]
+    return {encoding for chunk in chunks if chunk.path_in_schema == column for encoding in chunk.encodings}
+
+
+@pytest.mark.parametrize(("table", "amount"), [("fact_sales", "total_amount"), ("customers", "lifetime_value")])
+def test_the_amounts_that_statements_read_are_stored_without_dictionaries(stored_folder, table, amount):
+    assert encodings(stored_folder / table, amount) == {"DELTA_BINARY_PACKED"}
