@@ -11,8 +11,18 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, delivery, expected, frame, recorded_stages, tuples, write_inputs
+from tests.support import (
+    assert_same_table,
+    delivery,
+    expected,
+    frame,
+    physical_plan,
+    recorded_stages,
+    tuples,
+    write_inputs,
+)
 from tillbook import schemas, session
+from tillbook.analytics.rfm import score_by_fifths
 from tillbook.analytics.trading import monthly_summary
 from tillbook.model import queries as model
 from tillbook.model import star
@@ -229,3 +239,18 @@ def encodings(table: Path, column: str) -> set[str]:
 @pytest.mark.parametrize(("table", "amount"), [("fact_sales", "total_amount"), ("customers", "lifetime_value")])
 def test_the_amounts_that_statements_read_are_stored_without_dictionaries(stored_folder, table, amount):
     assert encodings(stored_folder / table, amount) == {"DELTA_BINARY_PACKED"}
+
+
+@pytest.mark.parametrize("count", [3, 103])
+def test_customers_get_their_exact_fifths_without_being_gathered_again(cluster, count):
+    customers = cluster.range(count).selectExpr(
+        "nullif('c' || id, 'c0') as customer_id",
+        "int(nullif(id % 4, 1)) as recency_days",
+        "id % 2 as frequency",
+        "cast(nullif(id % 3, 0) - 1.5 as decimal(18,2)) as monetary_value",
+    )
+    orders = ["recency_days desc nulls last", "frequency", "monetary_value"]
+    wanted = customers.selectExpr("*", *(f"ntile(5) over (order by {order}, customer_id)" for order in orders))
+    scores = score_by_fifths(customers)
+    assert Counter(tuples(scores.drop("segment"))) == Counter(tuples(wanted))
+    assert "Exchange" not in physical_plan(scores)

@@ -118,16 +118,24 @@ def score_by_fifths(customers: DataFrame) -> DataFrame:
     """Add exact scores and the segment to one row of metrics per customer.
 
     Each score is `ntile(5)` over the metric and then the customer id, so equal values may fall on
-    both sides of a cut. All three rankings come from one distributed sort, in which every customer
-    appears once per score.
+    both sides of a cut. One distributed sort of the ids and metrics finds who ends each fifth of the
+    three rankings. The customers are then compared with these twelve, without another shuffle.
     """
-    merits = ", ".join(f"cast({merit} as decimal(18,2))" for merit in _MERITS.values())
-    entries = customers.selectExpr("*", f"posexplode(array({merits})) as (ranking, merit)")
+    customers = checkpointed(customers)
+    merits = [money.cents(merit) for merit in _MERITS.values()]
+    entries = customers.select("customer_id", F.posexplode(F.array(*merits)).alias("ranking", "merit"))
     ranked, entry_count = with_position(entries, ["ranking", "merit", "customer_id"], "position")
     count = entry_count // len(_MERITS)
-    scored = ranked.withColumn("score", tile(f"position - ranking * {count}L", count, SCORES))
-    scores = {name: f"max(if(ranking = {ranking}, score, null))" for ranking, name in enumerate(_MERITS)}
-    return _add_segment(scored.groupBy(*customers.columns).agg(*named(**scores)))
+    place = f"position - ranking * {count}L"
+    cuts = ranked.where(tile(place, count, SCORES) < tile(f"{place} + 1", count, SCORES)).collect()
+    key_type = entries.select("merit", "customer_id").schema.simpleString()
+
+    def score(ranking: int) -> Column:
+        own = F.struct(merits[ranking], F.col("customer_id")).cast(key_type)
+        ends = (F.struct(F.lit(cut.merit), F.lit(cut.customer_id)) for cut in cuts if cut.ranking == ranking)
+        return sum(((own > end.cast(key_type)).cast("int") for end in ends), F.lit(1))
+
+    return _add_segment(customers.withColumns({name: score(ranking) for ranking, name in enumerate(_MERITS)}))
 
 
 def approx_rfm_scores(sales: DataFrame, as_of: date = REPORT_DATE, accuracy: int = 10_000) -> DataFrame:
