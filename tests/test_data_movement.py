@@ -34,6 +34,7 @@ from tillbook.plans.load import store_tables
 from tillbook.plans.warehouse import open_warehouse
 from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.extracts import Extracts
+from tillbook.sources.parquet import write_table
 from tillbook.streaming import queries as streaming
 from tillbook.streaming.feed import start_feed
 from tillbook.streaming.tables import untimed_sales
@@ -254,3 +255,20 @@ def test_customers_get_their_exact_fifths_without_being_gathered_again(cluster,
     scores = score_by_fifths(customers)
     assert Counter(tuples(scores.drop("segment"))) == Counter(tuples(wanted))
     assert "Exchange" not in physical_plan(scores)
+
+
+def test_the_sales_that_lookups_search_are_stored_as_deltas_in_order_of_time(stored_folder):
+    assert encodings(stored_folder / "transactions", "total_amount") == {"DELTA_BINARY_PACKED"}
+    order = ["store_id", "transaction_date", "transaction_time"]
+    for path in stored_folder.glob("transactions/*/*.parquet"):
+        keys = [tuple(row.values()) for row in pq.ParquetFile(path).read(order).drop_null().to_pylist()]
+        assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("legacy", ["false", "true"])
+def test_a_search_can_skip_into_a_page_of_deltas(spark, tmp_path, legacy):
+    amount = "cast(nullif(id % 1000, 7) / 4 as decimal(18,2)) as amount"
+    rows = spark.range(0, 50_000, numPartitions=1).selectExpr("lpad(id, 200, '0') as key", amount)
+    with session.settings(spark, {"spark.sql.parquet.writeLegacyFormat": legacy}):
+        stored = write_table(rows, f"{tmp_path}/rows", dense=True, deltas=["amount"])
+    assert tuples(stored.where("key = lpad('33333', 200, '0')").select("amount")) == [(83.25,)]
